@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.contract import ID
 from holdfast.functions.labels import churned
-from holdfast.models.preprocessing import INPUTS, Preprocessor
+from holdfast.models.preprocessing import INPUTS, SCALED_COLUMNS, Preprocessor
 from holdfast.operators.splitting import SPLITS, TEST, TRAIN, VALIDATION, only
 from holdfast.sources.digests import Digest, digests_by
 from holdfast.sources.storage import shared_folder
@@ -42,7 +42,8 @@ class TrainingSet:
         size = positives + negatives
         partitions = math.ceil(max(math.sqrt(size) / 40, size / MAX_ROWS_PER_PARTITION))
         laid_out = train.repartition(partitions, ID).sortWithinPartitions(ID)
-        rows = preprocessor.encode(laid_out).select(churned().cast("double").alias(LABEL), INPUTS)
+        label = churned().cast("double").alias(LABEL)
+        rows = preprocessor.encode(laid_out).select(label, *SCALED_COLUMNS, "active_slots", INPUTS)
         shared_folder(train.sparkSession)
         return cls(rows.checkpoint(), preprocessor, positives, negatives)
 
@@ -53,12 +54,12 @@ class TrainingSet:
     def weighted(self, weight_yes: float, weight_no: float) -> DataFrame:
         return self.rows.withColumn(WEIGHT, F.when(F.col(LABEL) == 1, weight_yes).otherwise(weight_no))
 
-    def with_class_weight(self, class_weight: str) -> DataFrame:
-        """The rows weighted 1 each ('none') or to two equal classes ('balanced'). Both sum to `size`."""
+    def class_weights(self, class_weight: str) -> tuple[float, float]:
+        """The weights of leavers and stayers: 1 ('none'), or making the classes equal ('balanced')."""
         if class_weight == "balanced":
-            return self.weighted(self.size / (2 * self.positives), self.size / (2 * self.negatives))
+            return self.size / (2 * self.positives), self.size / (2 * self.negatives)
         if class_weight == "none":
-            return self.weighted(1.0, 1.0)
+            return 1.0, 1.0
         raise ValueError(f"class_weight must be 'balanced' or 'none', not {class_weight!r}")
 
 

@@ -7,9 +7,8 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 
-from pyspark import SparkContext
 from pyspark.ml import Model
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -20,24 +19,21 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 
+from holdfast.models import newton, spark_ml
 from holdfast.models.datasets import LABEL, WEIGHT, TrainingSet
 from holdfast.models.preprocessing import INPUTS
 from holdfast.parallel import map_concurrently
 
 Settings = Mapping[str, str]
+Parts = Sequence[Model]
 
-ESTIMATOR_COLUMNS = {
-    "featuresCol": INPUTS,
-    "labelCol": LABEL,
-    "weightCol": WEIGHT,
-    "predictionCol": "",
-}
+ESTIMATOR_COLUMNS = {"featuresCol": INPUTS, "labelCol": LABEL, "weightCol": WEIGHT}
 # Spark ML grows no tree deeper than this.
 DEEPEST_TREE = 30
 
 
 class Family(ABC):
-    """Fits a model, which consists of one or more Spark ML parts whose probabilities are averaged."""
+    """Fits models. A model consists of one or more Spark ML parts whose probabilities are averaged."""
 
     name: str
     defaults: Settings
@@ -51,12 +47,12 @@ class Family(ABC):
         return {**self.defaults, **overrides}
 
     @abstractmethod
-    def fit(self, training: TrainingSet, settings: Settings, seed: int) -> list[Model]:
-        """The fitted parts."""
+    def shared_work(self, settings: Settings) -> Hashable:
+        """A key that is equal for the settings that one call of `fit` can serve."""
 
-    def first_trees(self, parts: Sequence[Model], trees: int) -> list[Model] | None:
-        """The parts that a fit with fewer trees would give, or None if that takes a fit of its own."""
-        return None
+    @abstractmethod
+    def fit(self, training: TrainingSet, variants: Sequence[Settings], seed: int) -> list[Parts]:
+        """A model for each of several settings with the same `shared_work`."""
 
     def part_weight(self, part: Model) -> float:
         return 1.0
@@ -69,24 +65,59 @@ class Logistic(Family):
     defaults = {"c": "1", "l1_ratio": "0", "class_weight": "balanced"}
     part_type = LogisticRegressionModel
 
-    def fit(self, training: TrainingSet, settings: Settings, seed: int) -> list[Model]:
+    def shared_work(self, settings: Settings) -> Hashable:
+        return self.name
+
+    def fit(self, training: TrainingSet, variants: Sequence[Settings], seed: int) -> list[Parts]:
+        objectives = [
+            newton.Objective(float(s["c"]), float(s["l1_ratio"]), *training.class_weights(s["class_weight"]))
+            for s in variants
+        ]
+        if newton.models_per_pass(training):
+            return [[spark_ml.logistic_model(w[:-1], w[-1])] for w in newton.fit(training, objectives)]
+        return [[self._fit_wide(training, objective)] for objective in objectives]
+
+    @staticmethod
+    def _fit_wide(training: TrainingSet, objective: newton.Objective) -> Model:
+        """For more inputs than a Hessian has room for."""
         # Spark averages the loss over the total weight, which is the number of rows.
         estimator = LogisticRegression(
-            regParam=1 / (float(settings["c"]) * training.size),
-            elasticNetParam=float(settings["l1_ratio"]),
+            regParam=1 / (objective.c * training.size),
+            elasticNetParam=objective.l1_ratio,
             standardization=False,
             maxIter=2000,
-            tol=1e-6,
             **ESTIMATOR_COLUMNS,
         )
-        return [estimator.fit(training.with_class_weight(settings["class_weight"]))]
+        return spark_ml.without_summary(estimator.fit(training.weighted(objective.weight_yes, objective.weight_no)))
+
+
+class TreeEnsemble(Family):
+    """Ensembles that differ only in their number of trees share a fit: the smaller is the start of the larger."""
+
+    def shared_work(self, settings: Settings) -> Hashable:
+        return self.name, frozenset(item for item in settings.items() if item[0] != "trees")
+
+    def fit(self, training: TrainingSet, variants: Sequence[Settings], seed: int) -> list[Parts]:
+        most, *fewer = sorted({int(settings["trees"]) for settings in variants}, reverse=True)
+        grown = {most: self.grow(training, variants[0], most, seed)}
+        for trees in fewer:
+            grown[trees] = self.first_trees(grown[most], trees) or self.grow(training, variants[0], trees, seed)
+        return [grown[int(settings["trees"])] for settings in variants]
+
+    @abstractmethod
+    def grow(self, training: TrainingSet, settings: Settings, trees: int, seed: int) -> Parts:
+        """Fit one ensemble."""
+
+    @abstractmethod
+    def first_trees(self, parts: Parts, trees: int) -> Parts | None:
+        """What growing fewer trees would have given, or None if that takes a fit of its own."""
 
 
 def _depth(setting: str) -> int:
     return DEEPEST_TREE if setting == "none" else int(setting)
 
 
-class Forest(Family):
+class Forest(TreeEnsemble):
     """A random forest, grown as independent blocks of trees side by side.
 
     Spark plans each level of a forest in a single thread, and deep forests have very many nodes; blocks
@@ -107,11 +138,12 @@ class Forest(Family):
     part_type = RandomForestClassificationModel
     trees_per_block = 50
 
-    def fit(self, training: TrainingSet, settings: Settings, seed: int) -> list[Model]:
-        rows = training.with_class_weight(settings["class_weight"])
+    def grow(self, training: TrainingSet, settings: Settings, trees: int, seed: int) -> Parts:
+        rows = training.weighted(*training.class_weights(settings["class_weight"]))
         bootstrap = settings["bootstrap"].lower() == "true"
-        # With neither rows nor inputs sampled, all trees are the same tree.
-        trees = int(settings["trees"]) if bootstrap or settings["split_inputs"] != "all" else 1
+        if not bootstrap and settings["split_inputs"] == "all":
+            # With neither rows nor inputs sampled, all trees are the same tree.
+            trees = 1
 
         def fit_block(first_tree: int) -> Model:
             estimator = RandomForestClassifier(
@@ -128,11 +160,11 @@ class Forest(Family):
                 checkpointInterval=5,
                 **ESTIMATOR_COLUMNS,
             )
-            return estimator.fit(rows)
+            return spark_ml.without_summary(estimator.fit(rows))
 
         return map_concurrently(rows.sparkSession, fit_block, range(0, trees, self.trees_per_block))
 
-    def first_trees(self, parts: Sequence[Model], trees: int) -> list[Model] | None:
+    def first_trees(self, parts: Parts, trees: int) -> Parts | None:
         blocks, remainder = divmod(trees, self.trees_per_block)
         return None if remainder else list(parts[:blocks])
 
@@ -140,7 +172,7 @@ class Forest(Family):
         return part.getNumTrees
 
 
-class Boosted(Family):
+class Boosted(TreeEnsemble):
     """Gradient-boosted trees with logistic loss.
 
     `min_leaf_weight`, `leaf_penalty` and `min_gain` are stated in terms of the loss's curvature, which
@@ -163,14 +195,14 @@ class Boosted(Family):
     part_type = GBTClassificationModel
     row_curvature = 0.25
 
-    def fit(self, training: TrainingSet, settings: Settings, seed: int) -> list[Model]:
+    def grow(self, training: TrainingSet, settings: Settings, trees: int, seed: int) -> Parts:
         depth, weight = _depth(settings["max_depth"]), settings["positive_weight"]
         # A penalty shrinks leaves lighter than itself by more than half, so they are not grown at all.
         leaf_weight = float(settings["min_leaf_weight"]) + float(settings["leaf_penalty"])
         # Spark measures gain per row of the node, taken here as an average node of the last level.
         node_rows = max(training.size / 2 ** (depth - 1), 1)
         estimator = GBTClassifier(
-            maxIter=int(settings["trees"]),
+            maxIter=trees,
             maxDepth=depth,
             stepSize=float(settings["learning_rate"]),
             subsamplingRate=float(settings["row_share"]),
@@ -183,16 +215,8 @@ class Boosted(Family):
         weight_yes = training.negatives / training.positives if weight == "balanced" else float(weight)
         return [estimator.fit(training.weighted(weight_yes, 1.0))]
 
-    def first_trees(self, parts: Sequence[Model], trees: int) -> list[Model] | None:
-        # The model's constructor from trees and weights is public in Scala, but PySpark doesn't wrap it.
-        gateway, whole = SparkContext._gateway, parts[0]._java_obj
-        ml = gateway.jvm.org.apache.spark.ml
-        kept = gateway.new_array(ml.regression.DecisionTreeRegressionModel, trees)
-        weights = gateway.new_array(gateway.jvm.double, trees)
-        gateway.jvm.System.arraycopy(whole.trees(), 0, kept, 0, trees)
-        gateway.jvm.System.arraycopy(whole.treeWeights(), 0, weights, 0, trees)
-        shorter = GBTClassificationModel(ml.classification.GBTClassificationModel(whole.uid(), kept, weights))
-        return [shorter.setFeaturesCol(INPUTS).setPredictionCol("")]
+    def first_trees(self, parts: Parts, trees: int) -> Parts | None:
+        return [spark_ml.first_boosted_trees(parts[0], trees)]
 
 
 # In order of preference when candidates tie.

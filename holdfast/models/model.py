@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.hashing import DEFAULT_SEED
 from holdfast.functions.labels import churned
+from holdfast.functions.numbers import add_up
 from holdfast.models.datasets import TrainingSet
-from holdfast.models.families import Family, Logistic, Settings, family_named
+from holdfast.models.families import Family, Logistic, Parts, Settings, family_named
 from holdfast.models.preprocessing import Preprocessor, slot_name
 from holdfast.operators.metrics import METRICS, evaluate
 from holdfast.operators.scoring import ModelUnavailable
@@ -31,28 +31,26 @@ class ChurnModel:
     family: Family
     settings: Settings
     preprocessor: Preprocessor
-    parts: Sequence[Model]
+    parts: Parts
+
+    @classmethod
+    def fit_all(
+        cls, family: Family, training: TrainingSet, variants: Sequence[Settings], seed: int = DEFAULT_SEED
+    ) -> list[ChurnModel]:
+        """A model for each of several complete settings with the same `Family.shared_work`."""
+        fitted = family.fit(training, variants, seed)
+        return [cls(family, settings, training.preprocessor, parts) for settings, parts in zip(variants, fitted)]
 
     @classmethod
     def fit(
         cls, family_name: str, training: TrainingSet, overrides: Settings | None = None, seed: int = DEFAULT_SEED
     ) -> ChurnModel:
         family = family_named(family_name)
-        settings = family.settings(overrides)
-        return cls(family, settings, training.preprocessor, family.fit(training, settings, seed))
+        return cls.fit_all(family, training, [family.settings(overrides)], seed)[0]
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add `churn_prob` to feature rows."""
-        return self.score_encoded(self.preprocessor.encode(features)).select(*features.columns, "churn_prob")
-
-    def score_encoded(self, encoded: DataFrame) -> DataFrame:
-        """Add `churn_prob` to rows that this model's preprocessor has encoded."""
-        scored = encoded.withColumn("churn_prob", F.lit(0.0))
-        weights = [self.family.part_weight(part) for part in self.parts]
-        for part, weight in zip(self.parts, weights):
-            running_sum = F.col("churn_prob") + weight * vector_to_array("probability")[1]
-            scored = part.transform(scored).withColumn("churn_prob", running_sum).drop("rawPrediction", "probability")
-        return scored.withColumn("churn_prob", F.col("churn_prob") / sum(weights))
+        return score_encoded(self.preprocessor.encode(features), {"churn_prob": self}, features.columns)
 
     def evaluate(self, labelled: DataFrame) -> dict[str, float]:
         """The model's METRICS on labelled feature rows."""
@@ -112,6 +110,21 @@ class ChurnModel:
         return cls(family, description["settings"], Preprocessor(spark.read.parquet(f"{path}/slots")), parts)
 
 
+def score_encoded(encoded: DataFrame, models: Mapping[str, ChurnModel], keep: Sequence[str]) -> DataFrame:
+    """The `keep` columns, and each model's probability under its name. Shared parts are applied once."""
+    applied = {}
+    for part in (part for model in models.values() for part in model.parts):
+        if part not in applied:
+            applied[part] = f"_part_{len(applied)}"
+            encoded = part.transform(encoded).selectExpr(*encoded.columns, f"probability AS {applied[part]}")
+
+    def probability(model: ChurnModel) -> Column:
+        weights = {part: model.family.part_weight(part) for part in model.parts}
+        return add_up(weight * vector_to_array(applied[part])[1] for part, weight in weights.items()) / sum(weights.values())
+
+    return encoded.select(*keep, *(probability(model).alias(name) for name, model in models.items()))
+
+
 def metrics_of(scored: DataFrame) -> dict[str, float]:
     """The METRICS of scored, labelled rows taken as one group."""
     outcomes = scored.select(F.lit("all").alias("rows"), "churn_prob", churned().alias("positive"))

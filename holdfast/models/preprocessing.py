@@ -107,6 +107,7 @@ class Preprocessor:
             F.max_by(F.struct("slot", "fill_value", "center", "spread"), "fill_value").alias("fill"),
         )
         self._blocks = {block.feature: block for block in collect_bounded(blocks, "features")}
+        self.width = sum(block.size for block in self._blocks.values())
         self._categorical = [name for name in CATEGORICAL_FEATURES if name in self._blocks]
 
         inline = [name for name in self._categorical if self._blocks[name].size <= MAX_INLINE_CATEGORIES]

@@ -8,20 +8,20 @@ from __future__ import annotations
 
 import math
 import random
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from itertools import product
 
 from pyspark.sql import DataFrame
 
-from holdfast.contract import TARGET
 from holdfast.functions.hashing import DEFAULT_SEED
+from holdfast.functions.labels import churned
 from holdfast.models.datasets import PROVENANCE_FIELDS, Splits
 from holdfast.models.families import Settings, family_named
-from holdfast.models.model import ChurnModel, merit, metrics_of
+from holdfast.models.model import ChurnModel, merit, score_encoded
 from holdfast.models.preprocessing import INPUTS
-from holdfast.operators.metrics import METRIC_FIELDS
+from holdfast.operators.metrics import METRIC_FIELDS, evaluate
 from holdfast.operators.studies import describe_settings
 from holdfast.parallel import concurrently, map_concurrently
 from holdfast.sources.records import MAX_RECORDS, collect_bounded, records_frame
@@ -48,13 +48,9 @@ class Trial:
         return family_named(self.family).settings(self.overrides)
 
     @property
-    def trees(self) -> int:
-        return int(self.settings.get("trees", 0))
-
-    @property
-    def recipe(self) -> tuple[str, str]:
-        """What the trial shares with those that differ from it at most in their number of trees."""
-        return self.family, describe_settings({**self.settings, "trees": "any"})
+    def model_key(self) -> tuple[str, str]:
+        """Equal for trials that come down to the same model."""
+        return self.family, describe_settings(self.settings)
 
 
 @dataclass(frozen=True)
@@ -109,29 +105,30 @@ class SearchSpace:
 def run_trials(splits: Splits, trials: Sequence[Trial], seed: int = DEFAULT_SEED) -> DataFrame:
     """One row of RESULT_FIELDS per trial, ranked by the selection rule.
 
-    The rows are encoded once and fits run side by side. Trials that differ only in their number of trees
-    share a fit, since the smaller ensemble is the start of the larger.
+    The rows are encoded once. Trials that can share work are fitted and scored together, and such groups
+    run side by side.
     """
     spark = splits.customers.sparkSession
     training, provenance = concurrently(spark, lambda: splits.training_set, lambda: splits.provenance)
-    validation = materialize(training.preprocessor.encode(splits.validation).select(TARGET, INPUTS))
+    validation = materialize(training.preprocessor.encode(splits.validation).select(churned().alias("positive"), INPUTS))
 
-    def run_recipe(sizes: Mapping[int, Trial]) -> dict[int, dict[str, float]]:
-        largest, metrics = None, {}
-        for trees, trial in sorted(sizes.items(), reverse=True):
-            parts = largest and largest.family.first_trees(largest.parts, trees)
-            model = replace(largest, parts=parts) if parts else ChurnModel.fit(trial.family, training, trial.overrides, seed)
-            largest = largest or model
-            metrics[trees] = metrics_of(model.score_encoded(validation))
-        return metrics
+    def run_group(group: Sequence[Trial]) -> dict[tuple[str, str], dict[str, float]]:
+        models = ChurnModel.fit_all(family_named(group[0].family), training, [t.settings for t in group], seed)
+        named = {f"model_{index}": model for index, model in enumerate(models)}
+        scores = score_encoded(validation, named, ["positive"]).unpivot("positive", list(named), "model", "churn_prob")
+        metrics = {row.model: row.asDict() for row in collect_bounded(evaluate(scores, ["model"]), "models")}
+        if not metrics:
+            raise ValueError("There are no validation rows to judge the trials on")
+        return {trial.model_key: metrics[name] for trial, name in zip(group, named)}
 
     # Large ensembles start first, so that none is left running alone at the end.
-    recipes = defaultdict(dict)
-    for trial in sorted(trials, key=lambda trial: trial.trees, reverse=True):
-        recipes[trial.recipe][trial.trees] = trial
-    measured = dict(zip(recipes, map_concurrently(spark, run_recipe, recipes.values())))
+    distinct = {trial.model_key: trial for trial in trials}.values()
+    groups = defaultdict(list)
+    for trial in sorted(distinct, key=lambda trial: int(trial.settings.get("trees", 0)), reverse=True):
+        groups[family_named(trial.family).shared_work(trial.settings)].append(trial)
+    measured = ChainMap(*map_concurrently(spark, run_group, groups.values()))
 
-    ranked = sorted(trials, key=lambda trial: merit(measured[trial.recipe][trial.trees]), reverse=True)
+    ranked = sorted(trials, key=lambda trial: merit(measured[trial.model_key]), reverse=True)
     best = {trial.family: trial for trial in reversed(ranked)}
     results = (
         {
@@ -142,7 +139,7 @@ def run_trials(splits: Splits, trials: Sequence[Trial], seed: int = DEFAULT_SEED
             "settings": trial.settings,
             "seed": seed,
             **provenance,
-            **measured[trial.recipe][trial.trees],
+            **measured[trial.model_key],
             "rank": rank,
             "best_in_family": trial is best[trial.family],
         }

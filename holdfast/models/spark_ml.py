@@ -1,0 +1,42 @@
+"""The three things done to Spark ML models that PySpark has no method for. No other module reaches past it."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark import SparkContext
+from pyspark.ml import Model
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.wrapper import JavaWrapper
+
+from holdfast.models.preprocessing import INPUTS
+from holdfast.sources.storage import unique_suffix
+
+PACKAGE = "org.apache.spark.ml.classification"
+
+
+def without_summary(model: Model) -> Model:
+    """Drop a fitted model's training summary, which refers to the session and so goes to every task.
+
+    A session that has used an `Observation` can't be serialized at all, and scoring would then fail.
+    """
+    model._java_obj.setSummary(SparkContext._jvm.scala.Option.empty())
+    return model
+
+
+def logistic_model(weights: np.ndarray, intercept: float) -> LogisticRegressionModel:
+    """A logistic regression model with the given coefficients."""
+    arguments = f"logistic_{unique_suffix()}", Vectors.dense(weights), float(intercept)
+    model = LogisticRegressionModel(JavaWrapper._new_java_obj(f"{PACKAGE}.LogisticRegressionModel", *arguments))
+    return model.setFeaturesCol(INPUTS)
+
+
+def first_boosted_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The model as it was after `count` boosting iterations."""
+    gateway, whole = SparkContext._gateway, model._java_obj
+    trees = gateway.new_array(gateway.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, count)
+    weights = gateway.new_array(gateway.jvm.double, count)
+    gateway.jvm.System.arraycopy(whole.trees(), 0, trees, 0, count)
+    gateway.jvm.System.arraycopy(whole.treeWeights(), 0, weights, 0, count)
+    shorter = JavaWrapper._new_java_obj(f"{PACKAGE}.GBTClassificationModel", model.uid, trees, weights)
+    return GBTClassificationModel(shorter).setFeaturesCol(INPUTS)
