@@ -17,7 +17,8 @@ FIRST_LINE = r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 
 def lines(text: Column) -> Column:
     """The non-empty lines of a file. LF and CRLF end a line, even within quotes."""
-    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    # Splitting on one plain character needs no regular expression, and most files allow it.
+    return F.array_remove(F.when(text.contains("\r"), F.split(text, "\r?\n")).otherwise(F.split(text, "\n")), "")
 
 
 def first_line(text: Column) -> Column:

@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 STRING_MARK = " "
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Once escaped backslashes and quotes are spelled as code points, every quote opens or closes a string.
-# A space after an opening quote marks the string; after a closing quote it is just white space.
-MARKING = (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '"' + STRING_MARK))
+# Once these escapes are spelled as code points, every quote opens or closes a string.
+ESCAPES = (("\\\\", "\\u005c"), ('\\"', "\\u0022"))
 
 
 def members(text: Column) -> Column:
     """The marked members of a JSON object in order, repeated keys included; null for any other text."""
-    marked = text
-    for old, new in MARKING:
-        marked = F.replace(marked, F.lit(old), F.lit(new))
+    respelled = text
+    for escape, code_point in ESCAPES:
+        respelled = F.replace(respelled, F.lit(escape), F.lit(code_point))
+    # A space after an opening quote marks the string; after a closing quote it is just white space.
+    marked = F.replace(F.when(text.contains("\\"), respelled).otherwise(text), F.lit('"'), F.lit('"' + STRING_MARK))
     # The parser reaches the closing object only if the text is one whole value. The text can't imitate
     # that object, because its own keys are marked and so never empty.
     wrapped = F.concat(F.lit("["), marked, F.lit(',{"":""}]'))
@@ -35,6 +36,10 @@ def _sole_object(objects: Column) -> Column:
     return F.when(reached_end, F.get(objects, 0))
 
 
+def mark(text: str) -> str:
+    return STRING_MARK + text
+
+
 def is_string(value: Column) -> Column:
     return value.startswith(STRING_MARK)
 

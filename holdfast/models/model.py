@@ -22,6 +22,8 @@ from holdfast.parallel import map_concurrently
 from holdfast.sources.records import constant, records_frame
 from holdfast.sources.storage import FileSystem
 
+Metrics = dict[str, float | None]
+
 DESCRIPTION_FILE = "model.json"
 INTERCEPT_SLOT = -1
 
@@ -52,7 +54,7 @@ class ChurnModel:
         """Add `churn_prob` to feature rows."""
         return score_encoded(self.preprocessor.encode(features), {"churn_prob": self}, features.columns)
 
-    def evaluate(self, labelled: DataFrame) -> dict[str, float]:
+    def evaluate(self, labelled: DataFrame) -> Metrics:
         """The model's METRICS on labelled feature rows."""
         return metrics_of(self.score(labelled))
 
@@ -120,12 +122,13 @@ def score_encoded(encoded: DataFrame, models: Mapping[str, ChurnModel], keep: Se
 
     def probability(model: ChurnModel) -> Column:
         weights = {part: model.family.part_weight(part) for part in model.parts}
-        return add_up(weight * vector_to_array(applied[part])[1] for part, weight in weights.items()) / sum(weights.values())
+        weighted = add_up(weight * vector_to_array(applied[part])[1] for part, weight in weights.items())
+        return weighted / sum(weights.values())
 
     return encoded.select(*keep, *(probability(model).alias(name) for name, model in models.items()))
 
 
-def metrics_of(scored: DataFrame) -> dict[str, float]:
+def metrics_of(scored: DataFrame) -> Metrics:
     """The METRICS of scored, labelled rows taken as one group."""
     outcomes = scored.select(F.lit("all").alias("rows"), "churn_prob", churned().alias("positive"))
     result = evaluate(outcomes, ["rows"]).select(*METRICS).first()
@@ -134,6 +137,6 @@ def metrics_of(scored: DataFrame) -> dict[str, float]:
     return result.asDict()
 
 
-def merit(metrics: dict[str, float]) -> tuple[float, float]:
+def merit(metrics: Metrics) -> tuple[float, float]:
     """The sort key of the selection rule: average precision, then recall. An undefined metric is worst."""
     return -1.0 if metrics["auc_pr"] is None else metrics["auc_pr"], metrics["recall_pos"]

@@ -137,7 +137,8 @@ def _loss_derivatives(training: TrainingSet, descents: Sequence[_Descent]) -> np
         cells = np.flatnonzero(np.tril(sums))
         yield pa.record_batch({"cell": cells, "part": sums.ravel()[cells]})
 
-    parts = training.rows.select(LABEL, *SCALED_COLUMNS, "active_slots").mapInArrow(sum_partition, "cell long, part double")
+    encoded = training.rows.select(LABEL, *SCALED_COLUMNS, "active_slots")
+    parts = encoded.mapInArrow(sum_partition, "cell long, part double")
     totals = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
     lower = np.zeros(shape)
     lower.flat[totals["cell"].to_numpy()] = totals["total"].to_numpy()

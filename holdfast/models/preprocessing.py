@@ -10,22 +10,25 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from holdfast.functions.numbers import weighted_moments
+from holdfast.functions.planning import compiled_apart
 from holdfast.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from holdfast.operators.ordered import quantiles_by_group, running_totals
+from holdfast.operators.ordered import RunningTotals, exact_quantiles
 from holdfast.operators.partitioning import lookup_join
 from holdfast.parallel import concurrently
-from holdfast.sources.records import collect_bounded, records_frame, text_array
+from holdfast.sources.records import collect_bounded, constant, records_frame, text_array
 from holdfast.sources.storage import materialize
 
 INPUTS = "inputs"
 SCALED_COLUMNS = tuple(f"{name}_z" for name in NUMERIC_FEATURES)
 # A feature with more categories than this is encoded by a join instead of a constant list.
 MAX_INLINE_CATEGORIES = 256
+NO_SLOT = -1
 
 
 def fit_slots(train: DataFrame) -> DataFrame:
@@ -44,7 +47,7 @@ def _numeric_slots(train: DataFrame) -> DataFrame:
         .groupBy("feature", "value")
         .agg(F.count("*").alias("n"))
     )
-    halves = quantiles_by_group(counts.where(value.isNotNull()), "feature", 2)
+    halves = exact_quantiles(counts.where(value.isNotNull()), "feature", 2)
     medians = (
         {"slot": slot, "feature": name, "fill_value": halves[name][1] if name in halves else 0.0}
         for slot, name in enumerate(NUMERIC_FEATURES)
@@ -61,27 +64,29 @@ def _numeric_slots(train: DataFrame) -> DataFrame:
 
 
 def _categorical_slots(train: DataFrame) -> DataFrame:
-    counts = (
+    category = F.col("category")
+    counts = materialize(
         train.unpivot([], list(CATEGORICAL_FEATURES), "feature", "category")
-        .where(F.col("category").isNotNull())
-        .groupBy("feature", "category")
+        .where(category.isNotNull())
+        .groupBy("feature", category)
         .agg(F.count("*").alias("n"), F.lit(1).alias("slots"))
     )
-    numbered = running_totals(counts, ["feature"], ["category"], ["slots"])
-    most_frequent = F.min_by("slots_so_far", F.struct(-F.col("n"), "slots_so_far"))
-    per_feature = numbered.groupBy("feature").agg(F.count("*").alias("size"), most_frequent.alias("mode"))
+    most_frequent = F.min_by(category, F.struct(-F.col("n"), category))
+    per_feature = counts.groupBy("feature").agg(F.count("*").alias("size"), most_frequent.alias("mode"))
     found = {row.feature: row for row in collect_bounded(per_feature, "features")}
 
     layout, next_slot = [], len(NUMERIC_FEATURES)
-    for name in filter(found.__contains__, CATEGORICAL_FEATURES):
-        layout.append({"feature": name, "first_slot": next_slot, "mode": found[name].mode})
-        next_slot += found[name].size
-    blocks = records_frame(train.sparkSession, layout, "feature string, first_slot int, mode bigint")
+    for name in CATEGORICAL_FEATURES:
+        if name in found:
+            layout.append({"feature": name, "first_slot": next_slot, "mode": found[name].mode})
+            next_slot += found[name].size
+    blocks = records_frame(train.sparkSession, layout, "feature string, first_slot int, mode string")
+    numbered = RunningTotals(["feature"], "category", ["slots"]).of(counts)
     return numbered.join(F.broadcast(blocks), "feature").select(
         (F.col("first_slot") + F.col("slots_so_far") - 1).cast("int").alias("slot"),
         "feature",
-        "category",
-        (F.col("slots_so_far") == F.col("mode")).cast("double").alias("fill_value"),
+        category,
+        (category == F.col("mode")).cast("double").alias("fill_value"),
         F.lit(0.0).alias("center"),
         F.lit(1.0).alias("spread"),
     )
@@ -91,11 +96,6 @@ def slot_name() -> Column:
     return F.concat_ws("_", "feature", "category")
 
 
-def _place(feature: str) -> str:
-    """The working column with a row's index among the categories of a feature."""
-    return f"_place_{feature}"
-
-
 class Preprocessor:
     """Applies a stored table of slots. Nothing is refitted, so a row's inputs depend on that row alone."""
 
@@ -125,41 +125,37 @@ class Preprocessor:
 
         A null category takes the most frequent one's slot. A category unseen in training activates none.
         """
-        scaled = {}
+        scaled = []
         for name, column in zip(NUMERIC_FEATURES, SCALED_COLUMNS):
             fill = self._blocks[name].fill
-            scaled[column] = (F.coalesce(name, F.lit(fill.fill_value)) - fill.center) / fill.spread
-        placed = self._with_places(features).withColumns(scaled)
-
-        places = list(map(_place, self._categorical))
-        one_hots = [f"{place}_hot" for place in places]
-        # With invalid indices kept and the last level dropped, exactly the unseen categories are all zeros.
-        encoder = OneHotEncoder(inputCols=places, outputCols=one_hots, handleInvalid="keep", dropLast=True)
-        assembler = VectorAssembler(inputCols=[*SCALED_COLUMNS, *one_hots], outputCol=INPUTS)
-        vectors = assembler.transform(encoder.fit(placed).transform(placed))
-
-        active = (
-            F.expr(f"IF({_place(block.feature)} < {block.size}, {_place(block.feature)} + {block.first_slot}, -1)")
-            for block in map(self._blocks.get, self._categorical)
-        )
-        active_slots = F.array_remove(F.array(*active), -1).alias("active_slots")
-        return vectors.select(*features.columns, *SCALED_COLUMNS, active_slots, INPUTS)
-
-    def _with_places(self, features: DataFrame) -> DataFrame:
-        """Add each categorical feature's index: one past the last for an unseen category."""
-        places = []
+            scaled.append(((F.coalesce(name, F.lit(fill.fill_value)) - fill.center) / fill.spread).alias(column))
+        located, slots = features, []
         for name in self._categorical:
-            block, value = self._blocks[name], F.col(name)
-            if name in self._categories:
-                position = F.array_position(text_array(self._categories[name]), value)
-            else:
-                positions = self.slots.where(F.col("feature") == name).select(
-                    F.col("category").alias(name), (F.col("slot") - block.first_slot + 1).alias(f"_at_{name}")
-                )
-                features = lookup_join(features, positions, [name], "left")
-                position = F.when(value.isNotNull(), F.coalesce(f"_at_{name}", F.lit(0)))
-            # Positions count from 1; they are 0 for an unseen category and null for a null one.
-            index = F.coalesce(F.pmod(position - 1, F.lit(block.size + 1)), F.lit(block.fill.slot - block.first_slot))
-            levels = {"ml_attr": {"type": "nominal", "num_vals": block.size}}
-            places.append(index.cast("int").alias(_place(name), metadata=levels))
-        return features.select("*", *places)
+            located, slot = self._locate(located, name)
+            slots.append(F.coalesce(slot, F.lit(self._blocks[name].fill.slot)))
+        active_slots = compiled_apart(F.array_remove(F.array(*slots), NO_SLOT))
+        encoded = located.select(*features.columns, *scaled, active_slots.alias("active_slots"))
+        return encoded.withColumn(INPUTS, self._vector())
+
+    def _locate(self, rows: DataFrame, name: str) -> tuple[DataFrame, Column]:
+        """The rows, and the slot of their category of a feature: NO_SLOT if unseen and null if null."""
+        block, value = self._blocks[name], F.col(name)
+        if name in self._categories:
+            slots = constant([NO_SLOT, *range(block.first_slot, block.first_slot + block.size)], "array<int>")
+            return rows, F.get(slots, F.array_position(text_array(self._categories[name]), value))
+        found = f"_slot_of_{name}"
+        slots = self.slots.where(F.col("feature") == name).select(
+            F.col("category").alias(name), F.col("slot").alias(found)
+        )
+        return lookup_join(rows, slots, [name], "left"), F.when(value.isNotNull(), F.coalesce(found, F.lit(NO_SLOT)))
+
+    def _vector(self) -> Column:
+        """The sparse vector of an encoded row, built in one step instead of one encoder call per feature."""
+        sparse = F.struct(
+            F.lit(0).alias("type"),
+            F.lit(self.width).alias("size"),
+            F.concat(constant(list(range(len(SCALED_COLUMNS))), "array<int>"), "active_slots").alias("indices"),
+            F.concat(F.array(*SCALED_COLUMNS), F.array_repeat(F.lit(1.0), F.size("active_slots"))).alias("values"),
+        )
+        # A struct can't be cast to the vector type, but its JSON can be read as one.
+        return F.from_json(F.to_json(F.array(sparse)), ArrayType(VectorUDT()))[0]

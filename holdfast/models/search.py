@@ -19,7 +19,7 @@ from holdfast.functions.hashing import DEFAULT_SEED
 from holdfast.functions.labels import churned
 from holdfast.models.datasets import PROVENANCE_FIELDS, Splits
 from holdfast.models.families import Settings, family_named
-from holdfast.models.model import ChurnModel, merit, score_encoded
+from holdfast.models.model import ChurnModel, Metrics, merit, score_encoded
 from holdfast.models.preprocessing import INPUTS
 from holdfast.operators.metrics import METRIC_FIELDS, evaluate
 from holdfast.operators.studies import describe_settings
@@ -110,9 +110,11 @@ def run_trials(splits: Splits, trials: Sequence[Trial], seed: int = DEFAULT_SEED
     """
     spark = splits.customers.sparkSession
     training, provenance = concurrently(spark, lambda: splits.training_set, lambda: splits.provenance)
-    validation = materialize(training.preprocessor.encode(splits.validation).select(churned().alias("positive"), INPUTS))
+    validation = materialize(
+        training.preprocessor.encode(splits.validation).select(churned().alias("positive"), INPUTS)
+    )
 
-    def run_group(group: Sequence[Trial]) -> dict[tuple[str, str], dict[str, float]]:
+    def run_group(group: Sequence[Trial]) -> dict[tuple[str, str], Metrics]:
         models = ChurnModel.fit_all(family_named(group[0].family), training, [t.settings for t in group], seed)
         named = {f"model_{index}": model for index, model in enumerate(models)}
         scores = score_encoded(validation, named, ["positive"]).unpivot("positive", list(named), "model", "churn_prob")

@@ -19,7 +19,7 @@ from holdfast.functions.numbers import sum_where
 from holdfast.functions.status import CATEGORY_SHIFT_LIMITS, METRIC_DROP_LIMITS, PSI_LIMITS, RATE_LIMITS
 from holdfast.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from holdfast.operators.metrics import evaluate, group_size
-from holdfast.operators.ordered import quantiles_by_group
+from holdfast.operators.ordered import exact_quantiles
 from holdfast.operators.partitioning import lookup_join
 from holdfast.parallel import map_concurrently
 from holdfast.sources.storage import materialize
@@ -68,7 +68,7 @@ class Bucketing:
             .groupBy("feature", "value")
             .agg(F.count("*").alias("n"))
         )
-        deciles = quantiles_by_group(counts, "feature", PSI_BINS)
+        deciles = exact_quantiles(materialize(counts), "feature", PSI_BINS)
         return cls({name: deciles.get(name, []) for name in numeric}, categorical)
 
     def histogram(self, features: DataFrame, *by: str) -> DataFrame:
@@ -164,7 +164,7 @@ def prediction_drift(scores: DataFrame, period: str) -> DataFrame:
     )
     series = ["feature", period]
 
-    deciles = quantiles_by_group(lookup_join(counts, firsts, series, "left_semi"), "feature", PSI_BINS)
+    deciles = exact_quantiles(lookup_join(counts, firsts, series, "left_semi"), "feature", PSI_BINS)
     bucket = first_match((model == name, psi_bucket(value, edges)) for name, edges in deciles.items())
     current = materialize(counts.groupBy(*series, bucket.cast("string").alias("bucket")).agg(F.sum(n).alias("n")))
     reference = current.join(firsts, series, "left_semi").drop(period)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from holdfast.contract import COLUMNS, NUMERIC_COLUMNS, Contract
 from holdfast.functions import csv_text
 from holdfast.functions.numbers import parse_number
+from holdfast.functions.planning import with_computed_once
 from holdfast.operators.cleaning import clean
-from holdfast.operators.partitioning import computed_once
 from holdfast.operators.quality import APPROVED, REJECTED, RULES, SCHEMA_RULE, Rule, count_violations
 from holdfast.sources.records import text_array
 
@@ -43,7 +43,7 @@ def header_changes(files: DataFrame, contract: Contract) -> DataFrame:
     """For each file whose header isn't the contract's: the `absent` and `extra` names."""
     header, expected = F.col("header"), text_array(contract.names)
     return (
-        files.select("file_id", computed_once(F.coalesce(_header(), F.array())).alias("header"))
+        with_computed_once(files, "header", F.coalesce(_header(), F.array()))
         .where(header != expected)
         .select(
             "file_id",
@@ -54,44 +54,43 @@ def header_changes(files: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
+def _chunks(files: DataFrame, names: Sequence[str], carried: Sequence[str]) -> DataFrame:
+    """The data `lines` of each file in numbered chunks, with the header's `width` and the names' `places`."""
+    header, lines = F.col("header"), F.col("lines")
+    last_chunk = F.greatest(F.floor((F.size(lines) - 2) / CHUNK_LINES).cast("int"), F.lit(0))
+    chunks = F.transform(F.sequence(F.lit(0), last_chunk), lambda no: F.slice(lines, no * CHUNK_LINES + 2, CHUNK_LINES))
+    searched = F.transform(text_array(names), lambda name: F.array_position(header, name).cast("int") - 1)
+    places = F.when(header == text_array(names), F.sequence(F.lit(0), F.lit(len(names) - 1))).otherwise(searched)
+    return (
+        files.select(*carried, csv_text.lines(F.col("csv_text")).alias("lines"))
+        .withColumn("header", csv_text.cells(F.get(lines, 0)))
+        .select(*carried, F.array_size(header).alias("width"), places.alias("places"), chunks.alias("chunks"))
+        # A plain explode would make the optimizer add a filter that computes the chunks a second time.
+        .select(*carried, "width", "places", F.posexplode_outer("chunks").alias("chunk_no", "lines"))
+        .repartition("file_id", "chunk_no")
+    )
+
+
 def read_lines(files: DataFrame, names: Sequence[str] = COLUMNS, keep: Sequence[str] = ()) -> DataFrame:
     """One row per data line: `file_id`, the `keep` columns, `line_no`, `line`, `well_formed` and `names`.
 
     Each name gets the text under the first header cell that has it; null if there is none, if the cell is
     empty or if the line isn't well formed.
     """
-    header, lines, chunk_no = F.col("header"), F.col("lines"), F.col("chunk_no")
     carried = ["file_id", *keep]
-    last_chunk = F.floor((F.size(lines) - 2) / CHUNK_LINES).cast("int")
-    chunks = (
-        files.select(*carried, csv_text.lines(F.col("csv_text")).alias("lines"))
-        .withColumn("header", csv_text.cells(F.get(lines, 0)))
-        .select(
-            *carried,
-            F.size(header).alias("width"),
-            F.transform(text_array(names), lambda name: F.array_position(header, name).cast("int") - 1).alias(
-                "places"
-            ),
-            F.transform(
-                F.sequence(F.lit(0), F.greatest(last_chunk, F.lit(0))),
-                lambda chunk: F.slice(lines, chunk * CHUNK_LINES + 2, CHUNK_LINES),
-            ).alias("chunks"),
-        )
-        .select(*carried, "width", "places", F.posexplode_outer("chunks").alias("chunk_no", "lines"))
-        .repartition("file_id", chunk_no)
-    )
-    split = (
-        chunks.select("*", F.posexplode_outer(lines).alias("offset", "line"))
+    line_no = F.col("chunk_no").cast("long") * CHUNK_LINES + F.col("offset") + 1
+    well_formed = F.coalesce(F.array_size("cells") == F.col("width"), F.lit(False))
+    fields = F.expr("IF(well_formed, transform(places, place -> nullif(get(cells, place), '')), NULL)")
+    named = (f"get(fields, {index}) AS `{name}`" for index, name in enumerate(names))
+    return (
+        _chunks(files, names, carried)
+        .select("*", F.posexplode_outer("lines").alias("offset", "line"))
         .where(F.col("line").isNotNull())
-        .withColumn("cells", computed_once(csv_text.cells(F.col("line"))))
-        .withColumn("well_formed", F.coalesce(F.array_size("cells") == F.col("width"), F.lit(False)))
-    )
-    fields = (
-        F.expr(f"IF(well_formed, nullif(get(cells, places[{index}]), ''), NULL)").alias(name)
-        for index, name in enumerate(names)
+        .transform(with_computed_once, "cells", csv_text.cells(F.col("line")))
+        .withColumns({"line_no": line_no, "well_formed": well_formed})
+        .withColumn("fields", fields)
+        .selectExpr(*carried, "line_no", "line", "well_formed", *named)
     )
-    line_no = chunk_no.cast("long") * CHUNK_LINES + F.col("offset") + 1
-    return split.select(*carried, line_no.alias("line_no"), "line", "well_formed", *fields)
 
 
 def parse(files: DataFrame) -> DataFrame:

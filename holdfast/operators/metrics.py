@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.labels import DECISION_THRESHOLD, is_flagged
 from holdfast.functions.numbers import ratio_or_zero, sum_where
-from holdfast.operators.ordered import running_totals
+from holdfast.operators.ordered import SLICE, RunningTotals
 from holdfast.operators.partitioning import lookup_join
 from holdfast.sources.storage import materialize
 
@@ -33,17 +33,20 @@ def score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return scored.groupBy(*by, "churn_prob").agg(*_class_counts())
 
 
+def _from_the_top(by: Sequence[str]) -> RunningTotals:
+    return RunningTotals(by, "churn_prob", ["pos", "neg"], descending=True)
+
+
 def _ranked(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    return running_totals(score_counts(scored, by), by, [F.desc("churn_prob")], ["pos", "neg"])
+    return _from_the_top(by).of(materialize(score_counts(scored, by)))
 
 
 def _areas() -> list[Column]:
-    """Aggregates over tied groups of scores with running totals, taken from the highest score down."""
-    pos, neg, tp, fp = F.col("pos"), F.col("neg"), F.col("pos_so_far"), F.col("neg_so_far")
-    return [
-        F.try_divide(F.sum(neg * (tp - pos / 2)), F.sum(pos).cast("double") * F.sum(neg)).alias("auc_roc"),
-        F.try_divide(F.sum(pos * (tp / (tp + fp))), F.sum(pos)).alias("auc_pr"),
-    ]
+    """Aggregates over class counts whose running totals, from the highest score down, include ties."""
+    pos, neg, tp, fp = (F.col(name).cast("double") for name in ("pos", "neg", "pos_so_far", "neg_so_far"))
+    # Tied pairs are in both sums and cancel, which leaves them counting half.
+    lead = F.try_divide(F.sum(neg * tp) - F.sum(pos * fp), F.sum(pos) * F.sum(neg))
+    return [((1 + lead) / 2).alias("auc_roc"), F.try_divide(F.sum(pos * (tp / (tp + fp))), F.sum(pos)).alias("auc_pr")]
 
 
 def _summarize(ranked: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
@@ -75,6 +78,26 @@ def evaluate(scored: DataFrame, by: Sequence[str], threshold: float = DECISION_T
     return _summarize(_ranked(scored, by), by, threshold)
 
 
+def evaluate_segments(scored: DataFrame, features: Sequence[str]) -> DataFrame:
+    """`evaluate` for every `feature` and non-null `category` of it.
+
+    A row belongs to a segment of each feature, but is shuffled only once: it is repeated for its segments
+    after it has reached the task for its slice of the scores.
+    """
+    segment = ["feature", "category"]
+    totals = _from_the_top(segment)
+    rows = totals.sliced(materialize(score_counts(scored, features)))
+    # Unlike `unpivot`, `stack` keeps the partitioning.
+    stacked = F.stack(F.lit(len(features)), *(part for name in features for part in (F.lit(name), name)))
+
+    def members(wide: DataFrame) -> DataFrame:
+        return wide.select(SLICE, "churn_prob", "pos", "neg", stacked.alias(*segment)).dropna(subset="category")
+
+    offsets = materialize(totals.offsets(members(rows)).select(*totals.keys, "pos_before", "neg_before"))
+    ranked = totals.accumulate(lookup_join(members(rows.repartition(SLICE)), offsets, totals.keys))
+    return _summarize(ranked, segment, DECISION_THRESHOLD)
+
+
 def evaluate_constant(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """`evaluate` for groups in which all rows have one score, which leaves nothing to rank."""
     counts = score_counts(scored, by).withColumns({"pos_so_far": F.col("pos"), "neg_so_far": F.col("neg")})

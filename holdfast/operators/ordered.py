@@ -2,75 +2,117 @@
 
 from __future__ import annotations
 
-import operator
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.sources.records import collect_bounded
-from holdfast.sources.storage import materialize
+from holdfast.sources.records import collect_bounded, constant, records_frame
 
+SLICE = "_slice"
+ROWS_PER_SLICE = 2_000
+MAX_SLICES = 50_000
 
-def running_totals(
-    frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
-) -> DataFrame:
-    """Add each amount's running total `<amount>_so_far` and group total `<amount>_total`.
 
-    `order` must tell a group's rows apart, so aggregate ties first. A window over `by` alone would sort
-    a whole group in one task. Here the rows are range-partitioned into slices, each slice is summed by
-    itself, and only the slices' totals meet in a window over the group.
+@dataclass(frozen=True)
+class RunningTotals:
+    """Running totals of `amounts` within each group of `by`, along the column `order`. Neither may be null.
+
+    A window over `by` alone would sort a whole group in one task. Here the range of `order` is cut into
+    slices, each slice is summed by itself, and only the slices' totals meet in a window over the group.
     """
-    # Range boundaries are sampled anew by every action, so the slice numbers have to be written down.
-    sliced = materialize(frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    keys = [*by, "_slice"]
-
-    group = Window.partitionBy(*by)
-    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy(*keys)
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .select(
-            *(F.col(key).alias(f"_of{key}") for key in keys),
-            *(F.coalesce(F.sum(a).over(earlier_slices), F.lit(0)).alias(f"_before_{a}") for a in amounts),
-            *(F.sum(a).over(group).alias(f"{a}_total") for a in amounts),
+
+    by: Sequence[str]
+    order: str
+    amounts: Sequence[str]
+    descending: bool = False
+
+    def of(self, stored: DataFrame) -> DataFrame:
+        """Add `<amount>_so_far`, which includes the row and its ties, and the group's `<amount>_total`.
+
+        The frame is read several times, so pass a stored one. Ties share a slice, so aggregate them first.
+        """
+        sliced = self.sliced(stored)
+        return self.accumulate(sliced.join(self.offsets(sliced), self.keys))
+
+    @property
+    def keys(self) -> list[str]:
+        return [SLICE, *self.by]
+
+    def sliced(self, stored: DataFrame) -> DataFrame:
+        """Add each row's SLICE. The borders are a sample of the values; they affect balance, never results."""
+        rows = stored.count()
+        wanted = min(rows // ROWS_PER_SLICE, MAX_SLICES)
+        sample = stored.select(self.order).sample(wanted / max(rows, 1), seed=0)
+        borders = sorted({row[0] for row in collect_bounded(sample, "slice borders")}) if wanted else []
+        return stored.withColumn(SLICE, _borders_reached(F.col(self.order), borders, dict(stored.dtypes)[self.order]))
+
+    def offsets(self, sliced: DataFrame) -> DataFrame:
+        """Per group and slice: each amount's sum `_before` the slice, `_within` it and in `_total`."""
+        group = Window.partitionBy(*self.by)
+        through_slice = group.orderBy(self._directed(SLICE))
+        totals = sliced.groupBy(*self.keys).agg(*(F.sum(a).alias(f"{a}_within") for a in self.amounts))
+        sums = {}
+        for amount in self.amounts:
+            within = F.col(f"{amount}_within")
+            sums[f"{amount}_before"] = F.sum(within).over(through_slice) - within
+            sums[f"{amount}_total"] = F.sum(within).over(group)
+        return totals.withColumns(sums)
+
+    def accumulate(self, with_offsets: DataFrame) -> DataFrame:
+        """Add `<amount>_so_far` to sliced rows that have been joined to their offsets."""
+        so_far = Window.partitionBy(*self.keys).orderBy(self._directed(self.order))
+        return with_offsets.withColumns(
+            {f"{a}_so_far": F.col(f"{a}_before") + F.sum(a).over(so_far) for a in self.amounts}
         )
-    )
 
-    same_slice = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"_of{key}")) for key in keys))
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(offsets, same_slice).select(
-        *frame.columns,
-        *((F.col(f"_before_{a}") + F.sum(a).over(so_far)).alias(f"{a}_so_far") for a in amounts),
-        *(f"{amount}_total" for amount in amounts),
-    )
+    def _directed(self, name: str) -> Column:
+        return F.desc(name) if self.descending else F.asc(name)
 
 
-def exact_quantiles(counts: DataFrame, by: str, parts: int) -> DataFrame:
-    """Each group's `quantiles` at 0, 1/parts, ..., 1, interpolated linearly between sorted values.
+def _borders_reached(value: Column, borders: Sequence[float | str], value_type: str) -> Column:
+    """How many of the sorted borders are at or below the value, by binary search."""
+    listed = constant(list(borders), f"array<{value_type}>")
+    strides = constant([2**power for power in reversed(range(len(borders).bit_length()))], "array<int>")
 
-    `counts` has one row per group and distinct non-null `value`, with its frequency `n`.
+    def advance(reached: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(listed, reached + stride) <= value, reached + stride).otherwise(reached)
+
+    return F.coalesce(F.aggregate(strides, F.lit(0), advance), F.lit(0))
+
+
+def exact_quantiles(counts: DataFrame, by: str, parts: int) -> dict[str, list[float]]:
+    """The quantiles at 0, 1/parts, ..., 1 of each of a few groups, interpolated linearly between values.
+
+    `counts` is a stored frame with one row per group and distinct non-null `value`, and its frequency `n`.
+    Only the slices in which a quantile falls are shuffled and sorted.
     """
-    ranked = running_totals(counts.select(by, "value", "n"), [by], ["value"], ["n"])
-    step = F.col("step")
+    totals = RunningTotals([by], "value", ["n"])
     # Quantile number `step` lies at rank step * (total - 1) / parts. Ranks are scaled by `parts` to stay
     # in whole numbers, so that a quantile that falls on a value is exactly that value.
-    position = step * (F.col("n_total") - 1)
-    first_rank, last_rank = F.col("n_so_far") - F.col("n"), F.col("n_so_far") - 1
-    is_neighbour = ((first_rank - 1) * parts < position) & (position < (last_rank + 1) * parts)
-    below, above = F.min("value"), F.max("value")
-    return (
-        ranked.withColumn("step", F.explode(F.lit(list(range(parts + 1)))))
-        .where(is_neighbour)
-        .repartition(by)
-        .groupBy(by, step)
-        .agg((below + (above - below) * F.first(position % parts / parts)).alias("quantile"))
-        .groupBy(by)
-        .agg(F.sort_array(F.collect_list("quantile")).alias("quantiles"))
-    )
+    position = F.col("position")
+    positions = F.transform(F.sequence(F.lit(0), F.lit(parts)), lambda step: step * (F.col("n_total") - 1))
+
+    def beside_quantiles(rows: DataFrame, ranks_before: Column, ranks: Column) -> DataFrame:
+        is_neighbour = ((ranks_before - 1) * parts < position) & (position < (ranks_before + ranks) * parts)
+        return rows.select("*", F.posexplode(positions).alias("step", "position")).where(is_neighbour)
 
+    sliced = totals.sliced(counts.select(by, "value", "n"))
+    offsets = totals.offsets(sliced)
+    needed = beside_quantiles(offsets, F.col("n_before"), F.col("n_within")).select(offsets.columns)
+    slices = (row.asDict() for row in set(collect_bounded(needed, f"quantiles by {by}")))
+    few_offsets = records_frame(counts.sparkSession, slices, f"{by} string, {SLICE} int, n_before long, n_total long")
 
-def quantiles_by_group(counts: DataFrame, by: str, parts: int) -> dict[str, list[float]]:
-    """`exact_quantiles` of a few groups, such as columns or models, for use as constants."""
-    return dict(collect_bounded(exact_quantiles(counts, by, parts), f"values of {by}", limit=10_000))
+    ranked = totals.accumulate(sliced.join(F.broadcast(few_offsets), totals.keys))
+    below, above = F.min("value"), F.max("value")
+    interpolated = (
+        beside_quantiles(ranked, F.col("n_so_far") - F.col("n"), F.col("n"))
+        .groupBy(by, "step")
+        .agg(below + (above - below) * F.first(position % parts / parts))
+    )
+    quantiles = defaultdict(list)
+    for group, _, quantile in sorted(collect_bounded(interpolated, f"quantiles by {by}")):
+        quantiles[group].append(quantile)
+    return dict(quantiles)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.contract import ID
 from holdfast.functions.labels import DECISION_THRESHOLD, churned, is_flagged, is_labelled
 from holdfast.operators.features import CATEGORICAL_FEATURES
-from holdfast.operators.metrics import METRICS, evaluate, group_size, improves
+from holdfast.operators.metrics import METRICS, evaluate, evaluate_segments, group_size, improves
 from holdfast.operators.partitioning import lookup_join, salted_join
 from holdfast.sources.storage import materialize
 
@@ -121,11 +121,5 @@ def cohort_risk(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def segment_metrics(scored: DataFrame, features: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
     """The metrics of the labelled, scored feature rows within every category of every feature."""
-    segment = ["feature", "category"]
-    members = (
-        scored.where(is_labelled())
-        .withColumn("positive", churned())
-        .unpivot(["churn_prob", "positive"], list(features), *segment)
-        .where(F.col("category").isNotNull())
-    )
-    return evaluate(members, segment).select(*segment, group_size().alias("n"), *METRICS)
+    labelled = scored.where(is_labelled()).withColumn("positive", churned())
+    return evaluate_segments(labelled, features).select("feature", "category", group_size().alias("n"), *METRICS)

@@ -17,7 +17,7 @@ from holdfast.functions.labels import churned, is_labelled
 from holdfast.functions.numbers import correlation, percent, sum_where, weighted_moments
 from holdfast.operators.features import NEW_CLIENT_MONTHS, TENURE_LABELS, tenure_bin
 from holdfast.operators.ordered import exact_quantiles
-from holdfast.sources.records import names_frame
+from holdfast.sources.records import names_frame, records_frame
 
 NUMERIC_VARIABLES = ("tenure", "monthly_charges", "total_charges")
 CATEGORICAL_VARIABLES = tuple(name for name in COLUMNS if name not in (ID, TARGET, *NUMERIC_VARIABLES))
@@ -68,6 +68,12 @@ def _with_variable_stats(counts: DataFrame, stats: DataFrame, on: Sequence[str]
     return counts.join(F.broadcast(stats), list(on))
 
 
+def _quantiles(values: DataFrame, parts: int) -> DataFrame:
+    found = exact_quantiles(values, "variable", parts)
+    rows = ({"variable": variable, "quantiles": quantiles} for variable, quantiles in found.items())
+    return records_frame(values.sparkSession, rows, "variable string, quantiles array<double>")
+
+
 def target_balance(rows: DataFrame) -> DataFrame:
     """One row per class, present or not, with its share of all rows and the ratio of the classes."""
     counts = rows.agg(
@@ -105,7 +111,7 @@ def numeric_profile(values: DataFrame, variables: Sequence[str] = NUMERIC_VARIAB
     reach = OUTLIER_IQRS * (p75 - p25)
     mean, squares = weighted_moments(value, n, median=p50)
     profile = (
-        _with_variable_stats(values, exact_quantiles(values, "variable", 4))
+        _with_variable_stats(values, _quantiles(values, 4))
         .groupBy("variable")
         .agg(
             F.sum(n).alias("n"),
@@ -131,7 +137,7 @@ def churn_by_quantile_bin(values: DataFrame, bins: int = 8) -> DataFrame:
     value, edges, bin_no = F.col("value"), F.col("edges"), F.col("bin")
     labelled = values.where(F.col("labelled") > 0).withColumn("n", F.col("labelled"))
     stats = (
-        exact_quantiles(labelled, "variable", bins)
+        _quantiles(labelled, bins)
         .select("variable", F.array_distinct("quantiles").alias("edges"))
         .join(labelled.groupBy("variable").agg((F.count("*") <= bins).alias("few")), "variable")
     )

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from holdfast.contract import DEPENDENCIES, ID, ID_PATTERN, NO, Contract, Dependency, Field
 from holdfast.functions.hashing import fingerprint
 from holdfast.functions.numbers import count_true
+from holdfast.functions.planning import compiled_apart, with_computed_once
 from holdfast.operators.cleaning import Cells
-from holdfast.operators.partitioning import computed_once, lookup_join
+from holdfast.operators.partitioning import lookup_join
 from holdfast.sources.records import collect_bounded, records_frame
 from holdfast.sources.storage import materialize
 
@@ -144,12 +145,14 @@ def rule_evidence(
     cells, columns = Cells(rows), [name for name in rows.columns if name not in by]
     row_rules = [rule for rule in rules if rule.faults or rule.unique]
     no_key = (F.lit(None).cast("long"),) * len(KEY)
-    stacked = []
+    per_rule = []
     for rule in row_rules:
         faults = rule.faults(cells, contract) if rule.faults else F.lit(0)
         key = _unique_key(rule, cells, columns) if rule.unique else no_key
-        stacked += [F.lit(rule.rule_id), faults.cast("int"), *key]
-    evidence = rows.select(*by, F.stack(F.lit(len(row_rules)), *stacked).alias("rule_id", "faults", *KEY))
+        per_rule += [compiled_apart(F.lit(rule.rule_id)), faults.cast("int"), *key]
+    wide = rows.select(*by, *(column.alias(f"_{index}") for index, column in enumerate(per_rule)))
+    stacked = F.expr(f"stack({len(row_rules)}, {', '.join(wide.columns[len(by) :])})")
+    evidence = wide.select(*by, stacked.alias("rule_id", "faults", *KEY))
     return evidence.where((F.col("faults") > 0) | F.col(KEY[0]).isNotNull())
 
 
@@ -199,5 +202,5 @@ def with_failed_rules(rows: DataFrame, contract: Contract, rules: Sequence[Rule]
         rows = lookup_join(keyed, lookup, KEY, "left")
         broken.append(F.col(flag))
 
-    failed_rules = F.sort_array(F.array_distinct(F.array_compact(F.array(*broken))))
-    return rows.select(*columns, computed_once(failed_rules).alias("failed_rules"))
+    failed_rules = F.sort_array(F.array_except(F.array(*broken), F.array(F.lit(None))))
+    return with_computed_once(rows, "failed_rules", compiled_apart(failed_rules)).select(*columns, "failed_rules")

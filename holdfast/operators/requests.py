@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,11 @@ from holdfast.contract import ID, Contract, Field
 from holdfast.functions import json_text
 from holdfast.functions.labels import churn_class, first_match
 from holdfast.functions.numbers import parse_number
+from holdfast.functions.planning import compiled_apart, with_computed_once
 from holdfast.operators.features import featurize
-from holdfast.operators.partitioning import computed_once
 from holdfast.operators.quality import within_bounds
 from holdfast.operators.scoring import LinearModel
+from holdfast.sources.records import text_array
 
 OK, INVALID = "ok", "invalid_request"
 
@@ -48,6 +51,24 @@ def _error(field: Field, contract: Contract) -> Column:
     return first_match([(F.col(_given(field)).isNull(), if_absent), *_value_faults(field)])
 
 
+def _with_fields(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add the payload's marked `_keys`, null if it is malformed, and each field as given and as typed."""
+    keys, values = F.col("_keys"), F.col("_values")
+    # Members are searched back to front, because the last of a repeated key counts. An absent key has
+    # position 0, where a null is waiting.
+    reversed_members = {
+        "_keys": F.reverse(F.map_keys("_members")),
+        "_values": F.concat(F.array(F.lit(None)), F.reverse(F.map_values("_members"))),
+    }
+    given = {_given(f): F.get(values, F.array_position(keys, json_text.mark(f.name))) for f in fields}
+    return (
+        requests.withColumn("_members", json_text.members(F.col("payload")))
+        .withColumns(reversed_members)
+        .withColumns({**given, "_keys": compiled_apart(keys)})
+        .withColumns({field.name: _typed(field) for field in fields})
+    )
+
+
 def _errors(names: Column, errors: Column) -> Column:
     return F.arrays_zip(names.alias("field_name"), errors.alias("error"))
 
@@ -58,26 +79,21 @@ def parse_requests(requests: DataFrame, contract: Contract) -> DataFrame:
     Each error has a `field_name` and an `error`: 'malformed', 'unknown', 'missing', 'type', 'domain' or
     'range'. The payload's customer id replaces the message key.
     """
-    fields = contract.input_fields
+    fields, keys = contract.input_fields, F.col("_keys")
     names = [field.name for field in fields]
-    keys, values = F.col("_keys"), F.col("_values")
-    marked_names = [json_text.STRING_MARK + name for name in names]
-    # Members are searched back to front, because the last of a repeated key counts.
-    given = [F.get(values, F.array_position(keys, name).cast("int") - 1) for name in marked_names]
-    typed = (
-        requests.withColumn("_members", json_text.members(F.col("payload")))
-        .withColumns({"_keys": F.reverse(F.map_keys("_members")), "_values": F.reverse(F.map_values("_members"))})
-        .withColumns(dict(zip(map(_given, fields), given)))
-        .withColumns({field.name: _typed(field) for field in fields})
-        .withColumn("_unknown", F.transform(F.array_except(keys, F.lit(marked_names)), json_text.unmark))
-    )
-
-    by_field = _errors(F.lit(names), F.array(*(_error(field, contract) for field in fields)))
-    unknown = _errors(F.col("_unknown"), F.array_repeat(F.lit("unknown"), F.size("_unknown")))
-    errors = F.when(keys.isNull(), _errors(F.lit(["body"]), F.lit(["malformed"]))).otherwise(
-        F.concat(F.filter(by_field, lambda found: found["error"].isNotNull()), unknown)
+    field_errors = {f"_error_{field.name}": _error(field, contract) for field in fields}
+    # Most requests have exactly the expected members and no fault, and are spared the listing of errors.
+    plain = F.array_size(keys) == F.expr(" + ".join(f"int(isnotnull({_given(field)}))" for field in fields))
+    checked = _with_fields(requests, fields).withColumns({**field_errors, "_plain": compiled_apart(plain)})
+
+    extra = F.transform(F.array_except(keys, text_array(map(json_text.mark, names))), json_text.unmark)
+    faulty = F.filter(_errors(text_array(names), F.array(*field_errors)), lambda found: found["error"].isNotNull())
+    errors = (
+        F.when(F.col("_plain") & F.coalesce(*field_errors).isNull(), F.array())
+        .when(keys.isNull(), _errors(text_array(["body"]), text_array(["malformed"])))
+        .otherwise(F.concat(faulty, _errors(extra, F.array_repeat(F.lit("unknown"), F.size(extra)))))
     )
-    return typed.select(*requests.drop(*names).columns, *names, computed_once(errors).alias("errors"))
+    return with_computed_once(checked, "errors", errors).select(*requests.drop(*names).columns, *names, "errors")
 
 
 def is_valid() -> Column:

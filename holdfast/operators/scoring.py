@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.contract import ID, SchemaError
-from holdfast.functions.labels import DECISION_THRESHOLD, churn_class, first_match
+from holdfast.functions.labels import DECISION_THRESHOLD, churn_class
 from holdfast.functions.numbers import add_up
+from holdfast.functions.planning import compiled_apart
 from holdfast.operators.features import MODEL_FEATURES
-from holdfast.sources.records import collect_bounded
+from holdfast.sources.records import collect_bounded, constant, text_array
 
 
 class ModelUnavailable(LookupError):
@@ -71,7 +72,8 @@ class LinearModel:
     @cached_property
     def effects(self) -> dict[str, Column]:
         """What each model feature adds to a row's log-odds."""
-        return {feature: self._effect(feature) for feature in MODEL_FEATURES}
+        first, *others = MODEL_FEATURES
+        return {first: compiled_apart(self._effect(first))} | {name: self._effect(name) for name in others}
 
     @cached_property
     def log_odds(self) -> Column:
@@ -102,9 +104,10 @@ def _indicator_effect(value: Column, indicators: Sequence[Term]) -> Column:
     known = {}
     for term in indicators:
         known[term.category] = known.get(term.category, unknown) + term.at(1.0) - term.at(0.0)
-    cases = [(value == category, effect) for category, effect in known.items()]
     filled = math.fsum(term.at(term.fill_value) for term in indicators)
-    return first_match([*cases, (value.isNull(), filled)], default=unknown)
+    # The position is 0 for an unknown category and null for a null one.
+    position = F.array_position(text_array(known), value)
+    return F.coalesce(F.get(constant([unknown, *known.values()], "array<double>"), position), F.lit(filled))
 
 
 def logistic(log_odds: Column) -> Column:

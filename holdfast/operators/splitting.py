@@ -66,7 +66,7 @@ def settle_customers(rows: DataFrame) -> DataFrame:
     customers = (
         rows.select(ID, F.struct(*others).alias("row"), content.alias("content"))
         .groupBy(ID)
-        .agg(F.min_by("row", "content").alias("row"), (F.min("content") != F.max("content")).alias("differs"))
+        .agg(F.any_value("row").alias("row"), (F.min("content") != F.max("content")).alias("differs"))
         .select(ID, "row.*", "differs")
     )
     reasons = [

@@ -5,6 +5,9 @@ The store has one row per customer, and each row traces back to a source file by
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,18 +38,18 @@ def stored_columns() -> list[Column]:
     ]
 
 
-def _constraints() -> dict[str, Column]:
-    """Whether a score, joined to its run, meets each constraint; never null."""
-    unknown_run = F.col("model_name").isNull()
-    holds = {
+def _broken(constraints: dict[str, Column]) -> dict[str, Column]:
+    """Per constraint, by name in alphabetical order: whether a row fails it. Null counts as failing."""
+    on_the_score = {
         "class": F.col("churn_class").isin(YES, NO),
         "id": fits_store_key(),
         "prob": F.col("churn_prob").between(0, 1),
-        "run": ~unknown_run,
-        "source": unknown_run | F.col(SOURCE).isNotNull(),
-        "threshold": unknown_run | F.col("threshold").between(0, 1),
     }
-    return {reason: F.coalesce(condition, F.lit(False)) for reason, condition in holds.items()}
+    return {name: ~holds.eqNullSafe(True) for name, holds in sorted((on_the_score | constraints).items())}
+
+
+def _reasons(broken: dict[str, Column]) -> Column:
+    return F.array_compact(F.array(*(F.when(fails, name) for name, fails in broken.items()))).alias("reasons")
 
 
 def screen(history: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -56,11 +59,16 @@ def screen(history: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     run_facts = runs.select("run_id", "model_name", "model_version", SOURCE, "threshold")
     scores = lookup_join(history, run_facts, ["run_id"], "left")
-    constraints = _constraints()
-    storable = F.least(*constraints.values())
-    reasons = F.array_compact(F.array(*(F.when(~holds, reason) for reason, holds in constraints.items())))
-    rejects = scores.where(~storable).select("score_id", "run_id", ID, reasons.alias("reasons"))
-    return scores.where(storable), rejects.distinct()
+    unknown_run = F.col("model_name").isNull()
+    broken = _broken(
+        {
+            "run": ~unknown_run,
+            "source": unknown_run | F.col(SOURCE).isNotNull(),
+            "threshold": unknown_run | F.col("threshold").between(0, 1),
+        }
+    )
+    rejected = reduce(operator.or_, broken.values())
+    return scores.where(~rejected), scores.where(rejected).select("score_id", "run_id", ID, _reasons(broken)).distinct()
 
 
 def first_per_customer(storable: DataFrame) -> DataFrame:
@@ -106,12 +114,24 @@ def source_usage(runs: DataFrame, history: DataFrame, store: DataFrame) -> DataF
     )
 
 
+def _with_traced(store: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add `traced`: true where the row's checksum is among those of `sources`, else null."""
+    return lookup_join(store, sources.select(SOURCE, F.lit(True).alias("traced")).distinct(), [SOURCE], "left")
+
+
+def violations(store: DataFrame, sources: DataFrame) -> DataFrame:
+    """The customers whose stored rows break a check, the key or the reference to `sources`, with `reasons`."""
+    broken = _broken({"source": F.col("traced"), "threshold": F.col("threshold").between(0, 1)})
+    per_customer = {name: F.bool_or(fails) for name, fails in broken.items()} | {"key": F.count("*") > 1}
+    reasons = _reasons(dict(sorted(per_customer.items())))
+    return _with_traced(store, sources).groupBy(ID).agg(reasons).where(F.size("reasons") > 0)
+
+
 def verify(store: DataFrame, sources: DataFrame) -> DataFrame:
     """One row of checks on the store's key, classes, probabilities and references to `sources`."""
-    known = sources.select(SOURCE, F.lit(True).alias("traced")).distinct()
     rows, orphan = F.count("*"), F.col("traced").isNull()
     yes_rows, no_rows = (F.count_if(F.col("churn_class") == label) for label in (YES, NO))
-    return lookup_join(store, known, [SOURCE], "left").agg(
+    return _with_traced(store, sources).agg(
         rows.alias("predictions"),
         F.count_distinct(ID).alias("customers"),
         yes_rows.alias("yes_rows"),

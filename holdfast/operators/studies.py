@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from holdfast.functions import json_text
 from holdfast.functions.labels import first_match
 from holdfast.functions.numbers import finite, is_finite
+from holdfast.functions.planning import with_computed_once
 from holdfast.operators.metrics import improves
-from holdfast.operators.partitioning import computed_once
 from holdfast.sources.records import records_array
 
 STUDY, FAMILY, VERSION, TRIAL = "study_id", "model_family", "version_no", "trial_id"
@@ -261,7 +261,8 @@ def pending_trials(trials: DataFrame, grids: Mapping[str, Sequence[Mapping[str,
         .select(FAMILY, "params", json_text.canonical(F.col("json")).alias("settings"))
     )
     attempts = (
-        trials.select(STUDY, FAMILY, "metrics", computed_once(json_text.canonical(F.col("params"))).alias("settings"))
+        with_computed_once(trials, "settings", json_text.canonical(F.col("params")))
+        .drop("params")
         .join(F.broadcast(grid), [FAMILY, "settings"])
         .groupBy(STUDY, FAMILY, "params")
         .agg(F.count("*").alias("failed_attempts"), F.bool_or(_succeeded()).alias("done"))

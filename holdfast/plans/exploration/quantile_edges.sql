@@ -6,7 +6,11 @@ positions AS (
     SELECT *, unnest(range(parts + 1)) * (len(xs) - 1) AS scaled FROM sorted
 ),
 neighbours AS (
-    SELECT series, scaled % parts / parts AS way, xs[scaled // parts + 1] AS a, xs[(scaled + parts - 1) // parts + 1] AS b
+    SELECT
+        series,
+        scaled % parts / parts AS way,
+        xs[scaled // parts + 1] AS a,
+        xs[(scaled + parts - 1) // parts + 1] AS b
     FROM positions
 )
 SELECT series, list_sort(list(DISTINCT a + (b - a) * way)) AS edges FROM neighbours GROUP BY series

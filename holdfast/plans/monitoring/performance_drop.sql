@@ -11,6 +11,9 @@ WITH figures AS (
 SELECT
     *,
     reference_value - current_value AS metric_drop,
-    CASE WHEN metric_drop >= 0.10 THEN 'alert' WHEN metric_drop >= 0.05 THEN 'warn' WHEN metric_drop < 0.05 THEN 'ok' END
-        AS status
+    CASE
+        WHEN metric_drop >= 0.10 THEN 'alert'
+        WHEN metric_drop >= 0.05 THEN 'warn'
+        WHEN metric_drop < 0.05 THEN 'ok'
+    END AS status
 FROM figures

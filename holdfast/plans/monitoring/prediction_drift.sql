@@ -2,7 +2,9 @@ WITH scores AS MATERIALIZED {{known_scores}},
 probabilities AS (
     SELECT model_name AS series, batch_month AS period, churn_prob AS x FROM scores
     UNION ALL
-    SELECT model_name, NULL, churn_prob FROM scores QUALIFY batch_month = min(batch_month) OVER (PARTITION BY model_name)
+    SELECT model_name, NULL, churn_prob
+    FROM scores
+    QUALIFY batch_month = min(batch_month) OVER (PARTITION BY model_name)
 ),
 rates AS (
     SELECT model_name, batch_month, count(*) AS scores, count(*) FILTER (churn_class = 'Yes') / count(*) AS current_rate

@@ -83,6 +83,11 @@ def coherence_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.coherence(read_table(spark, data_dir, "subscribers"))
 
 
+def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each field's null, blank and non-finite cells."""
+    return audit.missing_counts(read_table(spark, data_dir, "subscribers"))
+
+
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields go missing together, and whether that goes with zero tenure or with churn."""
     return audit.missing_patterns(read_table(spark, data_dir, "subscribers"))

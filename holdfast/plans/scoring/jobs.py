@@ -107,7 +107,9 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """All requests, copies included: dropping those after parsing keeps payloads out of the shuffle."""
-    return requests.parse_requests(spread(read_table(spark, data_dir, "score_requests")), read_contract(spark, data_dir))
+    return requests.parse_requests(
+        spread(read_table(spark, data_dir, "score_requests")), read_contract(spark, data_dir)
+    )
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:

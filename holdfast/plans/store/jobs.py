@@ -76,6 +76,12 @@ def verify_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.verify(read_table(spark, data_dir, "stored_predictions"), read_table(spark, data_dir, "scoring_runs"))
 
 
+def store_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the customers behind a failed verification, with the constraints that their stored rows break."""
+    stored, runs = (read_table(spark, data_dir, name) for name in ("stored_predictions", "scoring_runs"))
+    return store.violations(stored, runs)
+
+
 def register_sources(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Register each scored file once by its checksum, and count the predictions that trace back to it."""
     tables = (read_table(spark, data_dir, name) for name in ("scoring_runs", "score_history", "stored_predictions"))

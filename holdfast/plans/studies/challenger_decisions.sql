@@ -1,7 +1,10 @@
 WITH usable AS {{usable_trials}},
 attempts AS MATERIALIZED (SELECT * FROM experiment_runs JOIN {{trial_settings}} USING (trial_id)),
 promoted AS (
-    SELECT study_id, arg_max(trial_id, turn) AS trial_id FROM {{ordered_events}} WHERE event_kind = 'promote' GROUP BY ALL
+    SELECT study_id, arg_max(trial_id, turn) AS trial_id
+    FROM {{ordered_events}}
+    WHERE event_kind = 'promote'
+    GROUP BY study_id
 ),
 contests AS (
     SELECT

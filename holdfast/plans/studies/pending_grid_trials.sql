@@ -12,8 +12,13 @@ partial_grid (model_family, depth, settings) AS (
 ),
 grid AS (SELECT * FROM partial_grid QUALIFY depth = max(depth) OVER (PARTITION BY model_family)),
 wanted AS (SELECT *, unnest((SELECT list(DISTINCT study_id) FROM experiment_runs)) AS study_id FROM grid)
-SELECT study_id, model_family, replace(array_to_string(settings, ','), '"', '') AS params, count(trial_id) AS failed_attempts
+SELECT
+    study_id,
+    model_family,
+    replace(array_to_string(settings, ','), '"', '') AS params,
+    count(trial_id) AS failed_attempts
 FROM wanted
-LEFT JOIN (SELECT * FROM experiment_runs JOIN {{trial_settings}} USING (trial_id)) USING (study_id, model_family, settings)
+LEFT JOIN (SELECT * FROM experiment_runs JOIN {{trial_settings}} USING (trial_id))
+    USING (study_id, model_family, settings)
 GROUP BY study_id, model_family, settings
 HAVING count(*) FILTER (isfinite(metrics.auc_pr) AND isfinite(metrics.recall_pos)) = 0

@@ -32,6 +32,10 @@ STAGE_LOG = "stage_log"
 STAGE_LOG_FIELDS = "stage string, stage_no int, call_no int, rows_in bigint, rows_out bigint"
 
 
+class UnknownStage(ValueError):
+    """A stage was asked for that the workflow doesn't have."""
+
+
 @dataclass(frozen=True)
 class Context:
     """What a stage is given. `overrides` holds training settings by family."""
@@ -54,7 +58,8 @@ class Context:
     def model(self) -> tuple[LinearModel, str]:
         """The model to explain and predict with, and where it comes from."""
         if self.trains_own_model:
-            return LinearModel.load(self.stored(release.PRODUCTION_TERMS)), release.selections(self.warehouse)[-1].export_path
+            model = LinearModel.load(self.stored(release.PRODUCTION_TERMS))
+            return model, release.selections(self.warehouse)[-1].export_path
         return production_model(self.warehouse.spark, self.data_dir), table_path(self.data_dir, "model_terms")
 
 
@@ -137,7 +142,9 @@ def adopt(context: Context) -> Outcome:
 def explain(context: Context) -> Outcome:
     warehouse, customers = context.warehouse, splitting.only(VALIDATION, context.stored("splits"))
     model, origin = context.model()
-    explainer, source = concurrently(warehouse.spark, lambda: Explainer.fit(model, customers), lambda: digest(customers))
+    explainer, source = concurrently(
+        warehouse.spark, lambda: Explainer.fit(model, customers), lambda: digest(customers)
+    )
     warehouse.publish("feature_importance", explainer.importance(customers), traced=True)
     details = {"model": origin, "background_rows": explainer.background_rows}
     return Outcome({VALIDATION: source}, context.digests("feature_importance"), details)
@@ -168,7 +175,7 @@ def run_stages(
     """Run the named stages of a workflow, by default all, in the workflow's order. Returns the stage log."""
     known = [stage.__name__ for stage in workflow]
     if unknown := [name for name in names or [] if name not in known]:
-        raise ValueError(f"Unknown stages {unknown}; the stages are {known}")
+        raise UnknownStage(f"Unknown stages {unknown}; the stages are {known}")
 
     warehouse = Warehouse(spark, out)
     context = Context(warehouse, data_dir, train in workflow, overrides)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,18 +66,40 @@ class FileSystem:
         if not self._fs.rename(pending, self._path(path)):
             raise OSError(f"Could not create {path}")
 
-    def remove_at_exit(self, path: str) -> None:
-        self._fs.deleteOnExit(self._path(path))
+
+class _Scratch(FileSystem):
+    """A frame written to a new folder of its own under the shared folder. Only such folders get removed."""
+
+    def __init__(self, frame: DataFrame):
+        spark = frame.sparkSession
+        self._folder = f"{shared_folder(spark)}/holdfast/scratch/{uuid.uuid4().hex}"
+        super().__init__(spark, self._folder)
+        frame.write.parquet(self._folder)
+        self.frame = spark.read.schema(frame.schema).parquet(self._folder)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path(self._folder), True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path(self._folder))
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and return it as read back.
 
     Unlike a cache, the copy survives the loss of executors, lets later steps prune its columns and
-    gives the optimizer its true size. Its folder is new, and goes when the application ends.
+    gives the optimizer its true size. It is removed when the application ends.
     """
-    spark = frame.sparkSession
-    path = f"{shared_folder(spark)}/holdfast/scratch/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    FileSystem(spark, path).remove_at_exit(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    scratch = _Scratch(frame)
+    scratch.remove_at_exit()
+    return scratch.frame
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for applications that keep running: the copy is removed on leaving the block."""
+    scratch = _Scratch(frame)
+    try:
+        yield scratch.frame
+    finally:
+        scratch.remove()

@@ -114,7 +114,10 @@ class Warehouse:
         """Add the rows whose key the table lacks, and return the whole table. Keys must not repeat."""
         if not self.exists(name):
             return self.append(name, frame)
-        self.append(name, frame.join(self.read(name), key, "left_anti").select(frame.columns))
+        absent = frame.join(self.read(name), key, "left_anti").select(frame.columns)
+        # Looking first costs a join of the keys alone, and a rerun then writes nothing.
+        if not absent.isEmpty():
+            self.append(name, absent)
         return self.read(name)
 
     def record(self, name: str, records: list[Mapping[str, Any]], fields: str) -> DataFrame:

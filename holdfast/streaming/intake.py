@@ -33,7 +33,8 @@ def delivery_outcomes(warehouse: Warehouse) -> DataFrame:
     """
     sizes = warehouse.read(INTAKE_ROWS).groupBy("sha256").count()
     loaded = LOADED_FILES.read(warehouse).select("sha256", F.col("file_id").alias("loaded_id"))
-    verdicts = lookup_join(warehouse.read(VERDICTS), materialize(loaded.join(sizes, "sha256", "left")), ["sha256"], "left")
+    contents = materialize(loaded.join(sizes, "sha256", "left"))
+    verdicts = lookup_join(warehouse.read(VERDICTS), contents, ["sha256"], "left")
     approved = F.col("status") == quality.APPROVED
     is_loaded = F.col("file_id") == F.col("loaded_id")
     return verdicts.withColumns(
@@ -62,7 +63,8 @@ def stream_extract_intake(
             files.sparkSession, lambda: tables.append(INTAKE_ROWS, rows), lambda: LOADED_FILES.add(tables, earliest)
         )
 
-    run_stream(stream_table(spark, data_dir, "extract_files"), warehouse, "extract_intake", store, every=every)
+    deliveries = stream_table(spark, data_dir, "extract_files")
+    run_stream(deliveries, warehouse, "extract_intake", store, every=every, stateful=False)
     return delivery_outcomes(warehouse).select("file_id", "sha256", "outcome", "duplicate_of", "rows_loaded")
 
 

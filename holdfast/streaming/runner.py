@@ -7,12 +7,13 @@ never dropped. State holds keys and counters only, and is kept in RocksDB rather
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.sources.storage import materialized
 from holdfast.sources.warehouse import Warehouse
 
 STATE_SETTINGS = {
@@ -20,6 +21,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -60,6 +62,7 @@ def run_stream(
     store_batch: Callable[[DataFrame, Warehouse], None],
     mode: str = "append",
     every: str | None = None,
+    stateful: bool = True,
 ) -> None:
     """Feed what has arrived since the last run to `store_batch`, then stop.
 
@@ -68,13 +71,10 @@ def run_stream(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Spark commits a batch's state only if all of it is computed, also when a replay writes nothing.
-            batch.count()
-            store_batch(batch, warehouse.for_batch(batch_id))
-        finally:
-            batch.unpersist()
+        # Spark commits a batch's state when all of it is computed. That has to happen exactly once, whether
+        # `store_batch` reads the batch several times or, in a replay, not at all.
+        with materialized(batch) if stateful else nullcontext(batch) as rows:
+            store_batch(rows, warehouse.for_batch(batch_id))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)

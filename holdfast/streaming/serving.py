@@ -34,7 +34,8 @@ def serve_requests(spark: SparkSession, data_dir: str, out: str | None = None, e
     """
     warehouse = Warehouse(spark, out)
     contract, model = read_contract(spark, data_dir), production_model(spark, data_dir)
-    arrivals = first_arrivals(stream_table(spark, data_dir, "score_requests").select("request_id", "payload"), ["request_id"])
+    bodies = stream_table(spark, data_dir, "score_requests").select("request_id", "payload")
+    arrivals = first_arrivals(bodies, ["request_id"])
 
     def store(answers: DataFrame, tables: Warehouse) -> None:
         invalid = answers.where(F.col("status") == requests.INVALID)
@@ -114,7 +115,9 @@ def stream_request_drift(
         parsed = requests.parse_requests(first_arrivals(timely, ["request_id"]), read_contract(spark, data_dir))
         return requests.valid_features(parsed)
 
-    (bucketing, reference), features = concurrently(spark, lambda: _fixed_reference(warehouse, data_dir), request_features)
+    (bucketing, reference), features = concurrently(
+        spark, lambda: _fixed_reference(warehouse, data_dir), request_features
+    )
 
     def store(histogram: DataFrame, tables: Warehouse) -> None:
         request_count = F.max("current_rows").over(Window.partitionBy(week)).alias("requests")

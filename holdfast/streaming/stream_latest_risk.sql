@@ -1,5 +1,8 @@
 WITH customers AS (
-    SELECT customer_id, max(predicted_at) AS latest_at, list(churn_prob ORDER BY predicted_at DESC, score_id DESC) AS probs
+    SELECT
+        customer_id,
+        max(predicted_at) AS latest_at,
+        list(churn_prob ORDER BY predicted_at DESC, score_id DESC) AS probs
     FROM (SELECT DISTINCT * FROM score_history)
     WHERE customer_id IS NOT NULL AND churn_prob BETWEEN 0 AND 1
     GROUP BY customer_id

@@ -14,14 +14,15 @@ from holdfast.contract import ADD_ONS, COLUMNS, RAW_TYPES
 from tests.support import at, csv_of, customer, delivery, month, payload, request, score, scoring_run, subscriber
 
 HOT_CUSTOMER = customer(0)
-ODD_TEXTS = [None, "", " ", "\t", "yes", "No ", "Sí", "Sí", "\U0001f600", "￮", "x" * 300, "constant"]
-ODD_IDS = [None, "", "0001-abcde", "0001-ABCDE\n", "٠٠٠١-ABCDE", "\U0001f600" * 20, "x" * 21]
+ODD_TEXTS = [None, "", " ", "\t", "yes", "No ", "S\u00ed", "Si\u0301", "\U0001f600", "\uffee", "x" * 300, "constant"]
+ODD_IDS = [None, "", "0001-abcde", "0001-ABCDE\n", "\u0660\u0660\u0660\u0661-ABCDE", "\U0001f600" * 20, "x" * 21]
+ODD_TOTALS = [None, "", " \t", "NaN", "Infinity", "12.5d", "0x1p3", "1,5", " +1.2E+03\n", "1.", ".5", "1e999", "-3"]
 ODD_VALUES = {
     "customer_id": ODD_IDS,
     "senior_citizen": [None, 2, -1],
     "tenure": [None, -1, 0, 73, 2**31 - 1],
     "monthly_charges": [None, nan, inf, -inf, -0.0, 18.245, -20.125, 1e12],
-    "total_charges": [None, "", " \t", "NaN", "Infinity", "12.5d", "0x1p3", "1,5", " +1.2E+03\n", "1.", ".5", "1e999", "-3"],
+    "total_charges": ODD_TOTALS,
 }
 
 
@@ -76,7 +77,7 @@ def _files(rng: random.Random) -> list[dict]:
         plain.replace("DSL", 'D"SL').replace("Male", '"Ma\nle"'),
         plain.replace("gender", '"gender'),
         plain.replace("gender", '"gen,""der"'),
-        "﻿" + plain,
+        "\ufeff" + plain,
         csv_of(rows(), reversed(COLUMNS)),
         csv_of(rows(), [*COLUMNS, "tenure"]),
         csv_of(rows(), ["note", "Gender", "note", *COLUMNS[2:]]),
@@ -133,7 +134,9 @@ def _scores(rng: random.Random) -> list[dict]:
         )
         for score_id in range(1800)
     ]
-    constant = [score(2000 + n, customer(n), prob, run_id=30 + n // 2) for n, prob in enumerate([0.3, 0.3, 0.3, 0.9, 0.1])]
+    constant = [
+        score(2000 + n, customer(n), prob, run_id=30 + n // 2) for n, prob in enumerate([0.3, 0.3, 0.3, 0.9, 0.1])
+    ]
     return scores + constant + rng.choices(scores, k=100)
 
 
@@ -150,7 +153,9 @@ def _runs(rng: random.Random) -> list[dict]:
         )
         for run_id in range(22)
     ]
-    return runs + [scoring_run(30 + n, batch_month=month(n + 1), model_name="flat", source_sha256="d") for n in range(4)]
+    return runs + [
+        scoring_run(30 + n, batch_month=month(n + 1), model_name="flat", source_sha256="d") for n in range(4)
+    ]
 
 
 def _stored(rng: random.Random) -> list[dict]:

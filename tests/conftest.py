@@ -8,6 +8,7 @@ import pytest
 from holdfast.session import build_session
 from holdfast.sources.tables import read_contract
 from holdfast.sources.warehouse import Warehouse
+from tests.awkward_data import awkward_rows
 from tests.support import Tables
 
 
@@ -35,6 +36,16 @@ def contract(spark, samples):
     return read_contract(spark, str(samples / "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def awkward(spark, samples, tmp_path_factory) -> str:
+    """An input folder full of odd rows, each table in three files."""
+    tables = Tables(tmp_path_factory.mktemp("awkward") / "data", samples / "sf0.001")
+    for name, rows in awkward_rows().items():
+        for part in range(3):
+            tables.add(name, rows[part::3])
+    return tables.path
+
+
 @pytest.fixture
 def tables(spark, samples, tmp_path) -> Tables:
     """An input folder with the contract, the model and the search space, for the test to fill."""

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import json
 import math
 import shutil
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,7 @@ AS_ON_LARGE_DATA = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+SMALL_ENSEMBLES = {"forest": {"trees": "12", "max_depth": "5"}, "boosted": {"trees": "6", "max_depth": "3"}}
 
 
 def month(number: int) -> date:
@@ -187,3 +190,36 @@ def by_key(result: DataFrame, *key: str) -> dict:
     keyed = {row[key[0]] if len(key) == 1 else tuple(row[name] for name in key): row for row in rows}
     assert len(keyed) == len(rows)
     return keyed
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def brute_force_metrics(scores: Iterable[tuple[float, bool]]) -> dict[str, float | None]:
+    """The ten metrics of (probability, positive) pairs, straight from their definitions."""
+    probs, labels = map(np.array, zip(*scores))
+    positives, negatives = probs[labels], probs[~labels]
+    tp, fp = int((positives >= 0.5).sum()), int((negatives >= 0.5).sum())
+    fn, tn = len(positives) - tp, len(negatives) - fp
+    wins = [np.mean((p > negatives) + (p == negatives) / 2) for p in positives if len(negatives)]
+    precisions = [labels[probs >= p].mean() for p in positives]
+    return {
+        "tp": tp,
+        "fp": fp,
+        "fn": fn,
+        "tn": tn,
+        "recall_pos": tp / max(tp + fn, 1),
+        "precision_pos": tp / max(tp + fp, 1),
+        "f1_pos": 2 * tp / max(2 * tp + fp + fn, 1),
+        "accuracy": (tp + tn) / len(probs),
+        "auc_roc": np.mean(wins) if wins else None,
+        "auc_pr": np.mean(precisions) if precisions else None,
+    }
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """Every file under a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -2,27 +2,20 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from holdfast.catalog import JOBS
 from holdfast.models import preprocessing
-from holdfast.operators import partitioning, splitting
+from holdfast.operators import ordered, partitioning, splitting
 from holdfast.plain_sql import sql_files
 from tests.awkward_data import awkward_rows
-from tests.support import AS_ON_LARGE_DATA, Tables, assert_same_rows, run_sql, session_settings
+from tests.support import AS_ON_LARGE_DATA, Tables, assert_same_rows, physical_plan, run_sql, session_settings
 
 stated_jobs = pytest.mark.parametrize("job", [name for name in JOBS if name in sql_files()])
 
 
-@pytest.fixture(scope="module")
-def awkward(spark, samples, tmp_path_factory) -> str:
-    tables = Tables(tmp_path_factory.mktemp("awkward") / "data", samples / "sf0.001")
-    for name, rows in awkward_rows().items():
-        for part in range(3):
-            tables.add(name, rows[part::3])
-    return tables.path
-
-
 @pytest.fixture(scope="module")
 def empty(spark, samples, tmp_path_factory) -> str:
     tables = Tables(tmp_path_factory.mktemp("empty") / "data", samples / "sf0.001")
@@ -34,13 +27,16 @@ def empty(spark, samples, tmp_path_factory) -> str:
 @stated_jobs
 def test_on_sample_data(spark, samples, job):
     data_dir = str(samples / "sf0.01")
-    assert_same_rows(JOBS[job](spark, data_dir), run_sql(job, data_dir))
+    result = JOBS[job](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_same_rows(result, run_sql(job, data_dir))
 
 
 @stated_jobs
 def test_on_awkward_data_by_the_routes_that_large_data_takes(spark, awkward, job, monkeypatch):
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(partitioning, "HOT_ROWS", 20)
+    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 9)
     monkeypatch.setattr(preprocessing, "MAX_INLINE_CATEGORIES", 7)
     monkeypatch.setattr(splitting, "DIGITS_PER_PASS", 1)
     monkeypatch.setattr(splitting, "BORDER_ROWS", 3)
