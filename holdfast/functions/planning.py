@@ -1,4 +1,4 @@
-"""Wrappers that leave a column's value as it is and change only how Spark runs the projection around it."""
+"""Wrappers that leave values as they are and change only how Spark computes them."""
 
 from __future__ import annotations
 
@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_computed_once(frame: DataFrame, name: str, column: Column) -> DataFrame:
-    """`withColumn` for a costly column, which later filters then don't compute again.
+def computed_once(frame: DataFrame, *names: str) -> DataFrame:
+    """Keep later filters on the named, costly columns from computing them again.
 
     The optimizer pushes a filter below a projection by copying the projection's expressions into it. It
     can't do so through a generator, even one that yields exactly one row.
     """
-    return frame.withColumn(name, column).withColumn(name, F.explode(F.array(name)))
+    others = [name for name in frame.columns if name not in names]
+    return frame.selectExpr(*others, f"stack(1, {', '.join(names)}) AS ({', '.join(names)})")
 
 
 def compiled_apart(column: Column) -> Column:

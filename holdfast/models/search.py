@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import math
 import random
-from collections import ChainMap, defaultdict
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import product
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -21,15 +22,21 @@ from holdfast.models.datasets import PROVENANCE_FIELDS, Splits
 from holdfast.models.families import Settings, family_named
 from holdfast.models.model import ChurnModel, Metrics, merit, score_encoded
 from holdfast.models.preprocessing import INPUTS
-from holdfast.operators.metrics import METRIC_FIELDS, evaluate
+from holdfast.operators.metrics import METRIC_FIELDS, METRICS, evaluate
 from holdfast.operators.studies import describe_settings
-from holdfast.parallel import concurrently, map_concurrently
+from holdfast.parallel import map_concurrently
 from holdfast.sources.records import MAX_RECORDS, collect_bounded, records_frame
 from holdfast.sources.storage import materialize
+from holdfast.sources.warehouse import Warehouse
+
+# A family and its complete settings.
+ModelKey = tuple[str, str]
 
 # How many random configurations each family gets.
 RANDOM_BUDGETS = {"logistic": 20, "forest": 40, "boosted": 40}
 
+MEASURED_MODELS = "measured_models"
+MEASURED_FIELDS = f"model_family string, settings string, seed bigint, {PROVENANCE_FIELDS}, {METRIC_FIELDS}"
 RESULT_FIELDS = (
     "model_family string, trial_kind string, swept_param string, params string, settings map<string, string>,"
     f" seed bigint, {PROVENANCE_FIELDS}, {METRIC_FIELDS}, rank int, best_in_family boolean"
@@ -48,7 +55,7 @@ class Trial:
         return family_named(self.family).settings(self.overrides)
 
     @property
-    def model_key(self) -> tuple[str, str]:
+    def model_key(self) -> ModelKey:
         """Equal for trials that come down to the same model."""
         return self.family, describe_settings(self.settings)
 
@@ -102,33 +109,63 @@ class SearchSpace:
         return [Trial(family, "default"), *sweep, *draws]
 
 
-def run_trials(splits: Splits, trials: Sequence[Trial], seed: int = DEFAULT_SEED) -> DataFrame:
-    """One row of RESULT_FIELDS per trial, ranked by the selection rule.
+def _finished(warehouse: Warehouse, conditions: Mapping[str, Any]) -> dict[ModelKey, Metrics]:
+    """The models that earlier searches measured with the same seed and data."""
+    if not warehouse.exists(MEASURED_MODELS):
+        return {}
+    rows = collect_bounded(warehouse.matching(MEASURED_MODELS, conditions), "measured models")
+    return {(row.model_family, row.settings): {name: row[name] for name in METRICS} for row in rows}
 
-    The rows are encoded once. Trials that can share work are fitted and scored together, and such groups
-    run side by side.
-    """
-    spark = splits.customers.sparkSession
-    training, provenance = concurrently(spark, lambda: splits.training_set, lambda: splits.provenance)
-    validation = materialize(
-        training.preprocessor.encode(splits.validation).select(churned().alias("positive"), INPUTS)
-    )
 
-    def run_group(group: Sequence[Trial]) -> dict[tuple[str, str], Metrics]:
-        models = ChurnModel.fit_all(family_named(group[0].family), training, [t.settings for t in group], seed)
-        named = {f"model_{index}": model for index, model in enumerate(models)}
-        scores = score_encoded(validation, named, ["positive"]).unpivot("positive", list(named), "model", "churn_prob")
-        metrics = {row.model: row.asDict() for row in collect_bounded(evaluate(scores, ["model"]), "models")}
-        if not metrics:
-            raise ValueError("There are no validation rows to judge the trials on")
-        return {trial.model_key: metrics[name] for trial, name in zip(group, named)}
+def _groups(trials: Sequence[Trial]) -> list[list[Trial]]:
+    """The distinct models of the trials, grouped by the work that they share.
 
-    # Large ensembles start first, so that none is left running alone at the end.
+    Large ensembles come first, so that none is left running alone at the end.
+    """
     distinct = {trial.model_key: trial for trial in trials}.values()
     groups = defaultdict(list)
     for trial in sorted(distinct, key=lambda trial: int(trial.settings.get("trees", 0)), reverse=True):
         groups[family_named(trial.family).shared_work(trial.settings)].append(trial)
-    measured = ChainMap(*map_concurrently(spark, run_group, groups.values()))
+    return list(groups.values())
+
+
+def _measure(warehouse: Warehouse, splits: Splits, trials: Sequence[Trial], seed: int) -> None:
+    """Fit and score the groups of trials side by side, recording each group as soon as it is done."""
+    training = splits.training_set
+    encoded = training.preprocessor.encode(splits.validation)
+    validation = materialize(encoded.select(churned().alias("positive"), INPUTS))
+
+    def measure_group(group: Sequence[Trial]) -> None:
+        models = ChurnModel.fit_all(family_named(group[0].family), training, [t.settings for t in group], seed)
+        named = {f"model_{index}": model for index, model in enumerate(models)}
+        scores = score_encoded(validation, named, ["positive"]).unpivot("positive", list(named), "model", "churn_prob")
+        records = [
+            {
+                "model_family": group[0].family,
+                "settings": describe_settings(named[metrics.model].settings),
+                "seed": seed,
+                **splits.provenance,
+                **metrics.asDict(),
+            }
+            for metrics in collect_bounded(evaluate(scores, ["model"]), "models")
+        ]
+        warehouse.record(MEASURED_MODELS, records, MEASURED_FIELDS)
+
+    map_concurrently(warehouse.spark, measure_group, _groups(trials))
+
+
+def run_trials(warehouse: Warehouse, splits: Splits, trials: Sequence[Trial], seed: int = DEFAULT_SEED) -> DataFrame:
+    """One row of RESULT_FIELDS per trial, ranked by the selection rule.
+
+    Models that the warehouse has measurements of are not fitted again, so a stopped search goes on where it was.
+    """
+    conditions = {"seed": seed, **splits.provenance}
+    if not conditions["validation_rows"]:
+        raise ValueError("There are no validation rows to judge the trials on")
+    measured = _finished(warehouse, conditions)
+    if pending := [trial for trial in trials if trial.model_key not in measured]:
+        _measure(warehouse, splits, pending, seed)
+        measured = _finished(warehouse, conditions)
 
     ranked = sorted(trials, key=lambda trial: merit(measured[trial.model_key]), reverse=True)
     best = {trial.family: trial for trial in reversed(ranked)}
@@ -139,12 +176,11 @@ def run_trials(splits: Splits, trials: Sequence[Trial], seed: int = DEFAULT_SEED
             "swept_param": trial.swept_param,
             "params": describe_settings(trial.overrides) or "default",
             "settings": trial.settings,
-            "seed": seed,
-            **provenance,
+            **conditions,
             **measured[trial.model_key],
             "rank": rank,
             "best_in_family": trial is best[trial.family],
         }
         for rank, trial in enumerate(ranked, start=1)
     )
-    return records_frame(spark, results, RESULT_FIELDS)
+    return records_frame(warehouse.spark, results, RESULT_FIELDS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.contract import COLUMNS, NUMERIC_COLUMNS, Contract
 from holdfast.functions import csv_text
 from holdfast.functions.numbers import parse_number
-from holdfast.functions.planning import with_computed_once
+from holdfast.functions.planning import computed_once
 from holdfast.operators.cleaning import clean
 from holdfast.operators.quality import APPROVED, REJECTED, RULES, SCHEMA_RULE, Rule, count_violations
 from holdfast.sources.records import text_array
@@ -43,7 +43,8 @@ def header_changes(files: DataFrame, contract: Contract) -> DataFrame:
     """For each file whose header isn't the contract's: the `absent` and `extra` names."""
     header, expected = F.col("header"), text_array(contract.names)
     return (
-        with_computed_once(files, "header", F.coalesce(_header(), F.array()))
+        files.select("file_id", F.coalesce(_header(), F.array()).alias("header"))
+        .transform(computed_once, "header")
         .where(header != expected)
         .select(
             "file_id",
@@ -86,7 +87,8 @@ def read_lines(files: DataFrame, names: Sequence[str] = COLUMNS, keep: Sequence[
         _chunks(files, names, carried)
         .select("*", F.posexplode_outer("lines").alias("offset", "line"))
         .where(F.col("line").isNotNull())
-        .transform(with_computed_once, "cells", csv_text.cells(F.col("line")))
+        .withColumn("cells", csv_text.cells(F.col("line")))
+        .transform(computed_once, "cells")
         .withColumns({"line_no": line_no, "well_formed": well_formed})
         .withColumn("fields", fields)
         .selectExpr(*carried, "line_no", "line", "well_formed", *named)

@@ -124,7 +124,7 @@ def threshold_curves(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def estimate_areas(
-    scored: DataFrame, by: Sequence[str], roc_error: float = 0.005, pr_error: float = 0.01, bins: int = 2**16
+    scored: DataFrame, by: Sequence[str], roc_error: float = 0.005, pr_error: float = 0.01, bins: int = 2**13
 ) -> DataFrame:
     """Each group's class counts, and its `auc_roc` and `auc_pr` within the given absolute errors.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from holdfast.contract import DEPENDENCIES, ID, ID_PATTERN, NO, Contract, Dependency, Field
 from holdfast.functions.hashing import fingerprint
 from holdfast.functions.numbers import count_true
-from holdfast.functions.planning import compiled_apart, with_computed_once
+from holdfast.functions.planning import compiled_apart
 from holdfast.operators.cleaning import Cells
 from holdfast.operators.partitioning import lookup_join
 from holdfast.sources.records import collect_bounded, records_frame
@@ -203,4 +203,4 @@ def with_failed_rules(rows: DataFrame, contract: Contract, rules: Sequence[Rule]
         broken.append(F.col(flag))
 
     failed_rules = F.sort_array(F.array_except(F.array(*broken), F.array(F.lit(None))))
-    return with_computed_once(rows, "failed_rules", compiled_apart(failed_rules)).select(*columns, "failed_rules")
+    return rows.select(*columns, compiled_apart(failed_rules).alias("failed_rules"))

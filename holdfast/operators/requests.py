@@ -11,7 +11,7 @@ from holdfast.contract import ID, Contract, Field
 from holdfast.functions import json_text
 from holdfast.functions.labels import churn_class, first_match
 from holdfast.functions.numbers import parse_number
-from holdfast.functions.planning import compiled_apart, with_computed_once
+from holdfast.functions.planning import compiled_apart, computed_once
 from holdfast.operators.features import featurize
 from holdfast.operators.quality import within_bounds
 from holdfast.operators.scoring import LinearModel
@@ -93,7 +93,8 @@ def parse_requests(requests: DataFrame, contract: Contract) -> DataFrame:
         .when(keys.isNull(), _errors(text_array(["body"]), text_array(["malformed"])))
         .otherwise(F.concat(faulty, _errors(extra, F.array_repeat(F.lit("unknown"), F.size(extra)))))
     )
-    return with_computed_once(checked, "errors", errors).select(*requests.drop(*names).columns, *names, "errors")
+    parsed = checked.select(*requests.drop(*names).columns, *names, errors.alias("errors"))
+    return computed_once(parsed, *names, "errors")
 
 
 def is_valid() -> Column:

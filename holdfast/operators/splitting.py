@@ -19,10 +19,10 @@ from holdfast.sources.storage import materialize
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 
-# Each search pass reads this many more hex digits of the draw key, which narrows a border 4096-fold.
-DIGITS_PER_PASS = 3
+# Each search pass reads this many more hex digits of the draw key, which narrows a border 256-fold.
+DIGITS_PER_PASS = 2
 # The search ends when a border is known to lie among this many customers.
-BORDER_ROWS = 20_000
+BORDER_ROWS = 5_000
 
 
 @dataclass(frozen=True)
@@ -132,8 +132,8 @@ def _find_borders(keyed: DataFrame, plan: SplitPlan) -> list[tuple[_Border, tupl
     def bucket(digits: int) -> Column:
         return F.concat_ws(":", TARGET, F.substring("key", 1, digits)).alias("bucket")
 
-    def around(borders: list[_Border]) -> DataFrame:
-        return keyed.where(bucket(len(borders[0].prefix)).isin(*(border.bucket for border in borders)))
+    def around(customers: DataFrame, borders: list[_Border]) -> DataFrame:
+        return customers.where(bucket(len(borders[0].prefix)).isin(*(border.bucket for border in borders)))
 
     def count_buckets(customers: DataFrame, digits: int) -> list[tuple[str, int]]:
         return sorted(collect_bounded(customers.groupBy(bucket(digits)).count(), "key buckets"))
@@ -150,10 +150,11 @@ def _find_borders(keyed: DataFrame, plan: SplitPlan) -> list[tuple[_Border, tupl
         return []
 
     while max(border.among for border in borders) > BORDER_ROWS:
-        histogram = count_buckets(around(borders), len(borders[0].prefix) + DIGITS_PER_PASS)
+        keyed = materialize(around(keyed, borders))
+        histogram = count_buckets(keyed, len(borders[0].prefix) + DIGITS_PER_PASS)
         borders = [border.narrowed(histogram) for border in borders]
 
-    nearby = around(borders).select(bucket(len(borders[0].prefix)), "key", ID)
+    nearby = around(keyed, borders).select(bucket(len(borders[0].prefix)), "key", ID)
     rows = sorted(collect_bounded(nearby, "customers at the borders", len(borders) * BORDER_ROWS))
     return [(b, [row[1:] for row in rows if row.bucket == b.bucket][b.rank - 1]) for b in borders]
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from holdfast.functions import json_text
 from holdfast.functions.labels import first_match
 from holdfast.functions.numbers import finite, is_finite
-from holdfast.functions.planning import with_computed_once
+from holdfast.functions.planning import computed_once
 from holdfast.operators.metrics import improves
 from holdfast.sources.records import records_array
 
@@ -261,8 +261,8 @@ def pending_trials(trials: DataFrame, grids: Mapping[str, Sequence[Mapping[str,
         .select(FAMILY, "params", json_text.canonical(F.col("json")).alias("settings"))
     )
     attempts = (
-        with_computed_once(trials, "settings", json_text.canonical(F.col("params")))
-        .drop("params")
+        trials.select(STUDY, FAMILY, "metrics", json_text.canonical(F.col("params")).alias("settings"))
+        .transform(computed_once, "settings")
         .join(F.broadcast(grid), [FAMILY, "settings"])
         .groupBy(STUDY, FAMILY, "params")
         .agg(F.count("*").alias("failed_attempts"), F.bool_or(_succeeded()).alias("done"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,13 +22,26 @@ def map_concurrently(
     items: Iterable[Item],
     workers: int = MAX_CONCURRENT_ACTIONS,
 ) -> list[Result]:
-    """Apply `action` to each item from a thread that inherits the caller's job group and pool."""
+    """Apply `action` to each item from a thread that inherits the caller's job group and pool.
+
+    The first failure, or an interrupt, cancels the Spark jobs of the other items.
+    """
+    context, tag = spark.sparkContext, f"holdfast-{uuid.uuid4().hex}"
+
+    def tagged(item: Item) -> Result:
+        context.addJobTag(tag)
+        return action(item)
+
     with ThreadPoolExecutor(workers) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), item) for item in items]
         try:
-            return [future.result() for future in running]
+            for future in as_completed(futures):
+                future.result()
+            return [future.result() for future in futures]
         finally:
-            pool.shutdown(cancel_futures=True)
+            while running := [future for future in futures if not future.cancel() and not future.done()]:
+                context.cancelJobsWithTag(tag)
+                wait(running, timeout=0.1)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

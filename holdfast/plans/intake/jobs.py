@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.planning import computed_once
 from holdfast.operators import extracts
 from holdfast.operators.cleaning import CLEANING_STEPS
 from holdfast.operators.quality import APPROVED
@@ -34,7 +35,7 @@ def verify_extracts(spark: SparkSession, data_dir: str, out: str | None = None)
 
     files = extracts.with_checksums(read_table(spark, data_dir, "extract_files"))
     measures = ["file_id", "sha256", "size_bytes", "data_rows", "column_count"]
-    kept = files.where(F.col("status") == "ok").select(
+    kept = computed_once(files, "status").where(F.col("status") == "ok").select(
         *measures,
         "file_path",
         "received_at",

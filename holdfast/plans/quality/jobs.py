@@ -52,15 +52,13 @@ def quality_report(
 def quarantine_subscribers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """List the rows that break a quality rule, with their rules, so that they can be repaired.
 
-    Every row is written, whole, to either `quarantined_subscribers` or `accepted_subscribers`.
+    One write puts every row, whole, into exactly one of the two tables under `screened_subscribers`:
+    `verdict=quarantined` or `verdict=accepted`.
     """
     rows = quality.with_failed_rules(read_table(spark, data_dir, "subscribers"), read_contract(spark, data_dir))
-    failed = F.size("failed_rules") > 0
-    tables = {
-        "quarantined_subscribers": rows.where(failed),
-        "accepted_subscribers": rows.where(~failed).drop("failed_rules"),
-    }
-    return Warehouse(spark, out).publish_all(tables)["quarantined_subscribers"].select(ID, "failed_rules")
+    judged = rows.withColumn("verdict", F.when(F.size("failed_rules") > 0, "quarantined").otherwise("accepted"))
+    screened = Warehouse(spark, out).publish("screened_subscribers", judged, partition_by="verdict")
+    return screened.where(F.col("verdict") == "quarantined").select(ID, "failed_rules")
 
 
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Per-feature aggregates have a few hundred groups; the default of 128 makes them fall back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Jobs run many similar small plans; with these two, each piece of generated code is compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM doesn't compile longer methods. Beyond this size Spark splits a stage's code instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column call dominates the planning of wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -9,8 +9,10 @@ additions made since.
 from __future__ import annotations
 
 import json
+import operator
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +88,10 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self._load(self._require(name))
 
+    def matching(self, name: str, values: Mapping[str, Any]) -> DataFrame:
+        """The rows of a table that have the given value in each of the given columns."""
+        return self.read(name).where(reduce(operator.and_, (F.col(key) == value for key, value in values.items())))
+
     def digest(self, name: str) -> Digest:
         """The digest taken when the table was published with `traced=True`."""
         return Digest(**self._marker(self._require(name)[-1])["digest"])

@@ -49,7 +49,10 @@ def delivery_outcomes(warehouse: Warehouse) -> DataFrame:
 def stream_extract_intake(
     spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Gate delivered files as they arrive, and add each distinct approved file to `intake_rows` once."""
+    """Gate delivered files as they arrive, and add each distinct approved file to `intake_rows` once.
+
+    Each batch records its verdicts and reasons; a run ends by writing all `intake_outcomes` so far.
+    """
     warehouse, contract = Warehouse(spark, out), read_contract(spark, data_dir)
 
     def store(files: DataFrame, tables: Warehouse) -> None:
@@ -65,7 +68,8 @@ def stream_extract_intake(
 
     deliveries = stream_table(spark, data_dir, "extract_files")
     run_stream(deliveries, warehouse, "extract_intake", store, every=every, stateful=False)
-    return delivery_outcomes(warehouse).select("file_id", "sha256", "outcome", "duplicate_of", "rows_loaded")
+    outcomes = warehouse.publish("intake_outcomes", delivery_outcomes(warehouse))
+    return outcomes.select("file_id", "sha256", "outcome", "duplicate_of", "rows_loaded")
 
 
 def running_violations(rows: DataFrame, contract: Contract, by: str) -> DataFrame:

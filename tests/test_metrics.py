@@ -58,7 +58,7 @@ def test_each_segment_is_evaluated_on_its_own_rows(spark, monkeypatch):
         assert {metric: row[metric] for metric in METRICS} == pytest.approx(brute_force_metrics(members))
 
 
-@pytest.mark.parametrize("bins", [300, 2**16])
+@pytest.mark.parametrize("bins", [300, 2**13, 2**16])
 def test_estimates_keep_their_bounds_even_for_tightly_packed_scores(spark, groups, bins):
     groups["packed"] = [(0.3 + p * 1e-9, y) for p, y in groups["smooth"]]
     found = by_key(estimate_areas(scored(spark, groups), ["g"], bins=bins), "g")

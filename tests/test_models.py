@@ -12,7 +12,7 @@ from holdfast.models import newton
 from holdfast.models.datasets import Splits, TrainingSet
 from holdfast.models.families import FAMILIES, Forest
 from holdfast.models.model import ChurnModel
-from holdfast.models.search import SearchSpace, Trial, run_trials
+from holdfast.models.search import MEASURED_MODELS, SearchSpace, Trial, run_trials
 from holdfast.operators.features import featurize
 from holdfast.operators.metrics import METRICS
 from holdfast.operators.scoring import LinearModel, ModelUnavailable
@@ -122,7 +122,7 @@ def test_the_search_space_gives_grids_sweeps_and_repeatable_distinct_draws():
     assert kinds == ["default"] + ["univariate"] * 5 + ["random"] * 4
 
 
-def test_trials_are_ranked_and_measure_what_a_single_fit_measures(splits):
+def test_trials_are_ranked_and_measure_what_a_single_fit_measures(splits, warehouse):
     trials = [
         Trial("logistic", "default"),
         Trial("logistic", "grid", {"c": "0.0001", "l1_ratio": "1"}),
@@ -130,7 +130,7 @@ def test_trials_are_ranked_and_measure_what_a_single_fit_measures(splits):
         Trial("boosted", "grid", {"trees": "5", "max_depth": "2"}),
         Trial("forest", "grid", {"trees": "100", "max_depth": "2", "bootstrap": "false", "split_inputs": "all"}),
     ]
-    results = by_key(run_trials(splits, trials), "rank")
+    results = by_key(run_trials(warehouse, splits, trials), "rank")
     ranked = [results[rank] for rank in range(1, len(trials) + 1)]
     assert [row.auc_pr for row in ranked] == sorted((row.auc_pr for row in ranked), reverse=True)
     assert (ranked[-1].params, ranked[-1].auc_roc, ranked[-1].best_in_family) == ("c=0.0001,l1_ratio=1", 0.5, False)
@@ -138,3 +138,14 @@ def test_trials_are_ranked_and_measure_what_a_single_fit_measures(splits):
     for row in ranked[:-1]:
         alone = ChurnModel.fit(row.model_family, splits.training_set, row.settings).evaluate(splits.validation)
         assert {metric: row[metric] for metric in METRICS} == pytest.approx(alone)
+
+
+def test_a_search_fits_only_what_has_not_been_measured_on_the_same_data(splits, warehouse):
+    def fits_after(searched: Splits, *strengths: str) -> int:
+        trials = [Trial("logistic", "grid", {"c": c}) for c in strengths]
+        assert run_trials(warehouse, searched, trials).count() == len(trials)
+        return warehouse.read(MEASURED_MODELS).count()
+
+    assert fits_after(splits, "1", "2") == 2
+    assert fits_after(splits, "1", "2", "3") == 3
+    assert fits_after(Splits(splits.customers.where("tenure > 1")), "1") == 4

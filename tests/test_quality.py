@@ -67,8 +67,9 @@ def test_a_further_rule_joins_the_report_and_can_block(spark, tables, warehouse)
 
 def test_every_row_is_either_quarantined_or_accepted(spark, awkward, warehouse, contract):
     quarantine_subscribers(spark, awkward, warehouse.root)
-    accepted = warehouse.read("accepted_subscribers")
-    both = accepted.union(warehouse.read("quarantined_subscribers").drop("failed_rules"))
+    screened = warehouse.read("screened_subscribers").drop("failed_rules")
+    accepted = screened.where("verdict = 'accepted'").drop("verdict")
+    both = accepted.union(screened.where("verdict = 'quarantined'").drop("verdict"))
     assert digest(both) == digest(read_table(spark, awkward, "subscribers"))
     assert accepted.count() > 0 and quality.check(accepted, contract).approved
 

@@ -15,7 +15,7 @@ from holdfast.operators.scoring import LinearModel, ModelUnavailable, Term
 from holdfast.plans.inputs import production_model
 from holdfast.plans.scoring.jobs import predict_subscribers
 from holdfast.sources.tables import SCHEMAS, read_table
-from tests.support import by_key, customer, frame, payload, request, subscriber
+from tests.support import customer, frame, payload, request, subscriber
 
 SMALL_MODEL = LinearModel(
     (
