@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.contract import YES
@@ -20,8 +20,8 @@ from holdfast.functions.status import CATEGORY_SHIFT_LIMITS, METRIC_DROP_LIMITS,
 from holdfast.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from holdfast.operators.metrics import evaluate, group_size
 from holdfast.operators.ordered import exact_quantiles
-from holdfast.operators.partitioning import lookup_join
 from holdfast.parallel import map_concurrently
+from holdfast.sources.records import collect_bounded
 from holdfast.sources.storage import materialize
 
 PSI, MAX_SHIFT = "psi", "categorical_max_shift"
@@ -32,6 +32,9 @@ PSI_SMOOTHING = 1e-6
 PSI_OF_MOVED_CONSTANT = 0.5
 BELOW, CONSTANT, ABOVE = "below", "constant", "above"
 
+# Each model's bins become constants of the plan.
+MAX_MODELS = 5_000
+
 # The test figures with which the live model was accepted.
 ACCEPTED_METRICS = {"recall_pos": 0.81, "auc_pr": 0.67}
 
@@ -154,26 +157,25 @@ def prediction_drift(scores: DataFrame, period: str) -> DataFrame:
             F.count("*").alias("n"), F.count_if(F.col("churn_class") == YES).alias("flagged")
         )
     )
-    rates = materialize(
-        counts.groupBy(model, period).agg(
-            F.sum(n).alias("scores"), (F.sum("flagged") / F.sum(n)).alias("current_rate")
+    first_periods = collect_bounded(counts.groupBy(model).agg(F.min(period)), "models", MAX_MODELS)
+    is_first = F.col(period) == first_match((model == name, first) for name, first in first_periods)
+    deciles = exact_quantiles(counts.where(is_first), "feature", PSI_BINS)
+    bucket = first_match((model == name, psi_bucket(value, edges)) for name, edges in deciles.items())
+    histograms = materialize(
+        counts.groupBy(model, period, bucket.cast("string").alias("bucket")).agg(
+            F.sum(n).alias("n"), F.sum("flagged").alias("flagged")
         )
     )
-    firsts = rates.groupBy(model).agg(
-        F.min(period).alias(period), F.min_by("current_rate", period).alias("reference_rate")
+    rates = (
+        histograms.groupBy(model, period)
+        .agg(F.sum(n).alias("scores"), (F.sum("flagged") / F.sum(n)).alias("current_rate"))
+        .withColumn("reference_rate", F.first("current_rate").over(Window.partitionBy(model).orderBy(period)))
     )
-    series = ["feature", period]
-
-    deciles = exact_quantiles(lookup_join(counts, firsts, series, "left_semi"), "feature", PSI_BINS)
-    bucket = first_match((model == name, psi_bucket(value, edges)) for name, edges in deciles.items())
-    current = materialize(counts.groupBy(*series, bucket.cast("string").alias("bucket")).agg(F.sum(n).alias("n")))
-    reference = current.join(firsts, series, "left_semi").drop(period)
 
     delta = F.abs(F.col("current_rate") - F.col("reference_rate"))
     return (
-        compare_histograms(reference, current, period)
-        .join(rates, series)
-        .join(firsts.drop(period), "feature")
+        compare_histograms(histograms.where(is_first).drop(period), histograms, period)
+        .join(rates, ["feature", period])
         .select(
             model.alias("model_name"),
             period,

@@ -55,7 +55,7 @@ def header_changes(files: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
-def _chunks(files: DataFrame, names: Sequence[str], carried: Sequence[str]) -> DataFrame:
+def _chunks(files: DataFrame, names: Sequence[str]) -> DataFrame:
     """The data `lines` of each file in numbered chunks, with the header's `width` and the names' `places`."""
     header, lines = F.col("header"), F.col("lines")
     last_chunk = F.greatest(F.floor((F.size(lines) - 2) / CHUNK_LINES).cast("int"), F.lit(0))
@@ -63,29 +63,23 @@ def _chunks(files: DataFrame, names: Sequence[str], carried: Sequence[str]) -> D
     searched = F.transform(text_array(names), lambda name: F.array_position(header, name).cast("int") - 1)
     places = F.when(header == text_array(names), F.sequence(F.lit(0), F.lit(len(names) - 1))).otherwise(searched)
     return (
-        files.select(*carried, csv_text.lines(F.col("csv_text")).alias("lines"))
+        files.select("file_id", csv_text.lines(F.col("csv_text")).alias("lines"))
         .withColumn("header", csv_text.cells(F.get(lines, 0)))
-        .select(*carried, F.array_size(header).alias("width"), places.alias("places"), chunks.alias("chunks"))
+        .select("file_id", F.array_size(header).alias("width"), places.alias("places"), chunks.alias("chunks"))
         # A plain explode would make the optimizer add a filter that computes the chunks a second time.
-        .select(*carried, "width", "places", F.posexplode_outer("chunks").alias("chunk_no", "lines"))
+        .select("file_id", "width", "places", F.posexplode_outer("chunks").alias("chunk_no", "lines"))
         .repartition("file_id", "chunk_no")
     )
 
 
-def read_lines(files: DataFrame, names: Sequence[str] = COLUMNS, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per data line: `file_id`, the `keep` columns, `line_no`, `line`, `well_formed` and `names`.
-
-    Each name gets the text under the first header cell that has it; null if there is none, if the cell is
-    empty or if the line isn't well formed.
-    """
-    carried = ["file_id", *keep]
+def _lines(chunks: DataFrame, names: Sequence[str]) -> DataFrame:
+    carried = chunks.drop("width", "places", "chunk_no", "lines").columns
     line_no = F.col("chunk_no").cast("long") * CHUNK_LINES + F.col("offset") + 1
     well_formed = F.coalesce(F.array_size("cells") == F.col("width"), F.lit(False))
     fields = F.expr("IF(well_formed, transform(places, place -> nullif(get(cells, place), '')), NULL)")
     named = (f"get(fields, {index}) AS `{name}`" for index, name in enumerate(names))
     return (
-        _chunks(files, names, carried)
-        .select("*", F.posexplode_outer("lines").alias("offset", "line"))
+        chunks.select("*", F.posexplode_outer("lines").alias("offset", "line"))
         .where(F.col("line").isNotNull())
         .withColumn("cells", csv_text.cells(F.col("line")))
         .transform(computed_once, "cells")
@@ -95,6 +89,15 @@ def read_lines(files: DataFrame, names: Sequence[str] = COLUMNS, keep: Sequence[
     )
 
 
+def read_lines(files: DataFrame, names: Sequence[str] = COLUMNS) -> DataFrame:
+    """One row per data line: `file_id`, `line_no`, `line`, `well_formed` and a column for each name.
+
+    Each name gets the text under the first header cell that has it; null if there is none, if the cell is
+    empty or if the line isn't well formed.
+    """
+    return _lines(_chunks(files, names), names)
+
+
 def parse(files: DataFrame) -> DataFrame:
     """`read_lines` with the numeric fields as doubles. The `line` text is kept for malformed lines only."""
     numbers = {name: parse_number(F.col(name)) for name in NUMERIC_COLUMNS}
@@ -132,8 +135,10 @@ def gate(files: DataFrame, contract: Contract, rules: Sequence[Rule] = RULES) ->
     )
 
 
-def clean_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The cleaned rows of the files that `chosen` lists once by `file_id`, after the columns of `chosen`."""
-    keep = chosen.drop("file_id").columns
-    texts = files.select("file_id", "csv_text").join(chosen, "file_id")
-    return clean(read_lines(texts, keep=keep).select("file_id", *keep, *COLUMNS))
+def clean_files(files: DataFrame, verdicts: DataFrame, label: str = "file_id") -> DataFrame:
+    """The cleaned rows of the files that have one of the given rows of `gate`, after that row's `label`."""
+    # Joining chunk by chunk reuses the shuffle that spreads the chunks, so the text moves only once.
+    chunk_numbers = F.sequence(F.lit(0), F.floor(F.col("data_rows") / CHUNK_LINES).cast("int"))
+    wanted = verdicts.select(*{"file_id", label}, F.explode(chunk_numbers).alias("chunk_no"))
+    chunks = _chunks(files, COLUMNS).join(wanted, ["file_id", "chunk_no"])
+    return clean(_lines(chunks, COLUMNS).select(label, *COLUMNS))

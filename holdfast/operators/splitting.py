@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
@@ -55,14 +56,15 @@ class SplitPlan:
 DEFAULT_PLAN = SplitPlan()
 
 
-def settle_customers(rows: DataFrame) -> DataFrame:
+def settle_customers(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """One stored row per customer id, with `dropped_for` saying why it can't be used, or null.
 
     Identical rows count once. An id that comes with differing rows is dropped: no row is the right one.
+    All columns are compared, but only those in `keep`, by default all, are shuffled and stored.
     """
-    cells = Cells(rows)
-    others = [name for name in rows.columns if name != ID]
-    content = F.struct(*fingerprint([cells.value(name) for name in others]))
+    cells, keep = Cells(rows), keep or rows.columns
+    others = [name for name in keep if name != ID]
+    content = F.struct(*fingerprint([cells.value(name) for name in rows.columns]))
     customers = (
         rows.select(ID, F.struct(*others).alias("row"), content.alias("content"))
         .groupBy(ID)
@@ -74,7 +76,7 @@ def settle_customers(rows: DataFrame) -> DataFrame:
         (F.col("differs"), "conflicting_id"),
         (~is_labelled().eqNullSafe(True), "no_label"),
     ]
-    return materialize(customers.select(*rows.columns, first_match(reasons).alias("dropped_for")))
+    return materialize(customers.select(*keep, first_match(reasons).alias("dropped_for")))
 
 
 def dropped_rows(rows: DataFrame, customers: DataFrame) -> DataFrame:

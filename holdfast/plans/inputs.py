@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.contract import ID, TARGET
 from holdfast.operators.features import featurize
 from holdfast.operators.scoring import LinearModel, ModelUnavailable
-from holdfast.operators.splitting import stratified_split
+from holdfast.operators.splitting import settle_customers, stratified_split, stratify
 from holdfast.sources.tables import read_table
 
 
@@ -29,6 +30,11 @@ def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return featurize(stratified_split(read_table(spark, data_dir, "subscribers")))
 
 
+def split_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id, label and `split` of `split_features` alone, which is much cheaper."""
+    return stratify(settle_customers(read_table(spark, data_dir, "subscribers"), keep=[ID, TARGET]))
+
+
 def production_model(spark: SparkSession, data_dir: str) -> LinearModel:
     """The exported model held in the `model_terms` table."""
     try:

@@ -72,7 +72,7 @@ def approved_rows(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """Gate the delivered files, write `file_verdicts`, and return the cleaned rows of those approved."""
     files = read_table(warehouse.spark, data_dir, "extract_files")
     verdicts = warehouse.publish("file_verdicts", extracts.gate(files, read_contract(warehouse.spark, data_dir)))
-    return extracts.clean_files(files, verdicts.where(F.col("status") == APPROVED).select("file_id"))
+    return extracts.clean_files(files, verdicts.where(F.col("status") == APPROVED))
 
 
 def clean_extracts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

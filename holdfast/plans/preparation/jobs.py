@@ -13,7 +13,7 @@ from holdfast.operators.cleaning import clean
 from holdfast.operators.features import DERIVED_FEATURES, FEATURE_TABLE_COLUMNS, featurize
 from holdfast.operators.splitting import DEFAULT_PLAN, SPLITS, TRAIN, SplitPlan
 from holdfast.parallel import concurrently
-from holdfast.plans.inputs import monthly_features, split_features
+from holdfast.plans.inputs import monthly_features, split_features, split_labels
 from holdfast.sources.digests import digest, digests_by, watch_digest
 from holdfast.sources.tables import read_as_stored, read_table
 from holdfast.sources.warehouse import Warehouse
@@ -69,7 +69,7 @@ def stratified_split(
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each split's size, churn prevalence and balancing class weights."""
-    return splitting.summarize(splitting.stratified_split(read_table(spark, data_dir, "subscribers")))
+    return splitting.summarize(split_labels(spark, data_dir))
 
 
 def hash_split(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.contract import ID
 
-# The tables to create beforehand. Their constraints are those that `operators.store.screen` applies.
+# The checks are those that `operators.store.screen` applies before a row reaches the store.
 TABLES_DDL = """
 CREATE TABLE source_files (
     source_sha256 VARCHAR(64) PRIMARY KEY,
@@ -50,7 +50,8 @@ def insert_absent(rows: DataFrame, url: str, table: str, key: str, properties: M
 def export_store(store: DataFrame, sources: DataFrame, url: str, properties: Mapping[str, str]) -> None:
     """Copy new source files, and then new predictions, so that no prediction arrives before its source.
 
-    `properties` are Spark's JDBC options; `numPartitions` among them limits the connections.
+    The tables of TABLES_DDL must exist. `properties` are Spark's JDBC options; `numPartitions` among them
+    limits the connections.
     """
     insert_absent(sources, url, "source_files", "source_sha256", properties)
     insert_absent(store, url, "prediction_store", ID, properties)

@@ -57,11 +57,11 @@ def stream_extract_intake(
 
     def store(files: DataFrame, tables: Warehouse) -> None:
         verdicts = tables.append(VERDICTS, extracts.gate(files, contract))
-        approved = verdicts.where(F.col("status") == quality.APPROVED).select("sha256", *DELIVERY_ORDER)
+        approved = verdicts.where(F.col("status") == quality.APPROVED).select("sha256", "data_rows", *DELIVERY_ORDER)
         earliest = LOADED_FILES.merge(approved)
         known = LOADED_FILES.rows_for(tables, earliest.select("sha256"))
         new = earliest if known is None else earliest.join(known, "sha256", "left_anti")
-        rows = extracts.clean_files(files, new.select("file_id", "sha256")).drop("file_id")
+        rows = extracts.clean_files(files, new, label="sha256")
         concurrently(
             files.sparkSession, lambda: tables.append(INTAKE_ROWS, rows), lambda: LOADED_FILES.add(tables, earliest)
         )

@@ -27,15 +27,22 @@ REQUEST_PREDICTIONS = MergedTable("prediction_store_additions", keep_row(ID, F.m
 MAX_DRIFT_DELAY = "7 days"
 
 
-def serve_requests(spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None) -> DataFrame:
+def serve_requests(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    every: str | None = None,
+    forget_after: str | None = None,
+) -> DataFrame:
     """Answer each prediction request once: a score if it is valid, otherwise its number of errors.
 
-    Writes `answers`, and invalid requests with their payload and field errors to `dead_letters`.
+    Writes `answers`, and invalid requests with their payload and field errors to `dead_letters`. Request ids
+    are remembered for good, unless `forget_after`, such as '60 days', sets a watermark on `received_at`.
     """
     warehouse = Warehouse(spark, out)
     contract, model = read_contract(spark, data_dir), production_model(spark, data_dir)
-    bodies = stream_table(spark, data_dir, "score_requests").select("request_id", "payload")
-    arrivals = first_arrivals(bodies, ["request_id"])
+    bodies = stream_table(spark, data_dir, "score_requests").select("request_id", "received_at", "payload")
+    arrivals = first_arrivals(bodies, ["request_id"], ("received_at", forget_after) if forget_after else None)
 
     def store(answers: DataFrame, tables: Warehouse) -> None:
         invalid = answers.where(F.col("status") == requests.INVALID)

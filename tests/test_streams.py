@@ -66,6 +66,14 @@ def test_invalid_requests_become_dead_letters(spark, tables, warehouse):
     }
 
 
+def test_a_watermark_ignores_only_requests_that_lag_beyond_it(spark, tables, warehouse):
+    # A request's id is also the hour at which it is sent.
+    for hours in ([1, 100], [1, 2, 90, 100, 101]):
+        tables.add("score_requests", [request(hour, payload()) for hour in hours])
+        answers = serve_requests(spark, tables.path, warehouse.root, forget_after="1 day")
+    assert sorted(row.request_id for row in answers.collect()) == [1, 90, 100, 101]
+
+
 def test_serving_does_not_start_without_a_model(spark, tables):
     tables.add("score_requests", [request(1, payload())])
     (tables.folder / "model_terms.parquet").unlink()
