@@ -40,7 +40,7 @@ class TrainingSet:
         # Bootstrap samples are drawn by position, so the layout depends on the data alone, and not on files
         # or cluster size. Small sets get few partitions, because every iteration pays for each task.
         size = positives + negatives
-        partitions = math.ceil(max(math.sqrt(size) / 40, size / MAX_ROWS_PER_PARTITION))
+        partitions = max(math.isqrt(size) // 40, math.ceil(size / MAX_ROWS_PER_PARTITION))
         laid_out = train.repartition(partitions, ID).sortWithinPartitions(ID)
         label = churned().cast("double").alias(LABEL)
         rows = preprocessor.encode(laid_out).select(label, *SCALED_COLUMNS, "active_slots", INPUTS)

@@ -6,10 +6,11 @@ Settings are text, as in the `search_space` table. To add a family, add an insta
 from __future__ import annotations
 
 import math
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Hashable, Mapping, Sequence
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -18,6 +19,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.sql import DataFrame
 
 from holdfast.models import newton, spark_ml
 from holdfast.models.datasets import LABEL, WEIGHT, TrainingSet
@@ -30,6 +32,14 @@ Parts = Sequence[Model]
 ESTIMATOR_COLUMNS = {"featuresCol": INPUTS, "labelCol": LABEL, "weightCol": WEIGHT}
 # Spark ML grows no tree deeper than this.
 DEEPEST_TREE = 30
+# Every running fit caches its own copy of the training rows, so their number is limited.
+MAX_CONCURRENT_FITS = 12
+_fit_slots = threading.BoundedSemaphore(MAX_CONCURRENT_FITS)
+
+
+def _fit(estimator: Estimator, rows: DataFrame) -> Model:
+    with _fit_slots:
+        return estimator.fit(rows)
 
 
 class Family(ABC):
@@ -88,7 +98,7 @@ class Logistic(Family):
             maxIter=2000,
             **ESTIMATOR_COLUMNS,
         )
-        return spark_ml.without_summary(estimator.fit(training.weighted(objective.weight_yes, objective.weight_no)))
+        return spark_ml.without_summary(_fit(estimator, training.weighted(objective.weight_yes, objective.weight_no)))
 
 
 class TreeEnsemble(Family):
@@ -160,7 +170,7 @@ class Forest(TreeEnsemble):
                 checkpointInterval=5,
                 **ESTIMATOR_COLUMNS,
             )
-            return spark_ml.without_summary(estimator.fit(rows))
+            return spark_ml.without_summary(_fit(estimator, rows))
 
         return map_concurrently(rows.sparkSession, fit_block, range(0, trees, self.trees_per_block))
 
@@ -213,7 +223,7 @@ class Boosted(TreeEnsemble):
             **ESTIMATOR_COLUMNS,
         )
         weight_yes = training.negatives / training.positives if weight == "balanced" else float(weight)
-        return [estimator.fit(training.weighted(weight_yes, 1.0))]
+        return [_fit(estimator, training.weighted(weight_yes, 1.0))]
 
     def first_trees(self, parts: Parts, trees: int) -> Parts | None:
         return [spark_ml.first_boosted_trees(parts[0], trees)]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from holdfast.functions.hashing import DEFAULT_SEED
 from holdfast.functions.labels import churned
 from holdfast.models.datasets import PROVENANCE_FIELDS, Splits
-from holdfast.models.families import Settings, family_named
+from holdfast.models.families import MAX_CONCURRENT_FITS, Settings, family_named
 from holdfast.models.model import ChurnModel, Metrics, merit, score_encoded
 from holdfast.models.preprocessing import INPUTS
 from holdfast.operators.metrics import METRIC_FIELDS, METRICS, evaluate
@@ -151,7 +151,7 @@ def _measure(warehouse: Warehouse, splits: Splits, trials: Sequence[Trial], seed
         ]
         warehouse.record(MEASURED_MODELS, records, MEASURED_FIELDS)
 
-    map_concurrently(warehouse.spark, measure_group, _groups(trials))
+    map_concurrently(warehouse.spark, measure_group, _groups(trials), MAX_CONCURRENT_FITS)
 
 
 def run_trials(warehouse: Warehouse, splits: Splits, trials: Sequence[Trial], seed: int = DEFAULT_SEED) -> DataFrame:

@@ -260,6 +260,7 @@ def pending_trials(trials: DataFrame, grids: Mapping[str, Sequence[Mapping[str,
         .select(F.inline(combinations))
         .select(FAMILY, "params", json_text.canonical(F.col("json")).alias("settings"))
     )
+    # The grid comes from the caller's memory and not from the data, which bounds the broadcast.
     attempts = (
         trials.select(STUDY, FAMILY, "metrics", json_text.canonical(F.col("params")).alias("settings"))
         .transform(computed_once, "settings")

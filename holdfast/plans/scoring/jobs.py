@@ -27,10 +27,12 @@ def write_predictions(
 ) -> dict[str, Any]:
     """Write `predictions`, and `predictions_csv` in order of customer id. Returns details for the lineage."""
     stored = warehouse.publish("predictions", scoring.predictions(model.score(features), threshold), traced=True)
-    # Sorting reads its input twice, so it starts from the stored predictions instead of scoring again.
+    # Sorting reads its input twice, so it starts from the stored predictions instead of scoring again. The row
+    # number lets the sort divide the rows of a hot id among tasks.
+    in_order = stored.withColumn("row", F.monotonically_increasing_id()).orderBy(ID, "row").drop("row")
     _, rate = concurrently(
         warehouse.spark,
-        lambda: warehouse.publish("predictions_csv", stored.orderBy(ID), file_format="csv"),
+        lambda: warehouse.publish("predictions_csv", in_order, file_format="csv"),
         lambda: stored.agg(F.avg((F.col("churn_class") == YES).cast("int"))).first()[0],
     )
     return {"threshold": threshold, "predicted_churn_rate": rate}
