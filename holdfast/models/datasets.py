@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -14,45 +14,46 @@ from holdfast.functions.labels import churned
 from holdfast.models.preprocessing import INPUTS, SCALED_COLUMNS, Preprocessor
 from holdfast.operators.splitting import SPLITS, TEST, TRAIN, VALIDATION, only
 from holdfast.sources.digests import Digest, digests_by
-from holdfast.sources.storage import shared_folder
+from holdfast.sources.storage import checkpoint, materialize
 
 LABEL, WEIGHT = "label", "weight"
 MAX_ROWS_PER_PARTITION = 500_000
 
 
-@dataclass(frozen=True)
 class TrainingSet:
-    """Encoded training rows, shared by every model that is fitted on them."""
+    """Labelled feature rows, one per customer, and the preprocessing fitted on them.
 
-    rows: DataFrame
-    preprocessor: Preprocessor
-    positives: int
-    negatives: int
+    The rows are encoded once, in the form that a learner asks for, and shared by all models.
+    """
 
-    @classmethod
-    def prepare(cls, train: DataFrame) -> TrainingSet:
-        """Fit the preprocessing on labelled feature rows, one per customer, and encode them."""
-        positives, negatives = train.agg(F.count_if(churned()), F.count_if(~churned())).first()
-        if not positives or not negatives:
-            raise ValueError(f"Training needs both classes, but {positives} customers left and {negatives} stayed")
-        preprocessor = Preprocessor.fit(train)
+    def __init__(self, train: DataFrame):
+        self.positives, self.negatives = train.agg(F.count_if(churned()), F.count_if(~churned())).first()
+        if not self.positives or not self.negatives:
+            raise ValueError(f"Training needs both classes, but {self.positives} left and {self.negatives} stayed")
+        self.size = self.positives + self.negatives
+        self.preprocessor = Preprocessor.fit(train)
+        self._train = train
+        self._encoding = threading.Lock()
 
+    def _encoded(self, rows: DataFrame, *columns: str) -> DataFrame:
+        return self.preprocessor.encode(rows).select(churned().cast("double").alias(LABEL), *columns)
+
+    @cached_property
+    def slot_rows(self) -> DataFrame:
+        """The label, the scaled numbers and the active slots."""
+        return materialize(self._encoded(self._train, *SCALED_COLUMNS, "active_slots"))
+
+    @cached_property
+    def _vector_rows(self) -> DataFrame:
         # Bootstrap samples are drawn by position, so the layout depends on the data alone, and not on files
         # or cluster size. Small sets get few partitions, because every iteration pays for each task.
-        size = positives + negatives
-        partitions = max(math.isqrt(size) // 40, math.ceil(size / MAX_ROWS_PER_PARTITION))
-        laid_out = train.repartition(partitions, ID).sortWithinPartitions(ID)
-        label = churned().cast("double").alias(LABEL)
-        rows = preprocessor.encode(laid_out).select(label, *SCALED_COLUMNS, "active_slots", INPUTS)
-        shared_folder(train.sparkSession)
-        return cls(rows.checkpoint(), preprocessor, positives, negatives)
-
-    @property
-    def size(self) -> int:
-        return self.positives + self.negatives
+        partitions = max(math.isqrt(self.size) // 40, math.ceil(self.size / MAX_ROWS_PER_PARTITION))
+        return checkpoint(self._encoded(self._train.repartition(partitions, ID).sortWithinPartitions(ID), INPUTS))
 
     def weighted(self, weight_yes: float, weight_no: float) -> DataFrame:
-        return self.rows.withColumn(WEIGHT, F.when(F.col(LABEL) == 1, weight_yes).otherwise(weight_no))
+        """The label, the input vector and the class weight, for a Spark ML estimator."""
+        with self._encoding:
+            return self._vector_rows.withColumn(WEIGHT, F.when(F.col(LABEL) == 1, weight_yes).otherwise(weight_no))
 
     def class_weights(self, class_weight: str) -> tuple[float, float]:
         """The weights of leavers and stayers: 1 ('none'), or making the classes equal ('balanced')."""
@@ -72,7 +73,7 @@ class Splits:
 
     @cached_property
     def training_set(self) -> TrainingSet:
-        return TrainingSet.prepare(self.train)
+        return TrainingSet(self.train)
 
     @cached_property
     def digests(self) -> dict[str, Digest]:

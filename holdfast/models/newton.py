@@ -106,7 +106,8 @@ def fit(training: TrainingSet, objectives: Sequence[Objective]) -> list[np.ndarr
 
 def _loss_derivatives(training: TrainingSet, descents: Sequence[_Descent]) -> np.ndarray:
     """One pass. Per model, a symmetric matrix: the Hessian, bordered by the gradient and the loss."""
-    size, scaled_columns, label, rare_share = training.preprocessor.width + 1, SCALED_COLUMNS, LABEL, RARE_SHARE
+    # The two inner functions are shipped by value, so executors don't need this package.
+    size = training.preprocessor.width + 1
     models = [(d.proposal, d.objective.weight_yes, d.objective.weight_no) for d in descents]
     shape = (len(models), size + 1, size + 1)
 
@@ -127,18 +128,17 @@ def _loss_derivatives(training: TrainingSet, descents: Sequence[_Descent]) -> np
         for batch in batches:
             active = batch["active_slots"]
             rows, slots = active.value_parent_indices().to_numpy(), active.flatten().to_numpy()
-            inputs, left = np.zeros((batch.num_rows, size)), batch[label].to_numpy()
-            inputs[:, : len(scaled_columns)] = np.column_stack([batch[name] for name in scaled_columns])
+            inputs, left = np.zeros((batch.num_rows, size)), batch[LABEL].to_numpy()
+            inputs[:, : len(SCALED_COLUMNS)] = np.column_stack([batch[name] for name in SCALED_COLUMNS])
             inputs[rows, slots] = inputs[:, -1] = 1
             unusual = np.zeros(batch.num_rows, bool)
-            unusual[rows[np.bincount(slots)[slots] < rare_share * batch.num_rows]] = True
+            unusual[rows[np.bincount(slots)[slots] < RARE_SHARE * batch.num_rows]] = True
             for part in (unusual, ~unusual):
                 add_rows(sums, inputs[part], left[part])
         cells = np.flatnonzero(np.tril(sums))
         yield pa.record_batch({"cell": cells, "part": sums.ravel()[cells]})
 
-    encoded = training.rows.select(LABEL, *SCALED_COLUMNS, "active_slots")
-    parts = encoded.mapInArrow(sum_partition, "cell long, part double")
+    parts = training.slot_rows.mapInArrow(sum_partition, "cell long, part double")
     totals = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
     lower = np.zeros(shape)
     lower.flat[totals["cell"].to_numpy()] = totals["total"].to_numpy()

@@ -59,11 +59,12 @@ def _hot_keys(keys: DataFrame) -> tuple[list[int], int]:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Give every core a share of a small table held in few files, ahead of CPU-heavy row work.
+    """Ahead of CPU-heavy row work, give every core a share of a table that only a few tasks can read.
 
-    A table large enough to occupy the cluster by itself is returned as it is.
+    That is a small table in few Parquet row groups. Any other is returned as it is.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if len(table.inputFiles()) < cores and table.rdd.getNumPartitions() <= cores:
-        return table.repartition(cores)
-    return table
+    if table.rdd.getNumPartitions() > cores:
+        return table
+    tasks_with_rows = table.select(F.spark_partition_id().alias("task")).agg(F.size(F.collect_set("task"))).first()[0]
+    return table.repartition(cores) if 2 * tasks_with_rows < cores else table

@@ -11,9 +11,10 @@ from holdfast.models.preprocessing import INPUTS, SCALED_COLUMNS, Preprocessor,
 from holdfast.operators import splitting
 from holdfast.operators.cleaning import clean
 from holdfast.operators.features import DERIVED_FEATURES, FEATURE_TABLE_COLUMNS, featurize
+from holdfast.operators.partitioning import spread
 from holdfast.operators.splitting import DEFAULT_PLAN, SPLITS, TRAIN, SplitPlan
 from holdfast.parallel import concurrently
-from holdfast.plans.inputs import monthly_features, split_features, split_labels
+from holdfast.plans.inputs import split_features, split_labels
 from holdfast.sources.digests import digest, digests_by, watch_digest
 from holdfast.sources.tables import read_as_stored, read_table
 from holdfast.sources.warehouse import Warehouse
@@ -97,6 +98,6 @@ def encode_batches(spark: SparkSession, data_dir: str, out: str | None = None) -
     """
     warehouse = Warehouse(spark, out)
     preprocessor = Preprocessor(fit_preprocessing(spark, data_dir, warehouse.root))
-    encoded = preprocessor.encode(monthly_features(spark, data_dir))
+    encoded = preprocessor.encode(featurize(spread(read_table(spark, data_dir, "subscriber_months"))))
     columns = [ID, "batch_month", *SCALED_COLUMNS, "active_slots"]
     return warehouse.publish("encoded_batches", encoded.select(*columns, INPUTS)).select(columns)

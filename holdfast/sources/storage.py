@@ -22,8 +22,7 @@ def unique_suffix() -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder. Afterwards
-    `DataFrame.checkpoint` is ready for use either way.
+    Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     with _choosing_folder:
@@ -37,6 +36,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Cut a frame's lineage in the shared folder. Unlike `materialize`, this keeps its exact partitions."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
 class FileSystem:
     """The few Hadoop file system calls that PySpark doesn't wrap. Paths may have any Hadoop scheme."""
 

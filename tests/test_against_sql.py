@@ -47,3 +47,16 @@ def test_on_awkward_data_by_the_routes_that_large_data_takes(spark, awkward, job
 @stated_jobs
 def test_on_empty_tables(spark, empty, job):
     assert_same_rows(JOBS[job](spark, empty), run_sql(job, empty))
+
+
+@pytest.mark.parametrize(
+    ("job", "columns"),
+    [
+        ("target_balance", "churn:string"),
+        ("churn_by_tenure_bin", "tenure:int,churn:string"),
+        ("validate_requests", "request_id:bigint,payload:string"),
+    ],
+)
+def test_a_narrow_job_scans_its_columns_once(spark, samples, job, columns):
+    plan = physical_plan(JOBS[job](spark, str(samples / "sf0.001")))
+    assert re.findall(r"ReadSchema: struct<(.*)>", plan) == [columns]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import ordered, partitioning
 from holdfast.operators.ordered import SLICE, RunningTotals, exact_quantiles
-from holdfast.operators.partitioning import lookup_join, salted_join
+from holdfast.operators.partitioning import lookup_join, salted_join, spread
 from tests.support import AS_ON_LARGE_DATA, frame, physical_plan, session_settings
 
 
@@ -92,3 +92,11 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, skewed, monkeypa
         assert "BroadcastHashJoin" in physical_plan(lookup_join(*skewed, ["key"]))
         monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 10_000)
         assert "Broadcast" not in physical_plan(lookup_join(*skewed, ["key"]))
+
+
+def test_only_a_table_that_few_tasks_can_read_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    well_split = spark.range(0, 1000, 1, cores)
+    assert spread(well_split) is well_split
+    in_one_task = spread(well_split.where(F.col("id") < 1000 // cores))
+    assert 2 * in_one_task.select(F.spark_partition_id()).distinct().count() >= cores

@@ -37,7 +37,7 @@ def probabilities(model, rows) -> dict[str, float]:
 
 
 def design(training: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
-    rows = training.rows.collect()
+    rows = training.weighted(1, 1).collect()
     return np.array([[*row.inputs.toArray(), 1] for row in rows]), np.array([row.label for row in rows])
 
 
@@ -86,7 +86,7 @@ def test_each_family_learns_repeats_itself_and_survives_storage(spark, splits, t
     assert model.evaluate(splits.validation) == pytest.approx(metrics)
 
     expected = pytest.approx({row.customer_id: row.churn_prob for row in scored}, abs=1e-9)
-    refitted = ChurnModel.fit(family, TrainingSet.prepare(splits.train.repartition(5)), overrides)
+    refitted = ChurnModel.fit(family, TrainingSet(splits.train.repartition(5)), overrides)
     assert probabilities(refitted, splits.validation) == expected
     assert probabilities(ChurnModel.load(spark, model.save(str(tmp_path / "model"))), splits.validation) == expected
 
@@ -107,7 +107,7 @@ def test_unknown_names_and_missing_classes_are_refused(spark, splits, tmp_path):
     with pytest.raises(ValueError, match="Unknown settings"):
         ChurnModel.fit("logistic", splits.training_set, {"trees": "3"})
     with pytest.raises(ValueError, match="both classes"):
-        TrainingSet.prepare(featurize(frame(spark, [subscriber(1), subscriber(2)])))
+        TrainingSet(featurize(frame(spark, [subscriber(1), subscriber(2)])))
     with pytest.raises(ModelUnavailable):
         ChurnModel.load(spark, str(tmp_path))
 
