@@ -48,10 +48,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _takes(job: str, option: str) -> bool:
+    return option in inspect.signature(JOBS[job]).parameters
+
+
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    job = JOBS[arguments.job]
-    options = {name: getattr(arguments, name) for name in ("out", "every") if name in inspect.signature(job).parameters}
-    result = job(spark, arguments.data, **options)
+    options = {name: getattr(arguments, name) for name in ("out", "every") if _takes(arguments.job, name)}
+    result = JOBS[arguments.job](spark, arguments.data, **options)
     return Warehouse(spark, arguments.out).publish(f"results/{arguments.job}", result) if arguments.out else result
 
 
@@ -73,6 +76,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
         return
 
+    if arguments.command == "run" and arguments.every and not _takes(arguments.job, "every"):
+        parser.error(f"--every applies to streaming jobs, and {arguments.job} isn't one")
+
     command = {"run": _run_job, "stages": _run_stages, "load": _load}[arguments.command]
     try:
         command(build_session(arguments.master), arguments).show(arguments.show, truncate=40)

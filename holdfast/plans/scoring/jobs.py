@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.contract import ID, YES
+from holdfast.contract import ID
 from holdfast.functions.labels import DECISION_THRESHOLD
 from holdfast.operators import explaining, outcomes, requests, scoring
 from holdfast.operators.explaining import Explainer
@@ -18,36 +16,28 @@ from holdfast.operators.splitting import VALIDATION, only
 from holdfast.parallel import concurrently
 from holdfast.plans.inputs import monthly_features, production_model, split_features
 from holdfast.sources.digests import digest, watch_digest
+from holdfast.sources.predictions import PREDICTIONS, publish_predictions
 from holdfast.sources.tables import read_as_stored, read_contract, read_table, table_path
 from holdfast.sources.warehouse import Warehouse
 
 
-def write_predictions(
-    warehouse: Warehouse, features: DataFrame, model: scoring.LinearModel, threshold: float = DECISION_THRESHOLD
-) -> dict[str, Any]:
-    """Write `predictions`, and `predictions_csv` in order of customer id. Returns details for the lineage."""
-    stored = warehouse.publish("predictions", scoring.predictions(model.score(features), threshold), traced=True)
-    # Sorting reads its input twice, so it starts from the stored predictions instead of scoring again. The row
-    # number lets the sort divide the rows of a hot id among tasks.
-    in_order = stored.withColumn("row", F.monotonically_increasing_id()).orderBy(ID, "row").drop("row")
-    _, rate = concurrently(
-        warehouse.spark,
-        lambda: warehouse.publish("predictions_csv", in_order, file_format="csv"),
-        lambda: stored.agg(F.avg((F.col("churn_class") == YES).cast("int"))).first()[0],
-    )
-    return {"threshold": threshold, "predicted_churn_rate": rate}
-
-
 def predict_subscribers(
     spark: SparkSession, data_dir: str, out: str | None = None, threshold: float = DECISION_THRESHOLD
 ) -> DataFrame:
     """Score every subscriber row, labelled or not, and write the predictions with their lineage."""
     warehouse = Warehouse(spark, out)
     raw, raw_digest = watch_digest(read_as_stored(spark, data_dir, "subscribers"))
-    details = write_predictions(warehouse, featurize(raw), production_model(spark, data_dir), threshold)
-    read, written = {"subscribers": raw_digest()}, {"predictions": warehouse.digest("predictions")}
-    warehouse.log_lineage("predict_subscribers", read, written, model=table_path(data_dir, "model_terms"), **details)
-    return warehouse.read("predictions")
+    scored = production_model(spark, data_dir).score(featurize(raw))
+    rate = publish_predictions(warehouse, scoring.predictions(scored, threshold))
+    warehouse.log_lineage(
+        "predict_subscribers",
+        {"subscribers": raw_digest()},
+        {PREDICTIONS: warehouse.digest(PREDICTIONS)},
+        model=table_path(data_dir, "model_terms"),
+        threshold=threshold,
+        predicted_churn_rate=rate,
+    )
+    return warehouse.read(PREDICTIONS)
 
 
 def _explainer(spark: SparkSession, data_dir: str) -> tuple[Explainer, DataFrame]:

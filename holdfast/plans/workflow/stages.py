@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.contract import COLUMNS, require_columns
+from holdfast.functions.labels import DECISION_THRESHOLD
 from holdfast.models import release, tracking
 from holdfast.models.datasets import Splits
 from holdfast.models.families import Logistic, Settings
@@ -18,13 +19,13 @@ from holdfast.operators.cleaning import CLEANING_STEPS
 from holdfast.operators.explaining import Explainer
 from holdfast.operators.features import DERIVED_FEATURES, FEATURE_TABLE_COLUMNS, add_features
 from holdfast.operators.quality import APPROVED, QualityGateError
-from holdfast.operators.scoring import LinearModel
+from holdfast.operators.scoring import LinearModel, predictions
 from holdfast.operators.splitting import TEST, TRAIN, VALIDATION
 from holdfast.parallel import concurrently
 from holdfast.plans.inputs import production_model
 from holdfast.plans.intake.jobs import approved_rows
-from holdfast.plans.scoring.jobs import write_predictions
 from holdfast.sources.digests import Digest, digest
+from holdfast.sources.predictions import PREDICTIONS, publish_predictions
 from holdfast.sources.tables import read_table, table_path
 from holdfast.sources.warehouse import MissingTable, Warehouse
 
@@ -59,7 +60,7 @@ class Context:
         """The model to explain and predict with, and where it comes from."""
         if self.trains_own_model:
             model = LinearModel.load(self.stored(release.PRODUCTION_TERMS))
-            return model, release.selections(self.warehouse)[-1].export_path
+            return model, release.selections(self.warehouse, Logistic.name)[-1].export_path
         return production_model(self.warehouse.spark, self.data_dir), table_path(self.data_dir, "model_terms")
 
 
@@ -152,8 +153,9 @@ def explain(context: Context) -> Outcome:
 
 def predict(context: Context) -> Outcome:
     model, origin = context.model()
-    details = write_predictions(context.warehouse, context.stored("features"), model)
-    return Outcome(context.digests("features"), context.digests("predictions"), {"model": origin, **details})
+    rate = publish_predictions(context.warehouse, predictions(model.score(context.stored("features"))))
+    details = {"model": origin, "threshold": DECISION_THRESHOLD, "predicted_churn_rate": rate}
+    return Outcome(context.digests("features"), context.digests(PREDICTIONS), details)
 
 
 Stage = Callable[[Context], Outcome]

@@ -58,7 +58,7 @@ class _Commit:
 
 
 class Warehouse:
-    """Named tables under one root folder. Each table must have one writer at a time."""
+    """Named tables under one root folder. Only one job at a time may write a given table."""
 
     def __init__(self, spark: SparkSession, root: str | None = None, batch_id: int | None = None):
         """Open the warehouse at `root`, or a new one in the shared folder."""
