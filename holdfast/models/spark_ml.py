@@ -1,4 +1,4 @@
-"""The three things done to Spark ML models that PySpark has no method for. No other module reaches past it."""
+"""Building and trimming Spark ML models, for which the JVM classes have methods and PySpark has none."""
 
 from __future__ import annotations
 

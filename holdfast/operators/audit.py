@@ -12,6 +12,7 @@ from holdfast.functions.hashing import fingerprint, leading_bits
 from holdfast.functions.labels import churned, first_match, is_labelled
 from holdfast.functions.numbers import percent, sum_where
 from holdfast.operators.cleaning import Cells
+from holdfast.operators.partitioning import SHARD, with_shard
 from holdfast.operators.quality import is_well_formed_id, mark_and_cause, unbilled_and_new, within_bounds
 from holdfast.sources.records import records_frame
 
@@ -227,7 +228,8 @@ def estimate_cardinality(rows: DataFrame, fields: Sequence[str], by: str) -> Dat
 
     value_count = F.sum("n")
     return (
-        rows.groupBy(by)
+        with_shard(rows)
+        .groupBy(by, SHARD)
         .agg(F.array(*map(summary, fields)).alias("fields"))
         .select(by, F.inline("fields"))
         .groupingSets([["field_name", by], ["field_name"]], "field_name", by)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.sources.records import collect_bounded
+
 MAX_BROADCAST_BYTES = 32 * 1024**2
 
 # A key is hot when it holds this share of the rows, and at least this many.
@@ -16,6 +19,9 @@ HOT_ROWS = 500
 # A key that held all rows would be split this many ways.
 MAX_SALTS = 2048
 
+SHARD = "_shard"
+SHARDS = 128
+
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with one row per key: by broadcast if it measures small, else with salting.
@@ -53,11 +59,21 @@ def salted_join(
 def _hot_keys(keys: DataFrame) -> tuple[list[int], int]:
     """The hashes of the hot keys, at most 1 / HOT_SHARE of them, and how many ways to split each."""
     most = math.ceil(1 / HOT_SHARE)
-    frequent, rows = keys.selectExpr(f"approx_top_k(xxhash64(*), {most}, {4 * most})", "count(*)").first()
-    hot = {key: count for key, count in frequent or [] if count >= max(HOT_ROWS, HOT_SHARE * rows)}
+    frequent = f"filter(approx_top_k(key, {most}, {4 * most}), found -> found.count >= {HOT_SHARE} * count(*))"
+    shards = with_shard(keys.selectExpr("xxhash64(*) AS key")).groupBy(SHARD).agg(F.expr(frequent), F.count("*"))
+    counts, rows = Counter(), 0
+    for _, shard_counts, shard_rows in collect_bounded(shards, "shards", SHARDS):
+        counts.update(dict(shard_counts))
+        rows += shard_rows
+    hot = {key: count for key, count in counts.items() if count >= max(HOT_ROWS, HOT_SHARE * rows)}
     return list(hot), math.ceil(MAX_SALTS * max(hot.values()) / rows) if hot else 1
 
 
+def with_shard(rows: DataFrame) -> DataFrame:
+    """Add SHARD, by which to merge sketches in a first step, so that no one task receives those of all tasks."""
+    return rows.withColumn(SHARD, F.spark_partition_id() % SHARDS)
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Ahead of CPU-heavy row work, give every core a share of a table that only a few tasks can read.
 

@@ -17,6 +17,7 @@ from holdfast.functions.labels import churned, is_labelled
 from holdfast.functions.numbers import correlation, percent, sum_where, weighted_moments
 from holdfast.operators.features import NEW_CLIENT_MONTHS, TENURE_LABELS, tenure_bin
 from holdfast.operators.ordered import exact_quantiles
+from holdfast.operators.partitioning import SHARD, with_shard
 from holdfast.sources.records import names_frame, records_frame
 
 NUMERIC_VARIABLES = ("tenure", "monthly_charges", "total_charges")
@@ -26,8 +27,8 @@ OUTLIER_IQRS = 1.5
 LONG_TENURE_MONTHS = 60
 # The findings of the exploration report that compare the categories of one variable.
 CATEGORY_FINDINGS = {"contract": "F3", "payment_method": "F4", "internet_service": "F5", "senior_citizen": "F7"}
-# The reciprocal of the sketch's rank error, with room for the error that merging sketches adds.
-SKETCH_ACCURACY = 4000
+# KLL sketches of this size keep to a rank error of 0.0002 in 99 cases of 100, a fifth of what is promised.
+SKETCH_SIZE = 16_384
 
 
 def _frequencies(unpivoted: DataFrame, value: str) -> DataFrame:
@@ -240,19 +241,24 @@ def findings(balance: DataFrame, categories: DataFrame, values: DataFrame, pairs
 
 def estimate_deciles(rows: DataFrame, features: Sequence[str], by: str) -> DataFrame:
     """Per group and feature: its exact number of values and nine deciles within a rank error of 0.001."""
-    deciles = [decile / 10 for decile in range(1, 10)]
     summaries = (
         F.struct(
             F.lit(name).alias("feature"),
             F.count(name).alias("n"),
-            F.percentile_approx(F.col(name).cast("double"), deciles, SKETCH_ACCURACY).alias("estimates"),
+            F.kll_sketch_agg_double(F.col(name).cast("double"), SKETCH_SIZE).alias("sketch"),
         )
         for name in features
     )
+    ranks = F.lit([decile / 10 for decile in range(1, 10)])
+    estimates = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", SKETCH_SIZE), ranks)
     return (
-        rows.groupBy(by)
+        with_shard(rows.select(by, *features))
+        .groupBy(by, SHARD)
         .agg(F.array(*summaries).alias("features"))
         .select(by, F.inline("features"))
+        .where(F.col("n") > 0)
+        .groupBy(by, "feature")
+        .agg(F.sum("n").alias("n"), estimates.alias("estimates"))
         .select(by, "feature", "n", F.posexplode("estimates").alias("index", "estimate"))
         .select(by, "feature", (F.col("index") + 1).alias("decile"), "n", "estimate")
     )

@@ -8,6 +8,7 @@ import pytest
 
 from holdfast.contract import COLUMNS
 from holdfast.operators.features import NUMERIC_FEATURES
+from holdfast.operators.profiling import estimate_deciles
 from holdfast.plans.exploration.jobs import approx_numeric_profile
 from holdfast.plans.monitoring.jobs import approx_score_metrics
 from holdfast.plans.quality.jobs import approx_cardinality
@@ -32,6 +33,14 @@ def test_deciles_are_values_of_about_the_right_rank(spark, data_dir):
     assert not found
 
 
+def test_deciles_keep_their_bound_when_many_full_sketches_are_merged(spark):
+    size = 3_000_000
+    # A permutation of 0..size - 1, so that a value is its own rank.
+    rows = spark.range(0, size, 1, 40).selectExpr("'all' AS g", f"id * 7919 % {size} AS x")
+    for row in estimate_deciles(rows, ["x"], "g").collect():
+        assert abs(row.estimate / size - row.decile / 10) < 0.001
+
+
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     found = by_key(approx_cardinality(spark, data_dir), "field_name", "batch_month")
     table = pd.read_parquet(f"{data_dir}/subscriber_months.parquet").replace([np.inf, -np.inf], np.nan)
