@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.contract import ID
+from holdfast.functions.hashing import DEFAULT_SEED, draw_key
 from holdfast.functions.labels import churned
 from holdfast.models.preprocessing import INPUTS, SCALED_COLUMNS, Preprocessor
 from holdfast.operators.splitting import SPLITS, TEST, TRAIN, VALIDATION, only
@@ -21,7 +22,7 @@ MAX_ROWS_PER_PARTITION = 500_000
 
 
 class TrainingSet:
-    """Labelled feature rows, one per customer, and the preprocessing fitted on them.
+    """Labelled feature rows, and the preprocessing fitted on them.
 
     The rows are encoded once, in the form that a learner asks for, and shared by all models.
     """
@@ -33,27 +34,42 @@ class TrainingSet:
         self.size = self.positives + self.negatives
         self.preprocessor = Preprocessor.fit(train)
         self._train = train
+        self._vectors: dict[tuple[int, int], DataFrame] = {}
         self._encoding = threading.Lock()
 
-    def _encoded(self, rows: DataFrame, *columns: str) -> DataFrame:
-        return self.preprocessor.encode(rows).select(churned().cast("double").alias(LABEL), *columns)
+    def _encoded(self, rows: DataFrame) -> DataFrame:
+        label = churned().cast("double").alias(LABEL)
+        return self.preprocessor.encode(rows).select(label, *SCALED_COLUMNS, "active_slots")
 
     @cached_property
     def slot_rows(self) -> DataFrame:
         """The label, the scaled numbers and the active slots."""
-        return materialize(self._encoded(self._train, *SCALED_COLUMNS, "active_slots"))
+        return materialize(self._encoded(self._train))
 
-    @cached_property
-    def _vector_rows(self) -> DataFrame:
+    def weighted(
+        self, weight_yes: float, weight_no: float, rows: int | None = None, seed: int = DEFAULT_SEED
+    ) -> DataFrame:
+        """The label, the input vector and the class weight of `rows` rows, by default all, for Spark ML."""
+        draw = rows or self.size, seed
+        with self._encoding:
+            if draw not in self._vectors:
+                self._vectors[draw] = self._vector_rows(*draw)
+        return self._vectors[draw].withColumn(WEIGHT, F.when(F.col(LABEL) == 1, weight_yes).otherwise(weight_no))
+
+    def sample(self, rows: int, seed: int = DEFAULT_SEED) -> DataFrame:
+        """So many rows with the classes in their proportions: those of each that come first in the seeded shuffle."""
+        if rows >= self.size:
+            return self._train
+        positives = min(max(round(rows * self.positives / self.size), 1), rows - 1)
+        left, stayed = (self._train.where(in_class).orderBy(draw_key(seed)) for in_class in (churned(), ~churned()))
+        return left.limit(positives).union(stayed.limit(rows - positives))
+
+    def _vector_rows(self, rows: int, seed: int) -> DataFrame:
         # Bootstrap samples are drawn by position, so the layout depends on the data alone, and not on files
         # or cluster size. Small sets get few partitions, because every iteration pays for each task.
-        partitions = max(math.isqrt(self.size) // 40, math.ceil(self.size / MAX_ROWS_PER_PARTITION))
-        return checkpoint(self._encoded(self._train.repartition(partitions, ID).sortWithinPartitions(ID), INPUTS))
-
-    def weighted(self, weight_yes: float, weight_no: float) -> DataFrame:
-        """The label, the input vector and the class weight, for a Spark ML estimator."""
-        with self._encoding:
-            return self._vector_rows.withColumn(WEIGHT, F.when(F.col(LABEL) == 1, weight_yes).otherwise(weight_no))
+        partitions = max(math.isqrt(rows) // 40, math.ceil(rows / MAX_ROWS_PER_PARTITION))
+        encoded = self._encoded(self.sample(rows, seed).repartition(partitions, ID).sortWithinPartitions(ID))
+        return checkpoint(self.preprocessor.with_vector(encoded).select(LABEL, INPUTS).withMetadata(INPUTS, {}))
 
     def class_weights(self, class_weight: str) -> tuple[float, float]:
         """The weights of leavers and stayers: 1 ('none'), or making the classes equal ('balanced')."""

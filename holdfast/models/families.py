@@ -1,4 +1,4 @@
-"""The candidate model families, and how their settings map to Spark ML estimators.
+"""The candidate model families, and how their settings map to the learners'.
 
 Settings are text, as in the `search_space` table. To add a family, add an instance to FAMILIES.
 """
@@ -9,45 +9,39 @@ import math
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Hashable, Mapping, Sequence
+from typing import Any
 
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.sql import DataFrame
-
-from holdfast.models import newton, spark_ml
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.models import newton
+from holdfast.models.classifiers import Trees, linear_score
 from holdfast.models.datasets import LABEL, WEIGHT, TrainingSet
 from holdfast.models.preprocessing import INPUTS
+from holdfast.operators.scoring import logistic
 from holdfast.parallel import map_concurrently
+from holdfast.session import use_small_broadcast_blocks
+from holdfast.sources.records import constant
 
 Settings = Mapping[str, str]
-Parts = Sequence[Model]
+Effective = dict[str, Any]
 
 ESTIMATOR_COLUMNS = {"featuresCol": INPUTS, "labelCol": LABEL, "weightCol": WEIGHT}
 # Spark ML grows no tree deeper than this.
 DEEPEST_TREE = 30
-# Every running fit caches its own copy of the training rows, so their number is limited.
-MAX_CONCURRENT_FITS = 12
-_fit_slots = threading.BoundedSemaphore(MAX_CONCURRENT_FITS)
-
-
-def _fit(estimator: Estimator, rows: DataFrame) -> Model:
-    with _fit_slots:
-        return estimator.fit(rows)
+# Trees are fitted on at most `max_rows` train rows, drawn by class, because a deep model grows with its rows. A
+# number is split only at the borders of `max_bins` quantile bins, which Spark estimates from about 10,000 rows.
+TREE_BOUNDS = {"max_rows": "100000", "max_bins": "32"}
 
 
 class Family(ABC):
-    """Fits models. A model consists of one or more Spark ML parts whose probabilities are averaged."""
+    """Fits classifiers, each a table of numbers, and scores with them."""
 
     name: str
     defaults: Settings
-    part_type: type[Model]
 
     def settings(self, overrides: Settings | None = None) -> dict[str, str]:
         """The defaults with the overrides applied."""
@@ -57,81 +51,74 @@ class Family(ABC):
         return {**self.defaults, **overrides}
 
     @abstractmethod
-    def shared_work(self, settings: Settings) -> Hashable:
-        """A key that is equal for the settings that one call of `fit` can serve."""
+    def effective(self, settings: Settings, training: TrainingSet) -> Effective:
+        """What the learner is really given, the number of `rows` included. Equal values give equal models."""
 
     @abstractmethod
-    def fit(self, training: TrainingSet, variants: Sequence[Settings], seed: int) -> list[Parts]:
-        """A model for each of several settings with the same `shared_work`."""
+    def shared_work(self, effective: Effective) -> Hashable:
+        """A key that is equal for the models that one call of `fit` can make."""
 
-    def part_weight(self, part: Model) -> float:
-        return 1.0
+    @abstractmethod
+    def fit(self, training: TrainingSet, variants: Sequence[Effective], seed: int) -> list[pa.Table]:
+        """A classifier for each of several effective settings with the same `shared_work`."""
+
+    @abstractmethod
+    def probability(self, classifier: pa.Table) -> Column:
+        """The churn probability of encoded rows."""
+
+    def serial_steps(self, effective: Effective) -> int:
+        """About how many Spark jobs of a fit have to wait for one another."""
+        return 10
 
 
 class Logistic(Family):
-    """Minimizes c * weighted log loss + l1_ratio * |w| + (1 - l1_ratio) * |w|^2 / 2."""
+    """Minimizes c * weighted log loss + l1_ratio * |w| + (1 - l1_ratio) * |w|^2 / 2 over all train rows."""
 
     name = "logistic"
     defaults = {"c": "1", "l1_ratio": "0", "class_weight": "balanced"}
-    part_type = LogisticRegressionModel
 
-    def shared_work(self, settings: Settings) -> Hashable:
+    def effective(self, settings: Settings, training: TrainingSet) -> Effective:
+        return {
+            "rows": training.size,
+            "class_weights": training.class_weights(settings["class_weight"]),
+            "c": float(settings["c"]),
+            "l1_ratio": float(settings["l1_ratio"]),
+        }
+
+    def shared_work(self, effective: Effective) -> Hashable:
         return self.name
 
-    def fit(self, training: TrainingSet, variants: Sequence[Settings], seed: int) -> list[Parts]:
-        objectives = [
-            newton.Objective(float(s["c"]), float(s["l1_ratio"]), *training.class_weights(s["class_weight"]))
-            for s in variants
-        ]
-        if newton.models_per_pass(training):
-            return [[spark_ml.logistic_model(w[:-1], w[-1])] for w in newton.fit(training, objectives)]
-        return [[self._fit_wide(training, objective)] for objective in objectives]
-
-    @staticmethod
-    def _fit_wide(training: TrainingSet, objective: newton.Objective) -> Model:
-        """For more inputs than a Hessian has room for."""
-        # Spark averages the loss over the total weight, which is the number of rows.
-        estimator = LogisticRegression(
-            regParam=1 / (objective.c * training.size),
-            elasticNetParam=objective.l1_ratio,
-            standardization=False,
-            maxIter=2000,
-            **ESTIMATOR_COLUMNS,
-        )
-        return spark_ml.without_summary(_fit(estimator, training.weighted(objective.weight_yes, objective.weight_no)))
-
-
-class TreeEnsemble(Family):
-    """Ensembles that differ only in their number of trees share a fit: the smaller is the start of the larger."""
-
-    def shared_work(self, settings: Settings) -> Hashable:
-        return self.name, frozenset(item for item in settings.items() if item[0] != "trees")
-
-    def fit(self, training: TrainingSet, variants: Sequence[Settings], seed: int) -> list[Parts]:
-        most, *fewer = sorted({int(settings["trees"]) for settings in variants}, reverse=True)
-        grown = {most: self.grow(training, variants[0], most, seed)}
-        for trees in fewer:
-            grown[trees] = self.first_trees(grown[most], trees) or self.grow(training, variants[0], trees, seed)
-        return [grown[int(settings["trees"])] for settings in variants]
+    def fit(self, training: TrainingSet, variants: Sequence[Effective], seed: int) -> list[pa.Table]:
+        objectives = [newton.Objective(v["c"], v["l1_ratio"], *v["class_weights"]) for v in variants]
+        return [pa.table({"weight": weights}) for weights in newton.fit(training, objectives)]
 
-    @abstractmethod
-    def grow(self, training: TrainingSet, settings: Settings, trees: int, seed: int) -> Parts:
-        """Fit one ensemble."""
+    def probability(self, classifier: pa.Table) -> Column:
+        return logistic(linear_score(classifier))
 
-    @abstractmethod
-    def first_trees(self, parts: Parts, trees: int) -> Parts | None:
-        """What growing fewer trees would have given, or None if that takes a fit of its own."""
 
+def _without(effective: Effective, *names: str) -> Effective:
+    return {name: value for name, value in effective.items() if name not in names}
 
-def _depth(setting: str) -> int:
-    return DEEPEST_TREE if setting == "none" else int(setting)
 
+def _fit(estimator: Estimator, rows: DataFrame) -> Model:
+    use_small_broadcast_blocks(rows.sparkSession)
+    return estimator.fit(rows)
 
-class Forest(TreeEnsemble):
-    """A random forest, grown as independent blocks of trees side by side.
 
-    Spark plans each level of a forest in a single thread, and deep forests have very many nodes; blocks
-    spread that work. Spark has no `min_split`, which is met by leaves of at least half that size.
+def _tree_settings(settings: Settings, training: TrainingSet) -> Effective:
+    return {
+        "rows": min(int(settings["max_rows"]), training.size),
+        "maxBins": int(settings["max_bins"]),
+        "maxDepth": DEEPEST_TREE if settings["max_depth"] == "none" else int(settings["max_depth"]),
+    }
+
+
+class Forest(Family):
+    """A random forest, grown by Spark ML as independent blocks of trees side by side.
+
+    Spark plans each level of a forest in a single thread, and deep forests have very many nodes; blocks spread that
+    work. Trees grow from the top, so forests that differ only in `trees`, `max_depth` and `min_split` are cut from
+    the same one.
     """
 
     name = "forest"
@@ -144,50 +131,71 @@ class Forest(TreeEnsemble):
         "impurity": "gini",
         "bootstrap": "true",
         "class_weight": "balanced",
+        **TREE_BOUNDS,
     }
-    part_type = RandomForestClassificationModel
     trees_per_block = 50
+    # Every running block caches its own copy of the training rows, so their number is limited.
+    _running_blocks = threading.BoundedSemaphore(6)
 
-    def grow(self, training: TrainingSet, settings: Settings, trees: int, seed: int) -> Parts:
-        rows = training.weighted(*training.class_weights(settings["class_weight"]))
-        bootstrap = settings["bootstrap"].lower() == "true"
-        if not bootstrap and settings["split_inputs"] == "all":
+    def effective(self, settings: Settings, training: TrainingSet) -> Effective:
+        bootstrap, min_leaf = settings["bootstrap"].lower() == "true", int(settings["min_leaf"])
+        return _tree_settings(settings, training) | {
+            "class_weights": training.class_weights(settings["class_weight"]),
             # With neither rows nor inputs sampled, all trees are the same tree.
-            trees = 1
-
-        def fit_block(first_tree: int) -> Model:
+            "numTrees": int(settings["trees"]) if bootstrap or settings["split_inputs"] != "all" else 1,
+            "min_split": max(int(settings["min_split"]), 2 * min_leaf),
+            "minInstancesPerNode": min_leaf,
+            "featureSubsetStrategy": settings["split_inputs"],
+            "impurity": settings["impurity"],
+            "bootstrap": bootstrap,
+        }
+
+    def shared_work(self, effective: Effective) -> Hashable:
+        return self.name, *_without(effective, "numTrees", "maxDepth", "min_split").values()
+
+    def fit(self, training: TrainingSet, variants: Sequence[Effective], seed: int) -> list[pa.Table]:
+        deepest = max(variants, key=lambda variant: variant["maxDepth"])
+        rows = training.weighted(*deepest["class_weights"], deepest["rows"], seed)
+
+        def blocks_of(variant: Effective) -> list[range]:
+            trees = range(variant["numTrees"])
+            return [trees[first : first + self.trees_per_block] for first in trees[:: self.trees_per_block]]
+
+        def grow(block: range) -> Trees:
             estimator = RandomForestClassifier(
-                numTrees=min(self.trees_per_block, trees - first_tree),
-                maxDepth=_depth(settings["max_depth"]),
-                minInstancesPerNode=max(int(settings["min_leaf"]), math.ceil(int(settings["min_split"]) / 2)),
-                featureSubsetStrategy=settings["split_inputs"],
-                impurity=settings["impurity"],
-                bootstrap=bootstrap,
+                **_without(deepest, "rows", "class_weights", "min_split", "numTrees"),
+                numTrees=len(block),
                 # Spark adds the partition number to the seed, so the blocks' seeds must lie far apart.
-                seed=seed + (first_tree << 24),
+                seed=seed + (block.start << 24),
                 # Otherwise every level ships the whole forest to every task.
                 cacheNodeIds=True,
                 checkpointInterval=5,
                 **ESTIMATOR_COLUMNS,
             )
-            return spark_ml.without_summary(_fit(estimator, rows))
+            stayed, left = (F.col("impurityStats")[label] for label in (0, 1))
+            with self._running_blocks:
+                return Trees.of(rows.sparkSession, _fit(estimator, rows), left / (stayed + left))
+
+        blocks = list({block for variant in variants for block in blocks_of(variant)})
+        grown = dict(zip(blocks, map_concurrently(rows.sparkSession, grow, blocks)))
 
-        return map_concurrently(rows.sparkSession, fit_block, range(0, trees, self.trees_per_block))
+        def forest(variant: Effective) -> pa.Table:
+            whole, depth = Trees.joined([grown[block] for block in blocks_of(variant)]), variant["maxDepth"]
+            return whole.cut(variant["numTrees"], depth, variant["min_split"]).decisive(depth).nodes
 
-    def first_trees(self, parts: Parts, trees: int) -> Parts | None:
-        blocks, remainder = divmod(trees, self.trees_per_block)
-        return None if remainder else list(parts[:blocks])
+        return [forest(variant) for variant in variants]
 
-    def part_weight(self, part: Model) -> float:
-        return part.getNumTrees
+    def probability(self, classifier: pa.Table) -> Column:
+        return Trees(classifier).total() / Trees(classifier).count
 
 
-class Boosted(TreeEnsemble):
-    """Gradient-boosted trees with logistic loss.
+class Boosted(Family):
+    """Spark ML's gradient-boosted trees with logistic loss. A model with fewer trees is the start of one with more.
 
-    `min_leaf_weight`, `leaf_penalty` and `min_gain` are stated in terms of the loss's curvature, which
-    Spark's first-order boosting doesn't compute. They are converted at the largest curvature a row can
-    have, 1/4. `input_share` applies per split.
+    `min_leaf_weight`, `leaf_penalty` and `min_gain` are stated in terms of the loss's curvature, which first-order
+    boosting doesn't compute. They are converted at the largest curvature that a row can have, 1/4: the weight to a
+    leaf size, the penalty to the shrinkage of an average leaf, and the gain to one per row of the root.
+    `input_share` applies per split.
     """
 
     name = "boosted"
@@ -199,34 +207,43 @@ class Boosted(TreeEnsemble):
         "input_share": "1",
         "min_leaf_weight": "1",
         "min_gain": "0",
-        "leaf_penalty": "1",
+        "leaf_penalty": "0",
         "positive_weight": "balanced",
+        **TREE_BOUNDS,
     }
-    part_type = GBTClassificationModel
     row_curvature = 0.25
 
-    def grow(self, training: TrainingSet, settings: Settings, trees: int, seed: int) -> Parts:
-        depth, weight = _depth(settings["max_depth"]), settings["positive_weight"]
-        # A penalty shrinks leaves lighter than itself by more than half, so they are not grown at all.
-        leaf_weight = float(settings["min_leaf_weight"]) + float(settings["leaf_penalty"])
-        # Spark measures gain per row of the node, taken here as an average node of the last level.
-        node_rows = max(training.size / 2 ** (depth - 1), 1)
-        estimator = GBTClassifier(
-            maxIter=trees,
-            maxDepth=depth,
-            stepSize=float(settings["learning_rate"]),
-            subsamplingRate=float(settings["row_share"]),
-            featureSubsetStrategy=str(float(settings["input_share"])),
-            minInstancesPerNode=max(1, math.ceil(leaf_weight / self.row_curvature)),
-            minInfoGain=2 * float(settings["min_gain"]) / (self.row_curvature * node_rows),
-            seed=seed,
-            **ESTIMATOR_COLUMNS,
-        )
-        weight_yes = training.negatives / training.positives if weight == "balanced" else float(weight)
-        return [_fit(estimator, training.weighted(weight_yes, 1.0))]
-
-    def first_trees(self, parts: Parts, trees: int) -> Parts | None:
-        return [spark_ml.first_boosted_trees(parts[0], trees)]
+    def effective(self, settings: Settings, training: TrainingSet) -> Effective:
+        shared, weight = _tree_settings(settings, training), settings["positive_weight"]
+        root_weight = self.row_curvature * shared["rows"]
+        shrinkage = 1 + float(settings["leaf_penalty"]) * 2 ** shared["maxDepth"] / root_weight
+        return shared | {
+            "class_weights": (training.negatives / training.positives if weight == "balanced" else float(weight), 1.0),
+            "maxIter": int(settings["trees"]),
+            "stepSize": float(settings["learning_rate"]) / shrinkage,
+            "subsamplingRate": float(settings["row_share"]),
+            "featureSubsetStrategy": str(float(settings["input_share"])),
+            "minInstancesPerNode": max(1, math.ceil(float(settings["min_leaf_weight"]) / self.row_curvature)),
+            "minInfoGain": 2 * float(settings["min_gain"]) / root_weight,
+        }
+
+    def shared_work(self, effective: Effective) -> Hashable:
+        return self.name, *_without(effective, "maxIter").values()
+
+    def serial_steps(self, effective: Effective) -> int:
+        return effective["maxIter"] * effective["maxDepth"]
+
+    def fit(self, training: TrainingSet, variants: Sequence[Effective], seed: int) -> list[pa.Table]:
+        longest = max(variants, key=self.serial_steps)
+        rows = training.weighted(*longest["class_weights"], longest["rows"], seed)
+        model = _fit(GBTClassifier(**_without(longest, "rows", "class_weights"), seed=seed, **ESTIMATOR_COLUMNS), rows)
+        weighted = F.col("prediction") * constant(model.treeWeights, "array<double>")[F.col("treeID")]
+        grown = Trees.of(rows.sparkSession, model, weighted)
+        return [grown.cut(v["maxIter"], v["maxDepth"]).nodes for v in variants]
+
+    def probability(self, classifier: pa.Table) -> Column:
+        # Spark's margin is half the log-odds.
+        return logistic(2 * Trees(classifier).total())
 
 
 # In order of preference when candidates tie.

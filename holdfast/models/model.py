@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdfast.functions.hashing import DEFAULT_SEED
 from holdfast.functions.labels import churned
-from holdfast.functions.numbers import add_up
 from holdfast.models.datasets import TrainingSet
-from holdfast.models.families import Family, Logistic, Parts, Settings, family_named
+from holdfast.models.families import Family, Logistic, Settings, family_named
 from holdfast.models.preprocessing import Preprocessor, slot_name
 from holdfast.operators.metrics import METRICS, evaluate
 from holdfast.operators.scoring import ModelUnavailable
-from holdfast.parallel import map_concurrently
+from holdfast.parallel import concurrently
 from holdfast.sources.records import constant, records_frame
 from holdfast.sources.storage import FileSystem
 
@@ -33,15 +34,15 @@ class ChurnModel:
     family: Family
     settings: Settings
     preprocessor: Preprocessor
-    parts: Parts
+    classifier: pa.Table
 
     @classmethod
     def fit_all(
         cls, family: Family, training: TrainingSet, variants: Sequence[Settings], seed: int = DEFAULT_SEED
     ) -> list[ChurnModel]:
         """A model for each of several complete settings with the same `Family.shared_work`."""
-        fitted = family.fit(training, variants, seed)
-        return [cls(family, settings, training.preprocessor, parts) for settings, parts in zip(variants, fitted)]
+        fitted = family.fit(training, [family.effective(settings, training) for settings in variants], seed)
+        return [cls(family, settings, training.preprocessor, table) for settings, table in zip(variants, fitted)]
 
     @classmethod
     def fit(
@@ -50,9 +51,14 @@ class ChurnModel:
         family = family_named(family_name)
         return cls.fit_all(family, training, [family.settings(overrides)], seed)[0]
 
+    @property
+    def probability(self) -> Column:
+        """Of rows that the preprocessor has encoded."""
+        return self.family.probability(self.classifier)
+
     def score(self, features: DataFrame) -> DataFrame:
         """Add `churn_prob` to feature rows."""
-        return score_encoded(self.preprocessor.encode(features), {"churn_prob": self}, features.columns)
+        return self.preprocessor.encode(features).select(*features.columns, self.probability.alias("churn_prob"))
 
     def evaluate(self, labelled: DataFrame) -> Metrics:
         """The model's METRICS on labelled feature rows."""
@@ -62,21 +68,21 @@ class ChurnModel:
         """A logistic model's slots with their `weight`, and the intercept at INTERCEPT_SLOT."""
         if not isinstance(self.family, Logistic):
             raise ValueError(f"A {self.family.name} model has no coefficients")
-        (fitted,), slots = self.parts, self.preprocessor.slots
-        weights = constant(fitted.coefficients.toArray().tolist(), "array<double>")
+        fitted, slots = self.classifier["weight"].to_pylist(), self.preprocessor.slots
+        weights = constant(fitted, "array<double>")
         intercept = {
             "slot": INTERCEPT_SLOT,
             "feature": "intercept",
             "fill_value": 1.0,
             "center": 0.0,
             "spread": 1.0,
-            "weight": fitted.intercept,
+            "weight": fitted[-1],
         }
         weighted = slots.withColumn("weight", weights[F.col("slot")])
         return weighted.union(records_frame(slots.sparkSession, [intercept], weighted.schema.toDDL()))
 
     def terms(self) -> DataFrame:
-        """A logistic model as a table of terms, with which `LinearModel` scores without Spark ML."""
+        """A logistic model as a table of terms, with which `LinearModel` scores and explains."""
         is_intercept = F.col("slot") == INTERCEPT_SLOT
         kind = F.when(is_intercept, "intercept").when(F.col("category").isNull(), "number").otherwise("indicator")
         return self.coefficients().select(
@@ -93,10 +99,14 @@ class ChurnModel:
     def save(self, path: str) -> str:
         """Store everything needed for scoring in a new folder, and return its path."""
         spark = self.preprocessor.slots.sparkSession
-        self.preprocessor.slots.write.parquet(f"{path}/slots")
-        map_concurrently(spark, lambda i: self.parts[i].save(f"{path}/part-{i}"), range(len(self.parts)))
+        numbered = self.classifier.append_column("position", [np.arange(len(self.classifier))])
+        concurrently(
+            spark,
+            lambda: self.preprocessor.slots.write.parquet(f"{path}/slots"),
+            lambda: _distributed(spark, numbered).write.parquet(f"{path}/classifier"),
+        )
         # Written last: a folder without it is not a model.
-        description = {"family": self.family.name, "settings": dict(self.settings), "parts": len(self.parts)}
+        description = {"family": self.family.name, "settings": dict(self.settings)}
         FileSystem(spark, path).write_text(f"{path}/{DESCRIPTION_FILE}", json.dumps(description))
         return path
 
@@ -107,25 +117,17 @@ class ChurnModel:
             raise ModelUnavailable(f"There is no complete model in {path}")
         description = json.loads(files.read_text(f"{path}/{DESCRIPTION_FILE}"))
         family = family_named(description["family"])
-        folders = [f"{path}/part-{index}" for index in range(description["parts"])]
-        parts = map_concurrently(spark, family.part_type.load, folders)
-        return cls(family, description["settings"], Preprocessor(spark.read.parquet(f"{path}/slots")), parts)
-
-
-def score_encoded(encoded: DataFrame, models: Mapping[str, ChurnModel], keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns, and each model's probability under its name. Shared parts are applied once."""
-    applied = {}
-    for part in (part for model in models.values() for part in model.parts):
-        if part not in applied:
-            applied[part] = f"_part_{len(applied)}"
-            encoded = part.transform(encoded).selectExpr(*encoded.columns, f"probability AS {applied[part]}")
+        numbered, preprocessor = concurrently(
+            spark,
+            lambda: spark.read.parquet(f"{path}/classifier").toArrow(),
+            lambda: Preprocessor(spark.read.parquet(f"{path}/slots")),
+        )
+        return cls(family, description["settings"], preprocessor, numbered.sort_by("position").drop_columns("position"))
 
-    def probability(model: ChurnModel) -> Column:
-        weights = {part: model.family.part_weight(part) for part in model.parts}
-        weighted = add_up(weight * vector_to_array(applied[part])[1] for part, weight in weights.items())
-        return weighted / sum(weights.values())
 
-    return encoded.select(*keep, *(probability(model).alias(name) for name, model in models.items()))
+def _distributed(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """The table as a DataFrame. `createDataFrame` would put each of a forest's nodes into the query plan."""
+    return spark.range(0, 1, 1, 1).mapInArrow(lambda _: iter(table.to_batches()), from_arrow_schema(table.schema))
 
 
 def metrics_of(scored: DataFrame) -> Metrics:

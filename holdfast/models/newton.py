@@ -1,32 +1,31 @@
 """Fitting many penalized logistic regressions in about ten shared passes over the training rows.
 
 One-hot inputs are collinear, and on them Spark ML's quasi-Newton solver takes from a hundred to a few
-thousand passes for each model. With few inputs it is far cheaper to have Spark sum every model's
-gradient and Hessian at once and to take proximal Newton steps (Lee, Sun and Saunders, 2014). Only those
-sums, whose size doesn't depend on the number of rows, leave the executors.
+thousand passes for each model. It is far cheaper to have Spark sum every model's gradient and Hessian at
+once and to take proximal Newton steps (Lee, Sun and Saunders, 2014). The sums are sparse: only pairs of
+inputs that occur together leave the executors, so one method serves any number of categories.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from holdfast.models.datasets import LABEL, TrainingSet
 from holdfast.models.preprocessing import SCALED_COLUMNS
 
-# The most Hessian cells that the models of one pass may have together.
+# Models share a pass up to about this many Hessian cells. A single model may have ten times as many.
 MAX_CELLS = 4_000_000
 MAX_PASSES = 200
 # A model is done when a further step would improve its objective by less than this share.
 TOLERANCE = 1e-10
 # Keeps a step defined along directions in which collinear inputs leave the loss flat.
 DAMPING = 1e-10
-# Inputs held by fewer than this share of the rows are left out of the large matrix products.
-RARE_SHARE = 0.005
+# This many of the most frequent inputs are handled as a dense block. That affects speed, not the optimum.
+DENSE_INPUTS = 96
 
 
 @dataclass(frozen=True)
@@ -39,107 +38,181 @@ class Objective:
     weight_no: float
 
 
+@dataclass(frozen=True)
+class _Symmetric:
+    """A sparse symmetric matrix: its diagonal, and each other non-zero cell once."""
+
+    diagonal: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    cells: np.ndarray
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        below = np.bincount(self.rows, self.cells * vector[self.columns], len(vector))
+        above = np.bincount(self.columns, self.cells * vector[self.rows], len(vector))
+        return self.diagonal * vector + below + above
+
+    def among(self, chosen: np.ndarray) -> _Symmetric:
+        kept, number = chosen[self.rows] & chosen[self.columns], np.cumsum(chosen) - 1
+        return _Symmetric(self.diagonal[chosen], number[self.rows[kept]], number[self.columns[kept]], self.cells[kept])
+
+    def solve(self, target: np.ndarray, negligible: float) -> np.ndarray:
+        """Conjugate gradients, preconditioned with the heaviest inputs' block and the others' diagonal."""
+        heavy = np.isin(np.arange(len(target)), np.argsort(self.diagonal)[-DENSE_INPUTS:])
+        head = self.among(heavy)
+        block = np.diag(head.diagonal)
+        block[head.rows, head.columns] = block[head.columns, head.rows] = head.cells
+        root = np.linalg.inv(np.linalg.cholesky(block))
+
+        solution, direction, residual, earlier = np.zeros_like(target), np.zeros_like(target), target, np.inf
+        for _ in range(len(target) + DENSE_INPUTS):
+            guess = residual / self.diagonal
+            guess[heavy] = root.T @ (root @ residual[heavy])
+            if (remaining := residual @ guess) <= negligible:
+                break
+            direction, earlier = guess + remaining / earlier * direction, remaining
+            image = self @ direction
+            length = remaining / (direction @ image)
+            solution, residual = solution + length * direction, residual - length * image
+        return solution
+
+
 class _Descent:
     """One model's way to its optimum. Coefficient vectors end with the intercept."""
 
     def __init__(self, objective: Objective, size: int):
         self.objective = objective
-        self.best = self.proposal = np.zeros(size)
+        self._best = self.proposal = np.zeros(size)
         self.done = False
         self._lowest = np.inf
         penalized = np.append(np.ones(size - 1), 0.0)
         self._l1, self._l2 = objective.l1_ratio * penalized, (1 - objective.l1_ratio) * penalized
 
-    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
+    def advance(self, loss: float, gradient: np.ndarray, hessian: _Symmetric) -> None:
         """Given the loss and its derivatives at the proposal, accept it and step on, or halve the step."""
         at, c = self.proposal, self.objective.c
         value = c * loss + self._l1 @ np.abs(at) + self._l2 @ at**2 / 2
         if value > self._lowest:
-            self.proposal = (self.best + at) / 2
+            self.proposal = (self._best + at) / 2
             return
-        self.best, self._lowest = at, value
+        self._best, self._lowest = at, value
         slope = c * gradient + self._l2 * at
-        curvature = c * hessian + np.diag(self._l2 + DAMPING * c * hessian[-1, -1])
-        self.proposal = _lasso(curvature, curvature @ at - slope, self._l1, at)
+        diagonal = c * hessian.diagonal + self._l2 + DAMPING * c * hessian.diagonal[-1]
+        curvature = replace(hessian, diagonal=diagonal, cells=c * hessian.cells)
+        self.proposal = _lasso(curvature, slope, self._l1, at, negligible=1e-4 * TOLERANCE * value)
         promised = slope @ (at - self.proposal) + self._l1 @ (np.abs(at) - np.abs(self.proposal))
         self.done = promised <= TOLERANCE * value
 
 
-def _lasso(curvature: np.ndarray, pull: np.ndarray, l1: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Minimize w.curvature.w / 2 - pull.w + l1.|w| by moving weights in and out of the non-zero set."""
-    weights, signs, free = start.copy(), np.sign(start), (start != 0) | (l1 == 0)
+def _lasso(
+    curvature: _Symmetric, slope: np.ndarray, l1: np.ndarray, start: np.ndarray, negligible: float
+) -> np.ndarray:
+    """Minimize l1.|w| plus the quadratic with this slope at `start`, moving weights in and out of the non-zero set."""
+
+    def value(weights: np.ndarray) -> float:
+        return (weights - start) @ (slope + curvature @ (weights - start) / 2) + l1 @ np.abs(weights)
+
+    weights = start
     for _ in range(20 * len(start)):
-        goal = np.zeros_like(weights)
-        goal[free] = np.linalg.solve(curvature[np.ix_(free, free)], (pull - l1 * signs)[free])
-        crossing = np.flatnonzero(l1 * signs * goal < 0)
-        if crossing.size:
-            way_to_zero = weights[crossing] / (weights[crossing] - goal[crossing])
-            weights += way_to_zero.min() * (goal - weights)
-            leaving = crossing[way_to_zero.argmin()]
-            weights[leaving], free[leaving] = 0.0, False
+        free, step = (weights != 0) | (l1 == 0), np.zeros_like(weights)
+        pull = -slope - curvature @ (weights - start) - l1 * np.sign(weights)
+        step[free] = curvature.among(free).solve(pull[free], 1e-6 * negligible)
+        if (l1 * weights * (weights + step) < 0).any():
+            weights = min(_stops_at_zero(weights, step, l1), key=value)
             continue
-        weights, unmet = goal, pull - curvature @ goal
-        excess = np.where(free, 0.0, np.abs(unmet) - l1 * (1 + 1e-6))
-        entering = excess.argmax()
-        if excess[entering] <= 0:
-            break
-        free[entering], signs[entering] = True, np.sign(unmet[entering])
-    return weights
+
+        weights = weights + step
+        unmet = -slope - curvature @ (weights - start)
+        excess = np.where(free, 0.0, np.maximum(np.abs(unmet) - l1 * (1 + 1e-6), 0))
+        # Equivalent inputs have the same excess. Letting only one of them in keeps the model sparse.
+        entering = np.unique(excess.astype(np.float32), return_index=True)[1]
+        step = np.zeros_like(weights)
+        step[entering] = (np.sign(unmet) * excess / curvature.diagonal)[entering]
+        if (gain := excess @ np.abs(step)) <= negligible:
+            return weights
+        weights = weights + gain / (step @ (curvature @ step)) * step
+    raise RuntimeError("A step of the logistic regression did not converge")
 
 
-def models_per_pass(training: TrainingSet) -> int:
-    """How many models can share a pass; 0 if the inputs are too many for this method."""
-    return MAX_CELLS // (training.preprocessor.width + 1) ** 2
+def _stops_at_zero(weights: np.ndarray, step: np.ndarray, l1: np.ndarray) -> Iterator[np.ndarray]:
+    """Points along a step, from where the first penalized weight reaches zero, with all such weights held there."""
+    way_to_zero = np.divide(-weights, step, out=np.full(len(step), np.inf), where=l1 * weights * step < 0)
+    for length in np.unique(np.maximum([0, 1 / 64, 1 / 16, 1 / 4, 1], way_to_zero.min())):
+        yield np.where(way_to_zero <= length, 0.0, weights + length * step)
 
 
 def fit(training: TrainingSet, objectives: Sequence[Objective]) -> list[np.ndarray]:
     """For each objective, the optimal weights in slot order, followed by the intercept."""
-    descents = [_Descent(objective, training.preprocessor.width + 1) for objective in objectives]
+    size = training.preprocessor.width + 1
+    descents = [_Descent(objective, size) for objective in objectives]
+    per_pass = max(MAX_CELLS // (size * DENSE_INPUTS), 1)
     for _ in range(MAX_PASSES * len(descents)):
-        moving = [descent for descent in descents if not descent.done][: models_per_pass(training)]
+        moving = [descent for descent in descents if not descent.done][:per_pass]
         if not moving:
-            return [descent.best for descent in descents]
-        for descent, sums in zip(moving, _loss_derivatives(training, moving)):
-            descent.advance(sums[-1, -1], sums[-1, :-1], sums[:-1, :-1])
+            return [descent.proposal for descent in descents]
+        for descent, derivatives in zip(moving, _loss_derivatives(training, moving)):
+            descent.advance(*derivatives)
     raise RuntimeError("The logistic regression did not converge")
 
 
-def _loss_derivatives(training: TrainingSet, descents: Sequence[_Descent]) -> np.ndarray:
-    """One pass. Per model, a symmetric matrix: the Hessian, bordered by the gradient and the loss."""
-    # The two inner functions are shipped by value, so executors don't need this package.
-    size = training.preprocessor.width + 1
+def _loss_derivatives(
+    training: TrainingSet, descents: Sequence[_Descent]
+) -> Iterator[tuple[float, np.ndarray, _Symmetric]]:
+    """One pass. Each model's sums are the lower triangle of its Hessian, bordered by the gradient and the loss."""
+    # The inner functions are shipped by value, so executors don't need this package.
+    size, dense_inputs = training.preprocessor.width + 1, DENSE_INPUTS
     models = [(d.proposal, d.objective.weight_yes, d.objective.weight_no) for d in descents]
-    shape = (len(models), size + 1, size + 1)
 
-    def add_rows(sums: np.ndarray, inputs: np.ndarray, left: np.ndarray) -> None:
-        used = np.flatnonzero(inputs.any(axis=0))
-        inputs = inputs[:, used]
-        for total, (coefficients, weight_yes, weight_no) in zip(sums, models):
-            log_odds, weight = inputs @ coefficients[used], np.where(left, weight_yes, weight_no)
+    def entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's slots and their values. A training row has one active slot for every categorical feature."""
+        active = batch["active_slots"].flatten().to_numpy().reshape(batch.num_rows, -1)
+        always = np.tile([*range(len(SCALED_COLUMNS)), size - 1], (batch.num_rows, 1))
+        numbers = [*(batch[name] for name in SCALED_COLUMNS), np.ones((batch.num_rows, 1 + active.shape[1]))]
+        return np.column_stack([always, active]), np.column_stack(numbers)
+
+    def sum_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        (slots, values), left = entries(batch), batch[LABEL].to_numpy()
+        counts = np.bincount(slots.ravel(), minlength=size)
+        seen = np.flatnonzero(counts)
+        frequent = np.sort(seen[np.argsort(counts[seen])[-dense_inputs:]])
+        is_dense = np.isin(slots, frequent)
+        dense = np.zeros((batch.num_rows, len(frequent)))
+        dense[np.nonzero(is_dense)[0], np.searchsorted(frequent, slots[is_dense])] = values[is_dense]
+        lower = np.tril_indices(len(frequent))
+
+        # A rare entry is paired with its row's frequent entries, and with the rare ones up to itself.
+        row, rare = np.nonzero(~is_dense)
+        entry, partner = np.nonzero(is_dense[row] | (np.arange(slots.shape[1]) <= rare[:, None]))
+        row, rare = row[entry], rare[entry]
+        ours, theirs, products = slots[row, rare], slots[row, partner], values[row, rare] * values[row, partner]
+        pairs, pair = np.unique(np.maximum(ours, theirs) * (size + 1) + np.minimum(ours, theirs), return_inverse=True)
+        border = size * (size + 1) + np.append(seen, size)
+        cells = np.concatenate([frequent[lower[0]] * (size + 1) + frequent[lower[1]], pairs, border])
+
+        for model, (coefficients, weight_yes, weight_no) in enumerate(models):
+            log_odds, weight = (coefficients[slots] * values).sum(axis=1), np.where(left, weight_yes, weight_no)
             loss_if_stayed = np.logaddexp(0, log_odds)
             prob = np.exp(log_odds - loss_if_stayed)
-            rooted = inputs * np.sqrt(weight * prob * (1 - prob))[:, None]
-            total[np.ix_(used, used)] += rooted.T @ rooted
-            total[-1, used] += (weight * (prob - left)) @ inputs
-            total[-1, -1] += weight @ (loss_if_stayed - left * log_odds)
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for batch in batches:
-            active = batch["active_slots"]
-            rows, slots = active.value_parent_indices().to_numpy(), active.flatten().to_numpy()
-            inputs, left = np.zeros((batch.num_rows, size)), batch[LABEL].to_numpy()
-            inputs[:, : len(SCALED_COLUMNS)] = np.column_stack([batch[name] for name in SCALED_COLUMNS])
-            inputs[rows, slots] = inputs[:, -1] = 1
-            unusual = np.zeros(batch.num_rows, bool)
-            unusual[rows[np.bincount(slots)[slots] < RARE_SHARE * batch.num_rows]] = True
-            for part in (unusual, ~unusual):
-                add_rows(sums, inputs[part], left[part])
-        cells = np.flatnonzero(np.tril(sums))
-        yield pa.record_batch({"cell": cells, "part": sums.ravel()[cells]})
-
-    parts = training.slot_rows.mapInArrow(sum_partition, "cell long, part double")
-    totals = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
-    lower = np.zeros(shape)
-    lower.flat[totals["cell"].to_numpy()] = totals["total"].to_numpy()
-    return lower + np.tril(lower, -1).transpose(0, 2, 1)
+            bend = weight * prob * (1 - prob)
+            rooted = dense * np.sqrt(bend)[:, None]
+            parts = [
+                (rooted.T @ rooted)[lower],
+                np.bincount(pair, bend[row] * products),
+                np.bincount(slots.ravel(), (values * (weight * (prob - left))[:, None]).ravel())[seen],
+                [weight @ (loss_if_stayed - left * log_odds)],
+            ]
+            yield pa.record_batch({"cell": model * (size + 1) ** 2 + cells, "part": np.concatenate(parts)})
+
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (sums for batch in batches for sums in sum_batch(batch))
+
+    summed = training.slot_rows.mapInArrow(sum_batches, "cell long, part double").groupBy("cell").sum("part")
+    cells, totals = (column.to_numpy() for column in summed.limit(10 * MAX_CELLS + 1).toArrow().sort_by("cell"))
+    if len(cells) > 10 * MAX_CELLS:
+        raise ValueError(f"More than {10 * MAX_CELLS} pairs of categories occur together; merge the rare ones")
+    borders = np.searchsorted(cells, np.arange(1, len(models)) * (size + 1) ** 2)
+    for own_cells, sums in zip(np.split(cells % (size + 1) ** 2, borders), np.split(totals, borders)):
+        rows, columns = np.divmod(own_cells, size + 1)
+        gradient, diagonal = (np.bincount(columns[at], sums[at])[:size] for at in (rows == size, rows == columns))
+        inner = (rows < size) & (rows != columns)
+        yield sums[-1], gradient, _Symmetric(diagonal, rows[inner], columns[inner], sums[inner])

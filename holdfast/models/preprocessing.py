@@ -10,10 +10,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from holdfast.functions.numbers import weighted_moments
 from holdfast.functions.planning import compiled_apart
@@ -121,7 +120,7 @@ class Preprocessor:
         return cls(materialize(fit_slots(train)))
 
     def encode(self, features: DataFrame) -> DataFrame:
-        """Add SCALED_COLUMNS, the `active_slots` that are 1, and all inputs as the vector INPUTS.
+        """Add SCALED_COLUMNS and the `active_slots`, whose inputs are 1.
 
         A null category takes the most frequent one's slot. A category unseen in training activates none.
         """
@@ -134,8 +133,17 @@ class Preprocessor:
             located, slot = self._locate(located, name)
             slots.append(F.coalesce(slot, F.lit(self._blocks[name].fill.slot)))
         active_slots = compiled_apart(F.array_remove(F.array(*slots), NO_SLOT))
-        encoded = located.select(*features.columns, *scaled, active_slots.alias("active_slots"))
-        return encoded.withColumn(INPUTS, self._vector())
+        return located.select(*features.columns, *scaled, active_slots.alias("active_slots"))
+
+    def with_vector(self, encoded: DataFrame) -> DataFrame:
+        """Add all inputs of encoded rows as the vector INPUTS. One encoder call serves all categorical features."""
+        rows, parts = encoded, list(SCALED_COLUMNS)
+        if vocabulary := [str(slot) for slot in range(len(SCALED_COLUMNS), self.width)]:
+            one_hot = CountVectorizerModel.from_vocabulary(vocabulary, "_slot_names", "_indicators")
+            rows = one_hot.transform(rows.withColumn("_slot_names", F.col("active_slots").cast("array<string>")))
+            parts.append("_indicators")
+        assembled = VectorAssembler(inputCols=parts, outputCol=INPUTS, handleInvalid="keep").transform(rows)
+        return assembled.select(*encoded.columns, INPUTS)
 
     def _locate(self, rows: DataFrame, name: str) -> tuple[DataFrame, Column]:
         """The rows, and the slot of their category of a feature: NO_SLOT if unseen and null if null."""
@@ -148,14 +156,3 @@ class Preprocessor:
             F.col("category").alias(name), F.col("slot").alias(found)
         )
         return lookup_join(rows, slots, [name], "left"), F.when(value.isNotNull(), F.coalesce(found, F.lit(NO_SLOT)))
-
-    def _vector(self) -> Column:
-        """The sparse vector of an encoded row, built in one step instead of one encoder call per feature."""
-        sparse = F.struct(
-            F.lit(0).alias("type"),
-            F.lit(self.width).alias("size"),
-            F.concat(constant(list(range(len(SCALED_COLUMNS))), "array<int>"), "active_slots").alias("indices"),
-            F.concat(F.array(*SCALED_COLUMNS), F.array_repeat(F.lit(1.0), F.size("active_slots"))).alias("values"),
-        )
-        # A struct can't be cast to the vector type, but its JSON can be read as one.
-        return F.from_json(F.to_json(F.array(sparse)), ArrayType(VectorUDT()))[0]

@@ -46,11 +46,14 @@ class Registry:
     def load_latest(self, family: str) -> ChurnModel:
         return ChurnModel.load(self._warehouse.spark, self.latest(family).model_path)
 
-    def load_production(self, family: str) -> ChurnModel:
+    def require_production(self, family: str) -> Row:
         version = self.production(family)
         if version is None:
             raise ModelUnavailable(f"No version of the {family} family is in production")
-        return ChurnModel.load(self._warehouse.spark, version.model_path)
+        return version
+
+    def load_production(self, family: str) -> ChurnModel:
+        return ChurnModel.load(self._warehouse.spark, self.require_production(family).model_path)
 
     def register(self, family: str, run_id: str, model_path: str) -> int:
         """Make a run's stored model the family's next version. A run keeps the version it already has."""
@@ -75,6 +78,6 @@ class Registry:
 
     def _log(self, kind: str, family: str, version_no: int, **details: str) -> None:
         table = f"{EVENTS}/{family}"
-        event_id = self._warehouse.part_count(table) + 1
+        event_id = self._warehouse.next_number(table)
         event = {"event_id": event_id, FAMILY: family, "event_kind": kind, "version_no": version_no, **details}
         self._warehouse.record(table, [event], EVENT_FIELDS)

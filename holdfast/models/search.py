@@ -1,7 +1,7 @@
 """Searching for better settings: grids, one-at-a-time sweeps and seeded random draws.
 
-Every trial is fitted on all train rows and judged on all validation rows. A search never reads test
-rows and never touches the registry.
+Every trial is fitted as its family fits a single model, and judged on all validation rows. A search never
+reads test rows and never touches the registry.
 """
 
 from __future__ import annotations
@@ -15,13 +15,14 @@ from itertools import product
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.functions.hashing import DEFAULT_SEED
 from holdfast.functions.labels import churned
-from holdfast.models.datasets import PROVENANCE_FIELDS, Splits
-from holdfast.models.families import MAX_CONCURRENT_FITS, Settings, family_named
-from holdfast.models.model import ChurnModel, Metrics, merit, score_encoded
-from holdfast.models.preprocessing import INPUTS
+from holdfast.models.datasets import PROVENANCE_FIELDS, Splits, TrainingSet
+from holdfast.models.families import Effective, Settings, family_named
+from holdfast.models.model import ChurnModel, Metrics, merit
+from holdfast.models.preprocessing import SCALED_COLUMNS
 from holdfast.operators.metrics import METRIC_FIELDS, METRICS, evaluate
 from holdfast.operators.studies import describe_settings
 from holdfast.parallel import map_concurrently
@@ -29,17 +30,20 @@ from holdfast.sources.records import MAX_RECORDS, collect_bounded, records_frame
 from holdfast.sources.storage import materialize
 from holdfast.sources.warehouse import Warehouse
 
-# A family and its complete settings.
+# A family and its effective settings.
 ModelKey = tuple[str, str]
 
+# Every running fit caches its own copy of the training rows, so their number is limited.
+MAX_CONCURRENT_FITS = 12
+
 # How many random configurations each family gets.
 RANDOM_BUDGETS = {"logistic": 20, "forest": 40, "boosted": 40}
 
 MEASURED_MODELS = "measured_models"
-MEASURED_FIELDS = f"model_family string, settings string, seed bigint, {PROVENANCE_FIELDS}, {METRIC_FIELDS}"
+MEASURED_FIELDS = f"model_family string, effective string, seed bigint, {PROVENANCE_FIELDS}, {METRIC_FIELDS}"
 RESULT_FIELDS = (
     "model_family string, trial_kind string, swept_param string, params string, settings map<string, string>,"
-    f" seed bigint, {PROVENANCE_FIELDS}, {METRIC_FIELDS}, rank int, best_in_family boolean"
+    f" effective string, seed bigint, {PROVENANCE_FIELDS}, {METRIC_FIELDS}, rank int, best_in_family boolean"
 )
 
 
@@ -54,10 +58,12 @@ class Trial:
     def settings(self) -> dict[str, str]:
         return family_named(self.family).settings(self.overrides)
 
-    @property
-    def model_key(self) -> ModelKey:
+    def effective(self, training: TrainingSet) -> Effective:
+        return family_named(self.family).effective(self.settings, training)
+
+    def model_key(self, training: TrainingSet) -> ModelKey:
         """Equal for trials that come down to the same model."""
-        return self.family, describe_settings(self.settings)
+        return self.family, describe_settings(self.effective(training))
 
 
 @dataclass(frozen=True)
@@ -114,18 +120,18 @@ def _finished(warehouse: Warehouse, conditions: Mapping[str, Any]) -> dict[Model
     if not warehouse.exists(MEASURED_MODELS):
         return {}
     rows = collect_bounded(warehouse.matching(MEASURED_MODELS, conditions), "measured models")
-    return {(row.model_family, row.settings): {name: row[name] for name in METRICS} for row in rows}
+    return {(row.model_family, row.effective): {name: row[name] for name in METRICS} for row in rows}
 
 
-def _groups(trials: Sequence[Trial]) -> list[list[Trial]]:
+def _groups(trials: Sequence[Trial], training: TrainingSet) -> list[list[Trial]]:
     """The distinct models of the trials, grouped by the work that they share.
 
-    Large ensembles come first, so that none is left running alone at the end.
+    The longest chains of jobs come first, so that none is left running alone at the end.
     """
-    distinct = {trial.model_key: trial for trial in trials}.values()
+    distinct = {trial.model_key(training): trial for trial in trials}.values()
     groups = defaultdict(list)
-    for trial in sorted(distinct, key=lambda trial: int(trial.settings.get("trees", 0)), reverse=True):
-        groups[family_named(trial.family).shared_work(trial.settings)].append(trial)
+    for trial in sorted(distinct, key=lambda t: -family_named(t.family).serial_steps(t.effective(training))):
+        groups[family_named(trial.family).shared_work(trial.effective(training))].append(trial)
     return list(groups.values())
 
 
@@ -133,16 +139,16 @@ def _measure(warehouse: Warehouse, splits: Splits, trials: Sequence[Trial], seed
     """Fit and score the groups of trials side by side, recording each group as soon as it is done."""
     training = splits.training_set
     encoded = training.preprocessor.encode(splits.validation)
-    validation = materialize(encoded.select(churned().alias("positive"), INPUTS))
+    validation = materialize(encoded.select(churned().alias("positive"), *SCALED_COLUMNS, "active_slots"))
 
     def measure_group(group: Sequence[Trial]) -> None:
         models = ChurnModel.fit_all(family_named(group[0].family), training, [t.settings for t in group], seed)
-        named = {f"model_{index}": model for index, model in enumerate(models)}
-        scores = score_encoded(validation, named, ["positive"]).unpivot("positive", list(named), "model", "churn_prob")
+        probabilities = F.array(*(model.probability for model in models))
+        scores = validation.select("positive", F.posexplode(probabilities).alias("model", "churn_prob"))
         records = [
             {
                 "model_family": group[0].family,
-                "settings": describe_settings(named[metrics.model].settings),
+                "effective": describe_settings(group[metrics.model].effective(training)),
                 "seed": seed,
                 **splits.provenance,
                 **metrics.asDict(),
@@ -151,23 +157,23 @@ def _measure(warehouse: Warehouse, splits: Splits, trials: Sequence[Trial], seed
         ]
         warehouse.record(MEASURED_MODELS, records, MEASURED_FIELDS)
 
-    map_concurrently(warehouse.spark, measure_group, _groups(trials), MAX_CONCURRENT_FITS)
+    map_concurrently(warehouse.spark, measure_group, _groups(trials, training), MAX_CONCURRENT_FITS)
 
 
 def run_trials(warehouse: Warehouse, splits: Splits, trials: Sequence[Trial], seed: int = DEFAULT_SEED) -> DataFrame:
-    """One row of RESULT_FIELDS per trial, ranked by the selection rule.
+    """One row of RESULT_FIELDS per trial, ranked by the selection rule. `effective` is what the learner was given.
 
     Models that the warehouse has measurements of are not fitted again, so a stopped search goes on where it was.
     """
     conditions = {"seed": seed, **splits.provenance}
     if not conditions["validation_rows"]:
         raise ValueError("There are no validation rows to judge the trials on")
-    measured = _finished(warehouse, conditions)
-    if pending := [trial for trial in trials if trial.model_key not in measured]:
+    training, measured = splits.training_set, _finished(warehouse, conditions)
+    if pending := [trial for trial in trials if trial.model_key(training) not in measured]:
         _measure(warehouse, splits, pending, seed)
         measured = _finished(warehouse, conditions)
 
-    ranked = sorted(trials, key=lambda trial: merit(measured[trial.model_key]), reverse=True)
+    ranked = sorted(trials, key=lambda trial: merit(measured[trial.model_key(training)]), reverse=True)
     best = {trial.family: trial for trial in reversed(ranked)}
     results = (
         {
@@ -176,8 +182,9 @@ def run_trials(warehouse: Warehouse, splits: Splits, trials: Sequence[Trial], se
             "swept_param": trial.swept_param,
             "params": describe_settings(trial.overrides) or "default",
             "settings": trial.settings,
+            "effective": describe_settings(trial.effective(training)),
             **conditions,
-            **measured[trial.model_key],
+            **measured[trial.model_key(training)],
             "rank": rank,
             "best_in_family": trial is best[trial.family],
         }

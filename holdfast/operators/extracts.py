@@ -12,12 +12,15 @@ from holdfast.functions import csv_text
 from holdfast.functions.numbers import parse_number
 from holdfast.functions.planning import computed_once
 from holdfast.operators.cleaning import clean
-from holdfast.operators.quality import APPROVED, REJECTED, RULES, SCHEMA_RULE, Rule, count_violations
+from holdfast.operators.partitioning import lookup_join
+from holdfast.operators.quality import APPROVED, REJECTED, RULES, SCHEMA_RULE, Rule, Verdict, check, count_violations
 from holdfast.sources.records import text_array
 
 # Files are cut into chunks of this many lines, so that a very large one is parsed by many tasks.
 CHUNK_LINES = 1000
 
+LINE_SHAPE = Rule(SCHEMA_RULE.rule_id, "Lines are well formed", faults=lambda *_: ~F.col("well_formed"))
+
 
 def _header() -> Column:
     """The file's header cells; null without a line or with broken quoting."""
@@ -55,20 +58,21 @@ def header_changes(files: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
-def _chunks(files: DataFrame, names: Sequence[str]) -> DataFrame:
+def _chunks(files: DataFrame, names: Sequence[str], *carried: Column) -> DataFrame:
     """The data `lines` of each file in numbered chunks, with the header's `width` and the names' `places`."""
     header, lines = F.col("header"), F.col("lines")
     last_chunk = F.greatest(F.floor((F.size(lines) - 2) / CHUNK_LINES).cast("int"), F.lit(0))
     chunks = F.transform(F.sequence(F.lit(0), last_chunk), lambda no: F.slice(lines, no * CHUNK_LINES + 2, CHUNK_LINES))
     searched = F.transform(text_array(names), lambda name: F.array_position(header, name).cast("int") - 1)
     places = F.when(header == text_array(names), F.sequence(F.lit(0), F.lit(len(names) - 1))).otherwise(searched)
+    layout = F.array_size(header).alias("width"), places.alias("places")
     return (
-        files.select("file_id", csv_text.lines(F.col("csv_text")).alias("lines"))
+        files.withColumn("lines", csv_text.lines(F.col("csv_text")))
         .withColumn("header", csv_text.cells(F.get(lines, 0)))
-        .select("file_id", F.array_size(header).alias("width"), places.alias("places"), chunks.alias("chunks"))
+        .select("file_id", *carried, *layout, chunks.alias("chunks"))
         # A plain explode would make the optimizer add a filter that computes the chunks a second time.
-        .select("file_id", "width", "places", F.posexplode_outer("chunks").alias("chunk_no", "lines"))
-        .repartition("file_id", "chunk_no")
+        .select("*", F.posexplode_outer("chunks").alias("chunk_no", "lines"))
+        .drop("chunks")
     )
 
 
@@ -95,7 +99,7 @@ def read_lines(files: DataFrame, names: Sequence[str] = COLUMNS) -> DataFrame:
     Each name gets the text under the first header cell that has it; null if there is none, if the cell is
     empty or if the line isn't well formed.
     """
-    return _lines(_chunks(files, names), names)
+    return _lines(_chunks(files, names).repartition("file_id", "chunk_no"), names)
 
 
 def parse(files: DataFrame) -> DataFrame:
@@ -104,30 +108,38 @@ def parse(files: DataFrame) -> DataFrame:
     return read_lines(files).withColumns({**numbers, "line": F.when(~F.col("well_formed"), F.col("line"))})
 
 
-def gate(files: DataFrame, contract: Contract, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Each delivery, without its text, with `checksum_ok`, `data_rows`, `failed_rules` and `status`.
+def cut_files(files: DataFrame, contract: Contract) -> DataFrame:
+    """All that `gate` and `clean_files` need, from one scan: chunks of lines, and the facts of each `delivery`.
+
+    Store the result. Reading it back spreads the chunks of a very large file over tasks without a shuffle.
+    """
+    delivery = F.struct(
+        *files.drop("csv_text").columns,
+        "sha256",
+        (F.col("status") == "ok").alias("checksum_ok"),
+        F.greatest(F.size("lines") - 1, F.lit(0)).cast("long").alias("data_rows"),
+        F.col("header").eqNullSafe(text_array(contract.names)).alias("header_ok"),
+    )
+    return _chunks(with_checksums(files), contract.names, delivery.alias("delivery"))
+
+
+def gate(chunks: DataFrame, contract: Contract, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Each delivery of `cut_files`, without its text, with `checksum_ok`, `data_rows`, `failed_rules` and `status`.
 
     The rules see each file alone. When the columns can't be trusted, no other rule is reported.
     """
-    lines = read_lines(files, contract.names).drop("line_no", "line")
-    line_shape = Rule(SCHEMA_RULE.rule_id, "Lines are well formed", faults=lambda *_: ~F.col("well_formed"))
+    lines = _lines(chunks.where("delivery.header_ok").drop("delivery"), contract.names).drop("line_no", "line")
     findings = (
-        count_violations(lines, contract, [*rules, line_shape], by=["file_id"])
+        count_violations(lines, contract, [*rules, LINE_SHAPE], by=["file_id"])
         .groupBy("file_id")
         .agg(F.sort_array(F.collect_list("rule_id")).alias("broken"))
     )
     broken = F.coalesce("broken", F.array())
-    wrong_shape = ~F.col("header_ok") | F.array_contains(broken, line_shape.rule_id)
+    wrong_shape = ~F.col("header_ok") | F.array_contains(broken, LINE_SHAPE.rule_id)
     approved = F.col("checksum_ok") & (F.size("failed_rules") == 0)
     return (
-        with_checksums(files)
-        .select(
-            *files.drop("csv_text").columns,
-            "sha256",
-            (F.col("status") == "ok").alias("checksum_ok"),
-            "data_rows",
-            _header().eqNullSafe(text_array(contract.names)).alias("header_ok"),
-        )
+        chunks.where("chunk_no = 0")
+        .select("delivery.*")
         .join(findings, "file_id", "left")
         .withColumn("failed_rules", F.when(wrong_shape, text_array([SCHEMA_RULE.rule_id])).otherwise(broken))
         .withColumn("status", F.when(approved, APPROVED).otherwise(REJECTED))
@@ -135,10 +147,25 @@ def gate(files: DataFrame, contract: Contract, rules: Sequence[Rule] = RULES) ->
     )
 
 
-def clean_files(files: DataFrame, verdicts: DataFrame, label: str = "file_id") -> DataFrame:
+def clean_files(chunks: DataFrame, contract: Contract, verdicts: DataFrame, label: str = "file_id") -> DataFrame:
     """The cleaned rows of the files that have one of the given rows of `gate`, after that row's `label`."""
-    # Joining chunk by chunk reuses the shuffle that spreads the chunks, so the text moves only once.
-    chunk_numbers = F.sequence(F.lit(0), F.floor(F.col("data_rows") / CHUNK_LINES).cast("int"))
-    wanted = verdicts.select(*{"file_id", label}, F.explode(chunk_numbers).alias("chunk_no"))
-    chunks = _chunks(files, COLUMNS).join(wanted, ["file_id", "chunk_no"])
-    return clean(_lines(chunks, COLUMNS).select(label, *COLUMNS))
+    plausible = chunks.where("delivery.checksum_ok AND delivery.header_ok").drop("delivery")
+    wanted = lookup_join(plausible, verdicts.select(*{"file_id", label}), ["file_id"])
+    return clean(_lines(wanted, contract.names).select(label, *COLUMNS))
+
+
+def plain_rows(lines: DataFrame, contract: Contract) -> DataFrame:
+    """For each data `line` of a file in the contract's layout: `well_formed`, and each field's text or null."""
+    named = (f"nullif(get(cells, {index}), '') AS `{name}`" for index, name in enumerate(contract.names))
+    cut = computed_once(lines.select(csv_text.cells(F.col("line")).alias("cells")), "cells")
+    return cut.selectExpr(f"array_size(cells) <=> {len(contract.names)} AS well_formed", *named)
+
+
+def gate_plain(header: str | None, rows: DataFrame, contract: Contract, rules: Sequence[Rule] = RULES) -> Verdict:
+    """`gate` for one file of any size, given its header line and `plain_rows`."""
+    others = [rule for rule in rules if rule.rule_id != LINE_SHAPE.rule_id]
+    names = rows.sparkSession.range(1).select(csv_text.cells(F.lit(header).cast("string"))).first()[0]
+    verdict = check(rows, contract, [LINE_SHAPE, *others]) if names == contract.names else None
+    if misshapen := verdict.violations[LINE_SHAPE.rule_id] if verdict else 1:
+        return Verdict({LINE_SHAPE.rule_id: misshapen} | {rule.rule_id: 0 for rule in others})
+    return verdict

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,6 @@ from holdfast.functions.numbers import parse_number
 from holdfast.functions.planning import compiled_apart, computed_once
 from holdfast.operators.features import featurize
 from holdfast.operators.quality import within_bounds
-from holdfast.operators.scoring import LinearModel
 from holdfast.sources.records import text_array
 
 OK, INVALID = "ok", "invalid_request"
@@ -106,10 +105,10 @@ def valid_features(parsed: DataFrame) -> DataFrame:
     return featurize(parsed.where(is_valid()).drop("payload", "errors"))
 
 
-def answer(parsed: DataFrame, model: LinearModel) -> DataFrame:
-    """The answer to each parsed request. Invalid ones keep their `payload` and `errors` instead of a score."""
+def answer(parsed: DataFrame, score: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The answer to each parsed request by a model's `score`. Invalid ones keep their `payload` and `errors`."""
     valid = is_valid()
-    return model.score(featurize(parsed)).select(
+    return score(featurize(parsed)).select(
         "request_id",
         F.when(valid, OK).otherwise(INVALID).alias("status"),
         F.size("errors").alias("error_count"),

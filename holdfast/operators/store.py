@@ -17,7 +17,9 @@ from holdfast.operators.partitioning import lookup_join
 MAX_ID_LENGTH = 20
 DEFAULT_VERSION = "production"
 SOURCE = "source_sha256"
-KEPT, INSERTED, UPDATED = "kept", "inserted", "updated"
+SOURCE_FIELDS = f"{SOURCE} string, source_path string, source_rows bigint"
+# How a row got into the store.
+KEPT, INSERTED, UPDATED, STREAMED = "kept", "inserted", "updated", "streamed"
 
 
 def fits_store_key() -> Column:
@@ -71,23 +73,22 @@ def screen(history: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return scores.where(~rejected), scores.where(rejected).select("score_id", "run_id", ID, _reasons(broken)).distinct()
 
 
-def first_per_customer(storable: DataFrame) -> DataFrame:
-    """Each customer's earliest arrival, as a row of the store."""
-    first = F.min_by(F.struct(*stored_columns()[1:]), "score_id")
+def first_per_customer(storable: DataFrame, order: Column | str = "score_id") -> DataFrame:
+    """Each customer's first score in that order, by default that of arrival, as a row of the store."""
+    first = F.min_by(F.struct(*stored_columns()[1:]), order)
     return storable.groupBy(ID).agg(first.alias("row")).select(ID, "row.*", F.lit(INSERTED).alias("origin"))
 
 
-def merge_newest(store: DataFrame, storable: DataFrame) -> DataFrame:
-    """The store with each customer's newest prediction. A stored row yields only to a strictly later one."""
-    is_stored = F.col("score_id").isNull()
-    candidates = store.unionByName(storable.select(*stored_columns(), "score_id"), allowMissingColumns=True)
-    newest = F.max_by(F.struct(*store.drop(ID).columns), F.struct("predicted_at", is_stored, "score_id"))
+def newer_than_stored(store: DataFrame, storable: DataFrame) -> DataFrame:
+    """Each customer's newest score as a row of the store, unless the stored one is at least as late."""
+    newest = F.max_by(F.struct(*stored_columns()[1:]), F.struct("predicted_at", "score_id"))
+    is_new = F.col("predicted_at").isNull()
     return (
-        candidates.groupBy(ID)
-        .agg(newest.alias("row"), F.when(F.bool_or(is_stored), UPDATED).otherwise(INSERTED).alias("change"))
-        .select(ID, "row.*", "change")
-        .withColumn("origin", F.coalesce("origin", "change"))
-        .drop("change")
+        storable.groupBy(ID)
+        .agg(newest.alias("row"))
+        .join(store.select(ID, "predicted_at"), ID, "left")
+        .where(is_new | (F.col("row.predicted_at") > F.col("predicted_at")))
+        .select(ID, "row.*", F.when(is_new, INSERTED).otherwise(UPDATED).alias("origin"))
     )
 
 
@@ -119,6 +120,11 @@ def _with_traced(store: DataFrame, sources: DataFrame) -> DataFrame:
     return lookup_join(store, sources.select(SOURCE, F.lit(True).alias("traced")).distinct(), [SOURCE], "left")
 
 
+def traceable(store: DataFrame, sources: DataFrame) -> DataFrame:
+    """The rows whose checksum is among those of `sources`."""
+    return _with_traced(store, sources).where("traced").select(store.columns)
+
+
 def violations(store: DataFrame, sources: DataFrame) -> DataFrame:
     """The customers whose stored rows break a check, the key or the reference to `sources`, with `reasons`."""
     broken = _broken({"source": F.col("traced"), "threshold": F.col("threshold").between(0, 1)})

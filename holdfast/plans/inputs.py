@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.contract import ID, TARGET
+from holdfast.models.model import ChurnModel
+from holdfast.models.registry import Registry
 from holdfast.operators.features import featurize
+from holdfast.operators.outcomes import LIVE_MODEL
 from holdfast.operators.scoring import LinearModel, ModelUnavailable
 from holdfast.operators.splitting import settle_customers, stratified_split, stratify
+from holdfast.operators.store import DEFAULT_VERSION
 from holdfast.sources.tables import read_table
+from holdfast.sources.warehouse import Warehouse
 
 
 def subscriber_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +48,20 @@ def production_model(spark: SparkSession, data_dir: str) -> LinearModel:
         return LinearModel.load(read_table(spark, data_dir, "model_terms"))
     except AnalysisException as error:
         raise ModelUnavailable(f"The production model can't be read from {data_dir}") from error
+
+
+@dataclass(frozen=True)
+class Scorer:
+    """A model with the name and version under which its predictions are stored."""
+
+    model: LinearModel | ChurnModel
+    name: str
+    version: str
+
+
+def scorer(warehouse: Warehouse, data_dir: str, family: str | None = None) -> Scorer:
+    """The production version of a family in the warehouse's registry or, without a family, the exported model."""
+    if family is None:
+        return Scorer(production_model(warehouse.spark, data_dir), LIVE_MODEL, DEFAULT_VERSION)
+    version = Registry(warehouse).require_production(family)
+    return Scorer(ChurnModel.load(warehouse.spark, version.model_path), family, str(version.version_no))

@@ -1,16 +1,20 @@
-"""Verifying, gating and cleaning the CSV files in `extract_files`."""
+"""Verifying, gating and cleaning delivered CSV files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.contract import COLUMNS, Contract
 from holdfast.functions.planning import computed_once
 from holdfast.operators import extracts
-from holdfast.operators.cleaning import CLEANING_STEPS
+from holdfast.operators.cleaning import CLEANING_STEPS, clean
+from holdfast.operators.partitioning import spread
 from holdfast.operators.quality import APPROVED
 from holdfast.parallel import concurrently
-from holdfast.sources.digests import digest
+from holdfast.sources.digests import Digest, digest
+from holdfast.sources.files import read_csv_lines
+from holdfast.sources.storage import materialize
 from holdfast.sources.tables import read_contract, read_table
 from holdfast.sources.warehouse import Warehouse
 
@@ -62,17 +66,30 @@ def header_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.header_changes(read_table(spark, data_dir, "extract_files"), read_contract(spark, data_dir))
 
 
+def _stored_chunks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Contract]:
+    files, contract = concurrently(
+        spark, lambda: spread(read_table(spark, data_dir, "extract_files")), lambda: read_contract(spark, data_dir)
+    )
+    return materialize(extracts.cut_files(files, contract)), contract
+
+
 def gate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approve or reject each delivered file on its checksum and the quality rules."""
-    verdicts = extracts.gate(read_table(spark, data_dir, "extract_files"), read_contract(spark, data_dir))
+    verdicts = extracts.gate(*_stored_chunks(spark, data_dir))
     return verdicts.select("file_id", "checksum_ok", "data_rows", "failed_rules", "status")
 
 
 def approved_rows(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """Gate the delivered files, write `file_verdicts`, and return the cleaned rows of those approved."""
-    files = read_table(warehouse.spark, data_dir, "extract_files")
-    verdicts = warehouse.publish("file_verdicts", extracts.gate(files, read_contract(warehouse.spark, data_dir)))
-    return extracts.clean_files(files, verdicts.where(F.col("status") == APPROVED))
+    chunks, contract = _stored_chunks(warehouse.spark, data_dir)
+    verdicts = warehouse.publish("file_verdicts", extracts.gate(chunks, contract))
+    return extracts.clean_files(chunks, contract, verdicts.where(F.col("status") == APPROVED))
+
+
+def deliveries_digest(warehouse: Warehouse) -> Digest:
+    """The digest of the files last gated. Each file's checksum stands for its text, which isn't read again."""
+    delivered = "file_id", "file_path", "received_at", "declared_sha256", "sha256"
+    return digest(warehouse.read("file_verdicts").select(*delivered))
 
 
 def clean_extracts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -81,11 +98,30 @@ def clean_extracts(spark: SparkSession, data_dir: str, out: str | None = None) -
     A file is taken whole or not at all. The reasons for blocking one are in `file_verdicts`.
     """
     warehouse = Warehouse(spark, out)
+    rows = approved_rows(warehouse, data_dir)
     cleaned, delivered = concurrently(
-        spark,
-        lambda: warehouse.publish("cleaned_extracts", approved_rows(warehouse, data_dir), traced=True),
-        lambda: digest(read_table(spark, data_dir, "extract_files")),
+        spark, lambda: warehouse.publish("cleaned_extracts", rows, traced=True), lambda: deliveries_digest(warehouse)
     )
     written = {"cleaned_extracts": warehouse.digest("cleaned_extracts")}
     warehouse.log_lineage("clean_extracts", {"extract_files": delivered}, written, steps=CLEANING_STEPS)
     return cleaned
+
+
+def clean_raw_csv(spark: SparkSession, data_dir: str, out: str | None = None, path: str | None = None) -> DataFrame:
+    """Gate one plain CSV extract of any size, and clean it into `cleaned`, from which the workflow goes on.
+
+    The file is `path`, by default subscribers.csv in `data_dir`. Its `csv_quality_report` is written either way. If
+    it breaks any rule, none of its rows is written and QualityGateError is raised.
+    """
+    warehouse, contract = Warehouse(spark, out), read_contract(spark, data_dir)
+    path = path or f"{data_dir.rstrip('/')}/subscribers.csv"
+    header, lines, digests = read_csv_lines(spark, path)
+    rows = extracts.plain_rows(lines, contract)
+    verdict, written = extracts.gate_plain(header, rows, contract), {}
+    warehouse.publish("csv_quality_report", verdict.report(spark).withColumn("path", F.lit(path)))
+    if verdict.approved:
+        warehouse.publish("cleaned", clean(rows.select(*COLUMNS)), traced=True)
+        written["cleaned"] = warehouse.digest("cleaned")
+    warehouse.log_lineage("clean_raw_csv", digests, written, path=path, approved=verdict.approved, steps=CLEANING_STEPS)
+    verdict.require_approval()
+    return warehouse.read("cleaned")

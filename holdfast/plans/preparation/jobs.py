@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.contract import COLUMNS, ID, TARGET, require_columns
 from holdfast.functions.labels import churned
-from holdfast.models.preprocessing import INPUTS, SCALED_COLUMNS, Preprocessor, fit_slots, slot_name
+from holdfast.models.preprocessing import SCALED_COLUMNS, Preprocessor, fit_slots, slot_name
 from holdfast.operators import splitting
 from holdfast.operators.cleaning import clean
 from holdfast.operators.features import DERIVED_FEATURES, FEATURE_TABLE_COLUMNS, featurize
@@ -49,8 +49,8 @@ def stratified_split(
 
     Their feature rows are written to `splits`, one folder per split, and unusable rows to `split_dropped`.
     """
-    warehouse, raw = Warehouse(spark, out), _contract_rows(spark, data_dir)
-    require_columns(featurize(raw).columns, FEATURE_TABLE_COLUMNS, ordered=True)
+    warehouse, raw = Warehouse(spark, out), read_as_stored(spark, data_dir, "subscribers")
+    require_columns(raw.columns, COLUMNS, ordered=True)
     customers = splitting.settle_customers(raw)
 
     def write_splits() -> DataFrame:
@@ -100,4 +100,4 @@ def encode_batches(spark: SparkSession, data_dir: str, out: str | None = None) -
     preprocessor = Preprocessor(fit_preprocessing(spark, data_dir, warehouse.root))
     encoded = preprocessor.encode(featurize(spread(read_table(spark, data_dir, "subscriber_months"))))
     columns = [ID, "batch_month", *SCALED_COLUMNS, "active_slots"]
-    return warehouse.publish("encoded_batches", encoded.select(*columns, INPUTS)).select(columns)
+    return warehouse.publish("encoded_batches", preprocessor.with_vector(encoded.select(columns))).select(columns)

@@ -1,17 +1,27 @@
-"""Loading `score_history` into the prediction store, which starts as `stored_predictions`."""
+"""Loading scores into the prediction store: those in `score_history`, or the library's own."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.contract import ID
+from holdfast.functions.labels import DECISION_THRESHOLD, churn_class
 from holdfast.operators import store
+from holdfast.operators.outcomes import MONTH
+from holdfast.operators.partitioning import lookup_join
 from holdfast.parallel import concurrently
+from holdfast.plans.inputs import Scorer, monthly_features, scorer
+from holdfast.sources.digests import digests_by
+from holdfast.sources.jdbc import export_store
+from holdfast.sources.records import collect_bounded, records_frame, utc_now
 from holdfast.sources.tables import read_table
 from holdfast.sources.warehouse import Warehouse
 
 STORE, SOURCES, REJECTS = "prediction_store", "source_files", "prediction_rejects"
+BATCH_FEATURES, BATCH_PREDICTIONS, SCORING_LOG = "batch_features", "batch_predictions", "scoring_log"
 
 
 def open_store(warehouse: Warehouse, data_dir: str) -> DataFrame:
@@ -19,7 +29,7 @@ def open_store(warehouse: Warehouse, data_dir: str) -> DataFrame:
     if warehouse.exists(STORE):
         return warehouse.read(STORE)
     initial = read_table(warehouse.spark, data_dir, "stored_predictions")
-    return warehouse.publish(STORE, initial.withColumn("origin", F.lit(store.KEPT)))
+    return warehouse.publish(STORE, initial.withColumn("origin", F.lit(store.KEPT)), key=[ID])
 
 
 def _register_sources(warehouse: Warehouse, data_dir: str) -> DataFrame:
@@ -47,23 +57,101 @@ def _prepare_load(warehouse: Warehouse, data_dir: str) -> DataFrame:
     )[0]
 
 
-def persist_predictions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def _insert_absent(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
+    """Add the customers whom the store lacks, then read it back and check it, into `store_verification`."""
+    loaded = warehouse.append_absent(STORE, incoming, [ID])
+    warehouse.publish("store_verification", store.verify(loaded, warehouse.read(SOURCES)))
+    return loaded
+
+
+def persist_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    jdbc_url: str | None = None,
+    jdbc_properties: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Add the first storable score of each customer whom the store lacks. Stored rows never change.
 
-    The store is then read back and checked, into `store_verification`.
+    With `jdbc_url`, the sources and the predictions that trace back to one are then copied to that database. Its
+    foreign key admits no others; `store_verification` counts them as orphans.
     """
     warehouse = Warehouse(spark, out)
-    incoming = store.first_per_customer(_prepare_load(warehouse, data_dir))
-    loaded = warehouse.append_absent(STORE, incoming, [ID])
-    warehouse.publish("store_verification", store.verify(loaded, warehouse.read(SOURCES)))
+    loaded = _insert_absent(warehouse, store.first_per_customer(_prepare_load(warehouse, data_dir)))
+    if jdbc_url:
+        sources = warehouse.read(SOURCES)
+        export_store(store.traceable(loaded, sources), sources, jdbc_url, jdbc_properties or {})
     return loaded
 
 
 def upsert_predictions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Merge the storable scores into the store, so that each customer keeps the newest prediction."""
+    """Merge the storable scores into the store, so that each customer keeps the newest prediction.
+
+    Only the scored customers' buckets of the store are read, and only the rows that change are written.
+    """
     warehouse = Warehouse(spark, out)
     storable = _prepare_load(warehouse, data_dir)
-    return warehouse.publish(STORE, store.merge_newest(warehouse.read(STORE), storable))
+    stored = warehouse.rows_for(STORE, storable.select(ID).distinct())
+    warehouse.upsert(STORE, store.newer_than_stored(stored, storable), [ID])
+    return warehouse.read(STORE)
+
+
+def score_and_persist(
+    spark: SparkSession, data_dir: str, out: str | None = None, family: str | None = None
+) -> DataFrame:
+    """Score the monthly batches and store each new customer's first prediction, traceable to its features.
+
+    The model is the exported one, or with `family` the warehouse's production version. Returns the store with the
+    month and size of each row's source.
+    """
+    warehouse = Warehouse(spark, out)
+    score_batches(warehouse, monthly_features(spark, data_dir), scorer(warehouse, data_dir, family))
+    loaded = load_scored_batches(warehouse)
+    months = warehouse.read(SCORING_LOG).select(store.SOURCE, MONTH).distinct()
+    sources = warehouse.read(SOURCES).join(months, store.SOURCE, "left")
+    prediction = "churn_prob", "churn_class", "model_name", "model_version", "threshold"
+    traced = lookup_join(loaded, sources, [store.SOURCE], "left")
+    return traced.select(ID, MONTH, *prediction, "source_rows", store.SOURCE)
+
+
+def score_batches(warehouse: Warehouse, features: DataFrame, model: Scorer) -> None:
+    """Write each month's features as a source, their `batch_predictions`, and a run per month in `scoring_log`."""
+    stored = warehouse.publish(BATCH_FEATURES, features, partition_by=MONTH)
+    months = tuple(str(month) for month, in collect_bounded(stored.select(MONTH).distinct(), "months"))
+    digests = digests_by(stored.withColumn("month", F.col(MONTH).cast("string")), "month", months)
+    folder = warehouse.location(BATCH_FEATURES)
+    sources = (
+        {MONTH: month, store.SOURCE: part.sha256, "source_path": f"{folder}/{MONTH}={month}", "source_rows": part.rows}
+        for month, part in digests.items()
+    )
+    settings = {"model_name": model.name, "model_version": model.version, "threshold": DECISION_THRESHOLD}
+    runs = (
+        records_frame(warehouse.spark, sources, f"{MONTH} date, {store.SOURCE_FIELDS}")
+        .withColumns({**{name: F.lit(value) for name, value in settings.items()}, "created_at": utc_now()})
+        .withColumn("run_id", F.xxhash64(store.SOURCE, *settings))
+    )
+    scored = model.model.score(stored).join(F.broadcast(runs.select(MONTH, "run_id")), MONTH)
+    numbered = F.monotonically_increasing_id().alias("score_id")
+    scores = scored.select(numbered, "run_id", MONTH, ID, "churn_prob", churn_class(), utc_now().alias("predicted_at"))
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.append_absent(SCORING_LOG, runs, ["run_id"]),
+        lambda: warehouse.publish(BATCH_PREDICTIONS, scores),
+    )
+
+
+def load_scored_batches(warehouse: Warehouse) -> DataFrame:
+    """Load what `score_batches` wrote: per customer, the highest probability of their earliest month.
+
+    Sources are registered first. Predictions that don't trace back to one, or break another constraint, are set aside.
+    """
+    runs = warehouse.read(SCORING_LOG)
+    sources = warehouse.append_absent(SOURCES, store.source_files(runs), [store.SOURCE])
+    storable, rejects = store.screen(warehouse.read(BATCH_PREDICTIONS), store.traceable(runs, sources))
+    incoming = store.first_per_customer(storable, F.struct(MONTH, -F.col("churn_prob")))
+    return concurrently(
+        warehouse.spark, lambda: _insert_absent(warehouse, incoming), lambda: warehouse.publish(REJECTS, rejects)
+    )[0]
 
 
 def prediction_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

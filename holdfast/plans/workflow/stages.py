@@ -23,10 +23,10 @@ from holdfast.operators.scoring import LinearModel, predictions
 from holdfast.operators.splitting import TEST, TRAIN, VALIDATION
 from holdfast.parallel import concurrently
 from holdfast.plans.inputs import production_model
-from holdfast.plans.intake.jobs import approved_rows
+from holdfast.plans.intake.jobs import approved_rows, deliveries_digest
 from holdfast.sources.digests import Digest, digest
 from holdfast.sources.predictions import PREDICTIONS, publish_predictions
-from holdfast.sources.tables import read_table, table_path
+from holdfast.sources.tables import table_path
 from holdfast.sources.warehouse import MissingTable, Warehouse
 
 STAGE_LOG = "stage_log"
@@ -75,11 +75,7 @@ class Outcome:
 
 def clean(context: Context) -> Outcome:
     warehouse = context.warehouse
-    rows, files = concurrently(
-        warehouse.spark,
-        lambda: approved_rows(warehouse, context.data_dir),
-        lambda: digest(read_table(warehouse.spark, context.data_dir, "extract_files")),
-    )
+    rows, files = approved_rows(warehouse, context.data_dir), deliveries_digest(warehouse)
     if context.trains_own_model and warehouse.read("file_verdicts").where(F.col("status") == APPROVED).isEmpty():
         raise QualityGateError("No delivered file was approved; the reasons are in file_verdicts")
     warehouse.publish("cleaned", rows.drop("file_id"), traced=True)
@@ -114,7 +110,8 @@ def _model_outcome(context: Context, splits: Splits, used: Sequence[str], log: s
 
 def train(context: Context) -> Outcome:
     splits = Splits(context.stored("splits"))
-    tracking.train_candidates(context.warehouse, splits, context.overrides)
+    if not tracking.candidates_are_current(context.warehouse, splits, context.overrides):
+        tracking.train_candidates(context.warehouse, splits, context.overrides)
     return _model_outcome(context, splits, [TRAIN, VALIDATION], tracking.EXPERIMENTS)
 
 

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+BLOCK_SIZE = "spark.broadcast.blockSize"
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column call dominates the planning of wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Tree training broadcasts three times per tree level, and each time allocates a whole block.
+    BLOCK_SIZE: "128k",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -30,3 +33,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def use_small_broadcast_blocks(spark: SparkSession) -> None:
+    """Give a running application that hasn't chosen a broadcast block size the recommended one."""
+    settings = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().conf()
+    settings.setIfMissing(BLOCK_SIZE, RECOMMENDED_SETTINGS[BLOCK_SIZE])

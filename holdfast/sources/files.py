@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.contract import COLUMNS
+from holdfast.sources.digests import Digest, digests_by
 from holdfast.sources.storage import FileSystem
 from holdfast.sources.tables import read_table, table_path
 
@@ -27,6 +28,20 @@ def read_subscriber_csv(spark: SparkSession, path: str) -> DataFrame:
     return rows.toDF(*(names.get(plain(name), name) for name in rows.columns))
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> tuple[str | None, DataFrame, dict[str, Digest]]:
+    """One CSV file of any size: its header line, each further non-empty `line`, and the digests of both."""
+    line = F.col("line")
+    text = spark.read.text(path, lineSep="\n")
+    lines = text.select(F.regexp_replace("value", r"\r\z", "").alias("line"), "_metadata.file_block_start")
+    lines = lines.where(line != "")
+    header, _ = lines.where("file_block_start = 0").first() or (None, None)
+    parts = lines.select(line, F.when(line == header, "header").otherwise("lines").alias("part"))
+    digests = digests_by(parts, "part", ("header", "lines"))
+    # Only the first line that reads like the header is one.
+    repeats = spark.range(max(digests["header"].rows - 1, 0)).select(F.lit(header))
+    return header, parts.where("part = 'lines'").select(line).union(repeats), digests
+
+
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The `*.csv` files under a folder as rows of `extract_files`.
 

@@ -22,7 +22,7 @@ CREATE TABLE prediction_store (
     churn_class VARCHAR(3) NOT NULL CHECK (churn_class IN ('Yes', 'No')),
     model_name VARCHAR(255) NOT NULL,
     model_version VARCHAR(255) NOT NULL,
-    source_sha256 VARCHAR(64) NOT NULL,
+    source_sha256 VARCHAR(64) NOT NULL REFERENCES source_files (source_sha256),
     threshold DECIMAL(4, 2) NOT NULL CHECK (threshold BETWEEN 0 AND 1),
     predicted_at TIMESTAMP NOT NULL,
     origin VARCHAR(8) NOT NULL

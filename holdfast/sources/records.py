@@ -25,6 +25,11 @@ def constant(value: Any, ddl_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), ddl_type, {"mode": "FAILFAST"})
 
 
+def utc_now() -> Column:
+    """The current time as the tables hold times: in UTC, without a zone."""
+    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+
+
 def text_array(texts: Iterable[str]) -> Column:
     return constant(list(texts), "array<string>")
 

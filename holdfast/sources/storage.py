@@ -72,21 +72,27 @@ class FileSystem:
             raise OSError(f"Could not create {path}")
 
 
-class _Scratch(FileSystem):
-    """A frame written to a new folder of its own under the shared folder. Only such folders get removed."""
+class NewFolder(FileSystem):
+    """A folder under a name made up here, so that all it ever holds is this run's. Only such folders get removed."""
 
-    def __init__(self, frame: DataFrame):
-        spark = frame.sparkSession
-        self._folder = f"{shared_folder(spark)}/holdfast/scratch/{uuid.uuid4().hex}"
-        super().__init__(spark, self._folder)
-        frame.write.parquet(self._folder)
-        self.frame = spark.read.schema(frame.schema).parquet(self._folder)
+    def __init__(self, spark: SparkSession, prefix: str):
+        self.folder = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(spark, self.folder)
 
     def remove(self) -> None:
-        self._fs.delete(self._path(self._folder), True)
+        self._fs.delete(self._path(self.folder), True)
 
     def remove_at_exit(self) -> None:
-        self._fs.deleteOnExit(self._path(self._folder))
+        self._fs.deleteOnExit(self._path(self.folder))
+
+
+def _scratch(spark: SparkSession) -> NewFolder:
+    return NewFolder(spark, f"{shared_folder(spark)}/holdfast/scratch/")
+
+
+def _stored(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -95,16 +101,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a cache, the copy survives the loss of executors, lets later steps prune its columns and
     gives the optimizer its true size. It is removed when the application ends.
     """
-    scratch = _Scratch(frame)
+    scratch = _scratch(frame.sparkSession)
+    stored = _stored(frame, scratch.folder)
     scratch.remove_at_exit()
-    return scratch.frame
+    return stored
 
 
 @contextmanager
-def materialized(frame: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for applications that keep running: the copy is removed on leaving the block."""
-    scratch = _Scratch(frame)
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder. What is written there is removed on leaving the block."""
+    scratch = _scratch(spark)
     try:
-        yield scratch.frame
+        yield scratch.folder
     finally:
         scratch.remove()
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for applications that keep running: the copy is removed on leaving the block."""
+    with scratch_folder(frame.sparkSession) as folder:
+        yield _stored(frame, folder)

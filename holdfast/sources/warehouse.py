@@ -1,31 +1,38 @@
 """The folder in which jobs keep their output tables.
 
-Every write goes to a new folder, `<table>/<number>-<kind>-<batch>-<suffix>/`, and counts only once a
-marker file has been put beside its data. Nothing is overwritten or removed, so a stopped job leaves
-the earlier state readable and can simply be run again. A table is its newest snapshot plus the
-additions made since.
+Every write goes to a new folder, `<table>/<number>-<kind>-<origin>-<suffix>/`, and counts only once a
+marker file has been put beside its data. Nothing is overwritten, so a stopped job leaves the earlier
+state readable and can simply be run again. A table is its newest snapshot plus the additions and changes
+made since, which are merged when they get many.
 """
 
 from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Mapping
+import threading
+from collections.abc import Mapping, Sequence
+from copy import copy
 from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.operators.partitioning import lookup_join
 from holdfast.parallel import map_concurrently
 from holdfast.sources.digests import Digest, watch_digest
-from holdfast.sources.records import records_frame
-from holdfast.sources.storage import FileSystem, shared_folder, unique_suffix
+from holdfast.sources.records import collect_bounded, records_frame
+from holdfast.sources.storage import FileSystem, NewFolder, shared_folder, unique_suffix
 
 MARKER = "_commit.json"
-SNAPSHOT, ADDITION = "snapshot", "addition"
+SNAPSHOT, ADDITION, CHANGE = "snapshot", "addition", "change"
+# A read puts together at most this many additions and changes.
+MAX_PARTS = 24
+# The files of a table with a key are sorted by this hash of it, so that a lookup can skip most Parquet pages.
+BUCKET, BUCKETS = "_bucket", 4096
 
 # CSV options under which padded, empty and null text all survive a round trip.
 FORMAT_OPTIONS = {
@@ -53,26 +60,52 @@ class MissingTable(LookupError):
 class _Commit:
     number: int
     kind: str
-    batch_id: int | None
+    origin: str
     folder: str
 
+    @classmethod
+    def at(cls, folder: str) -> _Commit:
+        """The origin is 'job', the id of a stream's batch, or 'from' and the first number that a merge replaces."""
+        number, kind, origin, _ = _last_name(folder).split("-")
+        return cls(int(number), kind, origin, folder)
+
+    @property
+    def first(self) -> int:
+        """The earliest write whose rows this one stands for."""
+        if self.kind == SNAPSHOT:
+            return 0
+        return int(self.origin.removeprefix("from")) if self.origin.startswith("from") else self.number
+
+
+def _last_name(folder: str) -> str:
+    return folder.rsplit("/", 1)[1]
+
+
+def _bucket(key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int").alias(BUCKET)
+
 
 class Warehouse:
     """Named tables under one root folder. Only one job at a time may write a given table."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, batch_id: int | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         """Open the warehouse at `root`, or a new one in the shared folder."""
         self.spark = spark
         self.root = (root or f"{shared_folder(spark)}/holdfast/runs/{unique_suffix()}").rstrip("/")
-        self._batch_id = batch_id
+        self._batch: str | None = None
         self._files = FileSystem(spark, self.root)
+        self._locks: dict[str, threading.Lock] = {}
+        self._batch_folders: dict[str, list[NewFolder]] = {}
 
     def for_batch(self, batch_id: int) -> Warehouse:
         """The view for one micro-batch of a stream, which makes replaying that batch harmless.
 
         It reads tables as they were before the batch, and skips writes that the batch has committed.
+        Folders that earlier batches of this run wrote are removed one batch after they were replaced.
         """
-        return Warehouse(self.spark, self.root, batch_id)
+        view = copy(self)
+        view._batch = str(batch_id)
+        return view
 
     def new_folder(self, name: str) -> str:
         """An unused path for an artifact that isn't a table."""
@@ -85,9 +118,25 @@ class Warehouse:
         """How many writes a read of the table has to put together."""
         return len(self._current(name))
 
+    def next_number(self, name: str) -> int:
+        """A number that is higher after every write of the table."""
+        return 1 + max((commit.number for commit in self._commits(name)), default=0)
+
+    def location(self, name: str) -> str:
+        """The folder of the table's last write."""
+        return self._require(name)[-1].folder
+
     def read(self, name: str) -> DataFrame:
         return self._load(self._require(name))
 
+    def rows_for(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the distinct `keys`. A table with that key is read only in their buckets."""
+        commits, buckets = self._require(name), None
+        if self._marker(commits[-1]).get("key") == keys.columns:
+            buckets = [row[0] for row in collect_bounded(keys.select(_bucket(keys.columns)).distinct(), "buckets")]
+        rows = self._load(commits, buckets)
+        return lookup_join(rows, keys, keys.columns, "left_semi").select(rows.columns)
+
     def matching(self, name: str, values: Mapping[str, Any]) -> DataFrame:
         """The rows of a table that have the given value in each of the given columns."""
         return self.read(name).where(reduce(operator.and_, (F.col(key) == value for key, value in values.items())))
@@ -103,23 +152,28 @@ class Warehouse:
         partition_by: str | None = None,
         file_format: str = "parquet",
         traced: bool = False,
+        key: list[str] | None = None,
     ) -> DataFrame:
-        """Make `frame` the table's whole content and return it as read back."""
-        return self._write(name, SNAPSHOT, frame, partition_by, file_format, traced)
+        """Make `frame` the table's whole content and return it as read back. `key` is what it is looked up by."""
+        return self._write(name, SNAPSHOT, frame, key, partition_by, file_format, traced)
 
     def publish_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Publish several tables side by side."""
         stored = map_concurrently(self.spark, lambda name: self.publish(name, frames[name]), frames)
         return dict(zip(frames, stored))
 
-    def append(self, name: str, frame: DataFrame) -> DataFrame:
+    def append(self, name: str, frame: DataFrame, key: list[str] | None = None) -> DataFrame:
         """Add rows to a table, creating it if need be, and return those rows as read back."""
-        return self._write(name, ADDITION, frame)
+        return self._write(name, ADDITION, frame, key)
+
+    def upsert(self, name: str, frame: DataFrame, key: list[str]) -> None:
+        """Add rows, or replace those with the same key. Only these rows are written. Keys must not repeat."""
+        self._write(name, CHANGE, frame, key)
 
     def append_absent(self, name: str, frame: DataFrame, key: list[str]) -> DataFrame:
         """Add the rows whose key the table lacks, and return the whole table. Keys must not repeat."""
         if not self.exists(name):
-            return self.append(name, frame)
+            return self.append(name, frame, key)
         absent = frame.join(self.read(name), key, "left_anti").select(frame.columns)
         # Looking first costs a join of the keys alone, and a rerun then writes nothing.
         if not absent.isEmpty():
@@ -143,46 +197,69 @@ class Warehouse:
         }
         self.record("lineage", [entry], LINEAGE_FIELDS)
 
-    def _write(
+    def _write(self, name: str, kind: str, frame: DataFrame, key: list[str] | None, *layout: Any) -> DataFrame:
+        with self._locks.setdefault(name, threading.Lock()):
+            if replayed := [commit for commit in self._commits(name) if commit.origin == self._batch]:
+                return self._load(replayed)
+            current = self._current(name)
+            self._retire(name, current)
+            if current and kind != SNAPSHOT:
+                key = self._marker(current[-1]).get("key") or key
+                self._compact(name, [commit for commit in current if commit.kind != SNAPSHOT], key)
+            return self._load([self._commit(name, kind, self._batch or "job", frame, key, *layout)])
+
+    def _commit(
         self,
         name: str,
         kind: str,
+        origin: str,
         frame: DataFrame,
+        key: list[str] | None,
         partition_by: str | None = None,
         file_format: str = "parquet",
         traced: bool = False,
-    ) -> DataFrame:
-        commits = self._commits(name)
-        if self._batch_id is not None and commits and commits[-1].batch_id == self._batch_id:
-            return self._load(commits[-1:])
-
-        number = commits[-1].number + 1 if commits else 1
-        batch = "job" if self._batch_id is None else self._batch_id
-        folder = f"{self.root}/{name}/{number:08d}-{kind}-{batch}-{unique_suffix()}"
+    ) -> _Commit:
+        new = NewFolder(self.spark, f"{self.root}/{name}/{self.next_number(name):08d}-{kind}-{origin}-")
+        if self._batch is not None:
+            self._batch_folders.setdefault(name, []).append(new)
         written, taken_digest = watch_digest(frame) if traced else (frame, None)
-        written.write.save(folder, file_format, partitionBy=partition_by, **FORMAT_OPTIONS[file_format])
+        if key:
+            written = written.select("*", _bucket(key)).sortWithinPartitions(BUCKET)
+        written.write.save(new.folder, file_format, partitionBy=partition_by, **FORMAT_OPTIONS[file_format])
         marker = {
             "format": file_format,
             "schema": frame.schema.jsonValue(),
+            "key": key,
             "digest": asdict(taken_digest()) if traced else None,
         }
-        self._files.write_text(f"{folder}/{MARKER}", json.dumps(marker))
-        return self._load([_Commit(number, kind, self._batch_id, folder)])
+        self._files.write_text(f"{new.folder}/{MARKER}", json.dumps(marker))
+        return _Commit.at(new.folder)
+
+    def _compact(self, name: str, parts: list[_Commit], key: list[str] | None) -> None:
+        """Merge the newest parts. One that holds more writes than all later ones stays, so rows seldom move."""
+        if len(parts) < MAX_PARTS:
+            return
+        while len(parts) > 2 and parts[0].number - parts[0].first > parts[-1].number - parts[0].number:
+            parts = parts[1:]
+        kind = CHANGE if any(part.kind == CHANGE for part in parts) else ADDITION
+        self._commit(name, kind, f"from{parts[0].first}", self._load(parts), key)
+
+    def _retire(self, name: str, current: list[_Commit]) -> None:
+        needed, own = {_last_name(commit.folder) for commit in current}, self._batch_folders.get(name, [])
+        for replaced in [new for new in own if _last_name(new.folder) not in needed]:
+            replaced.remove()
+            own.remove(replaced)
 
     def _commits(self, name: str) -> list[_Commit]:
-        commits = []
-        for marker in self._files.glob(f"{self.root}/{name}/*/{MARKER}"):
-            folder = marker.removesuffix(f"/{MARKER}")
-            number, kind, batch, _ = folder.rsplit("/", 1)[1].split("-")
-            commits.append(_Commit(int(number), kind, int(batch) if batch.isdigit() else None, folder))
-        return sorted(commits)
+        markers = self._files.glob(f"{self.root}/{name}/*/{MARKER}")
+        return sorted(_Commit.at(marker.removesuffix(f"/{MARKER}")) for marker in markers)
 
     def _current(self, name: str) -> list[_Commit]:
-        commits = self._commits(name)
-        if self._batch_id is not None:
-            commits = [commit for commit in commits if commit.batch_id != self._batch_id]
-        snapshots = [index for index, commit in enumerate(commits) if commit.kind == SNAPSHOT]
-        return commits[snapshots[-1] :] if snapshots else commits
+        current = []
+        for commit in self._commits(name):
+            if commit.origin != self._batch:
+                current = [*(earlier for earlier in current if earlier.number < commit.first), commit]
+        return current
 
     def _require(self, name: str) -> list[_Commit]:
         commits = self._current(name)
@@ -193,11 +270,25 @@ class Warehouse:
     def _marker(self, commit: _Commit) -> dict[str, Any]:
         return json.loads(self._files.read_text(f"{commit.folder}/{MARKER}"))
 
-    def _load(self, commits: list[_Commit]) -> DataFrame:
+    def _load(self, commits: list[_Commit], buckets: list[int] | None = None) -> DataFrame:
         marker = self._marker(commits[-1])
-        schema = StructType.fromJson(marker["schema"])
-        folders = [commit.folder for commit in commits]
-        options = FORMAT_OPTIONS[marker["format"]]
-        return self.spark.read.load(folders, marker["format"], schema, **options).selectExpr(
-            *(f"`{name}`" for name in schema.names)
-        )
+        schema, key = StructType.fromJson(marker["schema"]), marker.get("key")
+        columns = [f"`{name}`" for name in schema.names]
+        if buckets is not None:
+            schema.add(BUCKET, "integer")
+
+        def read(folders: list[str]) -> DataFrame:
+            rows = self.spark.read.load(folders, marker["format"], schema, **FORMAT_OPTIONS[marker["format"]])
+            return rows if buckets is None else rows.where(f"{BUCKET} IN ({', '.join(map(str, buckets or [-1]))})")
+
+        changes = [commit.folder for commit in commits if commit.kind == CHANGE]
+        others = [commit.folder for commit in commits if commit.kind != CHANGE]
+        if not changes:
+            return read(others).selectExpr(*columns)
+        latest = read(changes)
+        if len(changes) > 1:
+            # Paths sort as the writes' numbers do.
+            newest = F.max_by(F.struct(*columns), "_metadata.file_path")
+            latest = latest.groupBy(*key).agg(newest.alias("row")).select("row.*")
+        latest = latest.select(columns)
+        return read(others).join(read(changes), key, "left_anti").select(columns).union(latest) if others else latest

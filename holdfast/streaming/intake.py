@@ -11,9 +11,9 @@ from holdfast.contract import COLUMNS, Contract
 from holdfast.functions.numbers import sum_where
 from holdfast.operators import extracts, quality
 from holdfast.operators.outcomes import MONTH
-from holdfast.operators.partitioning import lookup_join
+from holdfast.operators.partitioning import lookup_join, spread
 from holdfast.parallel import concurrently
-from holdfast.sources.storage import materialize
+from holdfast.sources.storage import materialized
 from holdfast.sources.tables import read_contract, stream_table
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming.merged_table import MergedTable, keep_row
@@ -21,29 +21,42 @@ from holdfast.streaming.runner import first_arrivals, run_stream
 
 DELIVERY_ORDER = ["received_at", "file_id"]
 # Per distinct approved content: the delivery that counts as having brought it.
-LOADED_FILES = MergedTable("loaded_files", keep_row("sha256", F.min_by, DELIVERY_ORDER))
-VERDICTS, INTAKE_ROWS = "intake_verdicts", "intake_rows"
+LOADED_FILES = MergedTable("loaded_files", ["sha256"], keep_row("sha256", F.min_by, DELIVERY_ORDER))
+VERDICTS, INTAKE_ROWS, OUTCOMES = "intake_verdicts", "intake_rows", "intake_outcomes"
 
 
-def delivery_outcomes(warehouse: Warehouse) -> DataFrame:
-    """Every delivery's verdict and reasons, with its `outcome`, `duplicate_of` and `rows_loaded`.
-
-    The outcome is derived on reading, because a delivery received earlier can turn up later and make the
-    loaded one its duplicate. The cleaned rows are keyed by content, so they never have to move.
-    """
-    sizes = warehouse.read(INTAKE_ROWS).groupBy("sha256").count()
-    loaded = LOADED_FILES.read(warehouse).select("sha256", F.col("file_id").alias("loaded_id"))
-    contents = materialize(loaded.join(sizes, "sha256", "left"))
-    verdicts = lookup_join(warehouse.read(VERDICTS), contents, ["sha256"], "left")
+def _outcomes(verdicts: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Add each delivery's `outcome`, `duplicate_of` and `rows_loaded`, given the loaded delivery of each content."""
+    compared = lookup_join(verdicts, loaded.select("sha256", F.col("file_id").alias("loaded_id")), ["sha256"], "left")
     approved = F.col("status") == quality.APPROVED
     is_loaded = F.col("file_id") == F.col("loaded_id")
-    return verdicts.withColumns(
-        {
-            "outcome": F.when(~approved, "rejected").when(is_loaded, "loaded").otherwise("duplicate"),
-            "duplicate_of": F.when(approved & ~is_loaded, F.col("loaded_id")),
-            "rows_loaded": F.coalesce(F.when(is_loaded, F.col("count")), F.lit(0)),
-        }
-    ).drop("loaded_id", "count")
+    return compared.select(
+        *verdicts.columns,
+        F.when(~approved, "rejected").when(is_loaded, "loaded").otherwise("duplicate").alias("outcome"),
+        F.when(approved & ~is_loaded, F.col("loaded_id")).alias("duplicate_of"),
+        F.when(is_loaded, F.col("data_rows")).otherwise(0).alias("rows_loaded"),
+    )
+
+
+def _take_in(chunks: DataFrame, contract: Contract, tables: Warehouse) -> None:
+    """Store one batch of deliveries.
+
+    One that was received earlier can turn up later and make the loaded one its duplicate. The outcomes of that
+    content are then revised; the cleaned rows are keyed by content, so they never have to move.
+    """
+    verdicts = tables.append(VERDICTS, extracts.gate(chunks, contract), ["sha256"])
+    approved = verdicts.where(F.col("status") == quality.APPROVED).select("sha256", *DELIVERY_ORDER)
+    new = loaded = earliest = LOADED_FILES.merge(approved)
+    if (known := LOADED_FILES.rows_for(tables, earliest.select("sha256"))) is not None:
+        new, loaded = earliest.join(known, "sha256", "left_anti"), LOADED_FILES.merge(known.union(earliest))
+        displaced = known.join(loaded, "file_id", "left_anti").select("sha256")
+        verdicts = verdicts.union(tables.rows_for(VERDICTS, displaced))
+    concurrently(
+        chunks.sparkSession,
+        lambda: tables.append(INTAKE_ROWS, extracts.clean_files(chunks, contract, new, label="sha256")),
+        lambda: tables.upsert(OUTCOMES, _outcomes(verdicts, loaded), ["file_id"]),
+        lambda: LOADED_FILES.add(tables, earliest),
+    )
 
 
 def stream_extract_intake(
@@ -51,25 +64,17 @@ def stream_extract_intake(
 ) -> DataFrame:
     """Gate delivered files as they arrive, and add each distinct approved file to `intake_rows` once.
 
-    Each batch records its verdicts and reasons; a run ends by writing all `intake_outcomes` so far.
+    Each batch brings `intake_outcomes` up to date: every delivery's verdict, reasons and outcome.
     """
     warehouse, contract = Warehouse(spark, out), read_contract(spark, data_dir)
 
     def store(files: DataFrame, tables: Warehouse) -> None:
-        verdicts = tables.append(VERDICTS, extracts.gate(files, contract))
-        approved = verdicts.where(F.col("status") == quality.APPROVED).select("sha256", "data_rows", *DELIVERY_ORDER)
-        earliest = LOADED_FILES.merge(approved)
-        known = LOADED_FILES.rows_for(tables, earliest.select("sha256"))
-        new = earliest if known is None else earliest.join(known, "sha256", "left_anti")
-        rows = extracts.clean_files(files, new, label="sha256")
-        concurrently(
-            files.sparkSession, lambda: tables.append(INTAKE_ROWS, rows), lambda: LOADED_FILES.add(tables, earliest)
-        )
+        with materialized(extracts.cut_files(spread(files), contract)) as chunks:
+            _take_in(chunks, contract, tables)
 
     deliveries = stream_table(spark, data_dir, "extract_files")
     run_stream(deliveries, warehouse, "extract_intake", store, every=every, stateful=False)
-    outcomes = warehouse.publish("intake_outcomes", delivery_outcomes(warehouse))
-    return outcomes.select("file_id", "sha256", "outcome", "duplicate_of", "rows_loaded")
+    return warehouse.read(OUTCOMES).select("file_id", "sha256", "outcome", "duplicate_of", "rows_loaded")
 
 
 def running_violations(rows: DataFrame, contract: Contract, by: str) -> DataFrame:

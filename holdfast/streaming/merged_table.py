@@ -8,11 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.partitioning import lookup_join
 from holdfast.sources.warehouse import Warehouse
 
 # After this many batches the parts are merged into one, which keeps reads cheap.
-MAX_PARTS = 32
+MAX_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -20,6 +19,7 @@ class MergedTable:
     """Each batch appends its changes, and `merge` reduces any collection of changes to one row per key."""
 
     name: str
+    lookup_key: list[str]
     merge: Callable[[DataFrame], DataFrame]
 
     def read(self, warehouse: Warehouse) -> DataFrame:
@@ -28,17 +28,15 @@ class MergedTable:
 
     def rows_for(self, warehouse: Warehouse, keys: DataFrame) -> DataFrame | None:
         """The current rows that have one of the distinct `keys`; None before the first batch."""
-        if not warehouse.exists(self.name):
-            return None
-        stored = warehouse.read(self.name)
-        return self.merge(lookup_join(stored, keys, keys.columns, "left_semi").select(stored.columns))
+        return self.merge(warehouse.rows_for(self.name, keys)) if warehouse.exists(self.name) else None
 
     def add(self, warehouse: Warehouse, changes: DataFrame) -> None:
         """Store one batch's changes, at most one row per key."""
         if warehouse.part_count(self.name) < MAX_PARTS:
-            warehouse.append(self.name, changes)
+            warehouse.append(self.name, changes, self.lookup_key)
         else:
-            warehouse.publish(self.name, self.merge(warehouse.read(self.name).unionByName(changes)))
+            merged = self.merge(warehouse.read(self.name).unionByName(changes))
+            warehouse.publish(self.name, merged, key=self.lookup_key)
 
 
 def keep_row(

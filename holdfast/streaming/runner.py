@@ -1,6 +1,6 @@
 """Running streams so that a restart neither loses nor repeats a row.
 
-Rows may arrive with any delay and must still count exactly once, so by default no watermark is set and
+Rows may arrive with any delay and must still count exactly once, so no watermark is set and
 state is never dropped. State holds keys and counters only, and is kept in RocksDB rather than on the heap.
 """
 
@@ -12,7 +12,6 @@ from contextlib import contextmanager, nullcontext
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.sources.storage import materialized
 from holdfast.sources.warehouse import Warehouse
@@ -26,14 +25,11 @@ STATE_SETTINGS = {
 }
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str], watermark: tuple[str, str] | None = None) -> DataFrame:
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row for each key, in the micro-batch in which the key first arrives.
 
     Streaming `dropDuplicates` sends every copy of a key to one task. Dropping the copies within each Arrow
     batch beforehand keeps a hot key from swamping that task.
-
-    A `watermark`, a time column and a delay, bounds the state: keys are forgotten after that delay, and rows
-    that lag by more are ignored.
     """
     key = list(key)
 
@@ -43,12 +39,7 @@ def first_arrivals(stream: DataFrame, key: Sequence[str], watermark: tuple[str,
             firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
-    thinned = stream.mapInArrow(thin, stream.schema)
-    if watermark is None:
-        return thinned.dropDuplicates(key)
-    time, delay = watermark
-    timed = thinned.withColumn("_event_time", F.col(time).cast("timestamp")).withWatermark("_event_time", delay)
-    return timed.dropDuplicatesWithinWatermark(key).drop("_event_time")
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(key)
 
 
 @contextmanager

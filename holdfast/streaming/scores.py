@@ -17,7 +17,7 @@ from holdfast.streaming.merged_table import MergedTable, keep_row
 from holdfast.streaming.runner import first_arrivals, run_stream
 
 # A customer's count of scores only grows, so the row with the highest is the current one.
-LATEST_RISK = MergedTable("latest_risk", keep_row(ID, F.max_by, ["scores"]))
+LATEST_RISK = MergedTable("latest_risk", [ID], keep_row(ID, F.max_by, ["scores"]))
 
 MODEL_MONTH = ["model_name", MONTH]
 COUNTS = (*CONFUSION, "waiting")
@@ -80,7 +80,7 @@ def _sum_evidence(events: DataFrame) -> DataFrame:
     )
 
 
-EVIDENCE = MergedTable("score_evidence", _sum_evidence)
+EVIDENCE = MergedTable("score_evidence", CUSTOMER_MONTH, _sum_evidence)
 
 
 def _confusion(evidence: DataFrame, sign: int = 1) -> DataFrame:

@@ -2,81 +2,108 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.contract import ID
-from holdfast.functions.labels import churn_class
+from holdfast.functions.labels import DECISION_THRESHOLD, churn_class
+from holdfast.models.model import ChurnModel
+from holdfast.models.registry import Registry
 from holdfast.operators import requests
 from holdfast.operators.drift import Bucketing
 from holdfast.operators.features import CATEGORICAL_FEATURES
-from holdfast.operators.partitioning import lookup_join
-from holdfast.operators.store import fits_store_key
+from holdfast.operators.outcomes import LIVE_MODEL
+from holdfast.operators.store import SOURCE, SOURCE_FIELDS, STREAMED, fits_store_key, stored_columns
 from holdfast.parallel import concurrently
-from holdfast.plans.inputs import production_model, subscriber_features
-from holdfast.plans.store.jobs import open_store
-from holdfast.sources.records import collect_bounded
-from holdfast.sources.tables import read_contract, stream_table
+from holdfast.plans.inputs import Scorer, production_model, scorer, subscriber_features
+from holdfast.plans.store.jobs import SOURCES, STORE, open_store
+from holdfast.sources.digests import digest
+from holdfast.sources.records import collect_bounded, records_frame, utc_now
+from holdfast.sources.storage import materialized
+from holdfast.sources.tables import read_contract, stream_table, table_path
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming.merged_table import MergedTable, keep_row
 from holdfast.streaming.runner import first_arrivals, run_stream
 
 ARRIVAL_ORDER = ["predicted_at", "request_id"]
-REQUEST_PREDICTIONS = MergedTable("prediction_store_additions", keep_row(ID, F.min_by, ARRIVAL_ORDER))
+# The request and the unrounded probability behind each row that the stream has put into the store.
+FIRST_ANSWERS = MergedTable("first_answers", [ID], keep_row(ID, F.min_by, ARRIVAL_ORDER))
 # Requests that take longer than this to arrive say little about the week in which they were sent.
 MAX_DRIFT_DELAY = "7 days"
 
 
-def serve_requests(
-    spark: SparkSession,
-    data_dir: str,
-    out: str | None = None,
-    every: str | None = None,
-    forget_after: str | None = None,
-) -> DataFrame:
+def _parsed_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """All requests, copies included: dropping those after parsing keeps valid payloads out of every shuffle."""
+    bodies = stream_table(spark, data_dir, "score_requests").select("request_id", "payload", *columns)
+    return requests.parse_requests(bodies, read_contract(spark, data_dir))
+
+
+def _store_answers(answers: DataFrame, tables: Warehouse, prefix: str = "") -> None:
+    invalid = answers.where(F.col("status") == requests.INVALID)
+    concurrently(
+        answers.sparkSession,
+        lambda: tables.append(f"{prefix}dead_letters", invalid.select("request_id", "payload", "errors")),
+        lambda: tables.append(f"{prefix}answers", answers.drop("payload", "errors")),
+    )
+
+
+def serve_requests(spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None) -> DataFrame:
     """Answer each prediction request once: a score if it is valid, otherwise its number of errors.
 
     Writes `answers`, and invalid requests with their payload and field errors to `dead_letters`. Request ids
-    are remembered for good, unless `forget_after`, such as '60 days', sets a watermark on `received_at`.
+    are remembered for good, so a request is answered however late it comes.
+    """
+    warehouse, model = Warehouse(spark, out), production_model(spark, data_dir)
+    answers = first_arrivals(requests.answer(_parsed_requests(spark, data_dir), model.score), ["request_id"])
+    run_stream(answers, warehouse, "serve_requests", _store_answers, every=every)
+    return warehouse.read("answers")
+
+
+def serve_released_model(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None, family: str = LIVE_MODEL
+) -> DataFrame:
+    """Answer each prediction request once, with the version that the warehouse's registry has in production.
+
+    The alias is looked up for every micro-batch, so an adoption or a revert needs no restart. Answers carry their
+    `version_no` and never change. Writes `released_answers` and `released_dead_letters`.
     """
     warehouse = Warehouse(spark, out)
-    contract, model = read_contract(spark, data_dir), production_model(spark, data_dir)
-    bodies = stream_table(spark, data_dir, "score_requests").select("request_id", "received_at", "payload")
-    arrivals = first_arrivals(bodies, ["request_id"], ("received_at", forget_after) if forget_after else None)
-
-    def store(answers: DataFrame, tables: Warehouse) -> None:
-        invalid = answers.where(F.col("status") == requests.INVALID)
-        concurrently(
-            answers.sparkSession,
-            lambda: tables.append("dead_letters", invalid.select("request_id", "payload", "errors")),
-            lambda: tables.append("answers", answers.drop("payload", "errors")),
-        )
+    registry, load = Registry(warehouse), lru_cache(maxsize=1)(lambda path: ChurnModel.load(spark, path))
+    registry.require_production(family)
 
-    answers = requests.answer(requests.parse_requests(arrivals, contract), model)
-    run_stream(answers, warehouse, "serve_requests", store, every=every)
-    return warehouse.read("answers")
+    def store(parsed: DataFrame, tables: Warehouse) -> None:
+        version = registry.require_production(family)
+        answers = requests.answer(parsed, load(version.model_path).score)
+        request_id, *others = answers.columns
+        versioned = answers.select(request_id, F.lit(version.version_no).alias("version_no"), *others)
+        _store_answers(versioned, tables, "released_")
+
+    fields = _parsed_requests(spark, data_dir).withColumn("payload", F.when(~requests.is_valid(), F.col("payload")))
+    run_stream(first_arrivals(fields, ["request_id"]), warehouse, "serve_released_model", store, every=every)
+    return warehouse.read("released_answers")
 
 
 def stream_prediction_sink(
-    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None, family: str | None = None
 ) -> DataFrame:
     """Give each customer whom the prediction store lacks the answer to their first valid request.
 
-    The store's own rows never change; the additions are kept beside them and returned. An addition is
-    replaced only when a request that was received earlier turns up in a later batch.
+    The model is the exported one, or with `family` the warehouse's production version. Rows that other jobs stored
+    never change. One of the stream's own is replaced only when a request that was received earlier turns up in a
+    later batch. Returns the answers behind the stream's rows.
     """
     warehouse = Warehouse(spark, out)
-    contract, model = read_contract(spark, data_dir), production_model(spark, data_dir)
-    known = open_store(warehouse, data_dir).select(ID)
-
-    # A micro-batch may be a single file, and parsing is the costly step.
-    arrivals = stream_table(spark, data_dir, "score_requests").repartition("request_id", "_metadata.row_index")
-    scored = model.score(requests.valid_features(requests.parse_requests(arrivals, contract)).where(fits_store_key()))
+    served = scorer(warehouse, data_dir, family)
+    open_store(warehouse, data_dir)
+    features = requests.valid_features(_parsed_requests(spark, data_dir, "received_at")).where(fits_store_key())
     # In a stream the current time is that of the micro-batch, also on replay; it shows which rows changed.
     batch_time = F.current_timestamp().alias("batch_time")
-    answer = F.struct(F.col("received_at").alias("predicted_at"), "request_id", "churn_prob", batch_time)
+    answer = F.struct(F.col("received_at").alias("predicted_at"), "request_id", batch_time, "churn_prob")
     firsts = (
-        scored.select(ID, answer.alias("answer"))
+        served.model.score(features)
+        .select(ID, answer.alias("answer"))
         .groupBy(ID)
         .agg(F.min("answer").alias("first"), F.max("answer.batch_time").alias("last_batch_time"))
         .where(F.col("first.batch_time") == F.col("last_batch_time"))
@@ -85,12 +112,30 @@ def stream_prediction_sink(
     )
 
     def store(changed: DataFrame, tables: Warehouse) -> None:
-        # Narrowing the store to the batch's customers first spares it from being shuffled for every batch.
-        stored = lookup_join(known, changed.select(ID), [ID], "left_semi")
-        REQUEST_PREDICTIONS.add(tables, changed.join(stored, ID, "left_anti"))
+        taken = tables.rows_for(STORE, changed.select(ID)).where(F.col("origin") != STREAMED)
+        with materialized(changed.join(taken, ID, "left_anti")) as own:
+            concurrently(
+                spark,
+                lambda: FIRST_ANSWERS.add(tables, own),
+                lambda: _add_to_store(tables, own, served, table_path(data_dir, "score_requests")),
+            )
 
     run_stream(firsts, warehouse, "prediction_sink", store, mode="update", every=every)
-    return REQUEST_PREDICTIONS.read(warehouse)
+    streamed = warehouse.matching(STORE, {"origin": STREAMED})
+    return FIRST_ANSWERS.read(warehouse).join(streamed, ID, "left_semi")
+
+
+def _add_to_store(tables: Warehouse, answers: DataFrame, served: Scorer, path: str) -> None:
+    """Register a micro-batch's requests as a source, and then store their answers as full rows."""
+    source = digest(answers.select(ID, *ARRIVAL_ORDER))
+    if not source.rows:
+        return
+    entry = {SOURCE: source.sha256, "source_path": path, "source_rows": source.rows}
+    registered = records_frame(tables.spark, [entry], SOURCE_FIELDS).withColumn("registered_at", utc_now())
+    tables.append_absent(SOURCES, registered, [SOURCE])
+    facts = {"model_name": served.name, "model_version": served.version, "threshold": DECISION_THRESHOLD}
+    described = answers.withColumns({name: F.lit(value) for name, value in (facts | entry).items()})
+    tables.upsert(STORE, described.select(*stored_columns(), F.lit(STREAMED).alias("origin")), [ID])
 
 
 def _fixed_reference(warehouse: Warehouse, data_dir: str) -> tuple[Bucketing, DataFrame]:
@@ -119,8 +164,8 @@ def stream_request_drift(
             .where(F.col("received_at") <= F.col("sent_at") + F.expr(f"INTERVAL {MAX_DRIFT_DELAY}"))
             .select("request_id", "payload", F.trunc(F.col("sent_at").cast("date"), "week").alias(week))
         )
-        parsed = requests.parse_requests(first_arrivals(timely, ["request_id"]), read_contract(spark, data_dir))
-        return requests.valid_features(parsed)
+        parsed = requests.parse_requests(timely, read_contract(spark, data_dir))
+        return first_arrivals(requests.valid_features(parsed), ["request_id"])
 
     (bucketing, reference), features = concurrently(
         spark, lambda: _fixed_reference(warehouse, data_dir), request_features

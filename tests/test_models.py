@@ -7,8 +7,9 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
-from holdfast.models import newton
+from holdfast.models import newton, tracking
 from holdfast.models.datasets import Splits, TrainingSet
 from holdfast.models.families import FAMILIES, Forest
 from holdfast.models.model import ChurnModel
@@ -41,13 +42,7 @@ def design(training: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
     return np.array([[*row.inputs.toArray(), 1] for row in rows]), np.array([row.label for row in rows])
 
 
-def test_logistic_fits_meet_the_conditions_for_a_minimum(splits, monkeypatch):
-    training = splits.training_set
-    monkeypatch.setattr(newton, "MAX_CELLS", 10 * (training.preprocessor.width + 1) ** 2)
-    objectives = [
-        newton.Objective(c, l1_ratio, *training.class_weights(class_weight))
-        for c, l1_ratio, class_weight in product([0.001, 0.05, 100], [0, 0.5, 1], ["balanced", "none"])
-    ]
+def assert_minimal(training: TrainingSet, objectives: list[newton.Objective]) -> None:
     inputs, left = design(training)
     penalized = np.append(np.ones(inputs.shape[1] - 1), 0)
     for goal, weights in zip(objectives, newton.fit(training, objectives), strict=True):
@@ -58,13 +53,48 @@ def test_logistic_fits_meet_the_conditions_for_a_minimum(splits, monkeypatch):
         assert unbalanced.max() < 1e-4 * goal.c * training.size, goal
 
 
-@pytest.mark.parametrize("l1_ratio", ["0", "0.5"])
-def test_very_wide_inputs_get_the_same_model_from_spark_ml(splits, monkeypatch, l1_ratio):
+def test_logistic_fits_meet_the_conditions_for_a_minimum(splits, monkeypatch):
+    training = splits.training_set
+    monkeypatch.setattr(newton, "MAX_CELLS", 10 * (training.preprocessor.width + 1) * newton.DENSE_INPUTS)
+    objectives = [
+        newton.Objective(c, l1_ratio, *training.class_weights(class_weight))
+        for c, l1_ratio, class_weight in product([0.001, 0.05, 100], [0, 0.5, 1], ["balanced", "none"])
+    ]
+    assert_minimal(training, objectives)
+
+
+def test_thousands_of_categories_are_fitted_to_within_a_hundredth_of_a_percent(spark):
+    rng = random.Random(5)
+    rare = ({"payment_method": f"way {number % 2200}", "gender": f"kind {number % 301}"} for number in range(5000))
+    training = TrainingSet(featurize(frame(spark, (good_row(rng, number) | more for number, more in enumerate(rare)))))
+    assert training.preprocessor.width > 2500
+    class_weights = training.class_weights("balanced")
+    objectives = [newton.Objective(*penalty, *class_weights) for penalty in ((1, 0), (2, 0.5), (2, 1), (0.01, 1))]
+    inputs, left = design(training)
+    for goal, weights in zip(objectives, newton.fit(training, objectives), strict=True):
+        log_odds, row_weights, slopes = inputs @ weights, goal.c * np.where(left, *class_weights), weights[:-1]
+        penalty = goal.l1_ratio * np.abs(slopes).sum() + (1 - goal.l1_ratio) * slopes @ slopes / 2
+        value = row_weights @ (np.logaddexp(0, log_odds) - left * log_odds) + penalty
+
+        # The dual objective at the residuals is a lower bound on the minimum.
+        residuals = 1 / (1 + np.exp(-log_odds)) - left
+        pull = np.abs((row_weights * residuals) @ inputs[:, :-1])
+        if goal.l1_ratio == 1:
+            residuals, conjugate = residuals / max(pull.max(), 1), 0
+        else:
+            conjugate = (np.maximum(pull - goal.l1_ratio, 0) ** 2).sum() / (2 * (1 - goal.l1_ratio))
+        share = residuals + left
+        bound = -row_weights @ (share * np.log(share) + (1 - share) * np.log1p(-share)) - conjugate
+        assert value == pytest.approx(bound, rel=1e-4), goal
+
+
+@pytest.mark.parametrize("l1_ratio", ["0", "0.5", "1"])
+def test_the_size_of_the_dense_block_does_not_change_the_model(splits, monkeypatch, l1_ratio):
     overrides = {"c": "0.02", "l1_ratio": l1_ratio}
     expected = probabilities(ChurnModel.fit("logistic", splits.training_set, overrides), splits.validation)
-    monkeypatch.setattr(newton, "MAX_CELLS", 0)
+    monkeypatch.setattr(newton, "DENSE_INPUTS", 3)
     found = probabilities(ChurnModel.fit("logistic", splits.training_set, overrides), splits.validation)
-    assert found == pytest.approx(expected, abs=2e-3)
+    assert found == pytest.approx(expected, abs=1e-5)
 
 
 def test_exported_terms_score_like_the_fitted_model(spark, splits, awkward):
@@ -101,6 +131,48 @@ def test_a_shared_fit_gives_the_ensembles_of_separate_fits(splits, monkeypatch,
         assert probabilities(shared, splits.validation) == pytest.approx(probabilities(alone, splits.validation))
 
 
+@pytest.mark.parametrize("name, estimator", [("forest", RandomForestClassifier), ("boosted", GBTClassifier)])
+def test_node_tables_score_like_the_ensembles_that_they_were_read_from(splits, monkeypatch, name, estimator):
+    fitted, fit = [], estimator.fit
+    monkeypatch.setattr(estimator, "fit", lambda self, rows: fitted.append(fit(self, rows)) or fitted[0])
+    model = ChurnModel.fit(name, splits.training_set, {"trees": "7", "max_depth": "9"})
+    encoded = model.preprocessor.with_vector(model.preprocessor.encode(splits.validation))
+    for vector, probability in encoded.select("inputs", model.probability).collect():
+        assert probability == pytest.approx(fitted[0].predictProbability(vector)[1], abs=1e-12)
+
+
+def test_forests_are_cut_to_their_depth_and_smallest_split(splits):
+    variants = [FAMILIES["forest"].settings({"trees": 4} | own) for own in ({}, {"max_depth": 3}, {"min_split": 90})]
+    whole, shallow, coarse = ChurnModel.fit_all(FAMILIES["forest"], splits.training_set, variants)
+    alone = ChurnModel.fit("forest", splits.training_set, shallow.settings)
+    assert probabilities(shallow, splits.validation) == pytest.approx(probabilities(alone, splits.validation))
+    for model, split_rows in ((whole, range(10, 90)), (coarse, range(90, 200))):
+        nodes = model.classifier.to_pylist()
+        assert min(node["rows"] for node in nodes if node["left"] >= 0) in split_rows
+        assert min(node["rows"] for node in nodes) < 45
+
+
+def test_a_forest_stops_growing_with_the_rows_at_its_bound(splits, warehouse):
+    def nodes(training: TrainingSet, max_rows: int) -> int:
+        return len(ChurnModel.fit("forest", training, {"trees": "30", "max_rows": max_rows}).classifier)
+
+    everyone, third = splits.training_set, TrainingSet(splits.train.where("pmod(hash(customer_id), 3) = 0"))
+    assert nodes(everyone, 300) == pytest.approx(nodes(third, 300), rel=0.25)
+    assert nodes(everyone, 5000) > 2 * nodes(everyone, 300)
+    drawn = everyone.sample(300).collect()
+    assert sum(row.churn == "Yes" for row in drawn) == round(300 * everyone.positives / everyone.size)
+
+    (run,) = tracking.train(warehouse, splits, {"forest": {"trees": "2", "max_rows": "300", "max_bins": "16"}})
+    assert {"rows=300", "maxBins=16"} < set(tracking.run_record(warehouse, run.run_id).effective.split(","))
+    assert run.validation_scores.count() == splits.validation.count()
+
+
+def test_settings_that_give_the_same_model_are_fitted_once(splits):
+    spellings = [{}, {"max_depth": "30"}, {"min_split": "10"}, {"max_rows": "9999"}, {"min_split": "11"}]
+    keys = [Trial("forest", "grid", settings).model_key(splits.training_set) for settings in spellings]
+    assert keys[0] == keys[1] == keys[2] == keys[3] != keys[4]
+
+
 def test_unknown_names_and_missing_classes_are_refused(spark, splits, tmp_path):
     with pytest.raises(ValueError, match="Unknown model family"):
         ChurnModel.fit("oracle", splits.training_set)

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from holdfast.operators import store
+from holdfast.plans.inputs import monthly_features, production_model
 from holdfast.plans.store import jobs
 from holdfast.sources import jdbc
 from holdfast.sources.digests import digest
@@ -78,3 +80,32 @@ def test_the_database_export_sends_absent_rows_sources_first(spark, awkward, mon
     assert sent == [
         ("source_files", digest(sources)), ("prediction_store", digest(predictions.where("churn_prob >= 0.5")))
     ]
+
+
+def test_the_load_exports_only_what_the_foreign_key_admits(spark, awkward, warehouse, monkeypatch):
+    sent = []
+    monkeypatch.setattr(jobs, "export_store", lambda rows, sources, url, _: sent.append((rows.count(), url)))
+    jobs.persist_predictions(spark, awkward, warehouse.root, "jdbc:example:churn")
+    report = warehouse.read("store_verification").first()
+    assert report.orphans > 0 and sent == [(report.with_source, "jdbc:example:churn")]
+
+
+def test_own_predictions_are_stored_once_and_trace_back_to_their_features(spark, awkward, warehouse):
+    scored = production_model(spark, awkward).score(monthly_features(spark, awkward)).collect()
+    sizes, expected = Counter(row.batch_month for row in scored), {}
+    storable = [row for row in scored if row.customer_id is not None and len(row.customer_id) <= 20]
+    for row in sorted(storable, key=lambda row: (row.batch_month, -row.churn_prob)):
+        prediction = round(Decimal(row.churn_prob), 6), "Yes" if row.churn_prob >= 0.5 else "No"
+        model = "logistic", "production", Decimal("0.5")
+        expected.setdefault(row.customer_id, (row.batch_month, *prediction, *model, sizes[row.batch_month]))
+
+    stored = by_key(jobs.score_and_persist(spark, awkward, warehouse.root), "customer_id")
+    assert {key: row[1:-1] for key, row in stored.items()} == expected
+    assert warehouse.read(jobs.REJECTS).count() == len(scored) - len(storable)
+    sources = by_key(warehouse.read(jobs.SOURCES), "source_sha256")
+    assert len(sources) == len(sizes)
+    assert all(spark.read.parquet(source.source_path).count() == source.source_rows for source in sources.values())
+
+    before = digest(warehouse.read(jobs.STORE))
+    assert by_key(jobs.score_and_persist(spark, awkward, warehouse.root), "customer_id") == stored
+    assert digest(warehouse.read(jobs.STORE)) == before

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from holdfast.catalog import JOBS
@@ -10,7 +12,20 @@ from holdfast.sources.storage import FileSystem
 from holdfast.streaming import merged_table
 from holdfast.streaming.serving import serve_requests
 from tests.awkward_data import awkward_rows
-from tests.support import assert_same_rows, by_key, payload, request, run_sql
+from tests.support import (
+    assert_same_rows,
+    at,
+    by_key,
+    csv_of,
+    customer,
+    delivery,
+    payload,
+    request,
+    run_sql,
+    score,
+    scoring_run,
+    subscriber,
+)
 
 STREAMED_TABLES = {
     "serve_requests": ["score_requests"],
@@ -66,12 +81,45 @@ def test_invalid_requests_become_dead_letters(spark, tables, warehouse):
     }
 
 
-def test_a_watermark_ignores_only_requests_that_lag_beyond_it(spark, tables, warehouse):
+def test_a_request_is_answered_however_late_it_comes(spark, tables, warehouse):
     # A request's id is also the hour at which it is sent.
-    for hours in ([1, 100], [1, 2, 90, 100, 101]):
+    for hours in ([1, 90_000], [1, 2, 90, 90_000, 90_001]):
         tables.add("score_requests", [request(hour, payload()) for hour in hours])
-        answers = serve_requests(spark, tables.path, warehouse.root, forget_after="1 day")
-    assert sorted(row.request_id for row in answers.collect()) == [1, 90, 100, 101]
+        answers = serve_requests(spark, tables.path, warehouse.root)
+    assert sorted(row.request_id for row in answers.collect()) == [1, 2, 90, 90_000, 90_001]
+
+
+@pytest.mark.parametrize("sink_first", [True, False])
+def test_the_sink_and_the_batch_load_share_one_store(spark, tables, warehouse, sink_first):
+    tables.add("stored_predictions", [])
+    tables.add("scoring_runs", [scoring_run()])
+    tables.add("score_history", [score(1, customer(1), 0.1), score(2, customer(2), 0.2)])
+    tables.add("score_requests", [request(5, payload(2)), request(6, payload(3))])
+    for job in ("stream_prediction_sink", "persist_predictions")[:: 1 if sink_first else -1]:
+        JOBS[job](spark, tables.path, warehouse.root)
+
+    # Without its commit record, Spark replays the batch.
+    for record in Path(warehouse.root, "checkpoints", "prediction_sink", "commits").iterdir():
+        record.unlink()
+    tables.add("score_requests", [request(1, payload(1)), request(2, payload(3))])
+    added = by_key(JOBS["stream_prediction_sink"](spark, tables.path, warehouse.root), "customer_id")
+    stored = by_key(JOBS["persist_predictions"](spark, tables.path, warehouse.root), "customer_id")
+    assert [stored[customer(number)].origin == "streamed" for number in (1, 2, 3)] == [False, sink_first, True]
+    assert len(stored) == 3 and all(None not in row for row in stored.values())
+    assert added.keys() == {key for key, row in stored.items() if row.origin == "streamed"}
+    assert stored[customer(3)].predicted_at == added[customer(3)].predicted_at == at(3)
+    assert warehouse.read("store_verification").first().orphans == 0
+
+
+def test_every_batch_records_only_the_outcomes_that_it_changes(spark, tables, warehouse):
+    first, second = csv_of([subscriber(1)]), csv_of([subscriber(2)])
+    for batch in ([delivery(5, first), delivery(6, second)], [delivery(1, first), delivery(7, "junk")]):
+        tables.add("extract_files", batch)
+        JOBS["stream_extract_intake"](spark, tables.path, warehouse.root)
+    after_one = warehouse.for_batch(1).read("intake_outcomes")
+    assert dict(after_one.select("file_id", "outcome").collect()) == {5: "loaded", 6: "loaded"}
+    changes = spark.read.parquet(warehouse.location("intake_outcomes"))
+    assert dict(changes.select("file_id", "outcome").collect()) == {1: "loaded", 5: "duplicate", 7: "rejected"}
 
 
 def test_serving_does_not_start_without_a_model(spark, tables):

@@ -11,7 +11,7 @@ from holdfast.sources.digests import digest
 from holdfast.sources.records import collect_bounded
 from holdfast.sources.storage import materialize, materialized, shared_folder
 from holdfast.sources.warehouse import MissingTable, Warehouse
-from tests.support import file_states, frame
+from tests.support import file_states, frame, physical_plan
 
 
 def ids(table) -> list[int]:
@@ -46,6 +46,36 @@ def test_a_replayed_batch_sees_the_earlier_state_and_adds_nothing(spark, warehou
     assert ids(warehouse.read("t")) == [0, 1]
 
 
+def test_a_hundred_batches_leave_few_folders_and_every_row(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("holdfast.sources.warehouse.MAX_PARTS", 6)
+    Warehouse(spark, warehouse.root).for_batch(0).append("t", spark.range(0, 1, 1, 1))
+    (of_an_earlier_run,) = Path(warehouse.root, "t").iterdir()
+    for batch in range(1, 100):
+        warehouse.for_batch(batch).append("t", spark.range(batch, batch + 1, 1, 1))
+        assert warehouse.part_count("t") <= 6 and len(list(Path(warehouse.root, "t").iterdir())) <= 9
+    assert ids(warehouse.read("t")) == list(range(100)) and of_an_earlier_run.exists()
+
+
+def test_changes_replace_rows_by_key_also_after_merging(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("holdfast.sources.warehouse.MAX_PARTS", 3)
+    warehouse.publish("t", spark.range(6).withColumn("step", F.lit(0)), key=["id"])
+    expected = dict.fromkeys(range(6), 0)
+    for step, key in enumerate([1, 7, 8, 1, 7, 9, 2, 9, 1], start=1):
+        row = spark.range(key, key + 1, 1, 1).withColumn("step", F.lit(step))
+        (warehouse.upsert if key in expected else warehouse.append_absent)("t", row, ["id"])
+        expected[key] = step
+        assert sorted(warehouse.read("t").collect()) == sorted(expected.items())
+    assert sorted(warehouse.rows_for("t", spark.range(1, 10, 2)).collect()) == [(1, 9), (3, 0), (5, 0), (7, 5), (9, 8)]
+
+
+def test_one_key_is_read_from_one_bucket_and_written_alone(spark, warehouse):
+    warehouse.publish("t", spark.range(10_000), key=["id"])
+    found = warehouse.rows_for("t", spark.range(7, 8))
+    assert ids(found) == [7] and "EqualTo(_bucket," in physical_plan(found)
+    warehouse.upsert("t", found, ["id"])
+    assert spark.read.parquet(warehouse.location("t")).count() == 1 and warehouse.read("t").count() == 10_000
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_odd_text_survives_every_format(spark, warehouse, file_format):
     texts = [None, "", " padded ", 'a "quoted", cell', "two\nlines", "back\\slash", "\U0001f600"]

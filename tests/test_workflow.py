@@ -46,6 +46,9 @@ def test_everything_is_rebuilt_from_delivered_files(spark, data_dir, warehouse):
     assert set(by_key(warehouse.read("lineage"), "stage")) == {stage.__name__ for stage in REBUILD}
     assert warehouse.read("feature_importance").count() == 26
 
+    assert by_key(churn_end_to_end(spark, data_dir, warehouse.root, SMALL_ENSEMBLES), "customer_id") == customers
+    assert (warehouse.read("experiments").count(), warehouse.read(release.DECISIONS).count()) == (4, 1)
+
 
 def test_the_rebuild_stops_when_no_file_is_approved(spark, tables, warehouse):
     tables.add("extract_files", [delivery(1, csv_of([subscriber()]), declared_sha256=None)])
