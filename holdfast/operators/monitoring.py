@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.contract import TARGET
-from holdfast.functions.status import ALERT, OK, STATUSES, WARN, worst
+from holdfast.functions.labels import churned, is_flagged, is_labelled
+from holdfast.functions.status import ALERT, OK, RATE_LIMITS, STATUSES, WARN, worst
 from holdfast.operators import drift
 from holdfast.operators.outcomes import CUSTOMER_MONTH, MONTH, monthly_labels
 from holdfast.operators.partitioning import salted_join
@@ -43,10 +44,6 @@ def monitor(
     month, probability and class. Target and performance checks are made where outcomes are known.
     """
 
-    def features() -> DataFrame:
-        check = _check("features", F.col("feature"), F.col("metric"), "measure", "status")
-        return _as_checks(drift.feature_drift(reference, current, MONTH), check)
-
     def predictions() -> DataFrame:
         return _as_checks(
             drift.prediction_drift(scores, MONTH),
@@ -54,17 +51,27 @@ def monitor(
             _check("predictions", "churn_prob", drift.PSI, "psi", "psi_status"),
         )
 
-    def target() -> DataFrame:
-        check = _check("target", "target_prevalence", "abs_delta", "rate_delta", "status")
-        return _as_checks(drift.target_drift(reference, current, MONTH), check)
-
     def performance() -> DataFrame:
         labelled = salted_join(scores, monthly_labels(current), CUSTOMER_MONTH)
         check = _check("performance", F.col("metric"), "drop_vs_reference", "metric_drop", "status")
         return _as_checks(drift.performance_drop(labelled, [MONTH], accepted), check)
 
-    groups = [features, predictions, *([target, performance] if TARGET in current.columns else [])]
-    checks = reduce(DataFrame.unionByName, concurrently(current.sparkSession, *groups))
+    return report(reference, current, predictions, *([performance] if TARGET in current.columns else []))
+
+
+def report(reference: DataFrame, current: DataFrame, *model_checks: Callable[[], DataFrame]) -> DataFrame:
+    """The feature and target checks of feature rows, made side by side with others, and each month's worst status."""
+
+    def features() -> DataFrame:
+        check = _check("features", F.col("feature"), F.col("metric"), "measure", "status")
+        return _as_checks(drift.feature_drift(reference, current, MONTH), check)
+
+    def target() -> DataFrame:
+        check = _check("target", "target_prevalence", "abs_delta", "rate_delta", "status")
+        return _as_checks(drift.target_drift(reference, current, MONTH), check)
+
+    groups = concurrently(current.sparkSession, features, *[target] * (TARGET in current.columns), *model_checks)
+    checks = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), groups)
     months = checks.where(F.col("check_group") == "features").select(MONTH)
     return (
         checks.where(F.col("measure").isNotNull())
@@ -73,6 +80,40 @@ def monitor(
     )
 
 
+def release_checks(deployment: DataFrame, monthly: DataFrame, accepted: Mapping[str, float]) -> DataFrame:
+    """A model's monthly predictions against those of its deployment batch, and against its `accepted` metrics.
+
+    Both tables have `churn_prob`, and the monthly one has each row's own outcome. Beside the columns of a `report`,
+    each check has its rows `n`, its `reference_value` and its `current_value`.
+    """
+    rate, values = F.avg(is_flagged().cast("int")), ["n", "reference_value", "current_value"]
+    delta = F.abs(F.col("current_value") - F.col("reference_value"))
+
+    def flat(results: DataFrame, check: Column) -> DataFrame:
+        return materialize(results.select(MONTH, *values, F.inline(F.array(check))))
+
+    def rates() -> DataFrame:
+        compared = (
+            monthly.groupBy(MONTH)
+            .agg(F.count("*").alias("n"), rate.alias("current_value"))
+            .withColumn("reference_value", deployment.agg(rate).scalar())
+            .withColumns({"measure": delta, "status": RATE_LIMITS.status(delta)})
+        )
+        return flat(compared, _check("predictions", "churn_rate", "abs_delta", "measure", "status"))
+
+    def distributions() -> DataFrame:
+        compared = drift.feature_drift(deployment, monthly, MONTH, numeric=["churn_prob"], categorical=())
+        sized = compared.withColumns(dict.fromkeys(values, F.lit(None).cast("double")) | {"n": F.col("current_rows")})
+        return flat(sized, _check("predictions", "churn_prob", drift.PSI, "measure", "status"))
+
+    def performance() -> DataFrame:
+        labelled = monthly.where(is_labelled()).withColumn("positive", churned())
+        drops = drift.performance_drop(labelled, [MONTH], accepted).withColumnRenamed("scores", "n")
+        return flat(drops, _check("performance", F.col("metric"), "drop_vs_reference", "metric_drop", "status"))
+
+    return reduce(DataFrame.union, concurrently(monthly.sparkSession, rates, distributions, performance))
+
+
 def status_counts(checks: DataFrame) -> DataFrame:
     """Per month: its overall status and how many checks have each status."""
     counts = (F.count_if(F.col("status") == status).alias(status) for status in STATUSES)

@@ -176,9 +176,14 @@ def hash_split(rows: DataFrame, plan: SplitPlan = DEFAULT_PLAN) -> DataFrame:
 
     Sizes are only roughly as planned, but there is no shuffle, and new data never moves a customer.
     """
+    return rows.where(F.col(ID).isNotNull()).withColumn("split", split_of_id(plan))
+
+
+def split_of_id(plan: SplitPlan = DEFAULT_PLAN) -> Column:
+    """The split of `hash_split`; null without an id."""
     draw = leading_bits(draw_key(plan.seed)) / 2**32
     split = F.when(draw < float(plan.test), TEST).when(draw < float(plan.test + plan.validation), VALIDATION)
-    return rows.where(F.col(ID).isNotNull()).withColumn("split", split.otherwise(TRAIN))
+    return split.when(draw.isNotNull(), TRAIN)
 
 
 def summarize(customers: DataFrame) -> DataFrame:

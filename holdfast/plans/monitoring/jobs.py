@@ -1,4 +1,4 @@
-"""Drift of `subscriber_months` and performance of the scores in `score_history`."""
+"""Drift of `subscriber_months` and performance of its scores: those in `score_history`, or a release's own."""
 
 from __future__ import annotations
 
@@ -7,9 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.contract import ID
+from holdfast.contract import ID, TARGET
+from holdfast.functions.labels import churn_class
+from holdfast.models import release
+from holdfast.models.datasets import Splits
+from holdfast.models.registry import Registry
 from holdfast.operators import drift, metrics, monitoring, outcomes
 from holdfast.operators.outcomes import LIVE_MODEL, MONTH
+from holdfast.operators.scoring import ModelUnavailable, predictions
 from holdfast.operators.splitting import TRAIN, only
 from holdfast.parallel import concurrently, map_concurrently
 from holdfast.plans.inputs import monthly_features, split_features, subscriber_features
@@ -19,6 +24,7 @@ from holdfast.sources.tables import read_table, table_path
 from holdfast.sources.warehouse import Warehouse
 
 MODEL_MONTH = ["model_name", MONTH]
+RELEASE_SCORES = "release_predictions"
 
 
 def _scores_and_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -128,6 +134,53 @@ def monitor_batches(
     return checks
 
 
+def monitor_release(
+    spark: SparkSession, data_dir: str, out: str | None = None, selection_no: int | None = None
+) -> DataFrame:
+    """Score the monthly batches with the model last released, and check them against what it was released with.
+
+    These are its train rows, its predictions for the deployment batch (`subscribers`, unless it was retrained), and
+    the test metrics in its selection record, or in that numbered `selection_no`. A warehouse without a release first
+    gets the default logistic model. Returns the model's checks; `release_monitoring` has them with the feature and
+    target checks and each month's worst status. An alert retrains nothing.
+    """
+    warehouse = Warehouse(spark, out)
+    if not warehouse.exists(release.SELECTIONS):
+        release.ensure_champion(warehouse, Splits(split_features(spark, data_dir)))
+    records = {record.selection_no: record for record in release.selections(warehouse)}
+    if selection_no not in (None, *records):
+        raise ModelUnavailable(f"There is no selection {selection_no}; the selections are {list(records)}")
+    live, test = records[max(records)], records[selection_no or max(records)].test
+    accepted = {metric: test[metric] for metric in drift.ACCEPTED_METRICS if test[metric] is not None}
+    model, months = Registry(warehouse).load_production(live.model_family), monthly_features(spark, data_dir)
+    reference, deployment = release.reference_tables(live)
+
+    def score_deployment() -> DataFrame:
+        if warehouse.exists(deployment):
+            return warehouse.read(deployment)
+        population = subscriber_features(spark, data_dir)
+        return release.keep_deployment(warehouse, live, predictions(model.score(population)), digest(population))
+
+    scored = model.score(months).select(ID, MONTH, TARGET, "churn_prob", churn_class())
+    *scores, current = concurrently(
+        spark, score_deployment, lambda: warehouse.publish(RELEASE_SCORES, scored, traced=True), lambda: digest(months)
+    )
+    release.log_predictions(warehouse, live, RELEASE_SCORES, current)
+    checks = monitoring.report(warehouse.read(reference), months, lambda: monitoring.release_checks(*scores, accepted))
+    report = warehouse.publish("release_monitoring", checks, traced=True)
+
+    tables = reference, deployment, RELEASE_SCORES
+    warehouse.log_lineage(
+        "monitor_release",
+        {"current": current} | {table: warehouse.digest(table) for table in tables},
+        {"release_monitoring": warehouse.digest("release_monitoring")},
+        sources={"current": table_path(data_dir, "subscriber_months")} | {t: warehouse.location(t) for t in tables},
+        accepted=accepted,
+    )
+    own = report.where(F.col("check_group").isin("predictions", "performance"))
+    return own.select(MONTH, "check_name", "n", "reference_value", "current_value", "measure", "status")
+
+
 def alert_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Escalate warnings that last two months, and flag the months in which automatic decisions must stop."""
     return monitoring.escalate(monitoring.monitor(*_monitored_inputs(spark, data_dir, data_dir, LIVE_MODEL)))

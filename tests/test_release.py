@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import Mock
 
 import pytest
 
 from holdfast.models import release
+from holdfast.models.datasets import Splits
 from holdfast.models.model import ChurnModel
 from holdfast.models.registry import Registry
 from holdfast.operators.scoring import LinearModel, ModelUnavailable
@@ -122,6 +124,22 @@ def test_a_better_challenger_is_adopted_and_can_be_reverted(spark, data_dir, war
         jobs.revert_adoption(spark, data_dir, warehouse.root)
 
 
+@pytest.mark.parametrize("step", ["_score_population", "_record_selection"])
+def test_an_adoption_that_was_stopped_after_the_promotion_is_completed(spark, data_dir, warehouse, step):
+    splits, population = Splits(split_features(spark, data_dir)), subscriber_features(spark, data_dir)
+    release.ensure_champion(warehouse, splits)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(release, step, Mock(side_effect=OSError("made-up outage")))
+        release.challenge(warehouse, splits, population, force=True)
+    assert Registry(warehouse).production("logistic").version_no == 2 and len(release.selections(warehouse)) == 1
+
+    sides = by_key(jobs.adopt_challenger(spark, data_dir, warehouse.root), "role")
+    assert sides["challenger"][4:7] == ("adopt", 2, True)
+    assert [(s.version_no, s.replaces) for s in release.selections(warehouse)] == [(1, None), (2, 1)]
+    assert {row.version_no for row in warehouse.read("predictions").collect()} == {2}
+    assert (warehouse.read("experiments").count(), warehouse.read(release.DECISIONS).count()) == (2, 1)
+
+
 def test_a_revert_can_be_rehearsed_in_a_new_warehouse(spark, data_dir, warehouse):
     reverted = jobs.revert_adoption(spark, data_dir, warehouse.root).collect()
     assert len(reverted) == 906 and {(row.version_no, row.archived_version) for row in reverted} == {(1, 2)}
@@ -165,3 +183,24 @@ def test_searches_follow_the_search_space_table(spark, data_dir, tmp_path):
         explored = jobs.explore_hyperparameters(spark, str(own)).collect()
     assert len(grid) == 9 and {("forest", "max_depth=2,trees=3"), ("boosted", "default")} <= set(grid)
     assert sorted(row.rank for row in explored) == list(range(1, 3 + 7 + 6 + 1))
+    assert all("rows=" in row.effective for row in explored)
+    with pytest.raises(ValueError, match="No number of random trials"):
+        jobs.explore_hyperparameters(spark, str(own), budgets={"logistic": 1})
+
+
+def test_the_candidates_reach_their_quality_bounds_at_full_size(spark, samples):
+    candidates = by_key(jobs.train_candidates(spark, str(samples / "sf0.01")), "model_family")
+    assert candidates.keys() == {"logistic", "forest", "boosted"}
+    for row in candidates.values():
+        assert row.train_rows > 4000 and row.tp + row.fp + row.fn + row.tn == row.validation_rows
+        assert row.auc_roc >= 0.75 and row.recall_pos >= 0.55
+        assert row.auc_pr > row.validation_positives / row.validation_rows
+
+
+def test_the_whole_grid_is_ranked(spark, samples):
+    ranked = jobs.grid_search(spark, str(samples / "sf0.01")).orderBy("rank").collect()
+    assert [row.rank for row in ranked] == list(range(1, 36)) and len({row[:2] for row in ranked}) == 35
+    assert ranked == sorted(ranked, key=lambda row: (-row.auc_pr, -row.recall_pos))
+    leaders = {row.model_family: row.rank for row in reversed(ranked)}
+    assert {row.model_family: row.rank for row in ranked if row.best_in_family} == leaders
+    assert min(row.auc_roc for row in ranked) >= 0.72
