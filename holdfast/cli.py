@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from holdfast.catalog import JOBS
 from holdfast.contract import SchemaError
 from holdfast.operators.quality import QualityGateError
 from holdfast.operators.scoring import ModelUnavailable
+from holdfast.plans.training.jobs import ApprovalRequired
 from holdfast.plans.workflow.stages import REBUILD, RESCORE, UnknownStage, run_stages
 from holdfast.session import build_session
 from holdfast.sources.files import load_deliveries
@@ -20,7 +23,16 @@ from holdfast.sources.tables import read_table
 from holdfast.sources.warehouse import MissingTable, Warehouse
 
 # Refusals that a message explains well enough, without a stack trace.
-EXPECTED_ERRORS = (MissingTable, ModelUnavailable, QualityGateError, SchemaError, UnknownStage)
+EXPECTED_ERRORS = (ApprovalRequired, MissingTable, ModelUnavailable, QualityGateError, SchemaError, UnknownStage)
+
+
+def _option(text: str) -> tuple[str, Any]:
+    """NAME=VALUE, where the value is JSON or else plain text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -37,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--out", metavar="DIR", help="the warehouse; the result is kept there as results/JOB")
     run.add_argument("--every", metavar="INTERVAL", help="keep a streaming job running, such as '1 minute'")
+    run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job's option")
 
     stages = commands.add_parser("stages", parents=[common], help="run the workflow, or some of its stages")
     stages.add_argument("names", nargs="*", metavar="STAGE", help=", ".join(stage.__name__ for stage in REBUILD))
@@ -54,7 +67,7 @@ def _takes(job: str, option: str) -> bool:
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     options = {name: getattr(arguments, name) for name in ("out", "every") if _takes(arguments.job, name)}
-    result = JOBS[arguments.job](spark, arguments.data, **options)
+    result = JOBS[arguments.job](spark, arguments.data, **options | dict(arguments.set))
     return Warehouse(spark, arguments.out).publish(f"results/{arguments.job}", result) if arguments.out else result
 
 
@@ -78,6 +91,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     if arguments.command == "run" and arguments.every and not _takes(arguments.job, "every"):
         parser.error(f"--every applies to streaming jobs, and {arguments.job} isn't one")
+    if arguments.command == "run" and (unknown := [n for n, _ in arguments.set if not _takes(arguments.job, n)]):
+        parser.error(f"{arguments.job} has no options {unknown}")
 
     command = {"run": _run_job, "stages": _run_stages, "load": _load}[arguments.command]
     try:

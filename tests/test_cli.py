@@ -28,3 +28,13 @@ def test_a_command_that_cannot_start_ends_with_a_message(spark, tables, warehous
     with pytest.raises(SystemExit) as stopped:
         main([*command, "--data", tables.path, "--out", warehouse.root])
     assert stopped.value.code == 1 and named in capsys.readouterr().err
+
+
+def test_options_reach_the_job(spark, tables, warehouse, capsys):
+    tables.add("subscribers", [subscriber()])
+    command = ["run", "predict_subscribers", "--data", tables.path, "--out", warehouse.root, "--set"]
+    main([*command, "threshold=0.0"])
+    assert warehouse.read("predictions").first().churn_class == "Yes"
+    with pytest.raises(SystemExit):
+        main([*command, "treshold=0"])
+    assert "has no options ['treshold']" in capsys.readouterr().err
