@@ -14,7 +14,7 @@ from holdfast.functions.numbers import percent, sum_where
 from holdfast.operators.cleaning import Cells
 from holdfast.operators.partitioning import SHARD, with_shard
 from holdfast.operators.quality import is_well_formed_id, mark_and_cause, unbilled_and_new, within_bounds
-from holdfast.sources.records import records_frame
+from holdfast.sources.records import names_frame, records_frame
 
 # HyperLogLog sketches of 2^14 buckets have a standard error below 1%.
 SKETCH_LOG_BUCKETS = 14
@@ -227,7 +227,7 @@ def estimate_cardinality(rows: DataFrame, fields: Sequence[str], by: str) -> Dat
         return F.struct(F.lit(name).alias("field_name"), F.count(value).alias("n"), sketch.alias("sketch"))
 
     value_count = F.sum("n")
-    return (
+    estimates = (
         with_shard(rows)
         .groupBy(by, SHARD)
         .agg(F.array(*map(summary, fields)).alias("fields"))
@@ -238,3 +238,5 @@ def estimate_cardinality(rows: DataFrame, fields: Sequence[str], by: str) -> Dat
             F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), value_count).alias("distinct_estimate"),
         )
     )
+    every_field = names_frame(rows.sparkSession, "field_name", fields)
+    return every_field.join(estimates, "field_name", "left").fillna(0, ["value_count", "distinct_estimate"])
