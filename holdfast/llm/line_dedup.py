@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.frames import attach
+from holdfast.llm.side_tables import side_table
 from holdfast.llm.words import WHITE_SPACE
 from holdfast.operators.partitioning import salted_join
 from holdfast.sources.storage import materialize
@@ -64,7 +65,7 @@ def remove_repeated_lines(
 
     place = F.struct("doc", "first")
     counted = windows.groupBy(*WINDOW_KEY).agg(F.min(place).alias("earliest"), F.count("*").alias("occurrences"))
-    repeated = materialize(counted.where("occurrences > 1").drop("occurrences"))
+    repeated = side_table(counted.where("occurrences > 1").drop("occurrences"))
     cuts = (
         salted_join(windows, repeated, WINDOW_KEY)
         .where(place != F.col("earliest"))
