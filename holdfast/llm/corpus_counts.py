@@ -31,6 +31,15 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, count).T).view("<i8").ravel()
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Unsigned 64-bit keys by their gaps, which are short wherever the keys ascend."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed).view(np.uint64))
+
+
 def records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
     """Large rows as dictionaries, one at a time."""
     return (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch)))
@@ -51,17 +60,16 @@ def with_corpus_counts(
             owner = (((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
             borders = run_offsets(owner)
             parts = [slice(start, stop) for start, stop in zip(borders, borders[1:])]
-            gaps = [pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts]
             yield pa.record_batch(
                 {
                     "block": np.full(len(parts), block["block"]),
                     "shard": owner[borders[:-1]],
-                    "gaps": pa.array(gaps, pa.binary()),
+                    "keys": pa.array([pack_keys(keys[part]) for part in parts], pa.binary()),
                     "counts": pa.array([pack(counts[part]) for part in parts], pa.binary()),
                 }
             )
 
-    sent = blocks.mapInArrow(requests, "block long, shard long, gaps binary, counts binary")
+    sent = blocks.mapInArrow(requests, "block long, shard long, keys binary, counts binary")
     answers = sent.groupBy("shard").applyInArrow(_answer, "block long, shard long, counts binary")
     gathered = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "counts"))).alias("parts"))
     return blocks.join(gathered.select("block", F.col("parts.counts").alias(name)).hint("merge"), "block", "left")
@@ -73,7 +81,7 @@ def totals(answers: list[bytes] | None, columns: int) -> np.ndarray:
 
 
 def _answer(requests: pa.Table) -> pa.Table:
-    keys = [np.cumsum(unpack(gaps)) for gaps in requests["gaps"].to_pylist()]
+    keys = [unpack_keys(part) for part in requests["keys"].to_pylist()]
     borders = offsets_of([len(part) for part in keys])
     slots = pa.array(np.concatenate(keys)).dictionary_encode().indices.to_numpy()
     counts = np.concatenate([unpack(part) for part in requests["counts"].to_pylist()]).reshape(len(slots), -1)

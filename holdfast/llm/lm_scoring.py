@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import mix, offsets_of, owners, row_sums
-from holdfast.llm.corpus_counts import Record, pack, records, totals, unpack, with_corpus_counts
+from holdfast.llm.corpus_counts import Record, pack, pack_keys, records, totals, unpack, unpack_keys, with_corpus_counts
 from holdfast.llm.frames import text_portions
 from holdfast.llm.words import word_hashes
 from holdfast.sources.storage import materialize
 
 BLOCK_FIELDS = (
-    "ids array<long>, in_target binary, lengths binary, words binary, tokens binary, n_words long, n_tokens long"
+    "ids array<long>, in_target binary, lengths binary, tokens binary, words binary, n_words long, n_tokens long"
 )
 SCORE_FIELDS = "id long, n_tokens long, target_loss double, background_loss double"
 
@@ -126,33 +126,41 @@ def cross_entropy_difference(
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per block of documents, with its distinct word hashes and its tokens as numbers of those."""
+    """A row per block of documents, with its distinct word hashes and its tokens as numbers of those.
+
+    Frequent words get the small numbers, which pack best.
+    """
     for batch in batches:
         for portion in text_portions(batch["text"], BLOCK_BYTES):
             docs = batch[portion]
             hashes, offsets = word_hashes(docs["text"])
-            words, tokens = np.unique(hashes, return_inverse=True)
+            words, tokens, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+            by_frequency = np.argsort(-counts, kind="stable")
             in_target = docs["in_target"].to_numpy(zero_copy_only=False)
-            arrays = {"in_target": in_target, "lengths": np.diff(offsets), "words": words, "tokens": tokens}
+            arrays = {"in_target": in_target, "lengths": np.diff(offsets), "tokens": np.argsort(by_frequency)[tokens]}
             packed = {name: [pack(numbers)] for name, numbers in arrays.items()}
+            packed["words"] = [pack_keys(words[by_frequency])]
             ids = pa.array([docs["id"].to_pylist()], pa.list_(pa.int64()))
             yield pa.record_batch({"ids": ids, **packed, "n_words": [len(words)], "n_tokens": [len(tokens)]})
 
 
 def _target_documents(block: Record) -> tuple[np.ndarray, np.ndarray]:
     """The block's words, and in how many of its target documents each occurs."""
-    words, doc = unpack(block["words"]).view(np.uint64), owners(offsets_of(unpack(block["lengths"])))
+    words, doc = unpack_keys(block["words"]), owners(offsets_of(unpack(block["lengths"])))
     uses = np.sort((doc * len(words) + unpack(block["tokens"]))[unpack(block["in_target"])[doc] == 1])
     distinct = uses[np.diff(uses, prepend=-1) != 0]
-    return words, np.bincount(distinct % max(len(words), 1), minlength=len(words))[:, None]
+    order = np.argsort(words)
+    return words[order], np.bincount(distinct % max(len(words), 1), minlength=len(words))[order, None]
 
 
 class _Ngrams:
     """The tokens of a block in the shared vocabulary, and the keys of the n-grams that predict them."""
 
     def __init__(self, block: Record, min_documents: int):
-        known = totals(block["word_totals"], 1)[:, 0] >= min_documents
-        symbols = np.concatenate([[BORDER, UNKNOWN], unpack(block["words"]).view(np.uint64)[known]])
+        words = unpack_keys(block["words"])
+        known = np.empty(len(words), bool)
+        known[np.argsort(words)] = totals(block["word_totals"], 1)[:, 0] >= min_documents
+        symbols = np.concatenate([[BORDER, UNKNOWN], words[known]])
         numbers, lengths = np.where(known, 1 + np.cumsum(known), 1), unpack(block["lengths"])
         self._tokens = np.insert(numbers[unpack(block["tokens"])], np.cumsum(lengths)[lengths > 0], 0)
         self._offsets = offsets_of(lengths + (lengths > 0))
