@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.llm.side_tables import side_table
 from holdfast.operators.partitioning import lookup_join
-from holdfast.sources.storage import materialize
 
 LINK_FIELDS = "id long, component long"
 
@@ -21,7 +21,7 @@ LINKS_IN_MEMORY = 1_000_000
 def with_originals(rows: DataFrame, fingerprint: Sequence[str]) -> DataFrame:
     """Add to stored rows the smallest `id` with the same fingerprint, as `original`, and the number of `copies`."""
     groups = rows.groupBy(*fingerprint).agg(F.min("id").alias("original"), F.count("*").alias("copies"))
-    found = lookup_join(rows, materialize(groups.where("copies > 1")), fingerprint, "left")
+    found = lookup_join(rows, side_table(groups.where("copies > 1")), fingerprint, "left")
     return found.withColumns({"original": F.coalesce("original", "id"), "copies": F.coalesce("copies", F.lit(1))})
 
 
@@ -35,9 +35,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     while True:
         dealt = links.mapInArrow(_contract, LINK_FIELDS).repartition("id")
-        links = materialize(dealt.sortWithinPartitions("id").mapInArrow(_contract, LINK_FIELDS))
+        links = side_table(dealt.sortWithinPartitions("id").mapInArrow(_contract, LINK_FIELDS))
         ends = links.selectExpr("stack(2, id, component, component, NULL) AS (component, below)")
-        unsettled = materialize(
+        unsettled = side_table(
             ends.groupBy("component")
             .agg(F.min("below").alias("lowest"), F.count("*").alias("degree"))
             .where("lowest IS NOT NULL AND degree > 1")

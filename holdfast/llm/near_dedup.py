@@ -16,6 +16,7 @@ from holdfast.llm.arrays import binary_matrix, binary_rows, mix, offsets_of, ran
 from holdfast.llm.components import LINK_FIELDS, connected_components, stars, with_originals
 from holdfast.llm.frames import text_portions
 from holdfast.llm.set_sketch import JointEstimate, sketch_sets
+from holdfast.llm.side_tables import side_table
 from holdfast.llm.tiles import ALONE, each_tile, map_tiles, tile_pairs, with_tiles
 from holdfast.llm.words import word_hashes
 from holdfast.operators.partitioning import lookup_join
@@ -66,7 +67,7 @@ def near_duplicate_groups(
     originals = traced.where("id = original").select("id", "n_shingles", "registers")
 
     def confirmed(seats: DataFrame) -> DataFrame:
-        seated_texts = lookup_join(texts, materialize(seats), ["id"])
+        seated_texts = lookup_join(texts, side_table(seats), ["id"])
         return map_tiles(seated_texts, lambda tiles: _confirm(tiles, similarity), LINK_FIELDS)
 
     members = _bucket_members(originals, similarity)
@@ -95,7 +96,7 @@ def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
         (F.col("n_shingles") + ROW_WEIGHT).alias("weight"),
     )
     buckets = banded.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("members"))
-    return materialize(lookup_join(banded, materialize(buckets.where("members > 1").drop("members")), ["bucket"]))
+    return materialize(lookup_join(banded, side_table(buckets.where("members > 1").drop("members")), ["bucket"]))
 
 
 def _chunks(weight: Column) -> Column:
@@ -106,8 +107,8 @@ def _seats_around_leaders(members: DataFrame) -> DataFrame:
     """Seat each document once, with the leader of most of its buckets and a chunk of that leader's followers."""
     votes = members.where("id <> leader").groupBy("id", "weight", "leader").count()
     choice = F.min(F.struct(-F.col("count"), "leader"))["leader"]
-    followers = materialize(votes.groupBy("id", "weight").agg(choice.alias("leader")))
-    leaders = materialize(followers.groupBy("leader").agg(_chunks(F.sum("weight")).alias("chunks")))
+    followers = side_table(votes.groupBy("id", "weight").agg(choice.alias("leader")))
+    leaders = side_table(followers.groupBy("leader").agg(_chunks(F.sum("weight")).alias("chunks")))
     following = lookup_join(followers, leaders, ["leader"]).select(
         "id", "leader", F.pmod(F.xxhash64("id"), "chunks").alias("chunk")
     )
@@ -120,7 +121,7 @@ def _seats_across_components(members: DataFrame, components: DataFrame) -> DataF
     """Tile the buckets that hold several components. A bucket's largest component isn't compared with itself."""
     labelled = lookup_join(members, components, ["id"], "left").withColumn("component", F.coalesce("component", "id"))
     parts = labelled.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
-    mixed = materialize(
+    mixed = side_table(
         parts.groupBy("bucket")
         .agg(
             F.max(F.struct("weight", "component"))["component"].alias("largest"),
