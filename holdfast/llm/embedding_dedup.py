@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.hashing import DEFAULT_SEED, fingerprint
-from holdfast.llm.arrays import binary_matrix, binary_rows, list_matrix, list_rows
+from holdfast.llm.arrays import binary_matrix, binary_rows, list_matrix, list_rows, run_offsets
 from holdfast.llm.binary_codes import Quantizer
 from holdfast.llm.components import connected_components, smallest_reachable, with_originals
+from holdfast.llm.side_tables import side_table
 from holdfast.llm.tiles import ALONE, LEFT, RIGHT, each_tile, map_tiles, with_tiles
 from holdfast.llm.vectors import is_finite
 from holdfast.operators.partitioning import lookup_join
@@ -65,11 +67,11 @@ def embedding_duplicate_groups(
     matcher = _Matcher(quantizer, plan_bands(count, 2 * quantizer.bits, threshold, miss_rate, seed), threshold, sigmas)
     coded = materialize(originals.mapInArrow(matcher.encode, CODE_FIELDS.format(**dict(originals.dtypes))))
     suspects = map_tiles(_tiled_codes(coded), matcher.screen, SEAT_FIELDS)
-    findings = materialize(map_tiles(suspects.join(coded.drop("keys"), "id"), matcher.confirm, FINDING_FIELDS))
+    findings = side_table(map_tiles(suspects.join(coded.drop("keys"), "id"), matcher.confirm, FINDING_FIELDS))
 
     links = findings.groupBy("id").agg(F.sum("links").alias("links"))
     linked = links.join(connected_components(findings.select("id", "component")), "id", "left")
-    by_original = materialize(linked.withColumnRenamed("id", "original"))
+    by_original = side_table(linked.withColumnRenamed("id", "original"))
     found = lookup_join(traced.drop("vector"), by_original, ["original"], "left")
     component = F.coalesce("component", "original", "id")
     return found.unionByName(vectors.where("vector IS NULL").select("id"), allowMissingColumns=True).select(
@@ -96,7 +98,7 @@ def plan_bands(rows: int, code_bits: int, threshold: float, miss_rate: float, se
 def _tiled_codes(coded: DataFrame) -> DataFrame:
     banded = coded.select("id", "code", "factors", F.posexplode("keys").alias("band", "key"))
     buckets = banded.groupBy("band", "key").agg(F.ceil(F.count("*") / CHUNK_ROWS).alias("chunks"))
-    sized = lookup_join(banded, materialize(buckets.where("chunks > 1")), ["band", "key"], "left")
+    sized = lookup_join(banded, side_table(buckets.where("chunks > 1")), ["band", "key"], "left")
     chunks = F.coalesce("chunks", F.lit(1))
     tiled = with_tiles(sized, F.struct("band", "key"), F.pmod(F.xxhash64("id"), chunks), chunks)
     return tiled.drop("key", "chunks")
@@ -129,8 +131,10 @@ class _Matcher:
         """Per tile and linked vector: how many vectors it links with there, and the smallest id that it reaches."""
         for tile in each_tile(tiles):
             left, right = self._undecided(tile)
-            vectors, norms = self._vectors(tile["vector"])
-            close = (vectors @ vectors.T)[left, right] / (norms[left] * norms[right]) >= self.threshold
+            (vectors, norms), products = self._vectors(tile["vector"]), np.empty(len(left))
+            for start, stop in pairwise(run_offsets(left)):
+                products[start:stop] = vectors[right[start:stop]] @ vectors[left[start]]
+            close = products / (norms[left] * norms[right]) >= self.threshold
             left, right = left[close], right[close]
             ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
             links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
