@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.hashing import DEFAULT_SEED, row_hash
 from holdfast.llm.frames import attach, unused_name
+from holdfast.llm.side_tables import side_table
 from holdfast.llm.words import WORD_PATTERN
 from holdfast.operators.ordered import MAX_SLICES, ROWS_PER_SLICE, SLICE, RunningTotals
 from holdfast.sources.records import collect_bounded, records_frame
-from holdfast.sources.storage import materialize
 
 Source = str | None
 Weights = Mapping[Source, float]
@@ -83,7 +83,7 @@ def mix_sources(
     identity = F.struct(F.col(id_col).alias("id"), row_hash([source, text]).alias("content"))
     size = F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     measured = docs.select(identity.alias("doc"), source.alias("source"), size.alias("size"))
-    packets = materialize(
+    packets = side_table(
         measured.groupBy("doc", "source", "size").agg(F.count("*").alias("rows"), F.sum("size").alias("words"))
     )
 
@@ -106,7 +106,7 @@ def mix_sources(
     fields = "name string, queue int, source_size long, target double, slices int"
     sources = F.broadcast(records_frame(docs.sparkSession, plans, fields))
     sized = packets.join(sources, F.col("source").eqNullSafe(F.col("name")))
-    return Mix(docs, identity, sized, materialize(_merge(materialize(_queues(sized, seed)), budget, slices)))
+    return Mix(docs, identity, sized, side_table(_merge(side_table(_queues(sized, seed)), budget, slices)))
 
 
 def share_out(budget: float, weights: Weights, sizes: Mapping[Source, int], max_epochs: float) -> dict[Source, float]:
