@@ -7,13 +7,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from holdfast.llm.arrays import list_matrix, ranges, run_offsets
 from holdfast.llm.vectors import is_finite, norm
-from holdfast.sources.records import collect_bounded, records_array
+from holdfast.sources.records import collect_bounded, records_array, records_frame
 from holdfast.sources.storage import materialize
 
 # The longest vector of a length class is at most this many times as long as the shortest.
@@ -27,6 +27,8 @@ COORDINATE_THRESHOLD, FOCUS = 0.85, 5
 # Bounds are loosened by this much, in cosines, so that rounding can't drop a tie.
 SLACK = 1e-6
 
+BLOCK_KEY = ["length_class", "part", "block"]
+
 
 def top_inner_products(
     queries: DataFrame,
@@ -60,8 +62,6 @@ def top_inner_products(
     if number == "long" and any(asked.longest * found.longest >= 2**63 for found in classes):
         raise OverflowError("The inner products may not fit in a long; pass the vectors as doubles")
     width = max(1, asked.width, *(found.width for found in classes))
-    block_rows = max(BLOCK_COMPONENTS // width, BUCKET_ROWS)
-
     longest = offered.orderBy(F.desc("norm"), "id").limit(BUCKET_ROWS + k).toArrow()
 
     def with_floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,24 +75,9 @@ def top_inner_products(
         return pa.Table.from_batches(found, pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": score}))
 
     unbounded = asking.withColumn("floor", F.lit(float("-inf")))
-    query_blocks = max(1, math.ceil(asked.rows / block_rows))
-    plans = records_array(
-        ({**found.asDict(), "parts": math.ceil(found.rows / block_rows)} for found in classes),
-        "length_class long, longest double, parts long",
-    )
-    reachable = F.filter(plans, lambda plan: F.col("norm") * plan.longest * (1 + SLACK) >= F.col("floor"))
-    visiting = (
-        unbounded.mapInArrow(with_floors, unbounded.schema)
-        .select("*", F.inline(reachable))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(query_blocks)))
-    )
-    own_plan = F.filter(plans, lambda plan: plan.length_class == F.col("length_class"))[0]
-    visited = offered.withColumn("part", F.pmod(F.xxhash64("id"), own_plan.parts)).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1).cast("long")))
-    )
-    keys = ["length_class", "part", "block"]
-    blocks = visiting.groupBy(*keys).cogroup(visited.groupBy(*keys))
+    bounded = materialize(unbounded.mapInArrow(with_floors, unbounded.schema))
+    visiting, visited = _in_blocks(bounded, asked.rows, offered, classes, max(BLOCK_COMPONENTS // width, BUCKET_ROWS))
+    blocks = visiting.groupBy(*BLOCK_KEY).cogroup(visited.groupBy(*BLOCK_KEY))
     best = blocks.applyInArrow(best_of_block, f"query_id long, id long, score {number}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return best.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score").where(F.col("rank") <= k)
@@ -105,6 +90,33 @@ def _measured(rows: DataFrame, id_col: str, vector_col: str, number: str) -> Dat
     return materialize(distinct.withColumn("norm", norm(F.col("vector"))))
 
 
+def _in_blocks(
+    queries: DataFrame, query_count: int, candidates: DataFrame, classes: list[Row], block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Copy both sides so that each `block` of queries meets each `part` of the length classes that they can use."""
+    plans = records_array(
+        ({**found.asDict(), "parts": math.ceil(found.rows / block_rows)} for found in classes),
+        "length_class long, longest double, parts long",
+    )
+    blocks = F.lit(max(1, math.ceil(query_count / block_rows))).cast("long")
+    reachable = F.filter(plans, lambda plan: F.col("norm") * plan.longest * (1 + SLACK) >= F.col("floor"))
+    visits = queries.select("*", F.inline(reachable))
+    visited = (row.asDict() for row in collect_bounded(visits.select("length_class", "parts").distinct(), "classes"))
+    visited_classes = F.broadcast(records_frame(queries.sparkSession, visited, "length_class long, parts long"))
+
+    def one_of(count: Column) -> Column:
+        return F.pmod(F.xxhash64("id"), count)
+
+    def each_of(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
+
+    wanted = candidates.join(visited_classes, "length_class")
+    return (
+        visits.withColumn("block", one_of(blocks)).withColumn("part", each_of(F.col("parts"))),
+        wanted.withColumn("part", one_of(F.col("parts"))).withColumn("block", each_of(blocks)),
+    )
+
+
 def _searches(queries: pa.Table, candidates: pa.Table, k: int, width: int, exclude_own_id: bool) -> Iterator[_Search]:
     """Take the queries, a few at a time, through the candidates' buckets in order of falling length."""
     by_length = candidates.sort_by([("norm", "descending"), ("id", "ascending")]).combine_chunks()
