@@ -26,6 +26,7 @@ NEUTRAL_TOKENS = 30
 # The G statistic from which a feature counts as a cue for a category: p < 0.001.
 MIN_EVIDENCE = 10.83
 L1, L2 = 0.02, 0.0005
+SAMPLE_FILES = 12
 
 _SPACE, _LETTER, _DIGIT, _SYMBOL = range(4)
 _BYTE_KINDS = bytes(
@@ -102,7 +103,8 @@ def fit_chain(
     examples = texts.join(F.broadcast(chosen), "id").groupBy("id", "marks").agg(F.max("text").alias("text"))
 
     # Copies of a text share a fold, or each would give away the other's label.
-    with materialized(examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds)))) as sample:
+    folded = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds)))
+    with materialized(folded.repartition(SAMPLE_FILES)) as sample:
         selected = _select_cues(sample, len(categories), folds, max_cues)
         cues = np.unique(selected["feature"].to_numpy())
         found, fold_of, known = _training_matrix(sample, cues, len(categories))
