@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.contract import COLUMNS
 from holdfast.sources.digests import Digest, digests_by
+from holdfast.sources.records import records_frame
 from holdfast.sources.storage import FileSystem
 from holdfast.sources.tables import read_table, table_path
 
@@ -58,9 +59,13 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modificationTime").alias("declared_at"),
     )
     modified = F.coalesce("modificationTime", "declared_at").cast("timestamp_ntz")
-    # Spark doesn't list files of zero bytes, so these are known by their checksum files alone.
+    # Spark's reader passes over files of zero bytes.
+    listed = FileSystem(spark, folder).empty_files(folder)
+    empty = ({"path": path, "millis": millis} for path, millis in listed if path.endswith(".csv"))
+    unread = records_frame(spark, empty, "path string, millis long")
     return (
         files("*.csv")
+        .unionByName(unread.select("path", F.timestamp_millis("millis").alias("modificationTime")), True)
         .join(checksums, "path", "full")
         .select(
             F.xxhash64("path", "content", "declared_sha256").alias("file_id"),

@@ -53,6 +53,13 @@ class FileSystem:
     def glob(self, pattern: str) -> list[str]:
         return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or []]
 
+    def empty_files(self, folder: str) -> Iterator[tuple[str, int]]:
+        """The path and the time of change, in milliseconds, of each file of zero bytes under a folder."""
+        files = self._fs.listFiles(self._path(folder), True)
+        while files.hasNext():
+            if (status := files.next()).getLen() == 0:
+                yield status.getPath().toString(), status.getModificationTime()
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -81,10 +81,12 @@ def test_files_in_a_folder_are_loaded_once_with_their_checksums(spark, tables, t
     (inbox / "north.csv.sha256").write_text(f"{hashlib.sha256(GOOD.encode()).hexdigest()}  north.csv\n")
     load_deliveries(spark, str(inbox), tables.path)
     (inbox / "south.csv").write_bytes(GOOD.encode())
+    (inbox / "east.csv").touch()
     (inbox / "west.csv").touch()
     (inbox / "west.csv.sha256").write_text(hashlib.sha256().hexdigest())
     load_deliveries(spark, str(inbox), tables.path)
     assert sorted(gate_extracts(spark, tables.path).drop("file_id").collect()) == [
+        (False, 0, ["R1"], "REJECTED"),
         (False, 2, [], "REJECTED"),
         (True, 0, ["R1"], "REJECTED"),
         (True, 2, [], "APPROVED"),
