@@ -7,16 +7,22 @@ block, a message holds many keys in a few bytes each, and no key travels back.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import offsets_of, run_offsets
 
-Record = dict[str, object]
+# Distinct keys with their shards, in order of shard, and a row of counts for each: (shards, keys, counts).
+Request = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+MESSAGE_FIELDS = "block long, shard long, keys binary, counts binary"
+# A shard adds up about this many of the blocks' counts.
+SHARD_KEYS = 1_000_000
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -32,60 +38,64 @@ def unpack(packed: bytes) -> np.ndarray:
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
-    """Unsigned 64-bit keys by their gaps, which are short wherever the keys ascend."""
-    return pack(np.diff(keys, prepend=np.uint64(0)))
+    """Keys by the bits in which each differs from the one before, which are few wherever the keys ascend."""
+    keys = keys.astype(np.uint64)
+    return pack(keys ^ np.insert(keys, 0, 0)[:-1])
 
 
 def unpack_keys(packed: bytes) -> np.ndarray:
-    return np.cumsum(unpack(packed).view(np.uint64))
+    return np.bitwise_xor.accumulate(unpack(packed).view(np.uint64))
+
+
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The owners of unsigned 64-bit hashes. Sorted hashes have sorted owners."""
+    return (((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.min_scalar_type(shards))
+
+
+def messages(block: int, request: Request) -> pa.RecordBatch:
+    """A block's request as one row of MESSAGE_FIELDS per shard."""
+    shards, keys, counts = request
+    borders = run_offsets(shards)
+    parts = [slice(start, stop) for start, stop in zip(borders, borders[1:])]
+    return pa.record_batch(
+        {
+            "block": np.full(len(parts), block),
+            "shard": shards[borders[:-1]].astype(np.int64),
+            "keys": pa.array([pack_keys(keys[part]) for part in parts], pa.binary()),
+            "counts": pa.array([pack(counts[part]) for part in parts], pa.binary()),
+        }
+    )
 
 
-def records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
-    """Large rows as dictionaries, one at a time."""
-    return (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch)))
+def shard_count(spark: SparkSession, keys: float) -> int:
+    """Enough shards for so many requested keys, and for every shuffle partition to get some."""
+    return max(math.ceil(keys / SHARD_KEYS), 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def with_corpus_counts(
-    blocks: DataFrame, name: str, count: Callable[[Record], tuple[np.ndarray, np.ndarray]], shards: int
+def corpus_counts(
+    sent: DataFrame, name: str, reply: Callable[[np.ndarray, int], np.ndarray] = lambda totals, shard: totals
 ) -> DataFrame:
-    """Add a column from which `totals` reads the sums, over all blocks, of the counts of each block's keys.
+    """Per `block` that has sent messages, a column from which `replies` reads the sums of all counts of its keys.
 
-    `blocks` has a unique long `block`. For one of its rows, `count` returns sorted distinct keys, which must be
-    evenly spread unsigned 64-bit integers, and a matrix with a row of counts for each.
+    `reply` may turn the sums of all of a shard's keys into something else to send back.
     """
 
-    def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in records(batches):
-            keys, counts = count(block)
-            owner = (((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
-            borders = run_offsets(owner)
-            parts = [slice(start, stop) for start, stop in zip(borders, borders[1:])]
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(parts), block["block"]),
-                    "shard": owner[borders[:-1]],
-                    "keys": pa.array([pack_keys(keys[part]) for part in parts], pa.binary()),
-                    "counts": pa.array([pack(counts[part]) for part in parts], pa.binary()),
-                }
-            )
-
-    sent = blocks.mapInArrow(requests, "block long, shard long, keys binary, counts binary")
-    answers = sent.groupBy("shard").applyInArrow(_answer, "block long, shard long, counts binary")
-    gathered = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "counts"))).alias("parts"))
-    return blocks.join(gathered.select("block", F.col("parts.counts").alias(name)).hint("merge"), "block", "left")
-
-
-def totals(answers: list[bytes] | None, columns: int) -> np.ndarray:
-    """A row of corpus-wide counts for each of the block's keys."""
-    return np.concatenate([np.empty(0, np.int64), *map(unpack, answers or [])]).reshape(-1, columns)
-
-
-def _answer(requests: pa.Table) -> pa.Table:
-    keys = [unpack_keys(part) for part in requests["keys"].to_pylist()]
-    borders = offsets_of([len(part) for part in keys])
-    slots = pa.array(np.concatenate(keys)).dictionary_encode().indices.to_numpy()
-    counts = np.concatenate([unpack(part) for part in requests["counts"].to_pylist()]).reshape(len(slots), -1)
-    for column in counts.T:
-        column[:] = np.bincount(slots, column)[slots]
-    answers = [pack(counts[start:stop]) for start, stop in zip(borders, borders[1:])]
-    return requests.select(["block", "shard"]).append_column("counts", pa.array(answers, pa.binary()))
+    def answer(received: pa.Table) -> pa.Table:
+        keys = [unpack_keys(part) for part in received["keys"].to_pylist()]
+        borders = offsets_of([len(part) for part in keys])
+        slots = np.unique(np.concatenate(keys), return_inverse=True)[1]
+        counts = replies(received["counts"].to_pylist()).reshape(len(slots), -1)
+        totals = np.column_stack([np.bincount(slots, column).astype(np.int64) for column in counts.T])
+        found = reply(totals, received["shard"][0].as_py())
+        answers = [pack(found[slots[start:stop]]) for start, stop in zip(borders, borders[1:])]
+        return received.select(["block", "shard"]).append_column("reply", pa.array(answers, pa.binary()))
+
+    answered = sent.groupBy("shard").applyInArrow(answer, "block long, shard long, reply binary")
+    in_order = F.sort_array(F.collect_list(F.struct("shard", "reply")))["reply"]
+    # The optimizer can't see that these rows are large, and might broadcast them.
+    return answered.groupBy("block").agg(in_order.alias(name)).hint("merge")
+
+
+def replies(parts: list[bytes] | None) -> np.ndarray:
+    """What the shards sent back for a block's keys, in the order of its request."""
+    return np.concatenate([np.empty(0, np.int64), *map(unpack, parts or [])])

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -11,22 +11,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import mix, offsets_of, owners, row_sums
-from holdfast.llm.corpus_counts import Record, pack, pack_keys, records, totals, unpack, unpack_keys, with_corpus_counts
+from holdfast.llm.corpus_counts import (
+    MESSAGE_FIELDS,
+    Request,
+    corpus_counts,
+    messages,
+    pack,
+    pack_keys,
+    replies,
+    shard_count,
+    shard_of,
+    unpack,
+    unpack_keys,
+)
 from holdfast.llm.frames import text_portions
 from holdfast.llm.words import word_hashes
 from holdfast.sources.storage import materialize
 
+Record = dict[str, Any]
+
 BLOCK_FIELDS = (
-    "ids array<long>, in_target binary, lengths binary, tokens binary, words binary, n_words long, n_tokens long"
+    "ids array<long>, in_target binary, lengths binary, tokens binary, words binary, by_frequency binary,"
+    " n_words long, n_tokens long"
 )
 SCORE_FIELDS = "id long, n_tokens long, target_loss double, background_loss double"
 
-# Documents are counted in blocks of this much text, and a shard adds up about this many of the blocks' counts.
+# Documents are counted in blocks of this much text.
 BLOCK_BYTES = 4 * 1024**2
-SHARD_KEYS = 1_000_000
 
-# Symbols beside the words: the start and end of a document, and any word outside the vocabulary.
-BORDER, UNKNOWN = np.uint64(0), np.uint64(1)
+# The numbers before those of the vocabulary: for no symbol, the start and end of a text, and any other word.
+NOTHING, BORDER, UNKNOWN, FIRST_WORD = range(4)
+# An n-gram's key is the number of its context, shifted by so many bits, plus that of its word.
+NUMBER_BITS = 32
 
 # The default result as DuckDB SQL, with the documents that `labels` calls good and not toxic as the target.
 CROSS_ENTROPY_DIFFERENCE_SQL = r"""
@@ -100,23 +116,25 @@ def cross_entropy_difference(
     )
     blocks = materialize(named.mapInArrow(_blocks, BLOCK_FIELDS).withColumn("block", F.monotonically_increasing_id()))
     words, tokens = (total or 1 for total in blocks.agg(F.sum("n_words"), F.sum("n_tokens")).first())
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    word_shards, ngram_shards = (shard_count(docs.sparkSession, keys) for keys in (words, tokens))
 
-    def shards(keys: int) -> int:
-        return max(math.ceil(keys / SHARD_KEYS), 2 * tasks)
-
-    def count_ngrams(block: Record) -> tuple[np.ndarray, np.ndarray]:
-        return _Ngrams(block, min_documents).counts()
+    def number_words(documents: np.ndarray, shard: int) -> np.ndarray:
+        known = documents[:, 0] >= min_documents
+        numbers = np.where(known, FIRST_WORD + shard + word_shards * (np.cumsum(known) - 1), UNKNOWN)
+        if numbers.max() >> NUMBER_BITS:
+            raise OverflowError(f"The vocabulary exceeds 2^{NUMBER_BITS} words; raise min_documents")
+        return numbers
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in records(batches):
-            losses = _Ngrams(block, min_documents).losses(totals(block["ngram_totals"], 2), bigram_weight)
+        for block in _records(batches):
+            losses = _Ngrams(block, ngram_shards).losses(replies(block["counts"]).reshape(-1, 2), bigram_weight)
             yield pa.record_batch({"id": pa.array(block["ids"], pa.int64()), **losses})
 
-    with_vocabulary = with_corpus_counts(blocks, "word_totals", _target_documents, shards(words))
-    with_models = with_corpus_counts(with_vocabulary, "ngram_totals", count_ngrams, shards(tokens))
+    word_requests = _sent(blocks, lambda block: _target_documents(block, word_shards))
+    numbered = blocks.drop("words").join(corpus_counts(word_requests, "numbers", number_words), "block", "left")
+    models = corpus_counts(_sent(numbered, lambda block: _Ngrams(block, ngram_shards).request()), "counts")
     target, background = (F.try_divide(f"{model}_loss", "n_tokens") for model in ("target", "background"))
-    return with_models.mapInArrow(score, SCORE_FIELDS).select(
+    return numbered.join(models, "block", "left").mapInArrow(score, SCORE_FIELDS).select(
         F.col("id").alias(id_col),
         "n_tokens",
         target.alias("target_entropy"),
@@ -125,11 +143,20 @@ def cross_entropy_difference(
     )
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per block of documents, with its distinct word hashes and its tokens as numbers of those.
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+    """Large rows as dictionaries, one at a time."""
+    return (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch)))
 
-    Frequent words get the small numbers, which pack best.
-    """
+
+def _sent(blocks: DataFrame, request: Callable[[Record], Request]) -> DataFrame:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (messages(block["block"], request(block)) for block in _records(batches))
+
+    return blocks.mapInArrow(send, MESSAGE_FIELDS)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per block of documents, with its sorted word hashes, and its tokens as their ranks by frequency."""
     for batch in batches:
         for portion in text_portions(batch["text"], BLOCK_BYTES):
             docs = batch[portion]
@@ -139,52 +166,55 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             in_target = docs["in_target"].to_numpy(zero_copy_only=False)
             arrays = {"in_target": in_target, "lengths": np.diff(offsets), "tokens": np.argsort(by_frequency)[tokens]}
             packed = {name: [pack(numbers)] for name, numbers in arrays.items()}
-            packed["words"] = [pack_keys(words[by_frequency])]
+            packed |= {"words": [pack_keys(words)], "by_frequency": [pack_keys(by_frequency)]}
             ids = pa.array([docs["id"].to_pylist()], pa.list_(pa.int64()))
             yield pa.record_batch({"ids": ids, **packed, "n_words": [len(words)], "n_tokens": [len(tokens)]})
 
 
-def _target_documents(block: Record) -> tuple[np.ndarray, np.ndarray]:
+def _word_places(block: Record) -> np.ndarray:
+    """Each token's place among the block's sorted words."""
+    return unpack_keys(block["by_frequency"]).view(np.int64)[unpack(block["tokens"])]
+
+
+def _target_documents(block: Record, shards: int) -> Request:
     """The block's words, and in how many of its target documents each occurs."""
     words, doc = unpack_keys(block["words"]), owners(offsets_of(unpack(block["lengths"])))
-    uses = np.sort((doc * len(words) + unpack(block["tokens"]))[unpack(block["in_target"])[doc] == 1])
+    uses = np.sort((doc * len(words) + _word_places(block))[unpack(block["in_target"])[doc] == 1])
     distinct = uses[np.diff(uses, prepend=-1) != 0]
-    order = np.argsort(words)
-    return words[order], np.bincount(distinct % max(len(words), 1), minlength=len(words))[order, None]
+    return shard_of(words, shards), words, np.bincount(distinct % max(len(words), 1), minlength=len(words))
 
 
 class _Ngrams:
     """The tokens of a block in the shared vocabulary, and the keys of the n-grams that predict them."""
 
-    def __init__(self, block: Record, min_documents: int):
-        words = unpack_keys(block["words"])
-        known = np.empty(len(words), bool)
-        known[np.argsort(words)] = totals(block["word_totals"], 1)[:, 0] >= min_documents
-        symbols = np.concatenate([[BORDER, UNKNOWN], words[known]])
-        numbers, lengths = np.where(known, 1 + np.cumsum(known), 1), unpack(block["lengths"])
-        self._tokens = np.insert(numbers[unpack(block["tokens"])], np.cumsum(lengths)[lengths > 0], 0)
-        self._offsets = offsets_of(lengths + (lengths > 0))
+    def __init__(self, block: Record, shards: int):
+        symbols, lengths = np.append(replies(block["numbers"]), BORDER).view(np.uint64), unpack(block["lengths"])
+        places = np.insert(_word_places(block), np.cumsum(lengths)[lengths > 0], len(symbols) - 1)
+        self._tokens, self._offsets = symbols[places], offsets_of(lengths + (lengths > 0))
         self._doc = owners(self._offsets)
         self._in_target = unpack(block["in_target"]).astype(bool)[self._doc]
 
         # Every document ends in a border, which is also the context of the next one's first word.
-        unigrams = mix(symbols)
-        bigrams = mix(mix(unigrams)[np.roll(self._tokens, 1)] + unigrams[self._tokens])
-        self._keys, slots = np.unique(np.concatenate([[np.uint64(0)], unigrams, bigrams]), return_inverse=True)
-        self._total_slot, self._bigram_slots = slots[0], slots[1 + len(symbols) :]
-        self._unigram_slots = slots[1 + self._tokens]
-
-    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        bigrams = (np.roll(self._tokens, 1) << np.uint64(NUMBER_BITS)) + self._tokens
+        self._keys, slots = np.unique(np.concatenate([[np.uint64(NOTHING)], symbols, bigrams]), return_inverse=True)
+        self._total_slot, self._unigram_slots = slots[0], slots[1 + places]
+        self._bigram_slots = slots[1 + len(symbols) :]
+        self._shards = shard_of(mix(self._keys), shards)
+        self._by_shard = np.argsort(self._shards, kind="stable")
+
+    def request(self) -> Request:
         """The keys, with their counts in the block's target documents and in all of them."""
         counts = np.zeros((len(self._keys), 2), np.int64)
         for model, counted in enumerate((self._in_target, slice(None))):
             for slots in (self._unigram_slots, self._bigram_slots):
                 counts[:, model] += np.bincount(slots[counted], minlength=len(counts))
             counts[self._total_slot, model] = len(self._tokens[counted])
-        return self._keys, counts
+        return self._shards[self._by_shard], self._keys[self._by_shard], counts[self._by_shard]
 
-    def losses(self, corpus: np.ndarray, bigram_weight: float) -> dict[str, np.ndarray]:
-        """Per document, its tokens and their summed losses in bits, given the corpus-wide counts of the keys."""
+    def losses(self, totals: np.ndarray, bigram_weight: float) -> dict[str, np.ndarray]:
+        """Per document, its tokens and their summed losses in bits, given the corpus-wide counts of its request."""
+        corpus = np.empty_like(totals)
+        corpus[self._by_shard] = totals
         own_unigrams, own_bigrams = self._own(self._unigram_slots), self._own(self._bigram_slots)
         lengths = np.diff(self._offsets)
         found = {"n_tokens": lengths}
@@ -192,7 +222,8 @@ class _Ngrams:
             single = counts[self._unigram_slots] - counted * own_unigrams
             pair = counts[self._bigram_slots] - counted * own_bigrams
             # Known words occur in other documents too; the two symbols get one count more so that they can't have none.
-            alone = (single + (self._tokens < 2)) / (counts[self._total_slot] - counted * lengths[self._doc] + 2)
+            everything = counts[self._total_slot] - counted * lengths[self._doc]
+            alone = (single + (self._tokens < FIRST_WORD)) / (everything + 2)
             context = np.roll(single, 1)
             context[self._offsets[:-1][lengths > 0]] = single[self._offsets[1:][lengths > 0] - 1]
             in_context = np.divide(pair, context, out=alone.copy(), where=context > 0)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.llm import lm_scoring
+from holdfast.llm import corpus_counts, lm_scoring
 from holdfast.llm.corpus_counts import pack, unpack
 from holdfast.llm.jobs import read_corpus, score_documents
 from holdfast.llm.lm_scoring import CROSS_ENTROPY_DIFFERENCE_SQL, cross_entropy_difference
@@ -30,7 +30,7 @@ def test_a_case_worked_by_hand(spark):
 
 def test_many_small_blocks_of_odd_texts_match_the_sql(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 2000)
-    monkeypatch.setattr(lm_scoring, "SHARD_KEYS", 2000)
+    monkeypatch.setattr(corpus_counts, "SHARD_KEYS", 2000)
     texts = [prose(doc % 250, doc % 50, 40 + 10 * (doc % 3)) for doc in range(300)]
     docs = documents(spark, [*texts, None, "", " \t", "É é É", "x" * 999, prose(1, 100_000, 9000)])
     labels = docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS quality", "0 AS toxic")
