@@ -43,15 +43,18 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# No character has such a number, and Python refuses to read the longest ones.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{99,};?")
 # Class names that describe an element's surroundings or topic, not the element.
 _INCIDENTAL_CLASS = re.compile(r"(?<!\S)(?:has|no|tag|category)[-_]\S*|(?<![a-z])with[-_]\S*")
 
 
 class Block(NamedTuple):
-    """A paragraph, heading or the like. `path` identifies its containers, up to the article if it is in one."""
+    """A paragraph, heading or the like. `path` identifies its `depth` containers, down to any declared article."""
 
     text: str
     path: int
+    depth: int
     declared: int
     is_title: bool
     is_menu: bool
@@ -61,6 +64,7 @@ class _Element(NamedTuple):
     tag: str = ""
     block_tag: str = ""
     path: int = 0
+    depth: int = 0
     declared: int = UNDECLARED
     in_link: bool = False
     in_form: bool = False
@@ -88,27 +92,28 @@ def _child(parent: _Element, tag: str, attribute_text: str) -> _Element:
     """An element, with what it inherits."""
     attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())}
     names = " ".join([attributes[name] for name in ("class", "id", "role") if name in attributes])
-    declared = parent.declared
-    if tag == "article" or attributes.get("itemprop") == "articlebody":
-        declared = IN_ARTICLE
-    elif tag == "main" or attributes.get("role") == "main":
-        declared = max(declared, IN_MAIN)
-
-    # An article inside another is, by the HTML standard, a comment on it.
-    is_furniture = parent.is_furniture or tag in FURNITURE_TAGS or (tag == "article" and parent.declared == IN_ARTICLE)
-    is_furniture |= "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    if (names or tag == "header") and tag not in ("html", "body", "main"):
-        words = {tag, *re.findall("[a-z]+", _INCIDENTAL_CLASS.sub("", names))}
-        heads_the_page = declared == UNDECLARED and words & HEADER_WORDS and not words & ARTICLE_WORDS
-        is_furniture |= bool(words & FURNITURE_WORDS or heads_the_page)
-
-    path = parent.path
+    is_main = tag == "main" or attributes.get("role") == "main"
+    is_article = tag == "article" or attributes.get("itemprop") == "articlebody"
+    declared = max(parent.declared, IN_MAIN * is_main, IN_ARTICLE * is_article)
+
+    # A wrapper may be named after the sidebar in it. An article inside another is, by the HTML standard, a comment.
+    is_furniture = (parent.is_furniture and not is_main) or (tag == "article" and parent.declared == IN_ARTICLE)
+    is_furniture |= tag in FURNITURE_TAGS or "hidden" in attributes
+    is_furniture |= "display:none" in attributes.get("style", "").replace(" ", "")
+    if (names or tag == "header") and not is_main and tag not in ("html", "body"):
+        words = set(re.findall("[a-z]+", _INCIDENTAL_CLASS.sub("", names)))
+        of_article = not words.isdisjoint(ARTICLE_WORDS)
+        is_furniture |= bool(words & FURNITURE_WORDS) and not (is_article and of_article)
+        is_furniture |= bool({tag, *words} & HEADER_WORDS) and declared == UNDECLARED and not of_article
+
+    path, depth = parent.path, parent.depth
     if tag in CONTAINER_TAGS and parent.declared < IN_ARTICLE:
-        path = zlib.crc32(f"{tag}.{attributes.get('class', '').partition(' ')[0]}".encode(), path)
+        path, depth = zlib.crc32(f"{tag}.{attributes.get('class', '').partition(' ')[0]}".encode(), path), depth + 1
     return _Element(
         tag,
         tag if tag in BLOCK_TAGS else parent.block_tag,
         path,
+        depth,
         declared,
         parent.in_link or (tag == "a" and "href" in attributes),
         # Some sites wrap the whole page in a form.
@@ -128,7 +133,7 @@ class _Reader:
     def add_text(self, text: str) -> None:
         element = self._stack[-1]
         if not (element.is_furniture or element.in_form):
-            self._parts.append(text := html.unescape(text))
+            self._parts.append(text := html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)))
             self._link_chars += element.in_link and len(text.strip())
             self._after_break &= text.isspace()
 
@@ -157,8 +162,8 @@ class _Reader:
         if not self._parts:
             return
         if text := " ".join("".join(self._parts).split()):
-            _, tag, path, declared, *_ = self._stack[-1]
+            _, tag, path, depth, declared, *_ = self._stack[-1]
             is_prose = tag == "h1" or (declared == IN_ARTICLE and tag in PROSE_TAGS)
             is_menu = 2 * self._link_chars > len(text) and not is_prose
-            self.blocks.append(Block(text, path, declared, tag == "h1", is_menu))
+            self.blocks.append(Block(text, path, depth, declared, tag == "h1", is_menu))
         self._parts, self._link_chars, self._after_break = [], 0, False

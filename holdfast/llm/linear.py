@@ -19,7 +19,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 def fit_logistic(
     inputs: Sequence[Input], labels: np.ndarray, row_weights: np.ndarray, l1: float, l2: float
 ) -> tuple[np.ndarray, float]:
-    """The inputs' weights and the intercept after EPOCHS rounds of coordinate descent on the penalized log loss.
+    """The inputs' weights and the intercept after EPOCHS sweeps of coordinate descent on the penalized log loss.
 
     Each step is Newton's, shortened so that it moves no row's log-odds by more than 2.
     """

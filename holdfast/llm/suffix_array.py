@@ -8,7 +8,7 @@ import numpy as np
 def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array, and how many tokens each suffix in it shares with the one before.
 
-    Both look at no more than about `depth` tokens of a suffix, so prefix doubling takes log2(depth) rounds even
+    Both look at no more than about `depth` tokens of a suffix, so prefix doubling takes log2(depth) sorts even
     when whole pages repeat. A longer repeat shows as a chain of overlapping ones.
     """
     count = len(tokens)
@@ -28,20 +28,26 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     return suffixes, shared
 
 
-def pages_sharing(tokens: np.ndarray, page_of: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For each token, the most pages that hold one long substring covering it; 1 if it is unique to its page.
+class LongSubstrings:
+    """The distinct long substrings of a token stream, each an interval of its suffix array.
 
-    `lengths` tells from how many tokens on the substring that starts at each position counts as long.
+    `lengths` tells how many tokens make the substring that starts at each position long. For each distinct one,
+    `starts` has a position at which it occurs, and `pages` the number of `counted` pages that hold it.
     """
-    depth, pages = int(lengths.max()), int(page_of.max()) + 1
-    suffixes, shared = sort_suffixes(tokens, depth)
-    interval = np.cumsum(shared < lengths[suffixes])
-    visits = np.sort(interval * pages + page_of[suffixes])
-    distinct_pages = np.bincount(visits[np.diff(visits, prepend=-1) != 0] // pages)
-
-    starting = np.empty(len(tokens), np.int32)
-    starting[suffixes] = distinct_pages[interval]
-    covering = starting.copy()
-    for step in range(1, depth):
-        np.maximum(covering[step:], (starting * (lengths > step))[:-step], out=covering[step:])
-    return covering
+
+    def __init__(self, tokens: np.ndarray, lengths: np.ndarray, page_of: np.ndarray, counted: np.ndarray):
+        self._lengths = lengths
+        suffixes, shared = sort_suffixes(tokens, int(lengths.max()))
+        opens = shared < lengths[suffixes]
+        self.starts, self._interval = suffixes[opens], np.empty(len(tokens), np.intp)
+        self._interval[suffixes] = np.cumsum(opens) - 1
+        visits = np.sort((self._interval * len(counted) + page_of)[counted[page_of]])
+        self.pages = np.bincount(visits[np.diff(visits, prepend=-1) != 0] // len(counted), minlength=len(self.starts))
+
+    def pages_sharing(self) -> np.ndarray:
+        """For each token, the most `pages` of a long substring that covers it, and at least 1."""
+        starting = self.pages[self._interval]
+        covering = np.maximum(starting, 1)
+        for step in range(1, self._lengths.max()):
+            np.maximum(covering[step:], (starting * (self._lengths > step))[:-step], out=covering[step:])
+        return covering
