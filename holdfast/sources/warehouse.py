@@ -274,12 +274,15 @@ class Warehouse:
         marker = self._marker(commits[-1])
         schema, key = StructType.fromJson(marker["schema"]), marker.get("key")
         columns = [f"`{name}`" for name in schema.names]
+        wanted = "true"
         if buckets is not None:
+            # Rows from before the table had a key have no bucket.
+            wanted = f"{BUCKET} IS NULL OR {BUCKET} IN ({', '.join(map(str, buckets or [-1]))})"
             schema.add(BUCKET, "integer")
 
         def read(folders: list[str]) -> DataFrame:
             rows = self.spark.read.load(folders, marker["format"], schema, **FORMAT_OPTIONS[marker["format"]])
-            return rows if buckets is None else rows.where(f"{BUCKET} IN ({', '.join(map(str, buckets or [-1]))})")
+            return rows.where(wanted)
 
         changes = [commit.folder for commit in commits if commit.kind == CHANGE]
         others = [commit.folder for commit in commits if commit.kind != CHANGE]

@@ -56,9 +56,10 @@ def test_a_hundred_batches_leave_few_folders_and_every_row(spark, warehouse, mon
     assert ids(warehouse.read("t")) == list(range(100)) and of_an_earlier_run.exists()
 
 
-def test_changes_replace_rows_by_key_also_after_merging(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize("first_key", [["id"], None])
+def test_changes_replace_rows_by_key_also_after_merging(spark, warehouse, monkeypatch, first_key):
     monkeypatch.setattr("holdfast.sources.warehouse.MAX_PARTS", 3)
-    warehouse.publish("t", spark.range(6).withColumn("step", F.lit(0)), key=["id"])
+    warehouse.publish("t", spark.range(6).withColumn("step", F.lit(0)), key=first_key)
     expected = dict.fromkeys(range(6), 0)
     for step, key in enumerate([1, 7, 8, 1, 7, 9, 2, 9, 1], start=1):
         row = spark.range(key, key + 1, 1, 1).withColumn("step", F.lit(step))
