@@ -68,7 +68,7 @@ def near_duplicate_groups(
 
     def confirmed(seats: DataFrame) -> DataFrame:
         seated_texts = lookup_join(texts, side_table(seats), ["id"])
-        return map_tiles(seated_texts, lambda tiles: _confirm(tiles, similarity), LINK_FIELDS)
+        return side_table(map_tiles(seated_texts, lambda tiles: _confirm(tiles, similarity), LINK_FIELDS))
 
     members = _bucket_members(originals, similarity)
     crowds = connected_components(confirmed(_seats_around_leaders(members)))
