@@ -2,7 +2,8 @@
 
 Each block sends its distinct keys, with its own counts, to the shards that own them. A shard adds up what all
 blocks sent, and answers each with the totals in the order of its request. So a frequent key travels once per
-block, a message holds many keys in a few bytes each, and no key travels back.
+block, a message holds many keys in a few bytes each, and no key travels back. Where blocks are very many, relays
+stand between them and each shard, so that not even the owner of the most frequent key hears from them all.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from holdfast.llm.arrays import offsets_of, run_offsets
 Request = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 MESSAGE_FIELDS = "block long, shard long, keys binary, counts binary"
+REPLY_FIELDS = "block long, shard long, reply binary"
 # A shard adds up about this many of the blocks' counts.
 SHARD_KEYS = 1_000_000
+BLOCKS_PER_RELAY = 50_000
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -73,24 +76,36 @@ def shard_count(spark: SparkSession, keys: float) -> int:
 
 
 def corpus_counts(
-    sent: DataFrame, name: str, reply: Callable[[np.ndarray, int], np.ndarray] = lambda totals, shard: totals
+    sent: DataFrame,
+    blocks: int,
+    name: str,
+    reply: Callable[[np.ndarray, int], np.ndarray] = lambda totals, shard: totals,
 ) -> DataFrame:
     """Per `block` that has sent messages, a column from which `replies` reads the sums of all counts of its keys.
 
-    `reply` may turn the sums of all of a shard's keys into something else to send back.
+    `blocks` is their number. `reply` may turn the sums of all of a shard's keys into something else to send back.
     """
 
     def answer(received: pa.Table) -> pa.Table:
-        keys = [unpack_keys(part) for part in received["keys"].to_pylist()]
-        borders = offsets_of([len(part) for part in keys])
-        slots = np.unique(np.concatenate(keys), return_inverse=True)[1]
-        counts = replies(received["counts"].to_pylist()).reshape(len(slots), -1)
-        totals = np.column_stack([np.bincount(slots, column).astype(np.int64) for column in counts.T])
-        found = reply(totals, received["shard"][0].as_py())
-        answers = [pack(found[slots[start:stop]]) for start, stop in zip(borders, borders[1:])]
-        return received.select(["block", "shard"]).append_column("reply", pa.array(answers, pa.binary()))
-
-    answered = sent.groupBy("shard").applyInArrow(answer, "block long, shard long, reply binary")
+        inbox = _Inbox(received)
+        return inbox.answers(reply(inbox.totals(), inbox.shard))
+
+    def forward(received: pa.Table) -> pa.Table:
+        inbox = _Inbox(received)
+        request = np.full(len(inbox.keys), inbox.shard), inbox.keys, inbox.totals()
+        return pa.Table.from_batches([messages(received["relay"][0].as_py(), request)])
+
+    def pass_back(received: pa.Table, answered: pa.Table) -> pa.Table:
+        inbox = _Inbox(received)
+        return inbox.answers(replies(answered["reply"].to_pylist()).reshape(len(inbox.keys), -1))
+
+    if blocks <= BLOCKS_PER_RELAY:
+        answered = sent.groupBy("shard").applyInArrow(answer, REPLY_FIELDS)
+    else:
+        relay = F.pmod(F.xxhash64("block"), F.lit(math.ceil(blocks / BLOCKS_PER_RELAY)))
+        relays = sent.withColumn("relay", relay).groupBy("shard", "relay")
+        for_relays = relays.applyInArrow(forward, MESSAGE_FIELDS).groupBy("shard").applyInArrow(answer, REPLY_FIELDS)
+        answered = relays.cogroup(for_relays.groupBy("shard", "block")).applyInArrow(pass_back, REPLY_FIELDS)
     in_order = F.sort_array(F.collect_list(F.struct("shard", "reply")))["reply"]
     # The optimizer can't see that these rows are large, and might broadcast them.
     return answered.groupBy("block").agg(in_order.alias(name)).hint("merge")
@@ -99,3 +114,21 @@ def corpus_counts(
 def replies(parts: list[bytes] | None) -> np.ndarray:
     """What the shards sent back for a block's keys, in the order of its request."""
     return np.concatenate([np.empty(0, np.int64), *map(unpack, parts or [])])
+
+
+class _Inbox:
+    """The messages for one shard, and their sorted distinct `keys`."""
+
+    def __init__(self, received: pa.Table):
+        self._received, self.shard = received, received["shard"][0].as_py()
+        keys = [unpack_keys(part) for part in received["keys"].to_pylist()]
+        self._borders = offsets_of([len(part) for part in keys])
+        self.keys, self._slots = np.unique(np.concatenate(keys), return_inverse=True)
+
+    def totals(self) -> np.ndarray:
+        counts = replies(self._received["counts"].to_pylist()).reshape(len(self._slots), -1)
+        return np.column_stack([np.bincount(self._slots, column).astype(np.int64) for column in counts.T])
+
+    def answers(self, by_key: np.ndarray) -> pa.Table:
+        packed = [pack(by_key[self._slots[start:stop]]) for start, stop in zip(self._borders, self._borders[1:])]
+        return self._received.select(["block", "shard"]).append_column("reply", pa.array(packed, pa.binary()))

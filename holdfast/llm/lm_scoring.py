@@ -115,7 +115,7 @@ def cross_entropy_difference(
         F.coalesce(in_target, F.lit(False)).alias("in_target"),
     )
     blocks = materialize(named.mapInArrow(_blocks, BLOCK_FIELDS).withColumn("block", F.monotonically_increasing_id()))
-    words, tokens = (total or 1 for total in blocks.agg(F.sum("n_words"), F.sum("n_tokens")).first())
+    count, words, tokens = blocks.agg(F.count("*"), F.sum("n_words"), F.sum("n_tokens")).fillna(0).first()
     word_shards, ngram_shards = (shard_count(docs.sparkSession, keys) for keys in (words, tokens))
 
     def number_words(documents: np.ndarray, shard: int) -> np.ndarray:
@@ -131,8 +131,9 @@ def cross_entropy_difference(
             yield pa.record_batch({"id": pa.array(block["ids"], pa.int64()), **losses})
 
     word_requests = _sent(blocks, lambda block: _target_documents(block, word_shards))
-    numbered = blocks.drop("words").join(corpus_counts(word_requests, "numbers", number_words), "block", "left")
-    models = corpus_counts(_sent(numbered, lambda block: _Ngrams(block, ngram_shards).request()), "counts")
+    vocabulary = corpus_counts(word_requests, count, "numbers", number_words)
+    numbered = blocks.drop("words").join(vocabulary, "block", "left")
+    models = corpus_counts(_sent(numbered, lambda block: _Ngrams(block, ngram_shards).request()), count, "counts")
     target, background = (F.try_divide(f"{model}_loss", "n_tokens") for model in ("target", "background"))
     return numbered.join(models, "block", "left").mapInArrow(score, SCORE_FIELDS).select(
         F.col("id").alias(id_col),

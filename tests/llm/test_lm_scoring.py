@@ -28,7 +28,9 @@ def test_a_case_worked_by_hand(spark):
     assert tuple(found) == pytest.approx((2, 2, target, background, target - background))
 
 
-def test_many_small_blocks_of_odd_texts_match_the_sql(spark, monkeypatch):
+@pytest.mark.parametrize("blocks_per_relay", [4, 1000])
+def test_many_small_blocks_of_odd_texts_match_the_sql(spark, monkeypatch, blocks_per_relay):
+    monkeypatch.setattr(corpus_counts, "BLOCKS_PER_RELAY", blocks_per_relay)
     monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 2000)
     monkeypatch.setattr(corpus_counts, "SHARD_KEYS", 2000)
     texts = [prose(doc % 250, doc % 50, 40 + 10 * (doc % 3)) for doc in range(300)]
