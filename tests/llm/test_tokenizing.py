@@ -65,6 +65,7 @@ def test_null_ids_and_an_empty_table(spark):
     model, lists = PieceModel.load(), table(spark, [(None,), ([None],)], "ids array<int>")
     assert [row[0] for row in lists.select(decoded(F.col("ids"), model)).collect()] == ["", ""]
     assert with_pieces(documents(spark, []), model).collect() == []
+    assert with_pieces(documents(spark, [None]), model, round_trip=True).first()[2:] == ([], [], [], "")
 
 
 def test_the_job_matches_the_library(spark, samples):
