@@ -16,11 +16,9 @@ from holdfast.llm.mixing import Mix, mix_sources
 from holdfast.llm.near_dedup import near_duplicate_groups
 from holdfast.llm.piece_model import PieceModel
 from holdfast.llm.search import top_inner_products
-from holdfast.llm.side_tables import side_table
 from holdfast.llm.tokenizing import with_pieces
 from holdfast.llm.toxicity import fit_chain, with_probabilities
 from holdfast.llm.vectors import is_finite
-from holdfast.operators.partitioning import lookup_join
 from holdfast.sources.tables import table_path
 
 # The mix: weights that the sources take in turn, its size against the corpus, and the most passes over a source.
@@ -82,9 +80,7 @@ def dedup_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how much more every document is like those labelled good than like the corpus; lower is better."""
     good = read_corpus(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1")
-    target = side_table(good.select("doc_id", F.lit(True).alias("is_good")).distinct())
-    docs = lookup_join(read_corpus(spark, data_dir, "documents").select("doc_id", "text"), target, ["doc_id"], "left")
-    return cross_entropy_difference(docs, F.col("is_good"))
+    return cross_entropy_difference(read_corpus(spark, data_dir, "documents"), good)
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import mix, offsets_of, owners, row_sums
@@ -25,14 +25,15 @@ from holdfast.llm.corpus_counts import (
     unpack_keys,
 )
 from holdfast.llm.frames import text_portions
+from holdfast.llm.side_tables import side_table
 from holdfast.llm.words import word_hashes
+from holdfast.operators.partitioning import salted_join
 from holdfast.sources.storage import materialize
 
 Record = dict[str, Any]
 
 BLOCK_FIELDS = (
-    "ids array<long>, in_target binary, lengths binary, tokens binary, words binary, by_frequency binary,"
-    " n_words long, n_tokens long"
+    "ids array<long>, lengths binary, tokens binary, words binary, by_frequency binary, n_words long, n_tokens long"
 )
 SCORE_FIELDS = "id long, n_tokens long, target_loss double, background_loss double"
 
@@ -88,7 +89,7 @@ FROM documents LEFT JOIN losses USING (doc_id) GROUP BY doc_id
 
 def cross_entropy_difference(
     docs: DataFrame,
-    in_target: Column,
+    target_ids: DataFrame,
     min_documents: int = 2,
     bigram_weight: float = 0.3,
     id_col: str = "doc_id",
@@ -97,23 +98,22 @@ def cross_entropy_difference(
     """Per row: its integer id, `n_tokens`, `target_entropy`, `background_entropy` and their difference, `score`.
 
     Entropies are in bits per token, so the lower the score, the more the text is like the target. The target model
-    counts the rows where `in_target` is true, and the background model all rows. Both know the lower-cased words of
-    at least `min_documents` target rows, and one token for all others. Both mix bigram and unigram frequencies by
+    counts the rows whose id is in `target_ids`, and the background model all rows. Both know the lower-cased words
+    of at least `min_documents` target rows, and one token for all others. Both mix bigram and unigram frequencies by
     the same fixed weights, so their different sizes don't change their smoothing. The end of a text is a token.
 
     A row is scored with its own counts left out of both models, or being in the target would decide its score.
-    Repeated rows are separate documents, and null ids are passed on. A text that is null or has no words gets 0
-    tokens and null scores. Without target rows, all words are unknown. Other columns are ignored.
+    Repeated rows are separate documents. Null ids are passed on and are never in the target; target ids may repeat
+    or be unknown. A text that is null or has no words gets 0 tokens and null scores. Without target rows, all words
+    are unknown. Other columns of both tables are ignored.
 
-    Every n-gram of every document is counted. The text is read once; later steps move packed token numbers.
+    Every n-gram of every document is counted. The text is read once and never shuffled, however large the target
+    is; later steps move ids and packed token numbers.
     """
     if min_documents < 2 or not 0 <= bigram_weight < 1:
         raise ValueError("A token could get probability 0 unless min_documents >= 2 and 0 <= bigram_weight < 1")
-    named = docs.select(
-        F.col(id_col).cast("long").alias("id"),
-        F.col(text_col).alias("text"),
-        F.coalesce(in_target, F.lit(False)).alias("in_target"),
-    )
+    doc_id = F.col(id_col).cast("long").alias("id")
+    named = docs.select(doc_id, F.col(text_col).alias("text"))
     blocks = materialize(named.mapInArrow(_blocks, BLOCK_FIELDS).withColumn("block", F.monotonically_increasing_id()))
     count, words, tokens = blocks.agg(F.count("*"), F.sum("n_words"), F.sum("n_tokens")).fillna(0).first()
     word_shards, ngram_shards = (shard_count(docs.sparkSession, keys) for keys in (words, tokens))
@@ -130,9 +130,11 @@ def cross_entropy_difference(
             losses = _Ngrams(block, ngram_shards).losses(replies(block["counts"]).reshape(-1, 2), bigram_weight)
             yield pa.record_batch({"id": pa.array(block["ids"], pa.int64()), **losses})
 
-    word_requests = _sent(blocks, lambda block: _target_documents(block, word_shards))
+    marked = blocks.join(_target_rows(blocks, target_ids.select(doc_id)).hint("merge"), "block", "left")
+    word_requests = _sent(marked, lambda block: _target_documents(block, word_shards))
     vocabulary = corpus_counts(word_requests, count, "numbers", number_words)
-    numbered = blocks.drop("words").join(vocabulary, "block", "left")
+    # All three passes take the same columns of the blocks, so that they share one shuffle of them.
+    numbered = marked.join(vocabulary, "block", "left")
     models = corpus_counts(_sent(numbered, lambda block: _Ngrams(block, ngram_shards).request()), count, "counts")
     target, background = (F.try_divide(f"{model}_loss", "n_tokens") for model in ("target", "background"))
     return numbered.join(models, "block", "left").mapInArrow(score, SCORE_FIELDS).select(
@@ -144,6 +146,13 @@ def cross_entropy_difference(
     )
 
 
+def _target_rows(blocks: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """Per `block` that has any, the row numbers of its target documents."""
+    rows = blocks.select("block", F.posexplode("ids").alias("row", "id"))
+    wanted = salted_join(rows, target_ids.distinct(), ["id"], "left_semi")
+    return side_table(wanted.groupBy("block").agg(F.collect_list("row").alias("target_rows")))
+
+
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
     """Large rows as dictionaries, one at a time."""
     return (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch)))
@@ -164,8 +173,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes, offsets = word_hashes(docs["text"])
             words, tokens, counts = np.unique(hashes, return_inverse=True, return_counts=True)
             by_frequency = np.argsort(-counts, kind="stable")
-            in_target = docs["in_target"].to_numpy(zero_copy_only=False)
-            arrays = {"in_target": in_target, "lengths": np.diff(offsets), "tokens": np.argsort(by_frequency)[tokens]}
+            arrays = {"lengths": np.diff(offsets), "tokens": np.argsort(by_frequency)[tokens]}
             packed = {name: [pack(numbers)] for name, numbers in arrays.items()}
             packed |= {"words": [pack_keys(words)], "by_frequency": [pack_keys(by_frequency)]}
             ids = pa.array([docs["id"].to_pylist()], pa.list_(pa.int64()))
@@ -177,10 +185,15 @@ def _word_places(block: Record) -> np.ndarray:
     return unpack_keys(block["by_frequency"]).view(np.int64)[unpack(block["tokens"])]
 
 
+def _in_target(block: Record) -> np.ndarray:
+    """Whether each of the block's documents belongs to the target."""
+    return np.isin(np.arange(len(block["ids"])), block["target_rows"] or [])
+
+
 def _target_documents(block: Record, shards: int) -> Request:
     """The block's words, and in how many of its target documents each occurs."""
     words, doc = unpack_keys(block["words"]), owners(offsets_of(unpack(block["lengths"])))
-    uses = np.sort((doc * len(words) + _word_places(block))[unpack(block["in_target"])[doc] == 1])
+    uses = np.sort((doc * len(words) + _word_places(block))[_in_target(block)[doc]])
     distinct = uses[np.diff(uses, prepend=-1) != 0]
     return shard_of(words, shards), words, np.bincount(distinct % max(len(words), 1), minlength=len(words))
 
@@ -193,7 +206,7 @@ class _Ngrams:
         places = np.insert(_word_places(block), np.cumsum(lengths)[lengths > 0], len(symbols) - 1)
         self._tokens, self._offsets = symbols[places], offsets_of(lengths + (lengths > 0))
         self._doc = owners(self._offsets)
-        self._in_target = unpack(block["in_target"]).astype(bool)[self._doc]
+        self._in_target = _in_target(block)[self._doc]
 
         # Every document ends in a border, which is also the context of the next one's first word.
         bigrams = (np.roll(self._tokens, 1) << np.uint64(NUMBER_BITS)) + self._tokens

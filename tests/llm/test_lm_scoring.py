@@ -4,7 +4,6 @@ from math import log2
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from holdfast.llm import corpus_counts, lm_scoring
 from holdfast.llm.corpus_counts import pack, unpack
@@ -20,7 +19,8 @@ def test_packed_numbers_come_back(numbers):
 
 
 def test_a_case_worked_by_hand(spark):
-    found = by_key(cross_entropy_difference(documents(spark, ["a", "A", "a", "b"]), F.col("doc_id") < 2), "doc_id")[2]
+    docs = documents(spark, ["a", "A", "a", "b"])
+    found = by_key(cross_entropy_difference(docs, docs.where("doc_id < 2")), "doc_id")[2]
     # The target has 'a' and the end twice each, and only ever 'a' first and the end after it.
     target = -(log2(0.3 + 0.7 * 2 / 6) + log2(0.3 + 0.7 * 3 / 6)) / 2
     # The background, without the scored row, also has the unknown 'b' and a third end.
@@ -37,26 +37,34 @@ def test_many_small_blocks_of_odd_texts_match_the_sql(spark, monkeypatch, blocks
     docs = documents(spark, [*texts, None, "", " \t", "É é É", "x" * 999, prose(1, 100_000, 9000)])
     labels = docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS quality", "0 AS toxic")
     with session_settings(spark, AS_ON_LARGE_DATA):
-        found = cross_entropy_difference(with_clashing_columns(docs, "score"), F.col("doc_id") % 3 == 0)
+        target = with_clashing_columns(labels.where("quality = 1"))
+        found = cross_entropy_difference(with_clashing_columns(docs, "score"), target)
         assert_same_rows(found, run_sql(CROSS_ENTROPY_DIFFERENCE_SQL, documents=docs, labels=labels))
 
 
 def test_unlabelled_texts_like_the_target_score_lowest(spark):
     docs = documents(spark, [prose(doc, 80, 30 if doc % 2 else 300) for doc in range(200)])
-    scored = cross_entropy_difference(docs, F.expr("doc_id < 100 AND doc_id % 2 = 1")).where("doc_id >= 100")
+    scored = cross_entropy_difference(docs, docs.where("doc_id < 100 AND doc_id % 2 = 1")).where("doc_id >= 100")
     assert [row.doc_id % 2 for row in scored.orderBy("score").collect()] == [1] * 50 + [0] * 50
 
 
 def test_null_ids_repeated_rows_and_no_target(spark):
     docs = table(spark, [(None, "a b"), (1, "a b"), (1, "a b"), (2, None)], "doc_id long, text string")
-    found = cross_entropy_difference(docs, F.lit(None)).orderBy("doc_id").collect()
+    found = cross_entropy_difference(docs, docs.limit(0)).orderBy("doc_id").collect()
     assert [(row.doc_id, row.n_tokens) for row in found] == [(None, 3), (1, 3), (1, 3), (2, 0)]
     assert found[0].score == found[1].score == found[2].score and found[3].score is None
 
 
+def test_null_repeated_and_unknown_target_ids_change_nothing(spark):
+    docs = table(spark, [(None, "b a"), (1, "a b"), (2, "a c"), *[(3, "b a")] * 600], "doc_id long, text string")
+    plain, odd = ([(doc,) for doc in ids] for ids in ([1, 3], [1, 1, 3, 3, None, 99]))
+    expected, found = (cross_entropy_difference(docs, table(spark, ids, "doc_id long")) for ids in (plain, odd))
+    assert_same_rows(found, expected.toArrow())
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_table_without_words(spark, texts):
-    found = cross_entropy_difference(documents(spark, texts), F.lit(True))
+    found = cross_entropy_difference(documents(spark, texts), documents(spark, texts))
     assert [row.score for row in found.collect()] == [None] * len(texts)
 
 
