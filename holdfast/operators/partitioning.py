@@ -23,15 +23,17 @@ SHARD = "_shard"
 SHARDS = 128
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", keys: DataFrame | None = None
+) -> DataFrame:
     """Join rows to a table with one row per key: by broadcast if it measures small, else with salting.
 
-    Measuring scans `lookup`, so pass a stored table rather than a costly plan.
+    Measuring scans `lookup`, so pass a stored table rather than a costly plan. `keys` is as in `salted_join`.
     """
     row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * len(lookup.columns)
     if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how)
+    return salted_join(facts, lookup, on, how, keys)
 
 
 def salted_join(
