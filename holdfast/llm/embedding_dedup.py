@@ -18,7 +18,7 @@ from holdfast.llm.binary_codes import Quantizer
 from holdfast.llm.components import connected_components, smallest_reachable, with_originals
 from holdfast.llm.side_tables import side_table
 from holdfast.llm.tiles import ALONE, LEFT, RIGHT, each_tile, map_tiles, with_tiles
-from holdfast.llm.vectors import is_finite
+from holdfast.llm.vectors import FINITE_VECTORS_SQL, is_finite
 from holdfast.operators.partitioning import lookup_join
 from holdfast.sources.storage import materialize
 
@@ -30,6 +30,22 @@ FINDING_FIELDS = "id long, links long, component long"
 BUCKET_ROWS = 512
 CHUNK_ROWS = 768
 
+# The default result as DuckDB SQL over the table `embeddings`, computing every cosine.
+EMBEDDING_GROUPS_SQL = f"""
+WITH RECURSIVE usable AS MATERIALIZED (FROM ({FINITE_VECTORS_SQL}) WHERE len([x FOR x IN vector IF x <> 0]) > 0),
+links AS MATERIALIZED (
+    SELECT ours.vec_id, theirs.vec_id AS other FROM usable ours JOIN usable theirs ON ours.vec_id <> theirs.vec_id
+    WHERE list_cosine_similarity(ours.vector, theirs.vector) >= 0.9
+),
+reached AS (
+    SELECT vec_id, vec_id AS origin FROM embeddings
+    UNION SELECT other, origin FROM reached JOIN links USING (vec_id) WHERE origin < other
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+    min(origin) AS component_id, vec_id = component_id AS kept
+FROM reached GROUP BY vec_id
+"""
+
 
 def embedding_duplicate_groups(
     embeddings: DataFrame,

@@ -30,6 +30,33 @@ SEAT = ["tile", "side", "band", "id", "component"]
 ROW_WEIGHT = 1_000
 CHUNK_WEIGHT = 500_000
 
+# The default result as DuckDB SQL over the table `documents`, comparing all sets that share a shingle.
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+),
+sets AS MATERIALIZED (
+    SELECT doc_id,
+        list_distinct([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS members
+    FROM split WHERE len(words) > 0
+),
+shingles AS (SELECT doc_id, len(members) AS size, unnest(members) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT ours.doc_id, theirs.doc_id AS other FROM shingles ours JOIN shingles theirs USING (shingle)
+    GROUP BY ours.doc_id, theirs.doc_id, ours.size, theirs.size
+    HAVING 100 * count(*) >= 75 * (ours.size + theirs.size - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS origin FROM documents
+    UNION SELECT other, origin FROM reached JOIN links USING (doc_id) WHERE origin < other
+)
+SELECT doc_id, coalesce(max(len(members)), 0) AS n_shingles, min(origin) AS component_id, doc_id = component_id AS kept
+FROM reached LEFT JOIN sets USING (doc_id) GROUP BY doc_id
+"""
+
 
 @dataclass(frozen=True)
 class Similarity:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from holdfast.llm.arrays import list_matrix, ranges, run_offsets
-from holdfast.llm.vectors import is_finite, norm
+from holdfast.llm.vectors import FINITE_VECTORS_SQL, is_finite, norm
 from holdfast.sources.records import collect_bounded, records_array, records_frame
 from holdfast.sources.storage import materialize
 
@@ -29,6 +29,17 @@ SLACK = 1e-6
 
 BLOCK_KEY = ["length_class", "part", "block"]
 
+# The result of the job `search_embeddings` as DuckDB SQL, computing every product.
+TOP_INNER_PRODUCTS_SQL = f"""
+WITH fixed AS MATERIALIZED (SELECT vec_id, [floor(1024 * x) FOR x IN vector] AS vector FROM ({FINITE_VECTORS_SQL})),
+scored AS (
+    SELECT asking.vec_id AS query_id, offered.vec_id, list_inner_product(asking.vector, offered.vector)::BIGINT AS score
+    FROM fixed asking JOIN fixed offered ON asking.vec_id <> offered.vec_id WHERE asking.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 10
+"""
+
 
 def top_inner_products(
     queries: DataFrame,

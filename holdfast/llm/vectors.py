@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The rows of `embeddings` that pass `is_finite`, as DuckDB SQL, with vectors of doubles padded to one length.
+FINITE_VECTORS_SQL = """
+SELECT vec_id, list_resize(embedding::DOUBLE[], max(len(embedding)) OVER (), 0) AS vector
+FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+"""
+
 
 def is_finite(vector: Column) -> Column:
     """Whether the vector is there and has no null, NaN or infinite component."""
