@@ -37,7 +37,8 @@ def _from_the_top(by: Sequence[str]) -> RunningTotals:
     return RunningTotals(by, "churn_prob", ["pos", "neg"], descending=True)
 
 
-def _ranked(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def ranked_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`score_counts` with their running totals from the highest probability down."""
     return _from_the_top(by).of(materialize(score_counts(scored, by)))
 
 
@@ -75,7 +76,7 @@ def _summarize(ranked: DataFrame, by: Sequence[str], threshold: float) -> DataFr
 
 def evaluate(scored: DataFrame, by: Sequence[str], threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """The exact METRICS of each group. `auc_roc` is null with one class, `auc_pr` without positives."""
-    return _summarize(_ranked(scored, by), by, threshold)
+    return _summarize(ranked_scores(scored, by), by, threshold)
 
 
 def evaluate_segments(scored: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -112,7 +113,7 @@ def group_size() -> Column:
 def threshold_curves(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every point of each group's precision-recall and ROC curves: one per distinct probability."""
     tp, fp = F.col("pos_so_far"), F.col("neg_so_far")
-    return _ranked(scored, by).select(
+    return ranked_scores(scored, by).select(
         *by,
         F.col("churn_prob").alias("threshold"),
         tp.alias("tp"),
@@ -150,7 +151,7 @@ def estimate_areas(
     close, loose = estimates.where("close").drop("close"), estimates.where(~F.col("close")).select(*by)
     if loose.isEmpty():
         return close
-    return close.union(_ranked(lookup_join(scored, loose, by, "left_semi"), by).groupBy(*by).agg(*totals))
+    return close.union(ranked_scores(lookup_join(scored, loose, by, "left_semi"), by).groupBy(*by).agg(*totals))
 
 
 def improves(auc_pr_gain: Column, recall_gain: Column, tolerance: float = 0.0) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.labels import is_labelled
-from holdfast.operators import audit, profiling
+from holdfast.operators import audit, profiling, retention
 from holdfast.operators.cleaning import clean
 from holdfast.operators.features import NUMERIC_FEATURES
 from holdfast.parallel import concurrently
@@ -88,6 +88,11 @@ def class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.class_histograms(materialize(profiling.value_counts(_cleaned(spark, data_dir))))
 
 
+def survival_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate for each contract type the share of customers who stay beyond each month of tenure."""
+    return retention.survival_curves(_cleaned(spark, data_dir), ["contract"])
+
+
 def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the monthly deciles of the numeric features from sketches, without shuffling values."""
     return profiling.estimate_deciles(monthly_features(spark, data_dir), NUMERIC_FEATURES, "batch_month")

@@ -12,7 +12,7 @@ from holdfast.functions.labels import churn_class
 from holdfast.models import release
 from holdfast.models.datasets import Splits
 from holdfast.models.registry import Registry
-from holdfast.operators import drift, metrics, monitoring, outcomes
+from holdfast.operators import drift, metrics, monitoring, outcomes, retention
 from holdfast.operators.outcomes import LIVE_MODEL, MONTH
 from holdfast.operators.scoring import ModelUnavailable, predictions
 from holdfast.operators.splitting import TRAIN, only
@@ -49,6 +49,21 @@ def threshold_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_curves(_labelled_scores(spark, data_dir), ["model_name"])
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each model's probabilities with observed churn, to show whether they can be read as chances."""
+    return retention.calibration(_labelled_scores(spark, data_dir), ["model_name"])
+
+
+def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of the leavers each model finds among its highest tenth of scores, two tenths and so on."""
+    return retention.cumulative_gains(_labelled_scores(spark, data_dir), ["model_name"])
+
+
+def campaign_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each model's most profitable threshold for contacting customers, at several values of a leaver."""
+    return retention.best_thresholds(_labelled_scores(spark, data_dir), ["model_name"])
+
+
 def approx_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each model's monthly ROC area within 0.005 and average precision within 0.01, without a sort."""
     return metrics.estimate_areas(_labelled_scores(spark, data_dir), MODEL_MONTH)
