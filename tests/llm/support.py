@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import random
 import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -54,6 +56,13 @@ def run_sql(statement: str, **tables: DataFrame) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def shuffled_columns(result: DataFrame) -> set[str]:
+    """The names of all columns that enter a shuffle in the result's plan."""
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput (.*)", plan.getvalue()))))
+
+
 def smallest_connected(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     """Each id's component, by merging sets."""
     groups = {node: {node} for node in ids}
