@@ -2,8 +2,12 @@
 
 Each block sends its distinct keys, with its own counts, to the shards that own them. A shard adds up what all
 blocks sent, and answers each with the totals in the order of its request. So a frequent key travels once per
-block, a message holds many keys in a few bytes each, and no key travels back. Where blocks are very many, relays
-stand between them and each shard, so that not even the owner of the most frequent key hears from them all.
+block, a message holds many keys in a few bytes each, and no key travels back.
+
+A block never writes to more than MAX_SHARDS shards, or on a huge corpus its messages would shrink to a key each.
+Where blocks are very many, each shard has several relays instead. A relay adds up the messages of some blocks and
+deals the sums out to as many parts of the shard as there are relays. So at any size, a task holds the keys of only
+a few blocks' worth of messages, and not even the owner of the most frequent key hears from all blocks.
 """
 
 from __future__ import annotations
@@ -16,16 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import offsets_of, run_offsets
+from holdfast.llm.arrays import mix, offsets_of, run_offsets
 
 # Distinct keys with their shards, in order of shard, and a row of counts for each: (shards, keys, counts).
 Request = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 MESSAGE_FIELDS = "block long, shard long, keys binary, counts binary"
 REPLY_FIELDS = "block long, shard long, reply binary"
-# A shard adds up about this many of the blocks' counts.
+# A shard adds up about this many of the blocks' counts, or those of BLOCKS_PER_RELAY / MAX_SHARDS whole blocks.
 SHARD_KEYS = 1_000_000
-BLOCKS_PER_RELAY = 50_000
+MAX_SHARDS, BLOCKS_PER_RELAY = 4_096, 16_384
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -71,8 +75,13 @@ def messages(block: int, request: Request) -> pa.RecordBatch:
 
 
 def shard_count(spark: SparkSession, keys: float) -> int:
-    """Enough shards for so many requested keys, and for every shuffle partition to get some."""
-    return max(math.ceil(keys / SHARD_KEYS), 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Enough shards for so many requested keys, and for every shuffle partition to get some, up to MAX_SHARDS."""
+    return min(max(math.ceil(keys / SHARD_KEYS), 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))), MAX_SHARDS)
+
+
+def relay_count(blocks: int) -> int:
+    """How many relays and parts each shard has. A single one is the shard itself."""
+    return max(math.ceil(blocks / BLOCKS_PER_RELAY), 1)
 
 
 def corpus_counts(
@@ -83,8 +92,16 @@ def corpus_counts(
 ) -> DataFrame:
     """Per `block` that has sent messages, a column from which `replies` reads the sums of all counts of its keys.
 
-    `blocks` is their number. `reply` may turn the sums of all of a shard's keys into something else to send back.
+    `blocks` is their number. `reply` may turn the sums of all keys of a shard's part into something else to send
+    back. It also gets the part's number, which is below the number of shards times `relay_count(blocks)`.
     """
+    parts = relay_count(blocks)
+
+    def dealt(inbox: _Inbox) -> tuple[np.ndarray, np.ndarray]:
+        """The parts that own a relay's keys, sorted, and the order of the keys that goes with them."""
+        owners = inbox.shard * parts + (mix(inbox.keys) % np.uint64(parts)).view(np.int64)
+        by_owner = np.argsort(owners, kind="stable")
+        return owners[by_owner], by_owner
 
     def answer(received: pa.Table) -> pa.Table:
         inbox = _Inbox(received)
@@ -92,20 +109,22 @@ def corpus_counts(
 
     def forward(received: pa.Table) -> pa.Table:
         inbox = _Inbox(received)
-        request = np.full(len(inbox.keys), inbox.shard), inbox.keys, inbox.totals()
+        owners, by_owner = dealt(inbox)
+        request = owners, inbox.keys[by_owner], inbox.totals()[by_owner]
         return pa.Table.from_batches([messages(received["relay"][0].as_py(), request)])
 
     def pass_back(received: pa.Table, answered: pa.Table) -> pa.Table:
         inbox = _Inbox(received)
-        return inbox.answers(replies(answered["reply"].to_pylist()).reshape(len(inbox.keys), -1))
+        totals = replies(answered.sort_by("shard")["reply"].to_pylist()).reshape(len(inbox.keys), -1)
+        return inbox.answers(totals[np.argsort(dealt(inbox)[1])])
 
-    if blocks <= BLOCKS_PER_RELAY:
+    if parts == 1:
         answered = sent.groupBy("shard").applyInArrow(answer, REPLY_FIELDS)
     else:
-        relay = F.pmod(F.xxhash64("block"), F.lit(math.ceil(blocks / BLOCKS_PER_RELAY)))
-        relays = sent.withColumn("relay", relay).groupBy("shard", "relay")
+        relays = sent.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(parts))).groupBy("shard", "relay")
         for_relays = relays.applyInArrow(forward, MESSAGE_FIELDS).groupBy("shard").applyInArrow(answer, REPLY_FIELDS)
-        answered = relays.cogroup(for_relays.groupBy("shard", "block")).applyInArrow(pass_back, REPLY_FIELDS)
+        returned = for_relays.withColumn("whole", F.expr(f"shard DIV {parts}")).groupBy("whole", "block")
+        answered = relays.cogroup(returned).applyInArrow(pass_back, REPLY_FIELDS)
     in_order = F.sort_array(F.collect_list(F.struct("shard", "reply")))["reply"]
     # The optimizer can't see that these rows are large, and might broadcast them.
     return answered.groupBy("block").agg(in_order.alias(name)).hint("merge")

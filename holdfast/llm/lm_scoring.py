@@ -18,6 +18,7 @@ from holdfast.llm.corpus_counts import (
     messages,
     pack,
     pack_keys,
+    relay_count,
     replies,
     shard_count,
     shard_of,
@@ -117,10 +118,11 @@ def cross_entropy_difference(
     blocks = materialize(named.mapInArrow(_blocks, BLOCK_FIELDS).withColumn("block", F.monotonically_increasing_id()))
     count, words, tokens = blocks.agg(F.count("*"), F.sum("n_words"), F.sum("n_tokens")).fillna(0).first()
     word_shards, ngram_shards = (shard_count(docs.sparkSession, keys) for keys in (words, tokens))
+    word_parts = word_shards * relay_count(count)
 
-    def number_words(documents: np.ndarray, shard: int) -> np.ndarray:
+    def number_words(documents: np.ndarray, part: int) -> np.ndarray:
         known = documents[:, 0] >= min_documents
-        numbers = np.where(known, FIRST_WORD + shard + word_shards * (np.cumsum(known) - 1), UNKNOWN)
+        numbers = np.where(known, FIRST_WORD + part + word_parts * (np.cumsum(known) - 1), UNKNOWN)
         if numbers.max() >> NUMBER_BITS:
             raise OverflowError(f"The vocabulary exceeds 2^{NUMBER_BITS} words; raise min_documents")
         return numbers
