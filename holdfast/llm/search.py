@@ -73,7 +73,7 @@ def top_inner_products(
     if number == "long" and any(asked.longest * found.longest >= 2**63 for found in classes):
         raise OverflowError("The inner products may not fit in a long; pass the vectors as doubles")
     width = max(1, asked.width, *(found.width for found in classes))
-    longest = offered.orderBy(F.desc("norm"), "id").limit(BUCKET_ROWS + k).toArrow()
+    longest = offered.where(_among_longest(classes, BUCKET_ROWS + k)).toArrow()
 
     def with_floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,6 +101,20 @@ def _measured(rows: DataFrame, id_col: str, vector_col: str, number: str) -> Dat
     return materialize(distinct.withColumn("norm", norm(F.col("vector"))))
 
 
+def _among_longest(classes: list[Row], rows: int) -> Column:
+    """True for about so many candidates: the longest classes, and a random share of the last one needed.
+
+    Any candidates give valid bounds. A sort with a limit would bring that many from every task together.
+    """
+    length_class = F.col("length_class")
+    for found in sorted(classes, key=lambda found: -found.length_class):
+        if found.rows > rows:
+            drawn = F.pmod(F.xxhash64("id"), F.lit(found.rows)) < rows
+            return (length_class > found.length_class) | ((length_class == found.length_class) & drawn)
+        rows -= found.rows
+    return F.lit(True)
+
+
 def _in_blocks(
     queries: DataFrame, query_count: int, candidates: DataFrame, classes: list[Row], block_rows: int
 ) -> tuple[DataFrame, DataFrame]:
