@@ -15,6 +15,7 @@ from holdfast.functions.hashing import DEFAULT_SEED
 from holdfast.llm.arrays import flat_bytes, list_rows, mix, owners
 from holdfast.llm.frames import text_portions, with_text_results
 from holdfast.llm.linear import fit_logistic, sigmoid
+from holdfast.llm.side_tables import side_table
 from holdfast.llm.words import hash_spans, leading_bytes, token_spans, translate
 from holdfast.sources.records import collect_bounded, records_array
 from holdfast.sources.storage import materialized
@@ -99,7 +100,7 @@ def fit_chain(
     marked = labels.groupBy(F.col(id_col).alias("id")).agg(marks.alias("marks"))
     texts = docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(text_col).alias("text"))
     usable = marked.where(F.exists("marks", F.isnotnull)).join(texts, "id", "left_semi")
-    chosen = usable.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(max_rows)
+    chosen = _first_drawn(side_table(usable), max_rows, seed)
     examples = texts.join(F.broadcast(chosen), "id").groupBy("id", "marks").agg(F.max("text").alias("text"))
 
     # Copies of a text share a fold, or each would give away the other's label.
@@ -130,6 +131,15 @@ def with_probabilities(docs: DataFrame, chain: ClassifierChain, text_col: str =
     return with_text_results(docs, text_col, fields, lambda texts: list(chain.probabilities(texts).T))
 
 
+def _first_drawn(stored: DataFrame, rows: int, seed: int) -> DataFrame:
+    """The rows that come first in a seeded shuffle.
+
+    Only about twice as many are sorted. Otherwise every task would pass its own first rows on to a single one.
+    """
+    draw, share = F.xxhash64(F.lit(seed), "id"), (2 * rows + 100) / max(stored.count(), 1)
+    return stored.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, "id").limit(rows)
+
+
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row and the 64-bit code of every feature occurrence, and each text's number of tokens.
 
