@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.contract import ID
-from holdfast.functions.hashing import DEFAULT_SEED, draw_key
+from holdfast.functions.hashing import DEFAULT_SEED, draw_key, leading_bits
 from holdfast.functions.labels import churned
 from holdfast.models.preprocessing import INPUTS, SCALED_COLUMNS, Preprocessor
 from holdfast.operators.splitting import SPLITS, TEST, TRAIN, VALIDATION, only
@@ -21,6 +21,21 @@ LABEL, WEIGHT = "label", "weight"
 MAX_ROWS_PER_PARTITION = 500_000
 
 
+def first_drawn(rows: DataFrame, available: int, wanted: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Of `available` rows, the `wanted` ones that come first in the seeded shuffle. Rows without an id lead it.
+
+    Only the head of the shuffle, about twice as many rows, is sorted. Otherwise every task would pass its own first
+    rows on to a single one. The head is widened while it is too short, as it can be where many rows share an id.
+    """
+    draw, share = draw_key(seed), (2 * wanted + 100) / max(available, 1)
+    while share < 1:
+        head = rows.where(F.coalesce(leading_bits(draw), F.lit(0)) <= share * 2**32)
+        if head.count() >= wanted:
+            return head.orderBy(draw).limit(wanted)
+        share *= 2
+    return rows.orderBy(draw).limit(wanted)
+
+
 class TrainingSet:
     """Labelled feature rows, and the preprocessing fitted on them.
 
@@ -61,8 +76,8 @@ class TrainingSet:
         if rows >= self.size:
             return self._train
         positives = min(max(round(rows * self.positives / self.size), 1), rows - 1)
-        left, stayed = (self._train.where(in_class).orderBy(draw_key(seed)) for in_class in (churned(), ~churned()))
-        return left.limit(positives).union(stayed.limit(rows - positives))
+        left = first_drawn(self._train.where(churned()), self.positives, positives, seed)
+        return left.union(first_drawn(self._train.where(~churned()), self.negatives, rows - positives, seed))
 
     def _vector_rows(self, rows: int, seed: int) -> DataFrame:
         # Bootstrap samples are drawn by position, so the layout depends on the data alone, and not on files

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from itertools import product
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from holdfast.models import newton, tracking
-from holdfast.models.datasets import Splits, TrainingSet
+from holdfast.models.datasets import Splits, TrainingSet, first_drawn
 from holdfast.models.families import FAMILIES, Forest
 from holdfast.models.model import ChurnModel
 from holdfast.models.search import MEASURED_MODELS, SearchSpace, Trial, run_trials
@@ -167,6 +168,14 @@ def test_a_forest_stops_growing_with_the_rows_at_its_bound(splits, warehouse):
     assert run.validation_scores.count() == splits.validation.count()
 
 
+@pytest.mark.parametrize("distinct, copies, wanted", [(3000, 0, 50), (100, 2900, 50), (40, 0, 30), (0, 0, 5)])
+def test_the_head_of_the_shuffle_equals_that_of_a_full_sort(spark, distinct, copies, wanted):
+    ids = sorted(map(str, range(distinct)), key=lambda name: hashlib.md5(f"{name}|7".encode()).hexdigest())
+    ids = [None, *ids, *ids[-1:] * copies]
+    rows = frame(spark, ({"customer_id": name} for name in reversed(ids)), "customer_id string").repartition(5)
+    assert [row.customer_id for row in first_drawn(rows, len(ids), wanted, seed=7).collect()] == ids[:wanted]
+
+
 def test_settings_that_give_the_same_model_are_fitted_once(splits):
     spellings = [{}, {"max_depth": "30"}, {"min_split": "10"}, {"max_rows": "9999"}, {"min_split": "11"}]
     keys = [Trial("forest", "grid", settings).model_key(splits.training_set) for settings in spellings]
