@@ -9,35 +9,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.hashing import DEFAULT_SEED, row_hash
-from holdfast.llm.frames import attach, unused_name
 from holdfast.llm.side_tables import side_table
 from holdfast.llm.words import WORD_PATTERN
 from holdfast.operators.ordered import MAX_SLICES, ROWS_PER_SLICE, SLICE, RunningTotals
+from holdfast.operators.partitioning import salted_join
 from holdfast.sources.records import collect_bounded, records_frame
 
 Source = str | None
 Weights = Mapping[Source, float]
 
 MIN_SLICES = 1024
+# What is queued: a document, and the number of the row among those that repeat it.
+PACKET = ["doc", "repeat"]
+REPEATS_PER_RUN = 10_000
 
 
 @dataclass(frozen=True)
 class Mix:
     """Which documents a mix takes, how often and in which order.
 
-    `schedule` has a row for each `doc` and `epoch` taken, with its `position`: the words that come before it.
+    `sized` has a row for each input row. `schedule` has one for each time that a row is taken, with its `epoch` and
+    its `position`: the words that come before it.
     """
 
     docs: DataFrame
     identity: Column
     sized: DataFrame
     schedule: DataFrame
+    has_repeats: bool
 
     def report(self, id_col: str = "doc_id") -> DataFrame:
         """Per input row: its id, `size`, `source_size`, `target`, words `taken`, number of `copies` and `source`."""
-        copies = self.schedule.groupBy("doc").agg(F.count("*").alias("copies"))
-        rows = self.sized.join(copies, "doc", "left").fillna(0, ["copies"])
-        return rows.select("*", F.explode(F.sequence(F.lit(1), "rows"))).select(
+        copies = self.schedule.groupBy(*PACKET).agg(F.count("*").alias("copies"))
+        rows = self.sized.join(copies, PACKET, "left").fillna(0, ["copies"])
+        return rows.select(
             F.col("doc.id").alias(id_col),
             "size",
             "source_size",
@@ -49,10 +54,11 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The input rows, each as often as it is taken, sorted within and across partitions into the mix's order."""
-        position = unused_name(self.docs, "position")
-        places = self.schedule.select("doc", F.col("position").alias(position))
-        taken = attach(self.docs, self.identity, places, "inner")
-        return taken.repartitionByRange(position).sortWithinPartitions(position).drop(position)
+        rows = self.docs.select(self.identity.alias("doc"), F.struct("*").alias("row"))
+        if self.has_repeats:
+            rows = rows.groupBy("doc").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
+        taken = salted_join(self.schedule.select("doc", "position"), rows, ["doc"])
+        return taken.repartitionByRange("position").sortWithinPartitions("position").select("row.*")
 
 
 def mix_sources(
@@ -76,20 +82,20 @@ def mix_sources(
     less than one document. Equal times go by source order.
 
     Null is a source like any other, and may be an id. Texts without words have size 0 and are never taken. Rows
-    equal in id, source and text all count, and are taken together. The result doesn't depend on partitioning.
-    Running totals are summed in slices, so no task holds a whole source.
+    equal in id, source and text repeat one document: each counts and is queued by itself, and all come out with the
+    other columns of one of them. The result doesn't depend on partitioning. Running totals are summed in slices, so
+    no task holds a whole source.
     """
     source, text = F.col(source_col).cast("string"), F.col(text_col)
     identity = F.struct(F.col(id_col).alias("id"), row_hash([source, text]).alias("content"))
     size = F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     measured = docs.select(identity.alias("doc"), source.alias("source"), size.alias("size"))
-    packets = side_table(
-        measured.groupBy("doc", "source", "size").agg(F.count("*").alias("rows"), F.sum("size").alias("words"))
-    )
+    packets = _with_repeat_numbers(measured).withColumn("words", F.col("size"))
 
-    totals = collect_bounded(packets.groupBy("source").agg(F.sum("words"), F.count("*")), "sources")
+    sums = F.sum("words").alias("words"), F.count("*").alias("packets"), F.max("repeat").alias("repeats")
+    totals = collect_bounded(packets.groupBy("source").agg(*sums), "sources")
     totals.sort(key=lambda total: (total.source is None, total.source))
-    sizes, packet_count = {name: words for name, words, _ in totals}, sum(count for *_, count in totals)
+    sizes, packet_count = {total.source: total.words for total in totals}, sum(total.packets for total in totals)
     budget = budget_share * sum(sizes.values())
     targets = share_out(budget, weights(list(sizes)) if callable(weights) else weights, sizes, max_epochs)
     slices = min(max(packet_count // ROWS_PER_SLICE, MIN_SLICES), MAX_SLICES)
@@ -101,12 +107,13 @@ def mix_sources(
             "target": targets[name],
             "slices": 1 + slices * count // packet_count,
         }
-        for queue, (name, words, count) in enumerate(totals)
+        for queue, (name, words, count, _) in enumerate(totals)
     )
     fields = "name string, queue int, source_size long, target double, slices int"
     sources = F.broadcast(records_frame(docs.sparkSession, plans, fields))
     sized = packets.join(sources, F.col("source").eqNullSafe(F.col("name")))
-    return Mix(docs, identity, sized, side_table(_merge(side_table(_queues(sized, seed)), budget, slices)))
+    schedule = side_table(_merge(side_table(_queues(sized, seed)), budget, slices))
+    return Mix(docs, identity, sized, schedule, any(total.repeats for total in totals))
 
 
 def share_out(budget: float, weights: Weights, sizes: Mapping[Source, int], max_epochs: float) -> dict[Source, float]:
@@ -122,20 +129,28 @@ def share_out(budget: float, weights: Weights, sizes: Mapping[Source, int], max_
     return targets
 
 
+def _with_repeat_numbers(rows: DataFrame) -> DataFrame:
+    """Number equal rows from 0, as `repeat`. They are counted, then dealt out in runs, so no task gets all of them."""
+    first = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(REPEATS_PER_RUN)))
+    runs = side_table(rows.groupBy(*rows.columns).count().withColumn("first", first))
+    last = F.least(F.col("first") + REPEATS_PER_RUN, "count") - 1
+    return runs.select(*rows.columns, F.explode(F.sequence("first", last)).alias("repeat"))
+
+
 def _queues(sized: DataFrame, seed: int) -> DataFrame:
-    """Every document and epoch that starts within its source's target, with its virtual `finish` time."""
+    """Every packet and epoch that starts within its source's target, with its virtual `finish` time."""
     epochs = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1)
-    draw = F.xxhash64(F.lit(seed), "epoch", "doc")
+    draw = F.xxhash64(F.lit(seed), "epoch", *PACKET)
     shuffled = (
         sized.where("words > 0 AND target > 0")
         .withColumn("epoch", F.explode(epochs))
-        .withColumns({SLICE: F.pmod(draw, "slices"), "turn": F.struct(draw, "doc")})
+        .withColumns({SLICE: F.pmod(draw, "slices"), "turn": F.struct(draw, *PACKET)})
     )
     queued = F.col("epoch") * F.col("source_size") + F.col("words_so_far")
     return (
         _with_words_so_far(shuffled, ["queue", "epoch"])
         .where(queued - F.col("words") < F.col("target"))
-        .select("doc", "epoch", "queue", "words", (queued / F.col("target")).alias("finish"))
+        .select(*PACKET, "epoch", "queue", "words", (queued / F.col("target")).alias("finish"))
     )
 
 
@@ -144,7 +159,7 @@ def _merge(queues: DataFrame, budget: float, slices: int) -> DataFrame:
     time_range = F.floor(F.least("finish", F.lit(1.0)) * slices)
     ranged = queues.withColumns({SLICE: time_range, "turn": F.struct("finish", "queue")})
     within_budget = _with_words_so_far(ranged, []).where(F.col("words_so_far") <= budget)
-    return within_budget.select("doc", "epoch", (F.col("words_so_far") - F.col("words")).alias("position"))
+    return within_budget.select(*PACKET, "epoch", (F.col("words_so_far") - F.col("words")).alias("position"))
 
 
 def _with_words_so_far(sliced: DataFrame, by: list[str]) -> DataFrame:

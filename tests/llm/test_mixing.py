@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from holdfast.llm import mixing
 from holdfast.llm.jobs import mix_documents, training_mix
 from holdfast.llm.mixing import mix_sources, share_out
 from tests.llm.support import prose, table, with_clashing_columns, words_of
@@ -73,6 +74,23 @@ def test_odd_rows(spark):
     assert Counter(row.doc_id for row in mix.documents().collect()) == {None: 2, 4: 4, 5: 2}
 
 
+def test_a_crowd_of_repeated_rows_is_taken_row_by_row(spark, rows, monkeypatch):
+    monkeypatch.setattr(mixing, "REPEATS_PER_RUN", 300)
+    crowd = [(-1, prose(0, 30), "crowd", f"crawl {number % 2}") for number in range(1000)]
+    docs = table(spark, [*((*row, None) for row in rows), *crowd], f"{FIELDS}, origin string")
+    with session_settings(spark, AS_ON_LARGE_DATA):
+        mix = mix_sources(docs, lambda sources: dict.fromkeys(sources, 1), budget_share=0.5, max_epochs=2)
+        report, mixed = mix.report().collect(), mix.documents().collect()
+    taken, copies = Counter(), Counter()
+    for row in report:
+        taken[row.source] += row.taken
+        copies[row.doc_id] += row.copies
+    assert len(report) == len(rows) + len(crowd)
+    assert max(abs(taken[row.source] - row.target) for row in report) < 40
+    assert Counter(row.doc_id for row in mixed) == +copies
+    assert len({row.origin for row in mixed if row.source == "crowd"}) == 1
+
+
 def test_an_empty_table(spark):
     mix = training_mix(table(spark, [], FIELDS))
     assert mix.report().collect() == mix.documents().collect() == []
