@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.hashing import DEFAULT_SEED
@@ -80,33 +80,37 @@ def fit_chain(
     labels: DataFrame,
     categories: Sequence[str],
     max_rows: int = 20_000,
-    max_cues: int = 500,
     folds: int = 4,
     seed: int = DEFAULT_SEED,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ClassifierChain:
-    """Learn the 0/1 columns `categories` of `labels`, in that order, from a seeded sample of `max_rows` documents.
+    """Learn the 0/1 columns `categories` of `labels`, in that order, from a seeded sample of `max_rows` distinct texts.
 
-    Each model gets up to `max_cues` features that go with its category, and the earlier models' probabilities. In
+    Each model gets every feature that goes significantly with its category, and the earlier models' probabilities. In
     training these come from models that saw neither the row nor its fold, not even in choosing their cues, so a
     later model trusts them no more than it should on new text. Cues can only raise a probability, so adding
     friendly words gives a text no credit. Positive rows are rare, and weigh the root of their inverse share.
 
     A null label leaves the row out for that category only, and a category without a positive row gets probability
-    0. Rows without an id are ignored; of rows that share one, the greatest text and labels count.
+    0. Rows without an id are ignored; of labels that share one, the greatest count, for each text with that id. Copies
+    of a text are one example, positive if at least half of their labels are. A null text counts as empty.
     """
     marks = F.array(*(F.max((F.col(category).cast("double") > 0).cast("int")) for category in categories))
     marked = labels.groupBy(F.col(id_col).alias("id")).agg(marks.alias("marks"))
-    texts = docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(text_col).alias("text"))
-    usable = marked.where(F.exists("marks", F.isnotnull)).join(texts, "id", "left_semi")
-    chosen = _first_drawn(side_table(usable), max_rows, seed)
-    examples = texts.join(F.broadcast(chosen), "id").groupBy("id", "marks").agg(F.max("text").alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(F.coalesce(text_col, F.lit(""))).alias("text"))
+    texts = texts.withColumn("content", F.xxhash64("text"))
+    usable = marked.where(F.exists("marks", F.isnotnull)).join(texts.drop("text"), "id")
 
-    # Copies of a text share a fold, or each would give away the other's label.
-    folded = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds)))
+    # Copies are merged before the draw, or a crowd of them would take the places of other texts.
+    votes = F.array(*(F.round(F.avg(F.col("marks")[i])).cast("int") for i in range(len(categories))))
+    distinct = usable.groupBy("content").agg(F.min("id").alias("id"), votes.alias("marks"))
+    chosen = texts.join(F.broadcast(_first_drawn(side_table(distinct), max_rows, seed)), ["id", "content"])
+    examples = chosen.groupBy("content", "marks").agg(F.max("text").alias("text"))
+
+    folded = examples.withColumn("fold", F.pmod("content", F.lit(folds)))
     with materialized(folded.repartition(SAMPLE_FILES)) as sample:
-        selected = _select_cues(sample, len(categories), folds, max_cues)
+        selected = _select_cues(sample, len(categories), folds)
         cues = np.unique(selected["feature"].to_numpy())
         found, fold_of, known = _training_matrix(sample, cues, len(categories))
 
@@ -136,8 +140,8 @@ def _first_drawn(stored: DataFrame, rows: int, seed: int) -> DataFrame:
 
     Only about twice as many are sorted. Otherwise every task would pass its own first rows on to a single one.
     """
-    draw, share = F.xxhash64(F.lit(seed), "id"), (2 * rows + 100) / max(stored.count(), 1)
-    return stored.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, "id").limit(rows)
+    draw, share = F.xxhash64(F.lit(seed), "content"), (2 * rows + 100) / max(stored.count(), 1)
+    return stored.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, "content").limit(rows)
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -179,8 +183,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield pa.record_batch({"feature": features, "group": pa.repeat(group, len(features)), "n": counts})
 
 
-def _select_cues(sample: DataFrame, categories: int, folds: int, max_cues: int) -> pa.Table:
-    """The strongest cues, strongest first, per `category` and `held_out` fold. Fold number `folds` has no rows."""
+def _select_cues(sample: DataFrame, categories: int, folds: int) -> pa.Table:
+    """All cues, strongest first, per `category` and `held_out` fold. Fold number `folds` has no rows."""
     grouped = sample.withColumn("group", F.xxhash64("fold", F.col("marks").cast("string")))
     groups = collect_bounded(grouped.groupBy("group", "fold", "marks").count(), "label combinations")
     models = [(category, fold) for category in range(categories - 1) for fold in range(folds)]
@@ -199,8 +203,7 @@ def _select_cues(sample: DataFrame, categories: int, folds: int, max_cues: int)
 
     model = records_array(sizes, "category int, held_out int, positives long, negatives long")[F.col("model")]
     counts = grouped.select("group", "text").mapInArrow(_count_features, "feature long, group long, n long")
-    strongest = Window.partitionBy("category", "held_out").orderBy(F.desc("evidence"), "feature")
-    ranked = (
+    significant = (
         counts.groupBy("feature")
         .agg(F.array(*frequencies).alias("frequencies"))
         .select("feature", F.posexplode("frequencies").alias("model", "found"))
@@ -208,9 +211,9 @@ def _select_cues(sample: DataFrame, categories: int, folds: int, max_cues: int)
         .where("hits > 1 AND hits * negatives > false_hits * positives")
         .withColumn("evidence", _g_statistic(*map(F.col, ("hits", "false_hits", "positives", "negatives"))))
         .where(F.col("evidence") >= MIN_EVIDENCE)
-        .select("category", "held_out", "feature", F.row_number().over(strongest).alias("rank"))
+        .select("category", "held_out", "feature", "evidence")
     )
-    return ranked.where(F.col("rank") <= max_cues).toArrow().sort_by("rank")
+    return significant.toArrow().sort_by([("evidence", "descending"), ("feature", "ascending")])
 
 
 def _g_statistic(hits: Column, false_hits: Column, positives: Column, negatives: Column) -> Column:
@@ -232,7 +235,7 @@ def _training_matrix(sample: DataFrame, cues: np.ndarray, categories: int) -> tu
         return [list_rows(found.cues.astype(np.int32), offsets), list_rows(found.values.astype(np.float32), offsets)]
 
     encoded = with_text_results(sample, "text", "cues array<int>, values array<float>", cue_lists)
-    table = encoded.drop("text").toArrow().sort_by("id").combine_chunks()
+    table = encoded.drop("text").toArrow().sort_by("content").combine_chunks()
     cue, values, marks = (pc.list_flatten(table[name]).to_numpy() for name in ("cues", "values", "marks"))
     by_cue = np.argsort(cue, kind="stable")
     found = CueValues(len(table), pc.list_parent_indices(table["cues"]).to_numpy()[by_cue], cue[by_cue], values[by_cue])

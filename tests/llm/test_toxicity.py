@@ -3,11 +3,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from holdfast.llm.jobs import read_corpus, with_toxicity
 from holdfast.llm.toxicity import fit_chain, with_probabilities
-from tests.llm.support import CLASHING_NAMES, documents, table, with_clashing_columns
+from tests.llm.support import CLASHING_NAMES, documents, prose, table, with_clashing_columns
 from tests.support import by_key
 
 CATEGORIES = ["insult", "threat", "toxic"]
@@ -53,6 +54,27 @@ def test_a_model_that_only_memorized_its_rows_is_not_trusted(spark):
     assert first.cue_weights.max() > 10 and second.chain_weights[0] < 2
 
 
+def fit_with_crowd(spark, crowd: list[str], **settings):
+    texts, labels = zip(*map(example, range(800)))
+    labels += tuple((800 + copy, 1, 0, 1) for copy in range(len(crowd)))
+    return fit_chain(documents(spark, [*texts, *crowd]), table(spark, labels, LABEL_FIELDS), ["toxic"], **settings)
+
+
+def test_a_crowd_of_copies_and_near_copies_does_not_push_out_other_cues(spark):
+    copied = prose(1, 700) + " grobnak" * 20
+    chain = fit_with_crowd(spark, [copied] * 1000 + [f"{copied} {prose(copy, 3)}" for copy in range(400)])
+    texts, labels = zip(*map(example, range(1000, 1400)))
+    predicted = chain.probabilities(pa.array(texts))[:, 0] >= 0.5
+    assert (predicted == np.array(labels)[:, 3]).mean() >= 0.99
+    assert len(chain.cues) > 700
+
+
+def test_copies_take_one_place_in_the_sample(spark):
+    once, often = (fit_with_crowd(spark, [prose(1, 50) + " grobnak"] * n, max_rows=600) for n in (1, 3000))
+    assert np.array_equal(once.cues, often.cues)
+    assert np.array_equal(once.links[0].cue_weights, often.links[0].cue_weights)
+
+
 def test_odd_texts(spark, chain):
     late = example(3000)[0] * 300 + " snarfle dwimp" * 2000
     texts = [None, "", "€ 😀", "“GROBNAK”, ¡snarfle! dwimp…", "“GROBNAK”, ¡snarfle! dwimp…", late]
