@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.hashing import DEFAULT_SEED
-from holdfast.llm.arrays import flat_bytes, list_rows, mix, owners
+from holdfast.llm.arrays import flat_bytes, list_rows, mix, offsets_of, owners, ranges
 from holdfast.llm.frames import text_portions, with_text_results
 from holdfast.llm.linear import fit_logistic, sigmoid
 from holdfast.llm.side_tables import side_table
@@ -24,6 +24,8 @@ from holdfast.sources.storage import materialized
 PREFIXES = (4, 5, 6, 7)
 # A feature's value is the root of its share of the text's tokens and of this many more.
 NEUTRAL_TOKENS = 30
+# A longer text is also scored in windows of this many tokens, each overlapping the next by at least half.
+WINDOW_TOKENS = 384
 # The G statistic from which a feature counts as a cue for a category: p < 0.001.
 MIN_EVIDENCE = 10.83
 L1, L2 = 0.02, 0.0005
@@ -68,11 +70,13 @@ class ClassifierChain:
     links: tuple[Link, ...]
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """Per text and category."""
-        found, chained = _cue_values(texts, self.cues), np.empty((len(texts), 0))
+        """Per text and category, the highest of the whole text and its windows, so length can't hide a passage."""
+        places, codes, token_offsets = _features(texts)
+        starts, stops, span_offsets = _scored_spans(token_offsets)
+        found, chained = _cue_values(places, codes, starts, stops, self.cues), np.empty((len(starts), 0))
         for link in self.links:
             chained = np.column_stack([chained, link.probabilities(found, chained)])
-        return chained
+        return np.maximum.reduceat(chained, span_offsets[:-1])
 
 
 def fit_chain(
@@ -130,7 +134,7 @@ def fit_chain(
 
 
 def with_probabilities(docs: DataFrame, chain: ClassifierChain, text_col: str = "text") -> DataFrame:
-    """Add `p_<category>` for each category, from the whole text. Null counts as empty. Nothing is shuffled."""
+    """Add `p_<category>` for each category, from all of the text. Null counts as empty. Nothing is shuffled."""
     fields = ", ".join(f"`p_{category}` double" for category in chain.categories)
     return with_text_results(docs, text_col, fields, lambda texts: list(chain.probabilities(texts).T))
 
@@ -145,7 +149,7 @@ def _first_drawn(stored: DataFrame, rows: int, seed: int) -> DataFrame:
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row and the 64-bit code of every feature occurrence, and each text's number of tokens.
+    """The token's place and the 64-bit code of every feature occurrence, and each text's offset among the tokens.
 
     A token is a run of letters, of digits or of symbols, in lower case.
     """
@@ -154,21 +158,40 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for first_byte, length in _SYMBOL_SEQUENCES.items():
         kinds[np.flatnonzero(data == first_byte)[:, None] + np.arange(length)] = _SYMBOL
     starts, ends, token_offsets = token_spans(kinds, offsets)
-    row, heads = owners(token_offsets), leading_bytes(data, starts, 8)
-    rows, codes = [row], [hash_spans(data, starts, ends)]
+    heads = leading_bytes(data, starts, 8)
+    places, codes = [np.arange(len(starts))], [hash_spans(data, starts, ends)]
     for length in PREFIXES:
         long_enough = np.flatnonzero(ends - starts >= length)
-        rows.append(row[long_enough])
+        places.append(long_enough)
         codes.append(mix(heads[long_enough] & np.uint64(2 ** (8 * length) - 1)))
-    return np.concatenate(rows), np.concatenate(codes).view(np.int64), np.diff(token_offsets)
+    return np.concatenate(places), np.concatenate(codes).view(np.int64), token_offsets
 
 
-def _cue_values(texts: pa.Array, cues: np.ndarray) -> CueValues:
-    rows, codes, tokens = _features(texts)
+def _scored_spans(token_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and stops of each text and then of its windows, and each text's offset among them.
+
+    The last window ends with the text, so that all are equally long.
+    """
+    stride, beyond = WINDOW_TOKENS // 2, np.diff(token_offsets) - WINDOW_TOKENS
+    windows = np.where(beyond > 0, 1 + (beyond + stride - 1) // stride, 0)
+    offsets = offsets_of(1 + windows)
+    row, window = owners(offsets), ranges(-1, 1 + windows)
+    starts = token_offsets[row] + np.where(window < 0, 0, np.minimum(window * stride, beyond[row]))
+    return starts, np.where(window < 0, token_offsets[row + 1], starts + WINDOW_TOKENS), offsets
+
+
+def _cue_values(
+    places: np.ndarray, codes: np.ndarray, starts: np.ndarray, stops: np.ndarray, cues: np.ndarray
+) -> CueValues:
+    """One row for each span of tokens."""
     cue = pc.index_in(codes, pa.array(cues, pa.int64())).fill_null(-1).to_numpy()
-    cells, counts = np.unique(rows[cue >= 0] * len(cues) + cue[cue >= 0], return_counts=True)
+    hits = np.flatnonzero(cue >= 0)
+    hits = hits[np.argsort(places[hits], kind="stable")]
+    first, last = np.searchsorted(places[hits], [starts, stops])
+    rows, cue = owners(offsets_of(last - first)), cue[hits[ranges(first, last - first)]]
+    cells, counts = np.unique(rows * len(cues) + cue, return_counts=True)
     rows, cue = np.divmod(cells, max(len(cues), 1))
-    return CueValues(len(texts), rows, cue, np.sqrt(counts / (tokens[rows] + NEUTRAL_TOKENS)))
+    return CueValues(len(starts), rows, cue, np.sqrt(counts / ((stops - starts)[rows] + NEUTRAL_TOKENS)))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +200,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for group in batch["group"].unique():
             texts = batch["text"].filter(pc.equal(batch["group"], group))
             for portion in text_portions(texts):
-                rows, codes, _ = _features(texts[portion])
+                places, codes, token_offsets = _features(texts[portion])
+                rows = owners(token_offsets)[places]
                 once = np.unique(codes.view(np.uint64) ^ mix(rows), return_index=True)[1]
                 features, counts = np.unique(codes[once], return_counts=True)
                 yield pa.record_batch({"feature": features, "group": pa.repeat(group, len(features)), "n": counts})
@@ -230,7 +254,8 @@ def _training_matrix(sample: DataFrame, cues: np.ndarray, categories: int) -> tu
     """The sample's cue values, sorted by cue; its folds; and its labels, NaN where unknown."""
 
     def cue_lists(texts: pa.Array) -> list[pa.Array]:
-        found = _cue_values(texts, cues)
+        places, codes, token_offsets = _features(texts)
+        found = _cue_values(places, codes, token_offsets[:-1], token_offsets[1:], cues)
         offsets = np.searchsorted(found.rows, np.arange(len(texts) + 1))
         return [list_rows(found.cues.astype(np.int32), offsets), list_rows(found.values.astype(np.float32), offsets)]
 

@@ -75,6 +75,14 @@ def test_copies_take_one_place_in_the_sample(spark):
     assert np.array_equal(once.links[0].cue_weights, often.links[0].cue_weights)
 
 
+@pytest.mark.parametrize("before", [0, 370, 10_000, 20_000])
+def test_a_short_passage_is_found_anywhere_in_a_long_clean_text(chain, before):
+    clean = " ".join(text for text, label in map(example, range(2000, 2600)) if not label[3]).split()[:20_000]
+    mixed = [*clean[:before], *INSULTS * 8, *clean[before:]]
+    found = chain.probabilities(pa.array([" ".join(clean), "", " ".join(mixed), " ".join(clean)]))
+    assert (found[:, 2] >= 0.5).tolist() == [False, False, True, False]
+
+
 def test_odd_texts(spark, chain):
     late = example(3000)[0] * 300 + " snarfle dwimp" * 2000
     texts = [None, "", "€ 😀", "“GROBNAK”, ¡snarfle! dwimp…", "“GROBNAK”, ¡snarfle! dwimp…", late]
