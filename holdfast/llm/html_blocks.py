@@ -50,7 +50,10 @@ _INCIDENTAL_CLASS = re.compile(r"(?<!\S)(?:has|no|tag|category)[-_]\S*|(?<![a-z]
 
 
 class Block(NamedTuple):
-    """A paragraph, heading or the like. `path` identifies its `depth` containers, down to any declared article."""
+    """A paragraph, heading or the like. `path` identifies its `depth` containers, down to any declared article.
+
+    Bare text stands directly in its container, in no paragraph, heading or list.
+    """
 
     text: str
     path: int
@@ -58,6 +61,7 @@ class Block(NamedTuple):
     declared: int
     is_title: bool
     is_menu: bool
+    is_bare: bool
 
 
 class _Element(NamedTuple):
@@ -165,5 +169,6 @@ class _Reader:
             _, tag, path, depth, declared, *_ = self._stack[-1]
             is_prose = tag == "h1" or (declared == IN_ARTICLE and tag in PROSE_TAGS)
             is_menu = 2 * self._link_chars > len(text) and not is_prose
-            self.blocks.append(Block(text, path, depth, declared, tag == "h1", is_menu))
+            is_bare = tag not in PROSE_TAGS and tag not in LIST_TAGS
+            self.blocks.append(Block(text, path, depth, declared, tag == "h1", is_menu, is_bare))
         self._parts, self._link_chars, self._after_break = [], 0, False
