@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 
 from holdfast.models import release
+from holdfast.models.datasets import Splits
 from holdfast.operators.quality import QualityGateError
 from holdfast.plans.workflow.jobs import churn_end_to_end, resume_stages
-from holdfast.plans.workflow.stages import REBUILD, RESCORE, run_stages
+from holdfast.plans.workflow.stages import REBUILD, RESCORE, Context, Outcome, run_stages
+from holdfast.session import METHOD_LIMIT
 from holdfast.sources.warehouse import MissingTable, Warehouse
 from tests.awkward_data import good_row
 from tests.support import (
@@ -83,3 +85,21 @@ def test_stages_refuse_unknown_names_and_incomplete_inputs(spark, data_dir, ware
     max((Path(warehouse.root) / "features").glob("*/*.parquet"), key=lambda part: part.stat().st_size).unlink()
     with pytest.raises(MissingTable, match="rows that were written"):
         run("predict")
+
+
+@pytest.mark.parametrize("chosen, used", [(None, "8000"), ("20000", "20000")])
+def test_the_stages_of_a_call_run_compiled_and_share_their_splits(spark, warehouse, chosen, used):
+    session = spark.newSession()
+    session.conf.unset(METHOD_LIMIT)
+    if chosen:
+        session.conf.set(METHOD_LIMIT, chosen)
+    warehouse.publish("splits", spark.range(3).selectExpr("id", "'train' AS split"), traced=True)
+    seen: list[tuple[Splits, str]] = []
+
+    def look(context: Context) -> Outcome:
+        seen.append((context.splits, session.conf.get(METHOD_LIMIT)))
+        return Outcome(context.digests("splits"), context.digests("splits"))
+
+    run_stages(session, "unused", warehouse.root, workflow=[look, look])
+    assert seen == [(seen[0][0], used)] * 2
+    assert session.conf.get(METHOD_LIMIT, None) == chosen
