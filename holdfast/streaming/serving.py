@@ -19,6 +19,7 @@ from holdfast.operators.store import SOURCE, SOURCE_FIELDS, STREAMED, fits_store
 from holdfast.parallel import concurrently
 from holdfast.plans.inputs import Scorer, production_model, scorer, subscriber_features
 from holdfast.plans.store.jobs import SOURCES, STORE, open_store
+from holdfast.session import fully_compiled
 from holdfast.sources.digests import digest
 from holdfast.sources.records import collect_bounded, records_frame, utc_now
 from holdfast.sources.storage import materialized
@@ -61,6 +62,7 @@ def serve_requests(spark: SparkSession, data_dir: str, out: str | None = None, e
     return warehouse.read("answers")
 
 
+@fully_compiled
 def serve_released_model(
     spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None, family: str = LIVE_MODEL
 ) -> DataFrame:

@@ -18,6 +18,8 @@ from holdfast.plans.inputs import monthly_features, production_model, split_feat
 from holdfast.plans.monitoring.jobs import monitor_release
 from holdfast.plans.store.jobs import score_and_persist
 from holdfast.plans.training.jobs import ApprovalRequired, retrain_after_drift
+from holdfast.session import METHOD_LIMIT
+from holdfast.streaming import serving
 from holdfast.streaming.serving import serve_released_model
 from tests.awkward_data import good_row
 from tests.support import Tables, at, brute_force_metrics, by_key, frame, month, payload, request, subscriber
@@ -109,3 +111,14 @@ def test_a_retrained_model_learns_from_train_rows_and_becomes_the_reference(spar
     assert checks[month(1), "auc_pr"].reference_value == pytest.approx(tested["new"].auc_pr)
     assert tested["new"].tp + tested["new"].fn == tested["outgoing"].tp + tested["outgoing"].fn
     assert checks[month(1), "churn_rate"].reference_value == result.where("churn_class = 'Yes'").count() / 1203
+
+
+def test_the_serving_stream_starts_compiled_in_a_plain_session(spark, tables, warehouse, monkeypatch):
+    session, limits, registry = spark.newSession(), [], Registry(warehouse)
+    session.conf.unset(METHOD_LIMIT)
+    registry.promote("logistic", registry.register("logistic", "run", "unused"))
+    tables.add("score_requests", [request(1, payload())])
+    warehouse.publish("released_answers", spark.range(0))
+    monkeypatch.setattr(serving, "run_stream", lambda *_, **__: limits.append(session.conf.get(METHOD_LIMIT)))
+    serve_released_model(session, tables.path, warehouse.root)
+    assert limits == ["8000"] and session.conf.get(METHOD_LIMIT, None) is None
