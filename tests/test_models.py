@@ -22,7 +22,7 @@ from holdfast.operators.splitting import stratified_split
 from holdfast.sources.digests import watch_digest
 from holdfast.sources.tables import read_table
 from tests.awkward_data import good_row
-from tests.support import SMALL_ENSEMBLES, brute_force_metrics, by_key, frame, subscriber
+from tests.support import SMALL_ENSEMBLES, brute_force_metrics, by_key, frame, physical_plan, subscriber
 
 
 @pytest.fixture(scope="module")
@@ -176,6 +176,12 @@ def test_the_head_of_the_shuffle_equals_that_of_a_full_sort(spark, distinct, cop
     assert [row.customer_id for row in first_drawn(rows, len(ids), wanted, seed=7).collect()] == ids[:wanted]
 
 
+def test_the_shuffle_is_sorted_by_keys_that_are_hashed_beforehand(spark):
+    drawn = first_drawn(spark.range(3000).selectExpr("string(id) AS customer_id"), 3000, 50)
+    (order,) = (line for line in physical_plan(drawn).splitlines() if "NULLS FIRST" in line)
+    assert "md5" not in order and drawn.columns == ["customer_id"]
+
+
 def test_settings_that_give_the_same_model_are_fitted_once(splits):
     spellings = [{}, {"max_depth": "30"}, {"min_split": "10"}, {"max_rows": "9999"}, {"min_split": "11"}]
     keys = [Trial("forest", "grid", settings).model_key(splits.training_set) for settings in spellings]
