@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import mix, offsets_of, owners, ranges, row_sums
@@ -32,8 +32,9 @@ _BLOCK_TYPES = pa.string(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.b
 MIN_OWN_SHARE = 0.1
 # A host is dealt out at random to parts of about this many pages and bytes of HTML, each with a suffix array.
 PART_PAGES, PART_BYTES = 256, 8 * 1024**2
-# Inside a declared article only the template matters, and in a random part that can't be on fewer pages than this.
-NEGLIGIBLE_SHARE = 1 / 32
+# The substrings that a host's parts propose for its template are added up in this many groups.
+PROPOSAL_GROUPS = 32
+PROPOSAL_FIELDS = "host long, group long, key long, pages long"
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,8 @@ def extract_main_text(
     their unique text, wherever they stand, if any of it is in a paragraph, heading or list. Those with only bare text,
     as unnamed adverts have, must adjoin such text or the article, and lie deeper than an article that has its title.
 
-    The parts of a large host add up their counts, so the result is that of a single suffix array.
+    The parts of a large host add up their counts of every substring that can decide about a block, so the result is
+    that of a single suffix array, however many parts there are and whichever pages they get.
 
     Null or empty HTML gives an empty text. Pages without a url count as one host. Pages with equal HTML count as
     one page, so copies and repeated rows keep their text. Of equally heavy containers the first wins. Other columns
@@ -90,20 +92,27 @@ def extract_main_text(
     senders, divided_bytes = large_hosts.agg(F.sum("parts"), F.sum("bytes")).fillna(0).first()
     shards = shard_count(pages.sparkSession, divided_bytes / 2)
 
-    def ask(rows: pa.Table) -> pa.Table:
-        request = _Part(rows, repeats, shards).request() if rows["divided"][0].as_py() else (np.empty(0),) * 3
-        return pa.Table.from_batches([messages(rows["part"][0].as_py(), request)])
+    def propose(rows: pa.Table) -> pa.Table:
+        return _Part(rows, repeats, shards).proposals() if rows["divided"][0].as_py() else _proposals(0, [], [], [])
+
+    def ask(rows: pa.Table, candidates: pa.Table) -> pa.Table:
+        request = (np.empty(0),) * 3
+        if rows.num_rows and rows["divided"][0].as_py():
+            request = _Part(rows, repeats, shards).request(_keys(candidates))
+        return pa.Table.from_batches([messages(rows["part"][0].as_py() if rows.num_rows else 0, request)])
 
     def extract(rows: pa.Table, answers: pa.Table) -> pa.Table:
         part = _Part(rows, repeats, shards)
         for totals in answers["totals"].to_pylist():
-            part.receive(replies(totals))
+            part.receive(_keys(answers), replies(totals))
         kept = part.main_blocks()
         texts, dropped = zip(*(kept.get(content, ("", 0)) for content in rows["content"].to_pylist()))
         return pa.table({"id": rows["id"], "url": rows["url"], "text": list(texts), "n_dropped": list(dropped)})
 
     parts = dealt.groupBy("part")
-    host_totals = corpus_counts(parts.applyInArrow(ask, MESSAGE_FIELDS), senders, "totals").groupBy("block")
+    candidates = _template_candidates(parts.applyInArrow(propose, PROPOSAL_FIELDS), large_hosts, repeats)
+    requests = parts.cogroup(candidates.groupBy("block")).applyInArrow(ask, MESSAGE_FIELDS)
+    host_totals = corpus_counts(requests, senders, "totals").join(candidates, "block", "left").groupBy("block")
     fields = f"id {dict(named.dtypes)['id']}, url string, text string, n_dropped long"
     return parts.cogroup(host_totals).applyInArrow(extract, fields).select(
         F.col("id").alias(id_col),
@@ -139,6 +148,33 @@ def _in_parts(parsed: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame
     return dealt, large_hosts
 
 
+def _proposals(host: int, groups: Sequence[int], keys: Sequence[int | None], pages: Sequence[int]) -> pa.Table:
+    columns = {"host": [host] * len(keys), "group": groups, "key": keys, "pages": pages}
+    return pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
+
+
+def _template_candidates(proposals: DataFrame, large_hosts: DataFrame, repeats: Repeats) -> DataFrame:
+    """For each part of a divided host, as `block`: `candidates`, keys among which are all of the host's template.
+
+    A part proposes what it has on at least half the template's share of its pages. The parts that don't propose a
+    substring thus hold less than half the pages that the template needs, so the others must have counted the rest.
+    That leaves a few pages' worth of keys, however large the host is.
+    """
+    counts = proposals.groupBy("host", "group", "key").agg(F.sum("pages").alias("pages"))
+    found = (
+        counts.withColumn("all_pages", F.max("pages").over(Window.partitionBy("host", "group")))
+        .where(F.col("pages") >= repeats.template_share / 2 * F.col("all_pages"))
+        .groupBy("host")
+        .agg(F.collect_list("key").alias("candidates"))
+    )
+    places = large_hosts.select("host", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("place"))
+    return places.join(found.hint("merge"), "host").select(F.xxhash64("host", "place").alias("block"), "candidates")
+
+
+def _keys(candidates: pa.Table) -> np.ndarray:
+    return pc.list_flatten(candidates["candidates"]).to_numpy().view(np.uint64)
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct(list(zip(Block._fields, _BLOCK_TYPES))))
     for batch in batches:
@@ -180,14 +216,25 @@ class _Part:
         self._lengths[starts] = np.minimum(sizes, repeats.tokens)
         self._substrings = LongSubstrings(self._tokens, self._lengths, self._page_of, np.append(counted, False))
 
-    def request(self) -> Request:
+    def proposals(self) -> pa.Table:
+        """The page counts of the substrings that are common here. In each group, a null key stands for all pages."""
+        pages = self._substrings.pages
+        common, keys = self._keyed(pages >= max(self._repeats.template_share / 2 * self._page_count, 1))
+        return _proposals(
+            self._host.view(np.int64).item(),
+            [*shard_of(keys, PROPOSAL_GROUPS).tolist(), *range(PROPOSAL_GROUPS)],
+            [*keys.view(np.int64).tolist(), *[None] * PROPOSAL_GROUPS],
+            [*pages[common].tolist(), *[self._page_count] * PROPOSAL_GROUPS],
+        )
+
+    def request(self, candidates: np.ndarray) -> Request:
         """The part's page counts of the substrings whose host-wide counts can matter, and its number of pages."""
-        asked, keys = self._asked()
+        asked, keys = self._asked(candidates)
         return shard_of(keys, self._shards), keys, np.append(self._substrings.pages, self._page_count)[asked]
 
-    def receive(self, totals: np.ndarray) -> None:
+    def receive(self, candidates: np.ndarray, totals: np.ndarray) -> None:
         counts = np.append(self._substrings.pages, self._page_count)
-        counts[self._asked()[0]] = totals
+        counts[self._asked(candidates)[0]] = totals
         self._substrings.pages, self._page_count = counts[:-1], counts[-1]
 
     def main_blocks(self) -> dict[int, tuple[str, int]]:
@@ -205,20 +252,32 @@ class _Part:
             found[content] = "\n\n".join(kept), len(self._blocks[page]) - len(kept)
         return found
 
-    def _asked(self) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers and sorted keys of the substrings to ask about. One past the last stands for all pages."""
-        starts, pages = self._substrings.starts, self._substrings.pages
+    def _asked(self, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers and sorted keys of the substrings to ask about. One past the last stands for all pages.
+
+        An article in a single container loses only the template, so there only the `candidates` matter.
+        """
+        starts = self._substrings.starts
         stops, outside = starts + self._lengths[starts], offsets_of(~self._in_article)
-        leaves_article = outside.take(stops, mode="clip") > outside[starts]
-        matters = leaves_article | (pages >= NEGLIGIBLE_SHARE * self._page_count - 0.5)
-        asked = np.flatnonzero(matters & (stops <= self._page_ends[self._page_of[starts]]))
-        keys = np.repeat(self._host, len(asked))
-        for step in range(self._repeats.tokens):
-            place = starts[asked] + step
-            keys = np.where(place < stops[asked], mix(keys ^ self._tokens.take(place, mode="clip")), keys)
-        asked, keys = np.append(asked, len(starts)), np.append(keys, self._host)
+        pages = (self._blocks[page] for page in map(slice, self._borders, self._borders[1:]))
+        is_scattered = [len({block.path for block in page if block.declared == IN_ARTICLE}) > 1 for page in pages]
+        matters = self._substrings.starting_at(np.array([*is_scattered, False])[self._page_of])
+        matters |= outside.take(stops, mode="clip") > outside[starts]
+        numbers, keys = self._keyed(np.full(len(starts), True))
+        wanted = matters[numbers] | np.isin(keys, candidates)
+        asked, keys = np.append(numbers[wanted], len(starts)), np.append(keys[wanted], self._host)
         return asked[np.argsort(keys)], np.sort(keys)
 
+    def _keyed(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers and host-wide keys of those chosen substrings that end within their page."""
+        starts = self._substrings.starts
+        stops = starts + self._lengths[starts]
+        numbers = np.flatnonzero(chosen & (stops <= self._page_ends[self._page_of[starts]]))
+        starts, stops, keys = starts[numbers], stops[numbers], np.repeat(self._host, len(numbers))
+        for step in range(self._repeats.tokens):
+            keys = np.where(starts + step < stops, mix(keys ^ self._tokens.take(starts + step, mode="clip")), keys)
+        return numbers, keys
+
 
 def _unique_runs(page: list[Block], repeated: list[bool], template: list[bool], novelty: list[float]) -> list[str]:
     article = [len(block.text) * (block.declared == IN_ARTICLE) for block in page]

@@ -44,6 +44,10 @@ class LongSubstrings:
         visits = np.sort((self._interval * len(counted) + page_of)[counted[page_of]])
         self.pages = np.bincount(visits[np.diff(visits, prepend=-1) != 0] // len(counted), minlength=len(self.starts))
 
+    def starting_at(self, places: np.ndarray) -> np.ndarray:
+        """For each distinct substring, whether it starts at any of the marked positions."""
+        return np.bincount(self._interval[places], minlength=len(self.starts)) > 0
+
     def pages_sharing(self) -> np.ndarray:
         """For each token, the most `pages` of a long substring that covers it, and at least 1."""
         starting = self.pages[self._interval]

@@ -97,6 +97,27 @@ def test_a_host_gives_the_same_in_parts_of_any_size(spark, monkeypatch, template
     assert texts_of(spark, rows) == expected | dict.fromkeys(range(300, 500), expected[20])
 
 
+@pytest.mark.parametrize("part_pages", [150, 10_000])
+def test_a_second_article_that_another_page_repeats_goes_in_parts_of_any_size(spark, monkeypatch, part_pages):
+    monkeypatch.setattr(extraction, "PART_PAGES", part_pages)
+    layout = "<article class=a><p>{}</article><article class=b><p>{}</article>"
+    rows = [(page, "//example.org", layout.format(prose(page, 60), prose(900 + page // 2, 20))) for page in range(299)]
+    expected = {page: prose(page, 60) for page in range(299)}
+    assert texts_of(spark, rows) == expected | {298: f"{expected[298]}\n\n{prose(900 + 149, 20)}"}
+
+
+def test_the_template_goes_from_a_part_in_which_it_is_rare(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "PART_PAGES", 60)
+    notices = "<p>Tell a friend", ""
+    drafts = [(page, "//example.org", f"<article><p>{prose(page, 30)}{notices[page % 2]}") for page in range(2000)]
+    pages = table(spark, drafts, FIELDS)
+    apart = {row.page_id for row in pages.where("pmod(xxhash64('example.org', html), 10) = 0").collect()}
+    others = [page for page in range(0, 2000, 2) if page not in apart][:539]
+    chosen = [*others, min(page for page in apart if page % 2 == 0), *sorted(page for page in apart if page % 2)[:60]]
+    assert len(chosen) == 600
+    assert texts_of(spark, [drafts[page] for page in chosen]) == {page: prose(page, 30) for page in chosen}
+
+
 def test_an_article_goes_on_in_sibling_containers(spark):
     layouts = [
         "<div class=a><h1>{}</h1><p>{}</p></div><div class=b><p>{}</p><p>{}</p></div>",
