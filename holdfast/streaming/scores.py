@@ -108,7 +108,8 @@ def _update_confusion(events: DataFrame, tables: Warehouse) -> None:
         counts = _confusion(arrived)
     else:
         totals = tables.read("monthly_confusion").drop("recall_pos")
-        changes = totals.union(_confusion(before, sign=-1)).union(_confusion(before.union(arrived)))
+        # The batch comes first, so that the union is planned in the session that is sized for it.
+        changes = _confusion(arrived.union(before)).union(_confusion(before, sign=-1)).union(totals)
         counts = changes.groupBy(*MODEL_MONTH).agg(*(F.sum(name).alias(name) for name in COUNTS))
     recall = ratio_or_zero("tp", F.col("tp") + F.col("fn"))
     concurrently(

@@ -9,7 +9,8 @@ import pytest
 from holdfast.catalog import JOBS
 from holdfast.operators.scoring import ModelUnavailable
 from holdfast.sources.storage import FileSystem
-from holdfast.streaming import merged_table
+from holdfast.sources.tables import stream_table
+from holdfast.streaming import merged_table, runner
 from holdfast.streaming.serving import serve_requests
 from tests.awkward_data import awkward_rows
 from tests.support import (
@@ -19,6 +20,7 @@ from tests.support import (
     csv_of,
     customer,
     delivery,
+    month,
     payload,
     request,
     run_sql,
@@ -71,6 +73,33 @@ def test_shuffled_batches_with_a_crash_give_the_result_of_the_whole(spark, table
     assert_same_rows(JOBS[job](spark, tables.path, warehouse.root), expected)
 
 
+def test_a_large_batch_is_grouped_by_more_tasks_than_the_state_has(spark, tables, warehouse, monkeypatch):
+    monkeypatch.setattr(runner, "ROWS_PER_TASK", 100)
+    usual, batch = spark.conf.get(runner.SHUFFLE_PARTITIONS), {"batch_month": month(1), "loaded_at": at(1)}
+    tables.add("scoring_runs", [scoring_run()])
+    for numbers in (range(600), range(400, 1400)):
+        tables.add("score_history", [score(number, customer(number), number / 1400) for number in numbers])
+        tables.add("subscriber_months", [subscriber(number + 50, **batch) for number in numbers])
+        result = JOBS["stream_label_join"](spark, tables.path, warehouse.root)
+        written = spark.read.parquet(warehouse.location("score_evidence")).groupBy("_metadata.file_path").count()
+        assert max(rows for _, rows in written.collect()) < 160
+    assert_same_rows(result, run_sql("stream_label_join", tables.path))
+    assert spark.conf.get(runner.SHUFFLE_PARTITIONS) == usual
+
+
+def test_a_large_batch_is_read_in_bounded_portions(spark, tables, warehouse, monkeypatch):
+    monkeypatch.setattr(runner, "ROWS_PER_TASK", 100)
+    tables.add("score_history", [score(number, customer(number), 0.5) for number in range(3000)])
+    portions = []
+
+    def store(batch, _):
+        tasks = batch.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        portions.extend(rows for _, rows in tasks.collect())
+
+    runner.run_stream(stream_table(spark, tables.path, "score_history"), warehouse, "portions", store)
+    assert sum(portions) == 3000 and max(portions) <= 200
+
+
 def test_invalid_requests_become_dead_letters(spark, tables, warehouse):
     bodies = [payload(), payload(tenure=99, note=1), "{"]
     tables.add("score_requests", [request(request_id, body) for request_id, body in enumerate(bodies)] * 2)
